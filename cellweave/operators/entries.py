@@ -16,7 +16,7 @@ ENTRY_COLUMNS = (*COORDINATES, "val")
 
 def is_complete() -> Column:
     """Whether an entry has both coordinates and a value."""
-    return F.isnotnull("row_idx") & F.isnotnull("col_idx") & F.isnotnull("val")
+    return F.expr("row_idx IS NOT NULL AND col_idx IS NOT NULL AND val IS NOT NULL")
 
 
 def is_within(n: Column | int) -> Column:
@@ -46,7 +46,7 @@ def within(entries: DataFrame, n: int) -> DataFrame:
 
 def drop_zeros(entries: DataFrame) -> DataFrame:
     """Keep the entries whose value is known and not exactly 0."""
-    return entries.where(F.col("val") != 0)
+    return entries.where("val != 0")
 
 
 def sum_entries(entries: DataFrame, by: Sequence[str] = (), **also: Column) -> DataFrame:

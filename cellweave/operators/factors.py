@@ -17,20 +17,20 @@ from cellweave.operators.panels import (
     solve_per_row,
     weighted_sum,
 )
-from cellweave.plans.iteration import NotSettledError, PinnedMatrix, iteration
+from cellweave.plans.iteration import NotSettledError, PinnedMatrix, iteration, with_parameters
 from cellweave.plans.scratch import checkpointed, measured, staged, staged_with_count
 
 MAX_PASSES = 200
 
 # Extra directions carried along, which speed up the wanted ones.
-_SPARE_DIRECTIONS = 11
+_SPARE_DIRECTIONS = 5
 
 # Sweeps over the factors per product with the matrix; they are cheap beside that product.
 _SWEEPS = 3
 
 
 def truncated_svd(
-    w: DataFrame, rank: int = 5, tolerance: float = 0.005, seed: int = DEFAULT_SEED
+    w: DataFrame, rank: int = 5, tolerance: float = 0.015, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The leading right singular vectors, as rows ``(component, col_idx, weight, sigma)``.
 
@@ -68,9 +68,10 @@ def _leading_subspace(
     """Orthonormal approximations of the ``rank`` leading eigenvectors of W'W."""
     names = start.columns[1:]
     width, images = len(names), column_names("y", len(names))
-    basis = recombine(start, names, orthonormalizer(inner_products(start, names)), names)
-    captured = 0.0
+    weights = orthonormalizer(inner_products(start, names))
+    spanning, captured = start, 0.0
     for passes in range(1, MAX_PASSES):
+        basis = checkpointed(recombine(spanning, names, weights, names))
         mapped = backward.times(forward.times(basis)).toDF("idx", *images)
         both = checkpointed(basis.join(mapped, "idx"))
         products = inner_products(both, names + images)
@@ -81,9 +82,12 @@ def _leading_subspace(
         if gain * passes <= tolerance * captured:
             return recombine(both, names, clean @ rotation[:, ::-1], names[:rank])
         # A trace of the old basis keeps the new one independent when W has a low rank.
-        shifted = np.vstack([1e-4 * np.eye(width), np.eye(width) / values[-1]])
-        weights = shifted @ orthonormalizer(shifted.T @ products @ shifted)
-        basis = recombine(both, names + images, weights, names)
+        mix = [1e-4, 1 / values[-1]]
+        spanning = both.selectExpr(
+            "idx", *(f"{weighted_sum(pair, mix)} AS {pair[0]}" for pair in zip(names, images))
+        )
+        mixing = np.kron(mix, np.eye(width))
+        weights = orthonormalizer(mixing @ products @ mixing.T)
     raise NotSettledError("The singular vectors did not settle.")
 
 
@@ -123,16 +127,19 @@ def _improve_factors(
     """
     names = factors.columns[1:]
     pull_names = column_names("pull", len(names))
-    state = factors.join(pulls.toDF("idx", *pull_names), "idx")
-    for position in [*np.flatnonzero(np.diag(other_products))] * _SWEEPS:
-        name, weights = names[position], other_products[position]
-        shortfall = f"{pull_names[position]} - ({weighted_sum(names, weights)})"
-        step = f"({shortfall}) / {weights[position]:.17e}"
-        state = state.withColumn(name, F.expr(f"greatest(0D, {name} + {step})"))
+    state = with_parameters(factors.join(pulls.toDF("idx", *pull_names), "idx"), other_products.flat)
+    for at in [*np.flatnonzero(np.diag(other_products))] * _SWEEPS:
+        weights = [f"p[{at * len(names) + other}]" for other in range(len(names))]
+        fitted = " + ".join(f"{name} * {weight}" for name, weight in zip(names, weights))
+        refitted = f"greatest(0D, {names[at]} + ({pull_names[at]} - ({fitted})) / {weights[at]})"
+        state = state.withColumn(names[at], F.expr(refitted))
     pairs = ", ".join(f"coalesce(sum({x} * {y}), 0)" for x in names for y in names)
     overlap = " + ".join(f"{name} * {pull}" for name, pull in zip(names, pull_names))
     state, measures = measured(
-        checkpointed, state, products=F.expr(f"array({pairs})"), overlap=F.expr(f"sum({overlap})")
+        checkpointed,
+        state.drop("p"),
+        products=F.expr(f"array({pairs})"),
+        overlap=F.expr(f"sum({overlap})"),
     )
     products = np.reshape(list(measures["products"]), other_products.shape)
     return state.select("idx", *names), products, measures["overlap"] or 0.0
@@ -198,12 +205,8 @@ def _fit_side(
         for j in range(size + 1)
     ]
     pulls = column_names("pull", size)
-    systems = (
-        matrix.meet(other)
-        .groupBy(F.expr("target AS idx"))
-        .agg(*sums, F.expr(f"sum({terms[-1]} * {terms[-1]}) AS squares"))
-        .selectExpr("*", *(f"e{i}_{size} AS {pull}" for i, pull in enumerate(pulls)))
-    )
+    systems = matrix.gather(other, *sums, F.expr(f"sum({terms[-1]} * {terms[-1]}) AS squares"))
+    systems = systems.selectExpr("*", *(f"e{i}_{size} AS {pull}" for i, pull in enumerate(pulls)))
     explained = " + ".join(f"{name} * {pull}" for name, pull in zip(names, pulls))
     fitted, measures = measured(
         checkpointed,

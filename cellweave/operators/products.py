@@ -53,7 +53,7 @@ def product_terms(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def term_values(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Terms as entries of the product, still to be added up."""
-    return terms.select(*by, *COORDINATES, (F.col("a_val") * F.col("b_val")).alias("val"))
+    return terms.selectExpr(*by, *COORDINATES, "a_val * b_val AS val")
 
 
 def sum_terms(terms: DataFrame, by: Sequence[str] = (), **also: Column) -> DataFrame:

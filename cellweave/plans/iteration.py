@@ -5,14 +5,15 @@ from step to step and through their checkpoints, so a step shuffles nothing but
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.plans.skew import HotKeys
+from cellweave.sources.tables import local_table
 
 _FEWEST_CELLS_PER_TASK = 20_000
 _MOST_CELLS_PER_TASK = 20_000_000
@@ -33,10 +34,22 @@ class PinnedMatrix:
         """Each cell beside the vector's row for its column."""
         return self.hot.join_split(self.links, vector)
 
+    def gather(self, vector: DataFrame, *aggregates: Column) -> DataFrame:
+        """A new vector: per row of the matrix, aggregates over what ``meet`` gives."""
+        return self.meet(vector).groupBy(F.expr("target AS idx")).agg(*aggregates)
+
     def times(self, vectors: DataFrame) -> DataFrame:
         """The matrix times each column of ``vectors``, under the same names."""
         sums = [F.expr(f"sum(val * {name}) AS {name}") for name in vectors.columns if name != "idx"]
-        return self.meet(vectors).groupBy(F.expr("target AS idx")).agg(*sums)
+        return self.gather(vectors, *sums)
+
+
+def with_parameters(rows: DataFrame, values: Sequence[float]) -> DataFrame:
+    """Add the array ``p`` of numbers that change from step to step.
+
+    As literals they would be compiled into the step's code, which then could not be reused.
+    """
+    return rows.withColumn("p", local_table(rows.sparkSession, p=[list(values)]).scalar())
 
 
 class Loop:
@@ -78,6 +91,9 @@ def iteration(spark: SparkSession, cells: int) -> Iterator[Loop]:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": str(partitions),
+        # Equal steps then share one compiled class, and long plans are optimised faster.
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
     }
     before = {name: spark.conf.get(name) for name in settings}
     loop = Loop()

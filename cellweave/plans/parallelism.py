@@ -17,6 +17,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes when it decides on a broadcast; no job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fan_out(rows: DataFrame, count: Column, number: str) -> DataFrame:
     """Repeat each row ``count`` times, numbering the repeats from 0 in the column ``number``.
 

@@ -9,19 +9,22 @@ under a key of its own. Every pair of rows still meets exactly once.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.plans.parallelism import shuffle_width
+from cellweave.plans.parallelism import estimated_bytes, shuffle_width
 
 PIECE_ROWS_SETTING = "spark.cellweave.pieceRows"
-DEFAULT_PIECE_ROWS = 100_000
+DEFAULT_PIECE_ROWS = 200_000
 
-# Bounds the broadcast list of hot keys. A key that misses the list has less than this share of the
-# work, and is joined whole.
+# Bounds the broadcast list of hot keys. A key that misses the list causes less than one part in
+# this many of all the work, and is joined whole.
 MAX_HOT_KEYS = 10_000
 
+_BYTES_PER_ROW = 32
+
 
 def piece_rows(spark: SparkSession) -> int:
     """How many joined rows one key may produce before it counts as hot."""
@@ -33,8 +36,9 @@ class HotKeys:
     """How to split the hot keys of one join. It shapes the plan and never changes the result."""
 
     keys: tuple[str, ...]
-    splits: DataFrame | None
     many_to_many: bool
+    splits: DataFrame | None = None
+    is_small: bool = False
 
     @classmethod
     def find(
@@ -42,64 +46,67 @@ class HotKeys:
     ) -> "HotKeys":
         """Estimate the work per key. Leave ``right`` out if it has at most one row per key.
 
-        Only the key columns are read, and any cheap superset of the joined rows will do.
+        Only the key columns are read, and any cheap superset of the joined rows will do. Inputs
+        that are no larger than one piece are not read at all.
         """
-        spark = left.sparkSession
+        spark, many_to_many = left.sparkSession, right is not None
         budget = piece_rows(spark)
-        work = F.col("left_rows") * F.col("right_rows")
-        pieces = F.least(F.ceil(work / budget), F.lit(4 * shuffle_width(spark)))
-        # Cutting each side in proportion to its size copies the fewest rows.
-        ideal = F.floor(F.sqrt(pieces * F.col("right_rows") / F.col("left_rows")))
-        right_pieces = F.greatest(F.lit(1), F.least(ideal, pieces))
+        inputs = [left, right] if many_to_many else [left]
+        if max(map(estimated_bytes, inputs)) <= budget * _BYTES_PER_ROW:
+            return cls(tuple(keys), many_to_many, is_small=True)
         hottest = (
-            _estimate_rows(keys, left, right, min(1.0, 20 / math.sqrt(budget)))
-            .where(work > budget)
-            .orderBy(work.desc())
+            _estimate_rows(keys, inputs, min(1.0, 20 / math.sqrt(budget)))
+            .where(f"work > {budget}")
+            .orderBy(F.desc("work"))
             .limit(MAX_HOT_KEYS)
-            .select(
+            # Cutting each side in proportion to its size copies the fewest rows.
+            .selectExpr(
                 *keys,
-                F.ceil(pieces / right_pieces).alias("_left_pieces"),
-                right_pieces.alias("_right_pieces"),
+                f"least(ceil(work / {budget}), {4 * shuffle_width(spark)}) AS _pieces",
+                "greatest(1, least(_pieces, floor(sqrt(_pieces * right_rows / left_rows))))"
+                " AS _right_pieces",
+                "ceil(_pieces / _right_pieces) AS _left_pieces",
             )
+            .drop("_pieces")
         )
         found = hottest.toArrow()
         splits = spark.createDataFrame(found, hottest.schema) if found.num_rows else None
-        return cls(tuple(keys), splits, right is not None)
+        return cls(tuple(keys), many_to_many, splits)
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which split rows are joined."""
         return [*self.keys] if self.splits is None else [*self.keys, "_piece"]
 
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """``left.join(right, keys, how)`` for an inner, left, left-semi or left-anti join."""
+        left, width = self.split(left), shuffle_width(left.sparkSession)
+        # Few bytes can make many pairs, so these shuffles must not be coalesced.
+        if self.many_to_many and self.splits is not None:
+            left = left.repartition(width, *self.join_keys)
+        elif self.many_to_many and self.is_small:
+            left, right = left.repartition(width, *left.columns), F.broadcast(right)
+        return self.join_split(left, right, how)
+
     def split(self, left: DataFrame) -> DataFrame:
-        """Put each left row into the pieces of its group."""
-        if self.splits is None:
-            return left
-        left_pieces, right_pieces = _piece_counts()
-        first = F.pmod(F.xxhash64(*left.columns), left_pieces) * right_pieces
-        return self._with_pieces(left, F.sequence(first, first + right_pieces - 1))
+        """Put each left row into all pieces of its group."""
+        first = f"pmod({_row_hash(left)}, _left_pieces) * _right_pieces"
+        return self._with_pieces(left, f"sequence({first}, {first} + _right_pieces - 1)")
 
     def join_split(self, split_left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """Join left rows that went through ``split`` already."""
         if self.many_to_many and how != "inner":
             raise ValueError("A many-to-many join copies left rows, so it must be an inner join.")
-        if self.splits is not None:
-            left_pieces, right_pieces = _piece_counts()
-            first = F.pmod(F.xxhash64(*right.columns), right_pieces)
-            last = left_pieces * right_pieces - 1
-            right = self._with_pieces(right, F.sequence(first, last, right_pieces))
-        return split_left.join(right, self.join_keys, how).drop("_piece")
-
-    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        """``left.join(right, keys, how)`` for an inner, left, left-semi or left-anti join."""
-        left = self.split(left)
-        if self.many_to_many and self.splits is not None:
-            left = left.repartition(shuffle_width(left.sparkSession), *self.join_keys)
-        return self.join_split(left, right, how)
+        first, last = f"pmod({_row_hash(right)}, _right_pieces)", "_left_pieces * _right_pieces - 1"
+        right = self._with_pieces(right, f"sequence({first}, {last}, _right_pieces)")
+        joined = split_left.join(right, self.join_keys, how)
+        return joined if self.splits is None else joined.drop("_piece")
 
-    def _with_pieces(self, rows: DataFrame, pieces: Column) -> DataFrame:
+    def _with_pieces(self, rows: DataFrame, pieces: str) -> DataFrame:
+        if self.splits is None:
+            return rows
         marked = rows.join(F.broadcast(self.splits), list(self.keys), "left")
-        return marked.select(*rows.columns, F.explode(pieces).alias("_piece"))
+        return marked.selectExpr(*rows.columns, f"explode(coalesce({pieces}, array(0L))) AS _piece")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -107,24 +114,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return HotKeys.find(keys, rows).join(rows, table, how)
 
 
-def _piece_counts() -> tuple[Column, Column]:
-    return F.coalesce("_left_pieces", F.lit(1)), F.coalesce("_right_pieces", F.lit(1))
+def _row_hash(rows: DataFrame) -> str:
+    return f"xxhash64({', '.join(rows.columns)})"
 
 
-def _estimate_rows(
-    keys: Sequence[str], left: DataFrame, right: DataFrame | None, fraction: float
-) -> DataFrame:
+def _estimate_rows(keys: Sequence[str], inputs: Sequence[DataFrame], fraction: float) -> DataFrame:
     """Rows per key on each side, at least 1, scaled up from a fraction of the keys' occurrences."""
-    tagged = left.select(*keys, F.lit(True).alias("_is_left"))
-    if right is not None:
-        tagged = tagged.union(right.select(*keys, F.lit(False)))
-
-    def scaled_count(side: Column) -> Column:
-        return F.greatest(F.count_if(side) / fraction, F.lit(1.0))
-
-    is_left = F.col("_is_left")
+    tagged = [rows.selectExpr(*keys, f"{side} AS _side") for side, rows in enumerate(inputs)]
     return (
-        tagged.sample(fraction=fraction, seed=0)
+        reduce(DataFrame.union, tagged)
+        .sample(fraction=fraction, seed=0)
         .groupBy(*keys)
-        .agg(scaled_count(is_left).alias("left_rows"), scaled_count(~is_left).alias("right_rows"))
+        .agg(
+            F.expr(f"greatest(1, count_if(_side = 0) / {fraction}D) AS left_rows"),
+            F.expr(f"greatest(1, count_if(_side = 1) / {fraction}D) AS right_rows"),
+        )
+        .selectExpr("*", "left_rows * right_rows AS work")
     )
