@@ -58,8 +58,10 @@ def parse_bulk_requests(requests: DataFrame) -> DataFrame:
     )
     action, document = (F.split_part("raw", F.lit("\n"), F.lit(line)) for line in (1, 2))
     target = string_field(F.col("_action"), "index._index")
+    status = F.when(F.isnull("doc_id"), "bad_action").otherwise(_document_status())
     return (
-        items.withColumns({"_action": parse_document(action), "_document": parse_document(document)})
+        items.withColumn("_action", parse_document(action))
+        .withColumn("_document", parse_document(document))
         .withColumns(
             {
                 "matrix_name": F.coalesce(target, "matrix_name"),
@@ -68,7 +70,7 @@ def parse_bulk_requests(requests: DataFrame) -> DataFrame:
                 **entry_fields(F.col("_document")),
             }
         )
-        .withColumn("status", F.when(F.isnull("doc_id"), "bad_action").otherwise(_document_status()))
+        .withColumn("status", status)
         .select("matrix_name", "doc_id", *ENTRY_COLUMNS, "request_id", "position", "status", "raw")
     )
 

@@ -127,7 +127,8 @@ def _improve_factors(
     """
     names = factors.columns[1:]
     pull_names = column_names("pull", len(names))
-    state = with_parameters(factors.join(pulls.toDF("idx", *pull_names), "idx"), other_products.flat)
+    pulled = factors.join(pulls.toDF("idx", *pull_names), "idx")
+    state = with_parameters(pulled, other_products.ravel())
     for at in [*np.flatnonzero(np.diag(other_products))] * _SWEEPS:
         weights = [f"p[{at * len(names) + other}]" for other in range(len(names))]
         fitted = " + ".join(f"{name} * {weight}" for name, weight in zip(names, weights))

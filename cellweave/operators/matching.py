@@ -92,9 +92,9 @@ def matched_runs(
         .agg(F.min("seen").alias("seen"), (F.max("seen") - F.min("seen")).alias("results"))
         .where("results > 0")
     )
-    next_results = timeline.where(kind == _RESULT).selectExpr("n", "d", "seen - count AS seen", "at")
+    upcoming = timeline.where(kind == _RESULT).selectExpr("n", "d", "seen - count AS seen", "at")
     return (
         HotKeys.find(["n", "d", "seen"], windows)
-        .join(matched, next_results)
+        .join(matched, upcoming)
         .select(*RECORD, "results", (F.col("at") - time).alias("wait_ms"))
     )

@@ -13,7 +13,7 @@ _MAX_EXPONENT = 700.0
 
 
 def split_examples(runs: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Distinct examples whose ``fields`` are all positive: those to train on, and a held-out fifth."""
+    """Distinct examples with only positive ``fields``: those to train on, and a held-out fifth."""
     examples = runs.select("time_ms", *fields)
     for name in fields:
         examples = examples.where(is_finite(name) & (F.col(name) > 0))

@@ -24,7 +24,7 @@ _DECIMALS = 9
 
 
 def column_neighbors(a: DataFrame, count: int = 5) -> DataFrame:
-    """Each column's ``count`` nearest columns of positive ``cosine``; ties go to the lower index."""
+    """Each column's ``count`` nearest others of positive ``cosine``; ties go to the lower index."""
     cells, size = staged_with_count(_real_cells(a))
     longest = cells.groupBy("row_idx").count().orderBy(F.desc("count")).first()
     has_dense_row = size > 0 and longest["count"] ** 2 > _AFFORDABLE_TERMS * size
@@ -51,8 +51,8 @@ def _dense_row_partners(columns: DataFrame, dots: DataFrame, count: int) -> Data
     """The pairs that could be neighbours by way of the dense row alone.
 
     Such a cosine is the product of two weights, so all columns of one sign rank their partners
-    alike. Each reads that ranking as far as ``count``, itself and its other partners require. In the
-    rare case that rounding could tie the last one read with a lighter one, it reads all of it.
+    alike. Each reads that ranking as far as ``count``, itself and its other partners require. In
+    the rare case that rounding could tie the last one read with a lighter one, it reads all of it.
     """
     members = columns.where("dense_val != 0").selectExpr(
         "col_idx", "dense_val > 0 AS positive", "sqrt(dense_val * dense_val / squares) AS weight"

@@ -37,7 +37,8 @@ PAIR_PROFILE_SQL = f"""
 WITH {_GRID}
 SELECT n, a_ct, t - a_ct AS b_ct, n * n AS nn, t / (2 * n * n) AS d, g, s AS grp_size, g * g AS gg,
        round(t / 2)::BIGINT AS dnn, round(t / (2 * g * g))::BIGINT AS dnn_gg,
-       greatest(1, round(pow(t / 2, 0.25)))::BIGINT AS gen_g, ceil(n / gen_g)::BIGINT AS gen_grp_size
+       greatest(1, round(pow(t / 2, 0.25)))::BIGINT AS gen_g,
+       ceil(n / gen_g)::BIGINT AS gen_grp_size
 FROM grid, (SELECT count(*) AS a_ct FROM entries WHERE side = 'A')"""
 
 

@@ -106,7 +106,8 @@ SELECT *, median(elap_sec) OVER before AS baseline_sec,
 FROM (SELECT DISTINCT n, g, nodes, time_ms, elap_sec FROM run_results
       WHERE g IS NOT NULL AND nodes IS NOT NULL AND isfinite(elap_sec) AND elap_sec > 0)
 WINDOW before AS (
-    PARTITION BY n, g, nodes ORDER BY time_ms, elap_sec ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)"""
+    PARTITION BY n, g, nodes ORDER BY time_ms, elap_sec
+    ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)"""
 
 
 def runtime_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,4 +85,5 @@ trial_products AS (
     SELECT x.trial_id, x.row_idx, y.col_idx, sum(x.val * y.val)::BIGINT AS val
     FROM trial_cells AS x JOIN trial_cells AS y ON x.trial_id = y.trial_id AND x.col_idx = y.row_idx
     WHERE x.side = 'A' AND y.side = 'B'
-    GROUP BY ALL HAVING sum(x.val * y.val) <> 0)"""
+    GROUP BY ALL HAVING sum(x.val * y.val) <> 0),
+trial_matrices AS (FROM trial_cells UNION ALL BY NAME SELECT 'C' AS side, * FROM trial_products)"""

@@ -73,7 +73,8 @@ items AS (
            action ->> '$.index._id' AS doc_id, {_ENTRY_FIELDS}, request_id, line_no
     FROM (SELECT x.request_id, x.matrix_name AS default_name, x.line_no, x.line AS action,
                  y.line AS doc
-          FROM valid AS x JOIN valid AS y ON x.request_id = y.request_id AND y.line_no = x.line_no + 1
+          FROM valid AS x
+          JOIN valid AS y ON x.request_id = y.request_id AND y.line_no = x.line_no + 1
           WHERE x.line_no % 2 = 1)
     WHERE json_type(action, '$.index._id') = 'VARCHAR')
 SELECT * EXCLUDE (line_no) FROM items WHERE {COMPLETE}

@@ -53,8 +53,9 @@ def row_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROW_COLUMN_PROFILE_SQL = f"""
 WITH {OPERANDS}
-SELECT side, axis, if(axis = 'row', row_idx, col_idx) AS idx, count(*) AS cells, min(val) AS min_val,
-       max(val) AS max_val, sum(abs(val))::BIGINT AS abs_sum, sqrt(sum(pow(val, 2))) AS norm
+SELECT side, axis, if(axis = 'row', row_idx, col_idx) AS idx, count(*) AS cells,
+       min(val) AS min_val, max(val) AS max_val, sum(abs(val))::BIGINT AS abs_sum,
+       sqrt(sum(pow(val, 2))) AS norm
 FROM cells, (SELECT unnest(['row', 'col']) AS axis) GROUP BY ALL"""
 
 

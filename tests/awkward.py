@@ -60,7 +60,7 @@ def tables():
         "cell_writes": _writes(rng),
         "matrix_docs": _documents(rng),
         "bulk_requests": _requests(rng),
-        "sweep_trials": [(1, 6, 0.625, 3), (2, 1, 1.0, 1), (3, 300_000_000, 1e-16, 9), (4, 3, 0.0, 2)],
+        "sweep_trials": [(1, 6, 0.625, 3), (2, 1, 1.0, 1), (3, 10**8, 1e-15, 9), (4, 3, 0.0, 2)],
         "sweep_draws": _draws(rng),
         "run_params": params,
         "run_results": results,
@@ -85,7 +85,8 @@ def _dense_rows(rng):
 
 def _vectors(rng):
     cells = [(rng.randint(1, SIZE + 5), name, rng.randint(-8, 8) / 4) for name in "xy" * 40]
-    odd = [(idx, name, val) for name in "xy" for idx, val in [(None, 1.0), (5, None), (5, math.nan)]]
+    spoilt = [(None, 1.0), (5, None), (5, math.nan)]
+    odd = [(idx, name, val) for name in "xy" for idx, val in spoilt]
     return cells + odd + [(2, "start", None), (2, "start", 0.0), (999, "start", 1.0), (5, "X", 9.0)]
 
 
@@ -112,7 +113,7 @@ def _documents(rng):
     texts = [document(*entry) for entry in random_entries(5, 90, 8)] + BROKEN_DOCUMENTS
     texts += [None, ' {"val":2,\t"note":"größe","col":1,"row":1}\r', document(SIZE + 1, 1, 1)]
     names, types = ["matrix-a", "matrix-b", "other"], ["elem"] * 9 + ["draft"]
-    rows = [(f"id{at}", rng.choice(names), rng.choice(types), text) for at, text in enumerate(texts)]
+    rows = [(str(at), rng.choice(names), rng.choice(types), text) for at, text in enumerate(texts)]
     return _with_copies(rng, rows)
 
 

@@ -56,6 +56,14 @@ def tiny_pieces(spark):
     spark.conf.unset(PIECE_ROWS_SETTING)
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    """The sample data under default settings, and then the awkward data with its hot keys split."""
+    if request.param == "awkward":
+        request.getfixturevalue("tiny_pieces")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def stop_before(monkeypatch):
     """Arrange for one write to a stored table to fail, after ``skip`` writes that go through."""

@@ -98,7 +98,8 @@ def product_of(a_entries, b_entries):
     b_rows = defaultdict(list)
     for (j, k), val in cells_of(b_entries).items():
         b_rows[j].append((k, val))
-    return cells_of((i, k, x * y) for (i, j), x in cells_of(a_entries).items() for k, y in b_rows[j])
+    a = cells_of(a_entries)
+    return cells_of((i, k, x * y) for (i, j), x in a.items() for k, y in b_rows[j])
 
 
 def as_rows(cells):
@@ -122,8 +123,8 @@ def random_entries(seed, count, size):
     """Random entries, and after them odd ones: nulls, a zero, copies and a cell that cancels."""
     draw = random.Random(seed).randint
     entries = [(draw(1, size), draw(1, size), draw(-9, 9)) for _ in range(count)]
-    odd = [(None, 1, 2), (1, None, 2), (1, 2, None), (2, 1, 0), (-4, 0, 3), (-7, -8, 5), (-7, -8, -5)]
-    return entries + odd + entries[:3]
+    odd = [(None, 1, 2), (1, None, 2), (1, 2, None), (2, 1, 0), (-4, 0, 3)]
+    return entries + odd + [(-7, -8, 5), (-7, -8, -5)] + entries[:3]
 
 
 def executed_plan(result):
