@@ -40,7 +40,7 @@ def apply_writes_job(
     concurrently(
         workspace.spark,
         [
-            partial(table.replace, named_operands(a, b), "start"),
+            partial(table.initialize, named_operands(a, b)),
             partial(workspace.quarantine, "writes", writes.where(~is_complete())),
         ],
     )
@@ -93,7 +93,7 @@ def sorted_items(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_good = F.col("status") == "ok"
     items = staged(items.withColumn("raw", F.when(~is_good, F.col("raw"))))
     bad = items.where(~is_good).select("request_id", "position", "status", "raw")
-    return items.where(is_good), bad.distinct()
+    return items.where(is_good), bad
 
 
 def bulk_load_job(workspace: Workspace, requests: DataFrame) -> DataFrame:

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from cellweave.functions.arithmetic import ceil_div, floor_div, nearest_div, root_sum, squared
 from cellweave.functions.grid import band, blocks_per_axis, loader_blocks_per_axis, outer_block
 from cellweave.operators.entries import ENTRY_COLUMNS, one_side, sum_entries
-from cellweave.operators.products import multiply_cells, product_terms, sum_terms
-
-BLOCK = ("bi", "bj", "bk")
+from cellweave.operators.products import product_terms, sum_terms
 
 # The largest side length whose square fits into 64 bits.
 MAX_SIZE = 3_037_000_499
@@ -126,14 +124,8 @@ def block_products(operands: DataFrame, grid: Grid) -> DataFrame:
 
 
 def multiply_blocked(operands: DataFrame, grid: Grid) -> DataFrame:
-    """The product, formed block by block from g copies of each cell.
-
-    Each task sums whole blocks before anything is shuffled again. That pays for the copies only
-    when many terms fall on each result cell; for sparser operands use ``multiply``.
-    """
-    copies = block_inputs(sum_entries(operands, ["side"]), grid)
-    copies = copies.where((F.col("bi") <= grid.g) & (F.col("bk") <= grid.g))
-    return sum_entries(multiply_cells(one_side(copies, "A"), one_side(copies, "B"), BLOCK))
+    """The product as the sum of the blocks' partial sums; no entry is copied for it."""
+    return sum_entries(block_products(operands, grid))
 
 
 def block_load(tiled: DataFrame, g: Column | int, by: Sequence[str] = ()) -> DataFrame:

@@ -1,11 +1,13 @@
 """Low-rank factorisations of a sparse matrix."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweave.functions.arithmetic import squared
 from cellweave.functions.randomness import DEFAULT_SEED
 from cellweave.operators.entries import COORDINATES, attach_to_axes, cell_totals, stack, transpose
 from cellweave.operators.panels import (
@@ -42,12 +44,16 @@ def truncated_svd(
         return cells.selectExpr("0L AS component", "col_idx", "0D AS weight", "0D AS sigma")
     with iteration(w.sparkSession, count) as loop:
         forward, backward = loop.pin(cells), loop.pin(transpose(cells))
-        columns = cells.selectExpr("col_idx AS idx").distinct()
-        names = column_names("v", min(rank + _SPARE_DIRECTIONS, columns.count()))
-        start = {name: value - 0.5 for name, value in random_columns(names, seed).items()}
+        columns, overall = measured(
+            checkpointed, _column_weights(cells), count=F.count("*"), mean=F.avg("weight")
+        )
+        names = column_names("v", min(rank + _SPARE_DIRECTIONS, overall["count"]))
+        # Leading vectors lean on heavy columns, so the random start does too.
+        lean = 1 + F.col("weight") / (overall["mean"] or 1.0)
+        start = {name: (value - 0.5) * lean for name, value in random_columns(names, seed).items()}
         leading = names[:rank]
         vectors = _leading_subspace(
-            forward, backward, columns.withColumns(start), len(leading), tolerance
+            forward, backward, columns.withColumns(start).drop("weight"), len(leading), tolerance
         )
         sigmas = np.sqrt(np.diag(inner_products(forward.times(vectors), leading)))
     components = [
@@ -62,6 +68,10 @@ def truncated_svd(
     return vectors.select(F.inline(F.array(*components)))
 
 
+def _column_weights(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(F.col("col_idx").alias("idx")).agg(F.sum(squared("val")).alias("weight"))
+
+
 def _leading_subspace(
     forward: PinnedMatrix, backward: PinnedMatrix, start: DataFrame, rank: int, tolerance: float
 ) -> DataFrame:
@@ -103,10 +113,9 @@ def nonnegative_factors(
     names = column_names("f", rank)
     with iteration(w.sparkSession, count) as loop:
         to_rows, to_cols = loop.pin(cells), loop.pin(transpose(cells))
-        rows, cols = (cells.selectExpr(f"{axis} AS idx").distinct() for axis in COORDINATES)
+        rows = cells.selectExpr("row_idx AS idx").distinct()
         rows = rows.withColumns({name: F.lit(0.0) for name in names})
-        # Uneven starting values set the factors apart from the first pass on.
-        cols = cols.withColumns({n: value**4 for n, value in random_columns(names, seed).items()})
+        cols = _starting_factors(cells, names, seed)
         col_products, explained = inner_products(cols, names), 0.0
         for _ in range(MAX_PASSES):
             rows, row_products, _ = _improve_factors(rows, to_rows.times(cols), col_products)
@@ -118,6 +127,16 @@ def nonnegative_factors(
     raise NotSettledError("The non-negative factors did not settle.")
 
 
+def _starting_factors(cells: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
+    """Column factors that each start at one of the heaviest columns, over a faint random floor."""
+    columns, overall = measured(checkpointed, _column_weights(cells), count=F.count("*"))
+    floor = 1 / math.sqrt(overall["count"] or 1)
+    start = {name: floor * value**4 for name, value in random_columns(names, seed).items()}
+    for name, heavy in zip(names, columns.orderBy(F.desc("weight"), "idx").take(len(names))):
+        start[name] += (F.col("idx") == heavy["idx"]).cast("double")
+    return columns.withColumns(start).drop("weight")
+
+
 def _improve_factors(
     factors: DataFrame, pulls: DataFrame, other_products: np.ndarray
 ) -> tuple[DataFrame, np.ndarray, float]:

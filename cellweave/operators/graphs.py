@@ -1,7 +1,6 @@
 """A matrix read as a graph: a cell (i, j) is a link from index i to index j."""
 
 import itertools
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from cellweave.operators.entries import (
     transpose,
     union_all,
 )
-from cellweave.operators.products import pair_cells
+from cellweave.operators.products import inner_counts, pair_cells
 from cellweave.plans.iteration import Loop, PinnedMatrix, iteration
 from cellweave.plans.parallelism import concurrently
 from cellweave.plans.scratch import checkpointed, measured, staged, staged_with_count
@@ -23,8 +22,11 @@ from cellweave.plans.skew import lookup
 
 _STEPS_PER_CHECKPOINT = 4
 
-# Labels travel this many checkpoints link by link, before shortcuts are built for long chains.
-_PLAIN_CHECKPOINTS = 2
+# Labels first travel link by link; only long chains are worth the cost of a shortcut.
+_CHECKPOINTS_BEFORE_MERGING = 2
+_CHECKPOINTS_BEFORE_LEAPS = 6
+
+_NO_LABEL = 2**63 - 1
 
 
 def triangle_counts(a: DataFrame) -> DataFrame:
@@ -86,8 +88,8 @@ def _linked_labels(links: DataFrame, count: int) -> DataFrame:
     """
     with iteration(links.sparkSession, 2 * count) as loop:
         both_ways = _pin_with_stays(loop, links.unionByName(transpose(links)))
-        state = _own_labels(both_ways)
-        for _ in range(_PLAIN_CHECKPOINTS):
+        state = _own_labels(both_ways, F.lit(True))
+        for _ in range(_CHECKPOINTS_BEFORE_MERGING):
             state, moving = _spread_minimum(both_ways, state, F.col("best"))
             labels = state.selectExpr("idx", "best AS label")
             if not moving:
@@ -105,70 +107,53 @@ def strong_components(a: DataFrame) -> DataFrame:
     Every index learns the lowest label that reaches it and the lowest that it reaches. Where the
     two agree it shares a component with that label's owner. Elsewhere, only links between indices
     with the same two labels can lie within a component, and the search goes on among those.
+
+    The first search sends out one label only, from the best-connected index. That takes a giant
+    component out at the cost of one message per link.
     """
     spark = a.sparkSession
     cells, count = staged_with_count(sum_entries(a))
     links, settled = _scrambled_links(cells), []
+    sends_label = F.col("idx") == _best_connected(links)
     while True:
         with iteration(spark, count) as loop:
-            searches = [partial(_lowest_reaching, loop, way) for way in (links, transpose(links))]
-            before, after = concurrently(spark, searches)
+            search = partial(_lowest_reaching, loop, sends_label)
+            before, after = concurrently(
+                spark, [partial(search, links), partial(search, transpose(links))]
+            )
             both = staged(before.toDF("idx", "before").join(after.toDF("idx", "after"), "idx"))
-        settled.append(both.where("before = after").selectExpr("idx", "before AS label"))
-        undecided = both.where("before != after").select("idx", F.struct("before", "after"))
+        agree = F.expr(f"before = after AND before != {_NO_LABEL}")
+        settled.append(both.where(agree).selectExpr("idx", "before AS label"))
+        undecided = both.where(~agree).select("idx", F.struct("before", "after"))
         inner = _with_end_labels(links, undecided).where("tail = head")
         links, count = staged_with_count(inner.select(*COORDINATES))
         if not count:
             return _name_groups(cells, union_all(settled), "component")
+        sends_label = F.lit(True)
 
 
-def _lowest_reaching(loop: Loop, links: DataFrame) -> DataFrame:
-    """Per index, the lowest index from which it can be reached, itself included."""
+def _best_connected(links: DataFrame) -> int:
+    passing_through = F.col("a_cells").cast("double") * F.col("b_cells")
+    best = inner_counts(links, links).orderBy(passing_through.desc(), "idx").first()
+    return best["idx"] if best else _NO_LABEL
+
+
+def _lowest_reaching(loop: Loop, sends_label: Column, links: DataFrame) -> DataFrame:
+    """Per index, the lowest sending index from which it can be reached, itself included."""
     pinned = _pin_with_stays(loop, links)
-    state = _own_labels(pinned)
+    state = _own_labels(pinned, sends_label)
     for checkpoints in itertools.count(1):
         state, moving = _spread_minimum(pinned, state, F.col("best"))
         if not moving:
             return state.select("idx", "best")
-        if checkpoints >= 3 * _PLAIN_CHECKPOINTS:
+        if checkpoints >= _CHECKPOINTS_BEFORE_LEAPS:
             # What reaches an index's label reaches the index, which lets labels leap along chains.
             leaps = state.groupBy(F.col("idx").alias("best")).agg(F.min("best").alias("leap"))
-            state = lookup(state, leaps, ["best"]).selectExpr(
-                "idx", "leap AS best", "fresh OR leap < best AS fresh"
+            state = lookup(state, leaps, ["best"], "left").selectExpr(
+                "idx", "least(best, leap) AS best", "fresh OR least(best, leap) < best AS fresh"
             )
 
 
-def transitive_closure(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every cell that some power of the pattern reaches, with the ``first_power`` that does.
-
-    The farthest pairs found so far are extended by all known walks of up to ``stride`` links. The
-    stride doubles whenever that frontier has not grown, so long thin tails take few passes, while
-    fast-growing frontiers advance link by link and waste little work.
-    """
-    pair = [*by, *COORDINATES]
-    first, frontier_size = staged_with_count(cells.selectExpr(*pair, "1L AS val"))
-    found, depth, stride = [first], 1, 1
-    length = F.col("val")
-    while frontier_size:
-        known = union_all(found)
-        walks = pair_cells(found[-1].where(length == depth), known.where(length <= stride), by)
-        shortest = (
-            walks.selectExpr(*pair, "a_val + b_val AS val")
-            .unionByName(known)
-            .groupBy(*pair)
-            .agg(F.min("val").alias("val"))
-        )
-        new, measures = measured(
-            staged, shortest.where(length > depth), size=F.count_if(length == depth + stride)
-        )
-        found.append(new)
-        depth += stride
-        if measures["size"] <= frontier_size:
-            stride *= 2
-        frontier_size = measures["size"]
-    return union_all(found).withColumnRenamed("val", "first_power")
-
-
 def _scrambled_links(cells: DataFrame) -> DataFrame:
     """Off-diagonal links with indices renamed in a random order, so that no order is a bad case.
 
@@ -203,8 +188,10 @@ def _pin_with_stays(loop: Loop, links: DataFrame, also: DataFrame | None = None)
     return loop.pin(transpose(links).unionByName(stays, allowMissingColumns=True))
 
 
-def _own_labels(links: PinnedMatrix) -> DataFrame:
-    return links.links.where("idx = target").selectExpr("idx", "idx AS best", "true AS fresh")
+def _own_labels(pinned: PinnedMatrix, sends_label: Column) -> DataFrame:
+    label = F.when(sends_label, F.col("idx")).otherwise(_NO_LABEL)
+    stays = pinned.links.where("idx = target")
+    return stays.select("idx", label.alias("best"), sends_label.alias("fresh"))
 
 
 def _spread_minimum(

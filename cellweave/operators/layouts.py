@@ -26,15 +26,17 @@ def dense_rows(cells: DataFrame, shapes: DataFrame, by: Sequence[str] = ()) -> D
     present = cells.where(F.col("col_idx").between(1, MAX_DENSE_SIZE)).select(
         *by, "row_idx", F.struct("col_idx", "val").alias("cell")
     )
-    vals = F.transform(
-        F.sequence(F.lit(1), "n"), lambda col: F.coalesce(F.try_element_at("cells", col), F.lit(0))
-    )
+    # Each cell brings the zeros before it, so the steps follow the cells and not the side length.
+    gap = "CAST(cell.col_idx - coalesce(get(cells, at - 1).col_idx, 0) - 1 AS int)"
+    tail = "CAST(n - coalesce(array_max(cells.col_idx), 0) AS int)"
+    vals = f"flatten(transform(cells, (cell, at) -> array_repeat(0L, {gap}) || array(cell.val)))"
     return (
         all_rows.unionByName(present, allowMissingColumns=True)
         .groupBy(*by, "row_idx")
-        .agg(F.max("n").alias("n"), F.map_from_entries(F.collect_list("cell")).alias("cells"))
+        .agg(F.max("n").alias("n"), F.sort_array(F.collect_list("cell")).alias("cells"))
         .where(F.isnotnull("n"))
-        .select(*by, "row_idx", vals.alias("vals"))
+        .withColumn("cells", F.filter("cells", lambda cell: cell["col_idx"] <= F.col("n")))
+        .selectExpr(*by, "row_idx", f"{vals} || array_repeat(0L, {tail}) AS vals")
         .withColumn("line", F.expr("array_join(CAST(vals AS array<string>), ',') || ','"))
     )
 

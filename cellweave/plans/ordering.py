@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.plans.parallelism import shuffle_width
-from cellweave.plans.scratch import checkpointed
+from cellweave.plans.scratch import staged
 
 
 def running_totals(
@@ -22,8 +22,8 @@ def running_totals(
     """
     width = shuffle_width(rows.sparkSession)
     group = list(by) or ["_everything"]
-    # Range bounds differ from one evaluation to the next, so the checkpoint fixes them.
-    ranged = checkpointed(
+    # Range bounds differ from one evaluation to the next, so they are fixed by staging.
+    ranged = staged(
         rows.repartitionByRange(width, *by, *order).withColumns(
             {**amounts, "_range": F.spark_partition_id(), **({} if by else {group[0]: F.lit(0)})}
         )

@@ -1,5 +1,7 @@
 """Using the whole cluster for work that starts from few rows or from separate actions."""
 
+import math
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -11,15 +13,24 @@ from pyspark.sql import functions as F
 _RUN_LENGTH = 8192
 _MAX_SLICES = 65536
 
+_ROW_MAKING_STEPS = re.compile(r"Generate|InPandas|InArrow")
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle whose small input hides much work, and so must not be coalesced."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
 
+def size_bound(rows: DataFrame) -> float:
+    """The bytes that Spark's planner derives for rows from their files; no job is run.
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner assumes when it decides on a broadcast; no job is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    The planner takes an explode or a Python step to add no rows, so those have no bound here.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if _ROW_MAKING_STEPS.search(plan.toString()):
+        return math.inf
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def fan_out(rows: DataFrame, count: Column, number: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.plans.parallelism import estimated_bytes, shuffle_width
+from cellweave.plans.parallelism import size_bound, shuffle_width
 
 PIECE_ROWS_SETTING = "spark.cellweave.pieceRows"
 DEFAULT_PIECE_ROWS = 200_000
@@ -52,7 +52,7 @@ class HotKeys:
         spark, many_to_many = left.sparkSession, right is not None
         budget = piece_rows(spark)
         inputs = [left, right] if many_to_many else [left]
-        if max(map(estimated_bytes, inputs)) <= budget * _BYTES_PER_ROW:
+        if max(map(size_bound, inputs)) <= budget * _BYTES_PER_ROW:
             return cls(tuple(keys), many_to_many, is_small=True)
         hottest = (
             _estimate_rows(keys, inputs, min(1.0, 20 / math.sqrt(budget)))
@@ -85,7 +85,7 @@ class HotKeys:
         if self.many_to_many and self.splits is not None:
             left = left.repartition(width, *self.join_keys)
         elif self.many_to_many and self.is_small:
-            left, right = left.repartition(width, *left.columns), F.broadcast(right)
+            left, right = left.repartition(width, F.expr(_row_hash(left))), F.broadcast(right)
         return self.join_split(left, right, how)
 
     def split(self, left: DataFrame) -> DataFrame:
@@ -115,7 +115,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def _row_hash(rows: DataFrame) -> str:
-    return f"xxhash64({', '.join(rows.columns)})"
+    """SQL for a hash that a retried task computes alike, which a sum of doubles would not be."""
+    exact = (name for name, kind in rows.dtypes if kind in ("bigint", "int", "string", "boolean"))
+    return f"xxhash64({', '.join(['0', *exact])})"
 
 
 def _estimate_rows(keys: Sequence[str], inputs: Sequence[DataFrame], fraction: float) -> DataFrame:

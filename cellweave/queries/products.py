@@ -93,7 +93,7 @@ def multiply_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of A, add A*B into it once, and read it back."""
     a, b = operands(spark, data_dir)
     store = scratch_workspace(spark).matrices()
-    store.replace(PRODUCT_MATRIX, sum_entries(a), id_base=1, label="start")
+    store.replace(PRODUCT_MATRIX, sum_entries(a), id_base=1)
     jobs.accumulate_product(store, PRODUCT_MATRIX, a, b, update_id="a-times-b")
     return store.read(PRODUCT_MATRIX).drop("doc_id")
 

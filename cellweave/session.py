@@ -11,6 +11,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative operators checkpoint often; Spark drops a checkpoint once nothing points to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every row they have seen, which soon outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Sweeps, streams and loops repeat their plans, so compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

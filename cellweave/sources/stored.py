@@ -53,6 +53,11 @@ class StoredTable:
     partition_by: tuple[str, ...] = ()
     merge: Step | None = None
 
+    def initialize(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table, unless it exists already."""
+        if not self.exists():
+            self.replace(rows)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table, unless a write with this label has finished already."""
         self._write(rows, "full", label)
@@ -73,6 +78,10 @@ class StoredTable:
         if len(self._current()) > beyond:
             self.replace(self.read())
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._current())
+
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has ever finished."""
         return bool(self._labelled(label))

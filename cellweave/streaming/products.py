@@ -34,7 +34,7 @@ def start_static_multiply(
 ) -> StreamingQuery:
     """Multiply arriving entries of A by B, which is fixed when the stream first starts."""
     right, product = workspace.table("static_operand", ENTRY), accumulated_product(workspace)
-    right.replace(sum_entries(b), "start")
+    right.initialize(sum_entries(b))
 
     def accumulate(batch: DataFrame, label: str) -> None:
         b_cells = right.read()
@@ -59,10 +59,10 @@ def start_product_refresh(
 ) -> StreamingQuery:
     """Apply a stream of writes to operands that start as ``a`` and ``b``, and to their product."""
     operands, product = refreshed_operands(workspace), refreshed_product(workspace)
-    operands.replace(named_operands(a, b), "start")
-    if not product.has_write("start"):
+    operands.initialize(named_operands(a, b))
+    if not product.exists():
         cells = (named_matrix(operands.read(), name) for name in (LEFT_MATRIX, RIGHT_MATRIX))
-        product.replace(multiply_cells(*cells), "start")
+        product.replace(multiply_cells(*cells))
 
     def refresh(batch: DataFrame, label: str) -> None:
         versions = operands.read_unmerged()

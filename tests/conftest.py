@@ -15,10 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
-        # The inputs are tiny, so start-up costs outweigh everything else.
+        # Thousands of tiny queries need little memory each, and no history.
         "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[*]", settings)

@@ -5,7 +5,9 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
-from cellweave.operators import clustering, graphs
+import pytest
+
+from cellweave.operators import closure, clustering, graphs
 from cellweave.queries import graphs as queries
 from tests.support import cells_of, frame, indices_of, random_entries, rows_of, table_rows
 
@@ -59,7 +61,7 @@ def distances(cells, starts):
     return sorted((idx, *route) for idx, route in found.items())
 
 
-def closure(links):
+def first_powers(links):
     unit = dict.fromkeys(links, 1)
     return sorted(
         (start, end, steps)
@@ -98,21 +100,23 @@ def test_a_longer_but_cheaper_route_wins_and_ties_go_to_fewer_hops(spark, tiny_p
     assert rows_of(found) == distances(cells_of(entries), starts)
 
 
-def test_closures_of_the_sample_trials(spark, sample_dir):
+@pytest.mark.parametrize("searched_up_to", [60, closure.MAX_CELLS_PER_SEARCH])
+def test_closures_of_the_sample_trials(spark, sample_dir, monkeypatch, searched_up_to):
+    monkeypatch.setattr(closure, "MAX_CELLS_PER_SEARCH", searched_up_to)
     sizes = {trial[0]: trial[1] for trial in table_rows(sample_dir, "sweep_trials")}
     links = {
         ((trial, i), (trial, j))
         for _, trial, side, i, j, val in table_rows(sample_dir, "sweep_draws")
         if side == "A" and i and j and val and 1 <= min(i, j) <= max(i, j) <= sizes.get(trial, 0)
     }
-    expected = [(trial, i, j, steps) for (trial, i), (_, j), steps in closure(links)]
+    expected = [(trial, i, j, steps) for (trial, i), (_, j), steps in first_powers(links)]
     assert rows_of(queries.transitive_closure(spark, sample_dir)) == expected
 
 
 def test_closure_of_an_odd_graph(spark, tiny_pieces):
     links = list(cells_of(ODD_GRAPH))
-    found = graphs.transitive_closure(frame(spark, links, "row_idx long, col_idx long"))
-    assert rows_of(found) == closure(links)
+    found = closure.transitive_closure(frame(spark, links, "row_idx long, col_idx long"))
+    assert rows_of(found) == first_powers(links)
 
 
 def planted_groups(groups, size):
