@@ -25,6 +25,9 @@ MAX_HOT_KEYS = 10_000
 
 _BYTES_PER_ROW = 32
 
+# Pieces are hashed to tasks, which comes out even only if a task gets several small ones.
+_PIECES_PER_TASK = 8
+
 
 def piece_rows(spark: SparkSession) -> int:
     """How many joined rows one key may produce before it counts as hot."""
@@ -54,6 +57,7 @@ class HotKeys:
         inputs = [left, right] if many_to_many else [left]
         if max(map(size_bound, inputs)) <= budget * _BYTES_PER_ROW:
             return cls(tuple(keys), many_to_many, is_small=True)
+        pieces = f"ceil(work * {_PIECES_PER_TASK} / {budget})"
         hottest = (
             _estimate_rows(keys, inputs, min(1.0, 20 / math.sqrt(budget)))
             .where(f"work > {budget}")
@@ -62,7 +66,7 @@ class HotKeys:
             # Cutting each side in proportion to its size copies the fewest rows.
             .selectExpr(
                 *keys,
-                f"least(ceil(work / {budget}), {4 * shuffle_width(spark)}) AS _pieces",
+                f"least({pieces}, {_PIECES_PER_TASK * shuffle_width(spark)}) AS _pieces",
                 "greatest(1, least(_pieces, floor(sqrt(_pieces * right_rows / left_rows))))"
                 " AS _right_pieces",
                 "ceil(_pieces / _right_pieces) AS _left_pieces",
