@@ -17,7 +17,7 @@ from cellweave.operators.writes import (
 )
 from cellweave.plans.parallelism import concurrently
 from cellweave.plans.scratch import staged, staged_with_count
-from cellweave.sources.schemas import ENTRY
+from cellweave.sources.schemas import CELL_WRITE, ENTRY
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.workspace import Workspace
 
@@ -29,19 +29,24 @@ def cells_table(workspace: Workspace, name: str) -> StoredTable:
     return workspace.table(name, f"matrix_name string, {ENTRY}, seq long", merge=current_cells)
 
 
+def bad_writes_table(workspace: Workspace) -> StoredTable:
+    """The quarantine of all logs applied so far: each write with a null, once."""
+    return workspace.table("quarantined_writes", CELL_WRITE, merge=lambda rows: rows.distinct())
+
+
 def apply_writes_job(
     workspace: Workspace, a: DataFrame, b: DataFrame, writes: DataFrame
 ) -> DataFrame:
     """Upsert a log of writes into the stored operands, which start as ``a`` and ``b``.
 
-    Logs may come in any order and more than once. Writes with a null go to the quarantine 'writes'.
+    Logs may come in any order and more than once. Writes with a null go to ``bad_writes_table``.
     """
     table = cells_table(workspace, "operands")
     concurrently(
         workspace.spark,
         [
             partial(table.initialize, named_operands(a, b)),
-            partial(workspace.quarantine, "writes", writes.where(~is_complete())),
+            partial(bad_writes_table(workspace).append, writes.where(~is_complete()).distinct()),
         ],
     )
     stored, latest = table.read(), latest_entries(operand_rows(writes), ["matrix_name"])

@@ -5,7 +5,7 @@
 band ``bj`` and column block ``bk``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from cellweave.functions.arithmetic import ceil_div, floor_div, nearest_div, roo
 from cellweave.functions.grid import band, blocks_per_axis, loader_blocks_per_axis, outer_block
 from cellweave.operators.entries import ENTRY_COLUMNS, one_side, sum_entries
 from cellweave.operators.products import product_terms, sum_terms
+from cellweave.plans.parallelism import shuffle_width
 
 # The largest side length whose square fits into 64 bits.
 MAX_SIZE = 3_037_000_499
@@ -98,8 +99,10 @@ def block_inputs(operands: DataFrame, grid: Grid) -> DataFrame:
     the block load that run records state.
     """
     is_left, own, free = F.col("side") == "A", F.col("outer_block"), F.col("free_block")
+    # Dealing the entries out first is cheap beside the copies, which few scan tasks would make.
+    dealt = operands.repartition(shuffle_width(operands.sparkSession))
     return (
-        assign_blocks(operands, grid.block_side)
+        assign_blocks(dealt, grid.block_side)
         .withColumn("free_block", F.explode(F.sequence(F.lit(1), F.lit(grid.g + 1).cast("long"))))
         .select(
             F.when(is_left, own).otherwise(free).alias("bi"),
@@ -161,3 +164,11 @@ def block_load(tiled: DataFrame, g: Column | int, by: Sequence[str] = ()) -> Dat
     return bands.groupBy(*by).agg(
         *(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items())
     )
+
+
+def compare_grids(operands: DataFrame, grids: Iterable[Grid]) -> DataFrame:
+    """The ``block_load`` of each distinct grid, after its ``g`` and ``grp_size``, from one scan."""
+    shapes = [F.expr(f"struct({grid.g}L AS g, {grid.block_side}L AS grp_size)") for grid in grids]
+    copies = operands.select("*", F.inline(F.array_distinct(F.array(*shapes))))
+    tiled = assign_blocks(copies, F.col("grp_size"))
+    return block_load(tiled, F.col("g"), ["g", "grp_size"])

@@ -102,19 +102,24 @@ def _lowest_reaching(loop: Loop, sends_label: Column, links: DataFrame) -> DataF
             return state.select("idx", "best")
         if checkpoints >= _CHECKPOINTS_BEFORE_LEAPS:
             # What reaches an index's label reaches the index, which lets labels leap along chains.
-            leaps = state.groupBy(F.col("idx").alias("best")).agg(F.min("best").alias("leap"))
+            state = staged(state)
+            leaps = state.selectExpr("idx AS best", "best AS leap")
             state = lookup(state, leaps, ["best"], "left").selectExpr(
                 "idx", "least(best, leap) AS best", "fresh OR least(best, leap) < best AS fresh"
             )
 
 
-def _scrambled_links(cells: DataFrame) -> DataFrame:
-    """Off-diagonal links with indices renamed in a random order, so that no order is a bad case.
+def _scrambled(index: str) -> Column:
+    """An index renamed into a random order, so that no numbering is a bad case for lowest labels.
 
     The hash of a single 64-bit integer is one-to-one, so different indices stay different.
     """
+    return F.xxhash64(F.col(index).cast("long"))
+
+
+def _scrambled_links(cells: DataFrame) -> DataFrame:
     links = cells.where("row_idx != col_idx")
-    return links.select(*(F.xxhash64(axis).alias(axis) for axis in COORDINATES))
+    return links.select(*(_scrambled(axis).alias(axis) for axis in COORDINATES))
 
 
 def _with_end_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def _name_groups(cells: DataFrame, labels: DataFrame, noun: str) -> DataFrame:
     """Turn labels of scrambled indices into each group's smallest index and size."""
     members = staged(
         indices(cells)
-        .withColumn("scrambled", F.xxhash64("idx"))
+        .withColumn("scrambled", _scrambled("idx"))
         .join(labels.toDF("scrambled", "label"), "scrambled", "left")
         .select("idx", F.coalesce("label", "scrambled").alias("label"))
     )

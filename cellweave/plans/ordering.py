@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.plans.parallelism import shuffle_width
-from cellweave.plans.scratch import staged
+from cellweave.plans.scratch import measured, staged
 
 
 def running_totals(
@@ -20,42 +19,32 @@ def running_totals(
 
     ``order`` must not tie within a group. An empty ``by`` makes all rows one group.
     """
-    width = shuffle_width(rows.sparkSession)
-    group = list(by) or ["_everything"]
     # Range bounds differ from one evaluation to the next, so they are fixed by staging.
-    ranged = staged(
-        rows.repartitionByRange(width, *by, *order).withColumns(
-            {**amounts, "_range": F.spark_partition_id(), **({} if by else {group[0]: F.lit(0)})}
-        )
+    in_ranges = rows.repartitionByRange(*by, *order).withColumns(
+        {**amounts, "_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *by)}
     )
-    earlier_ranges = (
-        Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    # Only the first group of a range can have begun earlier: fewer than `width` rows remain.
+    ranged, measures = measured(staged, in_ranges, ranges=F.max("_range") + 1)
+    part = ["_range", "_group"]
+
+    earlier = Window.partitionBy("_group").orderBy("_range")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carries = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
+    # Only the first group of a range can have begun earlier, so at most one row per range remains.
     carried = (
-        ranged.groupBy("_range", *group)
+        ranged.groupBy(*part)
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            F.struct("_range", *group).alias("_part"),
-            F.count("*").over(earlier_ranges).alias("_earlier"),
-            F.struct(*(F.sum(name).over(earlier_ranges).alias(name) for name in amounts)).alias(
-                "_carried"
-            ),
-        )
-        .where(F.col("_earlier") > 0)
-    )
-    so_far = (
-        Window.partitionBy("_range", *group)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .select(*part, F.count("*").over(earlier).alias("_earlier"), carries.alias("_carried"))
+        .where("_earlier > 0")
     )
+
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = [
         (F.sum(name).over(so_far) + F.coalesce(f"_carried.{name}", F.lit(0))).alias(name)
         for name in amounts
     ]
     return (
-        ranged.repartitionById(width, F.col("_range"))
-        .join(F.broadcast(carried), F.struct("_range", *group) == F.col("_part"), "left")
+        ranged.repartitionById(measures["ranges"] or 1, F.col("_range"))
+        .join(F.broadcast(carried), part, "left")
         .select(*rows.columns, *totals)
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _RUN_LENGTH = 8192
 _MAX_SLICES = 65536
 
-_ROW_MAKING_STEPS = re.compile(r"Generate|InPandas|InArrow")
+_UNSIZED_STEPS = re.compile(r"Generate|InPandas|InArrow|LogicalRDD")
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -25,10 +25,11 @@ def shuffle_width(spark: SparkSession) -> int:
 def size_bound(rows: DataFrame) -> float:
     """The bytes that Spark's planner derives for rows from their files; no job is run.
 
-    The planner takes an explode or a Python step to add no rows, so those have no bound here.
+    The planner takes an explode or a Python step to add no rows, and a checkpoint may hide either,
+    so plans with one of these have no bound here.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
-    if _ROW_MAKING_STEPS.search(plan.toString()):
+    if _UNSIZED_STEPS.search(plan.toString()):
         return math.inf
     return int(str(plan.stats().sizeInBytes()))
 

@@ -55,12 +55,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write rows that are costly and needed more than once as a scratch table, and read it.
-
-    ``spark`` is the session to read it in, if that is not the one the rows belong to.
-    """
-    spark = spark or rows.sparkSession
+def staged(rows: DataFrame) -> DataFrame:
+    """Write rows that are costly and needed more than once as a scratch table, and read it."""
+    spark = rows.sparkSession
     location = f"{scratch_location(spark)}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
@@ -75,7 +72,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def measured(
     write: Callable[[DataFrame], Result], rows: DataFrame, **aggregates: Column
 ) -> tuple[Result, dict[str, Any]]:
-    """Call ``write(rows)`` and compute aggregates of the rows in that same pass."""
+    """Call ``write(rows)``, which must evaluate them, and compute aggregates in that same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return write(rows.observe(observation, *named)), observation.get

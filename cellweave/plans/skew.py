@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.plans.parallelism import size_bound, shuffle_width
+from cellweave.plans.parallelism import shuffle_width, size_bound
 
 PIECE_ROWS_SETTING = "spark.cellweave.pieceRows"
 DEFAULT_PIECE_ROWS = 200_000
@@ -47,7 +47,7 @@ class HotKeys:
     def find(
         cls, keys: Sequence[str], left: DataFrame, right: DataFrame | None = None
     ) -> "HotKeys":
-        """Estimate the work per key. Leave ``right`` out if it has at most one row per key.
+        """Estimate the work per key. Leave ``right`` out if it has only one or a few rows per key.
 
         Only the key columns are read, and any cheap superset of the joined rows will do. Inputs
         that are no larger than one piece are not read at all.
@@ -84,11 +84,12 @@ class HotKeys:
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """``left.join(right, keys, how)`` for an inner, left, left-semi or left-anti join."""
-        left, width = self.split(left), shuffle_width(left.sparkSession)
+        spark, left = left.sparkSession, self.split(left)
         # Few bytes can make many pairs, so these shuffles must not be coalesced.
         if self.many_to_many and self.splits is not None:
-            left = left.repartition(width, *self.join_keys)
+            left = left.repartition(shuffle_width(spark), *self.join_keys)
         elif self.many_to_many and self.is_small:
+            width = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
             left, right = left.repartition(width, F.expr(_row_hash(left))), F.broadcast(right)
         return self.join_split(left, right, how)
 
@@ -114,7 +115,7 @@ class HotKeys:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, whose keys may be hot, to a table that has at most one row per key."""
+    """Join rows, whose keys may be hot, to a table that has only one or a few rows per key."""
     return HotKeys.find(keys, rows).join(rows, table, how)
 
 

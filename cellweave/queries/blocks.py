@@ -1,5 +1,7 @@
 """Queries about the block grid of the two operands."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.operators import blocks
@@ -74,7 +76,7 @@ GROUP BY ALL HAVING sum(x.val * y.val) <> 0"""
 
 
 def multiply_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product of the entries that fit the registered size, formed block by block."""
+    """The product of the entries that fit the registered size, summed from the blocks."""
     return blocks.multiply_blocked(*_on_grid(spark, data_dir))
 
 
@@ -93,3 +95,25 @@ SELECT coalesce(sum(held), 0)::BIGINT AS records, count(*) AS blocks,
        coalesce(sum(held) // count(*), 0)::BIGINT AS grp_cnt_avg,
        coalesce(max(held), 0) AS max_records
 FROM (SELECT count(*) AS held FROM copies GROUP BY bi, bj, bk)"""
+
+
+def compare_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load of grids from a quarter to twice the fitted g: fewer copies or smaller blocks."""
+    both, fitted = _on_grid(spark, data_dir)
+    grids = [blocks.Grid(fitted.n, math.ceil(fitted.g * scale)) for scale in (0.25, 0.5, 1, 2)]
+    return blocks.compare_grids(both, grids)
+
+
+COMPARE_GRIDS_SQL = f"""
+WITH {_GRID},
+options AS (
+    SELECT DISTINCT ceil(grid.g * scale)::BIGINT AS g, ceil(n / ceil(grid.g * scale))::BIGINT AS s
+    FROM grid, (SELECT unnest([0.25, 0.5, 1, 2]) AS scale)),
+blocks AS (
+    SELECT g, s, count(*) AS held,
+           if(side = 'A', [ceil(row_idx / s), ceil(2 * col_idx / s), k],
+              [k, ceil(2 * row_idx / s), ceil(col_idx / s)]) AS block
+    FROM entries, (SELECT *, unnest(range(1, g + 2)) AS k FROM options) GROUP BY ALL)
+SELECT g, s AS grp_size, sum(held)::BIGINT AS records, count(*) AS blocks,
+       (sum(held) // count(*))::BIGINT AS grp_cnt_avg, max(held) AS max_records
+FROM blocks GROUP BY g, s"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellweave.plans.scratch import scratch_scope, staged
+from cellweave.plans.scratch import scratch_scope
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.workspace import Workspace
 
@@ -36,8 +36,7 @@ def start_batches(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(workspace.spark):
-            # Staging evaluates the batch exactly once, which stateful streams rely on.
-            handle(staged(batch, workspace.spark), f"{name}-{batch_id}")
+            handle(batch, f"{name}-{batch_id}")
         for table in tables:
             table.compact(beyond=APPENDS_BEFORE_COMPACTION)
 
@@ -56,6 +55,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of one
     row does not land on one task. A row is new while all its arrivals share one batch's timestamp.
+
+    Spark commits the state while a batch is evaluated, so a handler must evaluate it exactly once,
+    by staging it, even when it repeats a batch and all its writes are skipped.
     """
     return (
         stream.withColumn("_arrival", F.current_timestamp())

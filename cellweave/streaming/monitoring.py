@@ -13,7 +13,7 @@ from cellweave.operators.entries import is_complete
 from cellweave.operators.matching import MATCH_WINDOW_MS, RECORD, matchable, matched_runs, period
 from cellweave.operators.trials import planned_draws
 from cellweave.operators.writes import effective_writes, latest_entries
-from cellweave.plans.scratch import staged
+from cellweave.plans.scratch import measured, staged
 from cellweave.plans.skew import lookup
 from cellweave.sources.schemas import PARAMS
 from cellweave.sources.stored import Step, StoredTable
@@ -100,7 +100,7 @@ def start_write_windows(
             F.count_if(kind == "zero").alias("zero_writes"),
             F.count_if(kind == "cell").alias("cells"),
         )
-        table.append(counts, label)
+        table.append(staged(counts), label)
 
     return start_batches(
         workspace, "write-windows", first_arrivals(stream), count, [table], interval
@@ -128,7 +128,7 @@ def start_sweep_progress(
         counts = batch.groupBy("trial_id").agg(
             *(F.count_if(F.col("side") == side).alias(f"{side.lower()}_draws") for side in "AB")
         )
-        table.append(counts.join(plan, "trial_id"), label)
+        table.append(staged(counts).join(plan, "trial_id"), label)
 
     new_draws = first_arrivals(draws.select("trial_id", "side", "seq"))
     return start_batches(workspace, "sweep-progress", new_draws, count, [table], interval)
@@ -157,12 +157,12 @@ def start_run_matching(
     matches = _matches_table(workspace)
 
     def match(batch: DataFrame, label: str) -> None:
-        arrived.append(batch, label)
-        earliest, latest = batch.agg(F.min("time_ms"), F.max("time_ms")).first()
-        if earliest is None:
+        time, reach = F.col("time_ms"), 2 * MATCH_WINDOW_MS
+        batch, span = measured(staged, batch, start=F.min(time) - reach, end=F.max(time) + reach)
+        if span["start"] is None:
             return
-        reach = 2 * MATCH_WINDOW_MS
-        recent = arrived.read().where(F.col("time_ms").between(earliest - reach, latest + reach))
+        arrived.append(batch, label)
+        recent = arrived.read().where(time.between(span["start"], span["end"]))
         records = _near(recent.where("kind = 'params'"), batch, periods=[-1, 0])
         their_results = _near(recent.where("kind = 'result'"), batch, periods=[-1, 0, 1])
         matches.append(matched_runs(records, their_results), label)

@@ -48,10 +48,13 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def tiny_pieces(spark):
-    """Make keys count as hot from a few rows on, so that small inputs take the large-data plans."""
-    spark.conf.set(PIECE_ROWS_SETTING, "6")
+    """Make small inputs take the large-data plans: few rows are hot, and partitions stay apart."""
+    settings = {PIECE_ROWS_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(PIECE_ROWS_SETTING)
+    for name in settings:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(params=["sample", "awkward"])

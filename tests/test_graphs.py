@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cellweave.operators import closure, clustering, graphs
+from cellweave.operators import closure, clustering, components, graphs
 from cellweave.queries import graphs as queries
 from tests.support import cells_of, frame, indices_of, random_entries, rows_of, table_rows
 
@@ -77,12 +77,12 @@ def test_components_of_the_sample(spark, sample_dir):
 
 
 def test_independent_blocks_of_an_odd_graph(spark, tiny_pieces):
-    found = graphs.independent_blocks(frame(spark, ODD_GRAPH))
+    found = components.independent_blocks(frame(spark, ODD_GRAPH))
     assert rows_of(found) == linked_groups(cells_of(ODD_GRAPH))
 
 
 def test_strong_components_of_an_odd_graph(spark, tiny_pieces):
-    found = graphs.strong_components(frame(spark, ODD_GRAPH))
+    found = components.strong_components(frame(spark, ODD_GRAPH))
     assert rows_of(found) == mutual_groups(cells_of(ODD_GRAPH))
 
 

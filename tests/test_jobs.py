@@ -207,7 +207,7 @@ def test_write_logs_apply_in_any_order_and_more_than_once(spark, workspace):
     a, b = frame(spark, [(1, 1, 2), (1, 1, 2), (2, 2, 1)]), frame(spark, [(1, 1, 3)])
     early = [(1, 0, "matrix-a", 2, 2, 5), (2, 0, "matrix-b", 4, 4, 6)]
     late = [(3, 0, "matrix-a", 2, 2, 7), (4, 0, "matrix-b", 1, 1, 0), (5, 0, "x", 1, None, 1)]
-    for log in (late, early, late):
+    for log in (late, early, late, early):
         stored = loading.apply_writes_job(workspace, a, b, frame(spark, log, CELL_WRITE))
     assert rows_of(stored) == [
         ("matrix-a", 1, 1, 4, None),
@@ -215,7 +215,7 @@ def test_write_logs_apply_in_any_order_and_more_than_once(spark, workspace):
         ("matrix-b", 1, 1, 3, None),
         ("matrix-b", 4, 4, 6, 2),
     ]
-    assert rows_of(workspace.quarantined("writes", CELL_WRITE)) == late[-1:]
+    assert rows_of(loading.bad_writes_table(workspace).read()) == late[-1:]
 
 
 def test_a_bulk_load_resets_and_keeps_each_matrix_apart(spark, workspace):

@@ -56,7 +56,7 @@ def test_many_to_many_join_refuses_to_be_outer(left, right):
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
-def test_running_totals_carry_across_ranges(spark, by):
+def test_running_totals_carry_across_ranges(spark, tiny_pieces, by):
     keys = [1] * 200 + [None] * 90 + [2, 3, 3]
     rows = [(key, at, at % 7 - 3) for at, key in enumerate(keys)]
     found = running_totals(
