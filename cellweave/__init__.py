@@ -1,3 +1,23 @@
 """Sparse-matrix analytics on Spark, with matrices held as tables of cells."""
 
-__version__ = "0.1.0"
+from cellweave.operators.entries import sum_entries, to_entries, transpose
+from cellweave.operators.products import multiply, multiply_chain
+from cellweave.operators.profiles import matrix_profile
+from cellweave.operators.trials import random_matrix
+from cellweave.session import build_session
+from cellweave.sources.matrices import read_matrix, write_matrix
+from cellweave.sources.workspace import Workspace
+
+__all__ = [
+    "Workspace",
+    "build_session",
+    "matrix_profile",
+    "multiply",
+    "multiply_chain",
+    "random_matrix",
+    "read_matrix",
+    "sum_entries",
+    "to_entries",
+    "transpose",
+    "write_matrix",
+]

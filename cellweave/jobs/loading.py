@@ -93,12 +93,12 @@ def loaded_documents(workspace: Workspace, matrix_name: str | None = None) -> Da
 
 
 def sorted_items(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse requests once, into their good items and their bad ones."""
+    """Parse requests once, into their good items and their distinct bad ones."""
     items = parse_bulk_requests(requests)
     is_good = F.col("status") == "ok"
     items = staged(items.withColumn("raw", F.when(~is_good, F.col("raw"))))
     bad = items.where(~is_good).select("request_id", "position", "status", "raw")
-    return items.where(is_good), bad
+    return items.where(is_good), bad.distinct()
 
 
 def bulk_load_job(workspace: Workspace, requests: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from cellweave.functions.documents import (
 )
 from cellweave.operators.entries import ENTRY_COLUMNS, drop_zeros, is_complete, usable
 from cellweave.plans.ordering import numbered
+from cellweave.plans.parallelism import shuffle_width
 
 # The loader sends a request as soon as it has more than 10,000 lines.
 ITEMS_PER_REQUEST = 5001
@@ -47,16 +48,16 @@ def parse_cell_documents(documents: DataFrame) -> DataFrame:
 
 
 def parse_bulk_requests(requests: DataFrame) -> DataFrame:
-    """One row per distinct item, with its 1-based ``position`` in the request and its ``raw`` text.
+    """One row per item, with its 1-based ``position`` in the request and its ``raw`` text.
 
     ``status`` is that of a cell document, or bad_action if the first line gives no id.
     """
-    # Merging resent items before parsing them also deals a huge request out to all tasks.
+    # Parsing costs far more than moving, so the items of even one huge request go to all tasks.
     items = requests.select(
         "request_id",
         "matrix_name",
         F.posexplode(F.regexp_extract_all("payload", F.lit(_ITEM), 0)).alias("offset", "raw"),
-    ).distinct()
+    ).repartition(shuffle_width(requests.sparkSession))
     action, document = (F.split_part("raw", F.lit("\n"), F.lit(line)) for line in (1, 2))
     target = string_field(F.col("_action"), "index._index")
     status = F.when(F.isnull("doc_id"), "bad_action").otherwise(_document_status())

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.plans.skew import HotKeys
+from cellweave.plans.skew import HotKeys, piece_rows
 from cellweave.sources.tables import local_table
 
 _FEWEST_CELLS_PER_TASK = 20_000
@@ -55,7 +55,8 @@ def with_parameters(rows: DataFrame, values: Sequence[float]) -> DataFrame:
 class Loop:
     """What one ``iteration`` block holds in the executors' caches."""
 
-    def __init__(self):
+    def __init__(self, can_be_hot: bool):
+        self._can_be_hot = can_be_hot
         self._cached: list[DataFrame] = []
 
     def pin(self, cells: DataFrame) -> PinnedMatrix:
@@ -64,7 +65,7 @@ class Loop:
         A lost partition is rebuilt from ``cells``, which should come from a stored table.
         """
         links = cells.withColumnsRenamed({"col_idx": "idx", "row_idx": "target"})
-        hot = HotKeys.find(["idx"], links)
+        hot = HotKeys.find(["idx"], links) if self._can_be_hot else HotKeys(("idx",))
         links = hot.split(links).repartition(*hot.join_keys).sortWithinPartitions(*hot.join_keys)
         self._cached.append(links.persist())
         return PinnedMatrix(links, hot)
@@ -96,7 +97,7 @@ def iteration(spark: SparkSession, cells: int) -> Iterator[Loop]:
         "spark.sql.constraintPropagation.enabled": "false",
     }
     before = {name: spark.conf.get(name) for name in settings}
-    loop = Loop()
+    loop = Loop(can_be_hot=cells > piece_rows(spark))
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)

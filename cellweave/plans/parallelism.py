@@ -1,7 +1,5 @@
 """Using the whole cluster for work that starts from few rows or from separate actions."""
 
-import math
-import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -13,8 +11,6 @@ from pyspark.sql import functions as F
 _RUN_LENGTH = 8192
 _MAX_SLICES = 65536
 
-_UNSIZED_STEPS = re.compile(r"Generate|InPandas|InArrow|LogicalRDD")
-
 
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle whose small input hides much work, and so must not be coalesced."""
@@ -22,18 +18,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def size_bound(rows: DataFrame) -> float:
-    """The bytes that Spark's planner derives for rows from their files; no job is run.
-
-    The planner takes an explode or a Python step to add no rows, and a checkpoint may hide either,
-    so plans with one of these have no bound here.
-    """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    if _UNSIZED_STEPS.search(plan.toString()):
-        return math.inf
-    return int(str(plan.stats().sizeInBytes()))
-
-
 def fan_out(rows: DataFrame, count: Column, number: str) -> DataFrame:
     """Repeat each row ``count`` times, numbering the repeats from 0 in the column ``number``.
 

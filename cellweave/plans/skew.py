@@ -11,26 +11,29 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.plans.parallelism import shuffle_width, size_bound
+from cellweave.plans.parallelism import shuffle_width
+from cellweave.plans.scratch import measured
+from cellweave.plans.sizes import broadcast_limit, size_bound
+from cellweave.sources.tables import local_table
 
 PIECE_ROWS_SETTING = "spark.cellweave.pieceRows"
-DEFAULT_PIECE_ROWS = 200_000
+DEFAULT_PIECE_ROWS = 20_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list causes less than one part in
 # this many of all the work, and is joined whole.
 MAX_HOT_KEYS = 10_000
 
-_BYTES_PER_ROW = 32
-
 # Pieces are hashed to tasks, which comes out even only if a task gets several small ones.
-_PIECES_PER_TASK = 8
+_PIECES_PER_TASK = 10
+
+_BYTES_PER_ROW = 32
 
 
 def piece_rows(spark: SparkSession) -> int:
-    """How many joined rows one key may produce before it counts as hot."""
+    """The rows of the smallest piece of work that is worth splitting off."""
     return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
 
 
@@ -39,9 +42,9 @@ class HotKeys:
     """How to split the hot keys of one join. It shapes the plan and never changes the result."""
 
     keys: tuple[str, ...]
-    many_to_many: bool
+    many_to_many: bool = False
     splits: DataFrame | None = None
-    is_small: bool = False
+    fits_broadcast: bool = False
 
     @classmethod
     def find(
@@ -50,32 +53,15 @@ class HotKeys:
         """Estimate the work per key. Leave ``right`` out if it has only one or a few rows per key.
 
         Only the key columns are read, and any cheap superset of the joined rows will do. Inputs
-        that are no larger than one piece are not read at all.
+        within the session's broadcast limit are not read at all, since no key of theirs gathers.
         """
         spark, many_to_many = left.sparkSession, right is not None
-        budget = piece_rows(spark)
         inputs = [left, right] if many_to_many else [left]
-        if max(map(size_bound, inputs)) <= budget * _BYTES_PER_ROW:
-            return cls(tuple(keys), many_to_many, is_small=True)
-        pieces = f"ceil(work * {_PIECES_PER_TASK} / {budget})"
-        hottest = (
-            _estimate_rows(keys, inputs, min(1.0, 20 / math.sqrt(budget)))
-            .where(f"work > {budget}")
-            .orderBy(F.desc("work"))
-            .limit(MAX_HOT_KEYS)
-            # Cutting each side in proportion to its size copies the fewest rows.
-            .selectExpr(
-                *keys,
-                f"least({pieces}, {_PIECES_PER_TASK * shuffle_width(spark)}) AS _pieces",
-                "greatest(1, least(_pieces, floor(sqrt(_pieces * right_rows / left_rows))))"
-                " AS _right_pieces",
-                "ceil(_pieces / _right_pieces) AS _left_pieces",
-            )
-            .drop("_pieces")
-        )
-        found = hottest.toArrow()
-        splits = spark.createDataFrame(found, hottest.schema) if found.num_rows else None
-        return cls(tuple(keys), many_to_many, splits)
+        size = max(map(size_bound, inputs))
+        if size <= broadcast_limit(spark):
+            return cls(tuple(keys), many_to_many, fits_broadcast=True)
+        is_one_piece = size <= piece_rows(spark) * _BYTES_PER_ROW
+        return cls(tuple(keys), many_to_many, None if is_one_piece else _plan_splits(keys, inputs))
 
     @property
     def join_keys(self) -> list[str]:
@@ -88,22 +74,22 @@ class HotKeys:
         # Few bytes can make many pairs, so these shuffles must not be coalesced.
         if self.many_to_many and self.splits is not None:
             left = left.repartition(shuffle_width(spark), *self.join_keys)
-        elif self.many_to_many and self.is_small:
+        elif self.many_to_many and self.fits_broadcast:
             width = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
             left, right = left.repartition(width, F.expr(_row_hash(left))), F.broadcast(right)
         return self.join_split(left, right, how)
 
     def split(self, left: DataFrame) -> DataFrame:
         """Put each left row into all pieces of its group."""
-        first = f"pmod({_row_hash(left)}, _left_pieces) * _right_pieces"
-        return self._with_pieces(left, f"sequence({first}, {first} + _right_pieces - 1)")
+        first = f"pmod({_row_hash(left)}, _left_groups) * _right_groups"
+        return self._with_pieces(left, f"sequence({first}, {first} + _right_groups - 1)")
 
     def join_split(self, split_left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """Join left rows that went through ``split`` already."""
         if self.many_to_many and how != "inner":
             raise ValueError("A many-to-many join copies left rows, so it must be an inner join.")
-        first, last = f"pmod({_row_hash(right)}, _right_pieces)", "_left_pieces * _right_pieces - 1"
-        right = self._with_pieces(right, f"sequence({first}, {last}, _right_pieces)")
+        first, last = f"pmod({_row_hash(right)}, _right_groups)", "_left_groups * _right_groups - 1"
+        right = self._with_pieces(right, f"sequence({first}, {last}, _right_groups)")
         joined = split_left.join(right, self.join_keys, how)
         return joined if self.splits is None else joined.drop("_piece")
 
@@ -116,6 +102,8 @@ class HotKeys:
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, whose keys may be hot, to a table that has only one or a few rows per key."""
+    if size_bound(table) <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), how)
     return HotKeys.find(keys, rows).join(rows, table, how)
 
 
@@ -125,11 +113,40 @@ def _row_hash(rows: DataFrame) -> str:
     return f"xxhash64({', '.join(['0', *exact])})"
 
 
-def _estimate_rows(keys: Sequence[str], inputs: Sequence[DataFrame], fraction: float) -> DataFrame:
+def _plan_splits(keys: Sequence[str], inputs: Sequence[DataFrame]) -> DataFrame | None:
+    """The hot keys, if there are any, each with the number of groups for its left and right rows.
+
+    A key is hot if its joined rows are more than a task's fair share, or than many pieces.
+    """
+    spark = inputs[0].sparkSession
+    piece, tasks = piece_rows(spark), shuffle_width(spark)
+    largest, total = measured(
+        lambda per_key: per_key.where(f"work > {piece}").orderBy(F.desc("work")).take(MAX_HOT_KEYS),
+        _estimate_work(keys, inputs, fraction=min(1.0, 6 / math.sqrt(piece))),
+        work=F.sum("work"),
+    )
+    limit = min((total["work"] or 0) / tasks, _PIECES_PER_TASK * piece)
+    hot = [key for key in largest if key.work > limit]
+    if not hot:
+        return None
+
+    def groups(key: Row) -> tuple[int, int]:
+        pieces = min(math.ceil(key.work / piece), _PIECES_PER_TASK * tasks)
+        # Cutting each side in proportion to its size copies the fewest rows.
+        right = min(pieces, max(1, int(math.sqrt(pieces * key.right_rows / key.left_rows))))
+        return math.ceil(pieces / right), right
+
+    left_groups, right_groups = zip(*map(groups, hot))
+    key_columns = {name: [key[name] for key in hot] for name in keys}
+    return local_table(spark, **key_columns, _left_groups=left_groups, _right_groups=right_groups)
+
+
+def _estimate_work(keys: Sequence[str], inputs: Sequence[DataFrame], fraction: float) -> DataFrame:
     """Rows per key on each side, at least 1, scaled up from a fraction of the keys' occurrences."""
     tagged = [rows.selectExpr(*keys, f"{side} AS _side") for side, rows in enumerate(inputs)]
     return (
         reduce(DataFrame.union, tagged)
+        .dropna()
         .sample(fraction=fraction, seed=0)
         .groupBy(*keys)
         .agg(

@@ -49,7 +49,11 @@ def workspace(spark, tmp_path):
 @pytest.fixture
 def tiny_pieces(spark):
     """Make small inputs take the large-data plans: few rows are hot, and partitions stay apart."""
-    settings = {PIECE_ROWS_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    settings = {
+        PIECE_ROWS_SETTING: "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
