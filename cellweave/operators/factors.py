@@ -1,4 +1,4 @@
-"""Low-rank factorisations of a sparse matrix."""
+"""Low-rank models of a sparse matrix, fitted by rows and by columns in turn."""
 
 import math
 from collections.abc import Sequence
@@ -7,98 +7,39 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.arithmetic import squared
+from cellweave.functions.arithmetic import euclidean_norm
 from cellweave.functions.randomness import DEFAULT_SEED
-from cellweave.operators.entries import COORDINATES, attach_to_axes, cell_totals, stack, transpose
+from cellweave.operators.entries import (
+    COORDINATES,
+    attach_to_axes,
+    by_axis,
+    cell_totals,
+    stack,
+    transpose,
+)
 from cellweave.operators.panels import (
     column_names,
+    dot,
     inner_products,
-    orthonormalizer,
     random_columns,
-    recombine,
     solve_per_row,
-    weighted_sum,
 )
-from cellweave.plans.iteration import NotSettledError, PinnedMatrix, iteration, with_parameters
-from cellweave.plans.scratch import checkpointed, measured, staged, staged_with_count
-
-MAX_PASSES = 200
-
-# Extra directions carried along, which speed up the wanted ones.
-_SPARE_DIRECTIONS = 5
+from cellweave.plans.iteration import (
+    MAX_STEPS,
+    NotSettledError,
+    PinnedMatrix,
+    checkpoint_with_sums,
+    iteration,
+    with_parameters,
+)
+from cellweave.plans.scratch import checkpointed, staged_with_count
 
 # Sweeps over the factors per product with the matrix; they are cheap beside that product.
 _SWEEPS = 3
 
-
-def truncated_svd(
-    w: DataFrame, rank: int = 5, tolerance: float = 0.015, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The leading right singular vectors, as rows ``(component, col_idx, weight, sigma)``.
-
-    Subspace iteration runs until the squared sigmas are expected to gain less than the share
-    ``tolerance``. There are fewer components than ``rank`` only if there are fewer columns.
-    """
-    cells, count = staged_with_count(cell_totals(w))
-    if not count:
-        return cells.selectExpr("0L AS component", "col_idx", "0D AS weight", "0D AS sigma")
-    with iteration(w.sparkSession, count) as loop:
-        forward, backward = loop.pin(cells), loop.pin(transpose(cells))
-        columns, overall = measured(
-            checkpointed, _column_weights(cells), count=F.count("*"), mean=F.avg("weight")
-        )
-        names = column_names("v", min(rank + _SPARE_DIRECTIONS, overall["count"]))
-        # Leading vectors lean on heavy columns, so the random start does too.
-        lean = 1 + F.col("weight") / (overall["mean"] or 1.0)
-        start = {name: (value - 0.5) * lean for name, value in random_columns(names, seed).items()}
-        leading = names[:rank]
-        vectors = _leading_subspace(
-            forward, backward, columns.withColumns(start).drop("weight"), len(leading), tolerance
-        )
-        sigmas = np.sqrt(np.diag(inner_products(forward.times(vectors), leading)))
-    components = [
-        F.struct(
-            F.lit(component).cast("long").alias("component"),
-            F.col("idx").alias("col_idx"),
-            F.col(leading[position]).alias("weight"),
-            F.lit(float(sigmas[position])).alias("sigma"),
-        )
-        for component, position in enumerate(np.argsort(-sigmas), start=1)
-    ]
-    return vectors.select(F.inline(F.array(*components)))
-
-
-def _column_weights(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(F.col("col_idx").alias("idx")).agg(F.sum(squared("val")).alias("weight"))
-
-
-def _leading_subspace(
-    forward: PinnedMatrix, backward: PinnedMatrix, start: DataFrame, rank: int, tolerance: float
-) -> DataFrame:
-    """Orthonormal approximations of the ``rank`` leading eigenvectors of W'W."""
-    names = start.columns[1:]
-    width, images = len(names), column_names("y", len(names))
-    weights = orthonormalizer(inner_products(start, names))
-    spanning, captured = start, 0.0
-    for passes in range(1, MAX_PASSES):
-        basis = checkpointed(recombine(spanning, names, weights, names))
-        mapped = backward.times(forward.times(basis)).toDF("idx", *images)
-        both = checkpointed(basis.join(mapped, "idx"))
-        products = inner_products(both, names + images)
-        clean = orthonormalizer(products[:width, :width])
-        values, rotation = np.linalg.eigh(clean.T @ products[:width, width:] @ clean)
-        gain, captured = values[-rank:].sum() - captured, values[-rank:].sum()
-        # Even without a gap in the spectrum, what is left to gain falls like 1 / passes.
-        if gain * passes <= tolerance * captured:
-            return recombine(both, names, clean @ rotation[:, ::-1], names[:rank])
-        # A trace of the old basis keeps the new one independent when W has a low rank.
-        mix = [1e-4, 1 / values[-1]]
-        spanning = both.selectExpr(
-            "idx", *(f"{weighted_sum(pair, mix)} AS {pair[0]}" for pair in zip(names, images))
-        )
-        mixing = np.kron(mix, np.eye(width))
-        weights = orthonormalizer(mixing @ products @ mixing.T)
-    raise NotSettledError("The singular vectors did not settle.")
+# A known value counts as no more than this many standard deviations from the mean.
+_WILDEST_VALUE = 5.0
+_MOST_CLIPPINGS = 10
 
 
 def nonnegative_factors(
@@ -115,9 +56,9 @@ def nonnegative_factors(
         to_rows, to_cols = loop.pin(cells), loop.pin(transpose(cells))
         rows = cells.selectExpr("row_idx AS idx").distinct()
         rows = rows.withColumns({name: F.lit(0.0) for name in names})
-        cols = _starting_factors(cells, names, seed)
+        cols = _starting_factors(cells, count, names, seed)
         col_products, explained = inner_products(cols, names), 0.0
-        for _ in range(MAX_PASSES):
+        for _ in range(MAX_STEPS):
             rows, row_products, _ = _improve_factors(rows, to_rows.times(cols), col_products)
             cols, col_products, overlap = _improve_factors(cols, to_cols.times(rows), row_products)
             before, explained = explained, 2 * overlap - (row_products * col_products).sum()
@@ -127,14 +68,19 @@ def nonnegative_factors(
     raise NotSettledError("The non-negative factors did not settle.")
 
 
-def _starting_factors(cells: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
-    """Column factors that each start at one of the heaviest columns, over a faint random floor."""
-    columns, overall = measured(checkpointed, _column_weights(cells), count=F.count("*"))
-    floor = 1 / math.sqrt(overall["count"] or 1)
-    start = {name: floor * value**4 for name, value in random_columns(names, seed).items()}
-    for name, heavy in zip(names, columns.orderBy(F.desc("weight"), "idx").take(len(names))):
-        start[name] += (F.col("idx") == heavy["idx"]).cast("double")
-    return columns.withColumns(start).drop("weight")
+def _starting_factors(cells: DataFrame, count: int, names: Sequence[str], seed: int) -> DataFrame:
+    """Column factors that each fit one of the heaviest rows or columns, plus faint noise."""
+    lines = by_axis(cells).groupBy("axis", "idx").agg(euclidean_norm("val").alias("norm"))
+    heaviest = lines.where("norm > 0").orderBy(F.desc("norm"), "axis", "idx").take(len(names))
+    noise = 1 / math.sqrt(count or 1)
+    start = {name: noise * value for name, value in random_columns(names, seed).items()}
+    for name, (axis, idx, norm) in zip(names, heaviest):
+        if axis == "col":
+            start[name] += (F.col("idx") == idx).cast("double")
+        else:
+            start[name] += F.sum(F.when(F.col("row_idx") == idx, F.col("val") / norm).otherwise(0))
+    columns = cells.withColumnRenamed("col_idx", "idx").groupBy("idx")
+    return checkpointed(columns.agg(*(value.alias(name) for name, value in start.items())))
 
 
 def _improve_factors(
@@ -150,19 +96,13 @@ def _improve_factors(
     state = with_parameters(pulled, other_products.ravel())
     for at in [*np.flatnonzero(np.diag(other_products))] * _SWEEPS:
         weights = [f"p[{at * len(names) + other}]" for other in range(len(names))]
-        fitted = " + ".join(f"{name} * {weight}" for name, weight in zip(names, weights))
-        refitted = f"greatest(0D, {names[at]} + ({pull_names[at]} - ({fitted})) / {weights[at]})"
+        shortfall = f"{pull_names[at]} - {dot(names, weights)}"
+        refitted = f"greatest(0D, {names[at]} + ({shortfall}) / {weights[at]})"
         state = state.withColumn(names[at], F.expr(refitted))
-    pairs = ", ".join(f"coalesce(sum({x} * {y}), 0)" for x in names for y in names)
-    overlap = " + ".join(f"{name} * {pull}" for name, pull in zip(names, pull_names))
-    state, measures = measured(
-        checkpointed,
-        state.drop("p"),
-        products=F.expr(f"array({pairs})"),
-        overlap=F.expr(f"sum({overlap})"),
+    state, (overlap, *products) = checkpoint_with_sums(
+        state.drop("p"), [dot(names, pull_names), *(f"{x} * {y}" for x in names for y in names)]
     )
-    products = np.reshape(list(measures["products"]), other_products.shape)
-    return state.select("idx", *names), products, measures["overlap"] or 0.0
+    return state.select("idx", *names), np.reshape(products, other_products.shape), overlap
 
 
 def complete_matrix(
@@ -179,18 +119,15 @@ def complete_matrix(
     factors. Alternating least squares fits it until a pass lowers the loss by less than the share
     ``tolerance``. A row or column without known cells has zero bias and factors.
     """
-    known, spread = measured(
-        staged, known, count=F.count("*"), mean=F.avg("val"), unit=F.stddev_pop("val")
-    )
-    mean, unit = spread["mean"] or 0.0, spread["unit"] or 1.0
-    cells = known.select(*COORDINATES, ((F.col("val") - mean) / unit).alias("val"))
+    known, count = staged_with_count(known)
+    cells, mean, unit = _standardized(known)
     names = column_names("f", rank)
-    with iteration(known.sparkSession, spread["count"]) as loop:
+    with iteration(known.sparkSession, count) as loop:
         to_rows, to_cols = loop.pin(cells), loop.pin(transpose(cells))
         start = {name: value - 0.5 for name, value in random_columns(names, seed).items()}
         cols = cells.selectExpr("col_idx AS idx").distinct()
         cols, loss = cols.withColumns({**start, "bias": F.lit(0.0)}), math.inf
-        for _ in range(MAX_PASSES):
+        for _ in range(MAX_STEPS):
             rows, row_penalty, _ = _fit_side(to_rows, cols, penalty)
             cols, _, col_loss = _fit_side(to_cols, rows, penalty)
             before, loss = loss, row_penalty + col_loss
@@ -202,12 +139,30 @@ def complete_matrix(
     def named(side: DataFrame, axis: str) -> DataFrame:
         return side.toDF(*(f"{axis}_{name}" for name in side.columns))
 
-    interaction = " + ".join(f"row_{name} * col_{name}" for name in names)
+    interaction = dot(column_names("row_f", rank), column_names("col_f", rank))
     fitted = F.expr(f"coalesce(row_bias, 0) + coalesce(col_bias, 0) + coalesce({interaction}, 0)")
     modelled = attach_to_axes(wanted, named(rows, "row"), named(cols, "col"), "left")
     return modelled.select(*wanted.columns, (mean + unit * fitted).alias("predicted"))
 
 
+def _standardized(cells: DataFrame) -> tuple[DataFrame, float, float]:
+    """Cells in standard deviations from their mean, with that mean and that unit.
+
+    One wild value would sway a whole least-squares fit, and also inflate the unit by which it is
+    judged. Values are therefore clipped and measured again until the unit holds.
+    """
+    clipped, before = F.col("val"), math.inf
+    for _ in range(_MOST_CLIPPINGS):
+        mean, spread = (x or 0.0 for x in cells.agg(F.avg(clipped), F.stddev_pop(clipped)).first())
+        low, high = (F.lit(mean + sign * _WILDEST_VALUE * spread) for sign in (-1, 1))
+        clipped = F.greatest(low, F.least(high, F.col("val")))
+        if spread >= before / 2:
+            break
+        before = spread
+    unit = spread or 1.0
+    return cells.select(*COORDINATES, ((clipped - mean) / unit).alias("val")), mean, unit
+
+
 def _fit_side(
     matrix: PinnedMatrix, other: DataFrame, penalty: float
 ) -> tuple[DataFrame, float, float]:
@@ -218,6 +173,7 @@ def _fit_side(
     """
     names = other.columns[1:]
     size = len(names)
+    # A cell's features are the other side's factors and a 1 for the bias; last comes its target.
     terms = [*names[:-1], "1D", "(val - bias)"]
     sums = [
         F.expr(f"sum({terms[min(i, j)]} * {terms[max(i, j)]}) + {penalty * (i == j)}D AS e{i}_{j}")
@@ -227,11 +183,8 @@ def _fit_side(
     pulls = column_names("pull", size)
     systems = matrix.gather(other, *sums, F.expr(f"sum({terms[-1]} * {terms[-1]}) AS squares"))
     systems = systems.selectExpr("*", *(f"e{i}_{size} AS {pull}" for i, pull in enumerate(pulls)))
-    explained = " + ".join(f"{name} * {pull}" for name, pull in zip(names, pulls))
-    fitted, measures = measured(
-        checkpointed,
+    fitted, (squared_length, loss) = checkpoint_with_sums(
         solve_per_row(systems, names, keep=["idx", "squares", *pulls]),
-        length=F.expr("sum({})".format(" + ".join(f"{name} * {name}" for name in names))),
-        loss=F.expr(f"sum(squares - ({explained}))"),
+        [dot(names, names), f"squares - {dot(names, pulls)}"],
     )
-    return fitted.select("idx", *names), penalty * (measures["length"] or 0), measures["loss"] or 0
+    return fitted.select("idx", *names), penalty * squared_length, loss

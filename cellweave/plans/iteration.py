@@ -12,9 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweave.plans.scratch import checkpointed, measured
 from cellweave.plans.skew import HotKeys, piece_rows
+from cellweave.session import session_settings
 from cellweave.sources.tables import local_table
 
+# Steps after which a loop that waits for an accuracy gives up.
+MAX_STEPS = 500
+
 _FEWEST_CELLS_PER_TASK = 20_000
 _MOST_CELLS_PER_TASK = 20_000_000
 
@@ -52,6 +57,13 @@ def with_parameters(rows: DataFrame, values: Sequence[float]) -> DataFrame:
     return rows.withColumn("p", local_table(rows.sparkSession, p=[list(values)]).scalar())
 
 
+def checkpoint_with_sums(state: DataFrame, terms: Sequence[str]) -> tuple[DataFrame, list[float]]:
+    """Checkpoint a state, and in the same pass sum each SQL term over its rows."""
+    sums = F.expr("array({})".format(", ".join(f"coalesce(sum({term}), 0)" for term in terms)))
+    state, measures = measured(checkpointed, state, sums=sums)
+    return state, list(measures["sums"])
+
+
 class Loop:
     """What one ``iteration`` block holds in the executors' caches."""
 
@@ -96,13 +108,9 @@ def iteration(spark: SparkSession, cells: int) -> Iterator[Loop]:
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.constraintPropagation.enabled": "false",
     }
-    before = {name: spark.conf.get(name) for name in settings}
     loop = Loop(can_be_hot=cells > piece_rows(spark))
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield loop
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-        loop.release()
+    with session_settings(spark, settings):
+        try:
+            yield loop
+        finally:
+            loop.release()

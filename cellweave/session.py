@@ -1,6 +1,7 @@
 """A Spark session with the settings that the library is meant to run under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative operators checkpoint often; Spark drops a checkpoint once nothing points to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Figures measured during a write arrive as listener events, which must not be dropped.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Streams remember every row they have seen, which soon outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,3 +34,19 @@ def build_session(
     """Return a session; without ``master`` it runs wherever ``spark-submit`` points."""
     builder = SparkSession.builder.appName("cellweave").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings within a block, and then leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

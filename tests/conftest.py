@@ -3,7 +3,7 @@ import os
 import pytest
 
 from cellweave.plans.skew import PIECE_ROWS_SETTING
-from cellweave.session import build_session
+from cellweave.session import build_session, session_settings
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.workspace import Workspace
 from tests import awkward
@@ -54,11 +54,8 @@ def tiny_pieces(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(params=["sample", "awkward"])

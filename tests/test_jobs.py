@@ -95,7 +95,7 @@ def test_the_run_record_agrees_with_the_separate_reports(spark, sample_dir):
 
 
 def test_multiplying_documents_twice_leaves_each_cell_once(spark, workspace):
-    # The last two texts are spoilt on purpose.
+    # The documents are made up, and the last two are spoilt on purpose.
     texts = {"matrix-a": [document(*e) for e in A], "matrix-b": [document(*e) for e in B]}
     texts["matrix-b"] += ["{", document(1, 4, 1)]
     rows = [(str(at), name, "elem", t) for name in texts for at, t in enumerate(texts[name])]
@@ -224,7 +224,7 @@ def test_a_bulk_load_resets_and_keeps_each_matrix_apart(spark, workspace):
         return loading.bulk_load_job(workspace, frame(spark, [request, request], BULK_REQUEST))
 
     load(action("old"), document(9, 9, 9))
-    # The last item is cut off on purpose.
+    # The items are made up, and the last is cut off on purpose.
     load(action("x"), document(1, 1, 0), action("x", _index="../A b"), document(2, 2, 2), "{")
     alone = loading.loaded_documents(workspace, "../A b")
     assert rows_of(alone) == [("../A b", "x", 2, 2, 2, 1)]

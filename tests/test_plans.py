@@ -104,12 +104,11 @@ def test_a_step_of_an_iteration_shuffles_only_its_sums(spark):
 
 
 def test_an_iteration_restores_the_session_even_if_it_fails(spark):
-    names = ["spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"]
-    before = [spark.conf.get(name) for name in names]
+    before = spark.conf.getAll
     with pytest.raises(Stopped), iteration(spark, 1) as loop:
         pinned = loop.pin(frame(spark, [(1, 1, 1)]))
         raise Stopped
-    assert [spark.conf.get(name) for name in names] == before
+    assert spark.conf.getAll == before
     assert not pinned.links.storageLevel.useMemory
 
 

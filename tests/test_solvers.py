@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from cellweave.operators import factors, solvers
+from cellweave.operators import factors, spectral
 from cellweave.queries import solvers as queries
 from cellweave.sources.schemas import REAL_ENTRY
 from tests.support import cells_of, dense, frame, indices_of, random_entries, rows_of, table_rows
@@ -40,7 +40,7 @@ def test_spectral_norms_of_close_values_and_of_a_product_that_cancels(spark):
         "row": frame(spark, [(1, 1, 1), (1, 2, 1)]),
         "col": frame(spark, [(1, 1, 1), (2, 1, -1)]),
     }
-    found = solvers.spectral_norms(matrices, [["close"], ["row", "col"], ["col", "row"]])
+    found = spectral.spectral_norms(matrices, [["close"], ["row", "col"], ["col", "row"]])
     assert found == pytest.approx([200, 0, 2], rel=1e-3)
 
 
@@ -107,7 +107,7 @@ DEGENERATE = {
 
 @pytest.mark.parametrize("case", DEGENERATE)
 def test_truncated_svd_of_degenerate_matrices(spark, case):
-    result = factors.truncated_svd(frame(spark, DEGENERATE[case], REAL_ENTRY))
+    result = spectral.truncated_svd(frame(spark, DEGENERATE[case], REAL_ENTRY))
     assert_leading_directions(result, DEGENERATE[case])
 
 
@@ -131,6 +131,21 @@ def test_nonnegative_factors_of_degenerate_matrices(spark, case):
     assert_nonnegative_fit(result, DEGENERATE[case])
 
 
+def test_a_dominant_row_does_not_draw_in_all_nonnegative_factors(spark):
+    entries = [(0, j, 3.0) for j in range(1000, 1300)]
+    entries += [(i, i // 100, 3.0) for i in range(100, 400)]
+    assert_nonnegative_fit(factors.nonnegative_factors(frame(spark, entries, REAL_ENTRY)), entries)
+
+
+def test_completion_is_not_swayed_by_one_wild_cell(spark):
+    cells = [(i, j, 3 + math.sin(i) * math.cos(j)) for i in range(60) for j in range(60)]
+    known = [(0, 0, 1e6), *(cell for cell in cells if (cell[0] + cell[1]) % 10)]
+    wanted = [cell for cell in cells[1:] if (cell[0] + cell[1]) % 10 == 0]
+    completed = factors.complete_matrix(*(frame(spark, x, REAL_ENTRY) for x in (known, wanted)))
+    true, predicted = np.array([row[2:] for row in rows_of(completed)]).T
+    assert np.linalg.norm(true - predicted) <= 0.3 * np.linalg.norm(true - 3)
+
+
 def test_completion_beats_the_mean_on_held_out_cells(spark, sample_dir):
     known = cells_of(table_rows(sample_dir, "matrix_real"), keep_zeros=True)
     found = rows_of(queries.matrix_completion(spark, sample_dir))
