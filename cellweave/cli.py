@@ -15,7 +15,7 @@ from cellweave.queries.inputs import operands, registered_size
 from cellweave.session import build_session
 from cellweave.sources.tables import read_table, read_tables, stream_table, table_location
 from cellweave.sources.workspace import Workspace
-from cellweave.streaming import monitoring, products
+from cellweave.streaming import matching, monitoring, products
 from cellweave.streaming.loading import start_bulk_load
 
 # Each stream, and its inputs in order: a table's name and whether it is read as a stream.
@@ -32,7 +32,7 @@ _STREAMS = {
         monitoring.start_sweep_progress,
         {"sweep_draws": True, "sweep_trials": False},
     ),
-    "run-matching": (monitoring.start_run_matching, {"run_params": True, "run_results": True}),
+    "run-matching": (matching.start_run_matching, {"run_params": True, "run_results": True}),
 }
 
 

@@ -5,7 +5,7 @@ Nothing here lives on a single executor, so losing one costs only the tasks it w
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, TypeVar
@@ -55,11 +55,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows that are costly and needed more than once as a scratch table, and read it."""
     spark = rows.sparkSession
     location = f"{scratch_location(spark)}/rows"
-    rows.write.parquet(location)
+    rows.write.partitionBy(*partition_by).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -11,7 +11,7 @@ from cellweave.queries.inputs import (
     scratch_workspace,
 )
 from cellweave.sources.tables import read_table, stream_table
-from cellweave.streaming import loading, monitoring, products
+from cellweave.streaming import loading, matching, monitoring, products
 
 
 def stream_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,8 @@ def stream_run_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each registered multiply finished, from the streams of parameter and run records."""
     workspace = scratch_workspace(spark)
     streams = (stream_table(spark, data_dir, name) for name in ("run_params", "run_results"))
-    monitoring.start_run_matching(workspace, *streams).awaitTermination()
-    return monitoring.run_matches(workspace)
+    matching.start_run_matching(workspace, *streams).awaitTermination()
+    return matching.run_matches(workspace)
 
 
 RUN_MATCHES_SQL = """

@@ -6,12 +6,12 @@ and a stored table accepts a label only once.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellweave.plans.scratch import scratch_scope
-from cellweave.sources.stored import StoredTable
+from cellweave.sources.stored import Step, StoredTable
 from cellweave.sources.workspace import Workspace
 
 # Reading a table merges its appends, so they are folded together once there are more than this.
@@ -66,3 +66,13 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+def add_up(*keys: str, **other: Column) -> Step:
+    """A merge that sums all columns per key, except those given an ``other`` aggregate."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        amounts = [name for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*(other.get(n, F.sum(n)).alias(n) for n in amounts))
+
+    return merge

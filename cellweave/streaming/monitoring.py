@@ -4,39 +4,27 @@ Rows may come days late and more than once, and the figures must still be exact.
 therefore no watermark: nothing is dropped for being late.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellweave.jobs.loading import cells_table
 from cellweave.operators.entries import is_complete
-from cellweave.operators.matching import MATCH_WINDOW_MS, RECORD, matchable, matched_runs, period
+from cellweave.operators.matching import period
 from cellweave.operators.trials import planned_draws
 from cellweave.operators.writes import effective_writes, latest_entries
-from cellweave.plans.scratch import measured, staged
-from cellweave.plans.skew import lookup
-from cellweave.sources.schemas import PARAMS
-from cellweave.sources.stored import Step, StoredTable
+from cellweave.plans.scratch import staged
+from cellweave.sources.stored import StoredTable
 from cellweave.sources.workspace import Workspace
-from cellweave.streaming.batches import first_arrivals, start_batches
+from cellweave.streaming.batches import add_up, first_arrivals, start_batches
 
 HOUR_MS = 3_600_000
 
 
-def _add_up(*keys: str, **other: Column) -> Step:
-    """A merge that sums all columns per key, except those given an ``other`` aggregate."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        amounts = [name for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*(other.get(n, F.sum(n)).alias(n) for n in amounts))
-
-    return merge
-
-
 def _profile_table(workspace: Workspace) -> StoredTable:
     # Squares are exact decimals, so taking back an overwritten value leaves no rounding behind.
     schema = "matrix_name string, cells long, val_sum long, squares decimal(38, 0), last_seq long"
-    merge = _add_up("matrix_name", last_seq=F.max("last_seq"))
+    merge = add_up("matrix_name", last_seq=F.max("last_seq"))
     return workspace.table("matrix_profiles", schema, merge=merge)
 
 
@@ -74,7 +62,7 @@ def _windows_table(workspace: Workspace) -> StoredTable:
         "matrix_name string, hour_ms long, "
         "writes long, null_writes long, zero_writes long, cells long"
     )
-    return workspace.table("write_windows", schema, merge=_add_up("matrix_name", "hour_ms"))
+    return workspace.table("write_windows", schema, merge=add_up("matrix_name", "hour_ms"))
 
 
 def start_write_windows(
@@ -114,7 +102,7 @@ def write_windows(workspace: Workspace) -> DataFrame:
 
 def _progress_table(workspace: Workspace) -> StoredTable:
     schema = "trial_id long, planned long, a_draws long, b_draws long"
-    return workspace.table("sweep_progress", schema, merge=_add_up("trial_id", "planned"))
+    return workspace.table("sweep_progress", schema, merge=add_up("trial_id", "planned"))
 
 
 def start_sweep_progress(
@@ -138,50 +126,3 @@ def sweep_progress(workspace: Workspace) -> DataFrame:
     """Per trial with a draw: planned and arrived draws, and whether it can be multiplied."""
     is_ready = F.least("a_draws", "b_draws") >= F.col("planned")
     return _progress_table(workspace).read().withColumn("is_ready", is_ready)
-
-
-def _matches_table(workspace: Workspace) -> StoredTable:
-    # More results can only raise a record's count and shorten its wait.
-    merge = _add_up(*RECORD, results=F.max("results"), wait_ms=F.min("wait_ms"))
-    return workspace.table("run_matches", f"{PARAMS}, results long, wait_ms long", merge=merge)
-
-
-def start_run_matching(
-    workspace: Workspace, params: DataFrame, results: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Keep ``run_matches`` current from streams of parameter records and of run records.
-
-    Either may come first. A batch matches anew only the records that are near one of its rows.
-    """
-    arrived = workspace.table("run_arrivals", f"kind string, {PARAMS}")
-    matches = _matches_table(workspace)
-
-    def match(batch: DataFrame, label: str) -> None:
-        time, reach = F.col("time_ms"), 2 * MATCH_WINDOW_MS
-        batch, span = measured(staged, batch, start=F.min(time) - reach, end=F.max(time) + reach)
-        if span["start"] is None:
-            return
-        arrived.append(batch, label)
-        recent = arrived.read().where(time.between(span["start"], span["end"]))
-        records = _near(recent.where("kind = 'params'"), batch, periods=[-1, 0])
-        their_results = _near(recent.where("kind = 'result'"), batch, periods=[-1, 0, 1])
-        matches.append(matched_runs(records, their_results), label)
-
-    both = params.withColumn("kind", F.lit("params")).unionByName(
-        results.withColumn("kind", F.lit("result")), allowMissingColumns=True
-    )
-    stream = first_arrivals(matchable(both)).select("kind", *RECORD)
-    return start_batches(workspace, "run-matching", stream, match, [arrived, matches], interval)
-
-
-def _near(rows: DataFrame, batch: DataFrame, periods: list[int]) -> DataFrame:
-    """The rows that share ``n`` and ``d`` with a batch row and lie so many periods away from it."""
-    own = period(MATCH_WINDOW_MS)
-    shifted = F.array(*(own + step * MATCH_WINDOW_MS for step in periods))
-    wanted = batch.select("n", "d", F.explode(shifted).alias("period")).distinct()
-    return lookup(rows.withColumn("period", own), wanted, wanted.columns, "left_semi")
-
-
-def run_matches(workspace: Workspace) -> DataFrame:
-    """Per matched parameter record, its number of ``results`` and the wait for the first."""
-    return _matches_table(workspace).read()

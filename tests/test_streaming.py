@@ -13,7 +13,7 @@ from cellweave.queries.inputs import operands
 from cellweave.queries.loading import APPLY_WRITES_SQL, BULK_LOAD_SQL
 from cellweave.queries.products import MULTIPLY_SQL
 from cellweave.sources.tables import read_table, stream_table
-from cellweave.streaming import batches, loading, monitoring, products
+from cellweave.streaming import batches, loading, matching, monitoring, products
 from tests.support import assert_matches_sql, rows_of
 
 PARTS = 3
@@ -101,7 +101,7 @@ def test_sweep_progress(spark, workspace, awkward_dir, run_interrupted):
 
 def test_run_matching(workspace, awkward_dir, run_interrupted):
     def start(params, results):
-        return monitoring.start_run_matching(workspace, params, results)
+        return matching.start_run_matching(workspace, params, results)
 
     run_interrupted(start, ["run_params", "run_results"], "run_matches")
-    assert_matches_sql(monitoring.run_matches(workspace), streams.RUN_MATCHES_SQL, awkward_dir)
+    assert_matches_sql(matching.run_matches(workspace), streams.RUN_MATCHES_SQL, awkward_dir)
