@@ -101,12 +101,21 @@ def _lowest_reaching(loop: Loop, sends_label: Column, links: DataFrame) -> DataF
         if not moving:
             return state.select("idx", "best")
         if checkpoints >= _CHECKPOINTS_BEFORE_LEAPS:
-            # What reaches an index's label reaches the index, which lets labels leap along chains.
-            state = staged(state)
-            leaps = state.selectExpr("idx AS best", "best AS leap")
-            state = lookup(state, leaps, ["best"], "left").selectExpr(
-                "idx", "least(best, leap) AS best", "fresh OR least(best, leap) < best AS fresh"
-            )
+            state = _leap(staged(state))
+
+
+def _leap(state: DataFrame) -> DataFrame:
+    """Give each index its label's label, since what reaches the one reaches the other.
+
+    That crosses a long chain in few leaps only if the chain is covered by labels, so from here on
+    every index sends one.
+    """
+    leaps = state.selectExpr("idx AS best", "best AS leap")
+    return (
+        lookup(state, leaps, ["best"], "left")
+        .withColumn("lowest", F.least("idx", "best", "leap"))
+        .selectExpr("idx", "lowest AS best", "fresh OR lowest < best AS fresh")
+    )
 
 
 def _scrambled(index: str) -> Column:

@@ -4,6 +4,7 @@ import heapq
 import itertools
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
@@ -86,6 +87,14 @@ def test_strong_components_of_an_odd_graph(spark, tiny_pieces):
     assert rows_of(found) == mutual_groups(cells_of(ODD_GRAPH))
 
 
+def test_a_long_cycle_takes_far_fewer_steps_than_it_has_links(spark, monkeypatch):
+    spread = mock.Mock(wraps=graphs.spread_minimum)
+    monkeypatch.setattr(components, "spread_minimum", spread)
+    found = components.strong_components(frame(spark, chain([*range(2000), 0])))
+    assert rows_of(found) == [(idx, 0, 2000) for idx in range(2000)]
+    assert spread.call_count < 50
+
+
 def test_shortest_paths_of_the_sample(spark, sample_dir):
     starts = [idx for idx, name, _ in table_rows(sample_dir, "vector_cells") if name == "start"]
     expected = distances(cells_of(table_rows(sample_dir, "matrix_a")), starts)
