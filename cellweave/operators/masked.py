@@ -15,9 +15,10 @@ _TERMS_WORTH_FORMING = 16
 def masked_product(a: DataFrame, b: DataFrame, mask: DataFrame) -> DataFrame:
     """Add to each row of ``mask`` the ``val`` of A*B there, even if 0, and its number of ``terms``.
 
-    ``mask`` has one row per wanted ``(row_idx, col_idx)``, and may have further columns.
+    ``mask`` has one row per wanted ``(row_idx, col_idx)``, and may have further columns. A
+    ``val`` of its own is dropped, so any matrix's cells can serve as a mask.
     """
-    mask, wanted = staged_with_count(mask)
+    mask, wanted = staged_with_count(mask.drop("val"))
     if count_terms(a, b) <= _TERMS_WORTH_FORMING * wanted:
         terms = term_values(product_terms(a, b))
     else:

@@ -5,9 +5,11 @@ from step to step and through their checkpoints, so a step shuffles nothing but
 """
 
 import math
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ MAX_STEPS = 500
 _FEWEST_CELLS_PER_TASK = 20_000
 _MOST_CELLS_PER_TASK = 20_000_000
 
+# Loops on one session take turns, or each would restore the other's settings.
+_session_locks = WeakKeyDictionary()
+
 
 class NotSettledError(RuntimeError):
     """An iteration used up its steps before it reached the accuracy asked for."""
@@ -109,7 +114,7 @@ def iteration(spark: SparkSession, cells: int) -> Iterator[Loop]:
         "spark.sql.constraintPropagation.enabled": "false",
     }
     loop = Loop(can_be_hot=cells > piece_rows(spark))
-    with session_settings(spark, settings):
+    with _session_locks.setdefault(spark, threading.RLock()), session_settings(spark, settings):
         try:
             yield loop
         finally:

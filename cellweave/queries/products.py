@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellweave.jobs import multiply as jobs
 from cellweave.operators import masked, products, vectors, writes
-from cellweave.operators.entries import COORDINATES, sum_entries, to_entries
+from cellweave.operators.entries import sum_entries, to_entries
 from cellweave.queries.inputs import (
     COMPLETE,
     OPERANDS,
@@ -80,7 +80,7 @@ GROUP BY ALL HAVING sum(x.val * y.val) <> 0"""
 def masked_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """A*B at the cells of A only, so that no fill-in arises."""
     a, b = operands(spark, data_dir)
-    return masked.masked_product(a, b, sum_entries(a).select(*COORDINATES))
+    return masked.masked_product(a, b, sum_entries(a))
 
 
 MASKED_PRODUCT_SQL = f"""

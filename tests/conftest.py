@@ -2,12 +2,11 @@ import os
 
 import pytest
 
-from cellweave.plans.skew import PIECE_ROWS_SETTING
 from cellweave.session import build_session, session_settings
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.workspace import Workspace
 from tests import awkward
-from tests.support import Stopped
+from tests.support import TINY_PIECES, Stopped
 
 
 @pytest.fixture(scope="session")
@@ -48,13 +47,7 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def tiny_pieces(spark):
-    """Make small inputs take the large-data plans: few rows are hot, and partitions stay apart."""
-    settings = {
-        PIECE_ROWS_SETTING: "1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, TINY_PIECES):
         yield
 
 

@@ -10,8 +10,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cellweave.plans.skew import PIECE_ROWS_SETTING
 from cellweave.sources.schemas import ENTRY, TABLES
 
+# Makes small inputs take the large-data plans: a few rows are hot, and partitions stay apart.
+TINY_PIECES = {
+    PIECE_ROWS_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "long": pa.int64(),
     "double": pa.float64(),

@@ -2,7 +2,9 @@
 
 import itertools
 import os
+import time
 from collections import Counter
+from functools import partial
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -112,6 +114,16 @@ def test_an_iteration_restores_the_session_even_if_it_fails(spark):
     assert not pinned.links.storageLevel.useMemory
 
 
+def test_overlapping_iterations_restore_the_session(spark):
+    def stay_within(seconds):
+        with iteration(spark, 1):
+            time.sleep(seconds)
+
+    before = spark.conf.getAll
+    concurrently(spark, [partial(stay_within, 0.1 * turn) for turn in (1, 2, 3)], at_once=2)
+    assert spark.conf.getAll == before
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     def file_of(table):
         return urlparse(table.inputFiles()[0]).path
