@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructType
 
 from cellweave.sources import folders
 
@@ -31,6 +31,15 @@ def plain_name(name: str) -> str:
     return name
 
 
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Rows with a table's columns and types. Spark would cut fractions off without a word."""
+    for field in schema:
+        given = rows.schema[field.name].dataType
+        if isinstance(given, FractionalType) and isinstance(field.dataType, IntegralType):
+            raise TypeError(f"{field.name} is stored as an integer, but holds {given.typeName()}.")
+    return rows.to(schema)
+
+
 class _Write(NamedTuple):
     number: int
     kind: str
@@ -111,7 +120,7 @@ class StoredTable:
             return
         number = max((write.number for write in self._attempts()), default=0) + 1
         write = _Write(number, kind, plain_name(label or uuid.uuid4().hex))
-        writer = rows.to(StructType.fromDDL(self.schema)).write.format(self.format)
+        writer = _conform(rows, StructType.fromDDL(self.schema)).write.format(self.format)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self.partition_by).save(self._folder(write))
 

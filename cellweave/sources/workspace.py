@@ -15,9 +15,10 @@ class Workspace:
     spark: SparkSession
     location: str
 
-    def matrices(self, format: str = "parquet") -> MatrixStore:
-        """The named matrices that are kept in this format."""
-        return MatrixStore(self.spark, f"{self.location}/matrices/{plain_name(format)}", format)
+    def matrices(self, format: str = "parquet", value_type: str = "long") -> MatrixStore:
+        """The named matrices that are kept in this format, with 'long' or 'double' values."""
+        location = f"{self.location}/matrices/{plain_name(f'{format}-{value_type}')}"
+        return MatrixStore(self.spark, location, format, value_type)
 
     def trial_matrices(self) -> MatrixStore:
         """The named matrices of many trials, told apart by ``trial_id``."""

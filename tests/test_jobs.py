@@ -15,6 +15,7 @@ from cellweave.sources.schemas import (
     ENTRY,
     PARAMS,
     RAW_DOCUMENT,
+    REAL_ENTRY,
     TRIAL,
 )
 from tests.awkward import action, document
@@ -70,6 +71,16 @@ def test_multiply_job_records_each_finished_run_once(workspace, run_multiply, st
     assert rows_of(workspace.matrices().read("matrix-c")) == PRODUCT
 
 
+def test_real_values_are_stored_as_they_are_or_not_at_all(spark, workspace):
+    half = frame(spark, [(1, 1, 0.5), (1, 1, math.nan)], REAL_ENTRY)
+    record = multiply.recorded_multiply(workspace, half, frame(spark, [(1, 2, 3)]), n=2).first()
+    assert (record.a_ct, record.c_norm) == (1, 1.5)
+    assert stored_entries(workspace.matrices(value_type="double"), "matrix-c") == [(1, 2, 1.5)]
+    assert rows_of(workspace.quarantined("entries", "reason string")) == [("not_finite",)]
+    with pytest.raises(TypeError, match="stored as an integer"):
+        workspace.matrices().replace("matrix-a", half)
+
+
 def test_multiply_job_needs_a_parameter_record(run_multiply):
     with pytest.raises(LookupError, match="no parameter record"):
         run_multiply(params=[])
