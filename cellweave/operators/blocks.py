@@ -43,19 +43,23 @@ class Grid:
         return cls(n, int(operands.agg(blocks_per_axis(F.count("*"))).first()[0]))
 
 
-def side_counts() -> list[Column]:
-    """Aggregates ``a_ct`` and ``b_ct``: the entries of each side."""
-    return [F.count_if(F.col("side") == side).alias(f"{side.lower()}_ct") for side in "AB"]
+def side_counts(where: str = "true") -> list[Column]:
+    """Aggregates ``a_ct`` and ``b_ct``: each side's entries that meet the condition."""
+    return [F.count_if(_on_side(side, where)).alias(f"{side.lower()}_ct") for side in "AB"]
 
 
-def side_norms() -> list[Column]:
-    """Aggregates ``a_norm`` and ``b_norm``: the Frobenius norm of each side's entries."""
+def side_norms(where: str = "true") -> list[Column]:
+    """Aggregates ``a_norm`` and ``b_norm``: the Frobenius norms of those entries."""
     return [
-        root_sum(F.when(F.col("side") == side, squared("val"))).alias(f"{side.lower()}_norm")
+        root_sum(F.when(_on_side(side, where), squared("val"))).alias(f"{side.lower()}_norm")
         for side in "AB"
     ]
 
 
+def _on_side(side: str, where: str) -> Column:
+    return F.expr(f"side = '{side}' AND ({where})")
+
+
 def with_grid_sizing(counts: DataFrame) -> DataFrame:
     """Add what follows from ``n``, ``a_ct`` and ``b_ct``: density, grid and entries per block."""
     n, entries = F.col("n"), F.col("a_ct") + F.col("b_ct")

@@ -4,6 +4,7 @@ A product is a join on the shared index followed by a sum per result cell. Repea
 added up first, and a shared index that causes many multiplications is cut into pieces.
 """
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,8 @@ def term_values(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def sum_terms(terms: DataFrame, by: Sequence[str] = (), **also: Column) -> DataFrame:
     """The non-zero cells that terms add up to; ``also`` names further aggregates per cell."""
+    if terms.sparkSession.conf.get("spark.sql.ansi.enabled").lower() != "true":
+        warnings.warn("spark.sql.ansi.enabled is off, so overflow will go unnoticed.", stacklevel=1)
     extras = [aggregate.alias(name) for name, aggregate in also.items()]
     cells = term_values(terms, by).groupBy(*by, *COORDINATES)
     return drop_zeros(cells.agg(F.sum("val").alias("val"), *extras))

@@ -15,6 +15,7 @@ from cellweave.operators.products import multiply, multiply_chain
 from cellweave.operators.profiles import matrix_profile
 from cellweave.operators.writes import product_delta
 from cellweave.queries import products as queries
+from cellweave.session import session_settings
 from cellweave.sources.schemas import CELL_WRITE
 from tests.support import as_rows, executed_plan, frame, product_of, random_entries, rows_of
 
@@ -84,6 +85,13 @@ def test_integers_stay_exact_until_they_overflow(spark):
         multiply(beyond, beyond).collect()
 
 
+def test_a_session_that_hides_overflow_is_warned(spark):
+    one = frame(spark, [(1, 1, 1)])
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        with pytest.warns(UserWarning, match="overflow"):
+            multiply(one, one)
+
+
 def test_a_profile_is_exact_where_doubles_and_squares_are_not(spark):
     profile = matrix_profile(frame(spark, [(HUGE, 1, -(2**62))]), HUGE).first()
     assert (profile.zero_count, profile.norm) == (89_999_999_999_999_999, 2.0**62)
