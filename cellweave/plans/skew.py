@@ -44,7 +44,8 @@ class HotKeys:
     keys: tuple[str, ...]
     many_to_many: bool = False
     splits: DataFrame | None = None
-    fits_broadcast: bool = False
+    small_left: bool = False
+    small_right: bool = False
 
     @classmethod
     def find(
@@ -52,16 +53,19 @@ class HotKeys:
     ) -> "HotKeys":
         """Estimate the work per key. Leave ``right`` out if it has only one or a few rows per key.
 
-        Only the key columns are read, and any cheap superset of the joined rows will do. Inputs
-        within the session's broadcast limit are not read at all, since no key of theirs gathers.
+        Only the key columns are read, and any cheap superset of the joined rows will do. Nothing is
+        read if sizes show that no key can gather: a small side is one within the session's
+        broadcast limit, and a small right side is broadcast.
         """
         spark, many_to_many = left.sparkSession, right is not None
         inputs = [left, right] if many_to_many else [left]
-        size = max(map(size_bound, inputs))
-        if size <= broadcast_limit(spark):
-            return cls(tuple(keys), many_to_many, fits_broadcast=True)
-        is_one_piece = size <= piece_rows(spark) * _BYTES_PER_ROW
-        return cls(tuple(keys), many_to_many, None if is_one_piece else _plan_splits(keys, inputs))
+        sizes = [size_bound(rows) for rows in inputs]
+        small = [size <= broadcast_limit(spark) for size in sizes]
+        if small[-1] or max(sizes) <= piece_rows(spark) * _BYTES_PER_ROW:
+            splits = None
+        else:
+            splits = _plan_splits(keys, inputs)
+        return cls(tuple(keys), many_to_many, splits, small[0], many_to_many and small[1])
 
     @property
     def join_keys(self) -> list[str]:
@@ -74,10 +78,10 @@ class HotKeys:
         # Few bytes can make many pairs, so these shuffles must not be coalesced.
         if self.many_to_many and self.splits is not None:
             left = left.repartition(shuffle_width(spark), *self.join_keys)
-        elif self.many_to_many and self.fits_broadcast:
+        elif self.small_left and self.small_right:
             width = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
-            left, right = left.repartition(width, F.expr(_row_hash(left))), F.broadcast(right)
-        return self.join_split(left, right, how)
+            left = left.repartition(width, F.expr(_row_hash(left)))
+        return self.join_split(left, F.broadcast(right) if self.small_right else right, how)
 
     def split(self, left: DataFrame) -> DataFrame:
         """Put each left row into all pieces of its group."""

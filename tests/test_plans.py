@@ -52,6 +52,14 @@ def test_lookup_equals_a_plain_join(spark, left, tiny_pieces, how):
     assert rows_of(lookup(left, table, ["key"], how)) == rows_of(left.join(table, "key", how))
 
 
+def test_only_a_side_of_checked_size_is_broadcast(spark):
+    huge, small = (spark.range(rows).selectExpr("id % 3 AS key") for rows in (10**12, 6))
+    plan = executed_plan(HotKeys.find(["key"], huge, small).join(huge, small))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    exploded = small.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5))))
+    assert not HotKeys.find(["key"], small, exploded).small_right
+
+
 def test_many_to_many_join_refuses_to_be_outer(left, right):
     with pytest.raises(ValueError, match="inner join"):
         HotKeys.find(["key"], left, right).join(left, right, "left")
