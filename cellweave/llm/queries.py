@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from cellweave.llm.decontamination import decontaminate
 from cellweave.llm.licenses import scan_licenses
 from cellweave.llm.line_dedup import drop_shared_lines
+from cellweave.llm.near_duplicates import near_duplicate_groups
 from cellweave.llm.packing import group_count, place_pieces, token_pieces
+from cellweave.llm.personal_data import redact_personal_data, starter_model
+from cellweave.llm.personal_data_candidates import KINDS
+from cellweave.llm.quality_classifier import score_quality
 from cellweave.llm.quality_rules import apply_quality_rules
+from cellweave.llm.repeated_passages import remove_repeated_passages
+from cellweave.llm.toxicity import score_toxicity, train_toxicity
 from cellweave.sources.tables import table_location
 
 END_OF_DOCUMENT = 1
@@ -49,6 +55,29 @@ def packing_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return place_pieces(pieces, group_count(docs))
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its quality score. The labels of a third of the ids are held out."""
+    held_out = _fold(3) == 1
+    trusted = read_corpus_table(spark, sf_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    return _predictions(score_quality(read_corpus_table(spark, sf_dir), trusted), held_out)
+
+
+def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles, and its group of near duplicates."""
+    return near_duplicate_groups(read_corpus_table(spark, sf_dir))
+
+
+def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: what repeated passages of 200 bytes take from it, and a digest of the rest."""
+    return remove_repeated_passages(read_corpus_table(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count(F.col("spans")).alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_rule_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: word, symbol and repetition counts, its boilerplate, and whether it stays."""
     return apply_quality_rules(read_corpus_table(spark, sf_dir)).drop("text")
@@ -67,6 +96,13 @@ def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its toxicity score. The labels of a fifth of the ids are held out."""
+    docs, held_out = read_corpus_table(spark, sf_dir), _fold(5) == 0
+    model = train_toxicity(docs, read_corpus_table(spark, sf_dir, "labels").where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out)
+
+
 def shared_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many of its lines an earlier document has, and a digest of the others."""
     return drop_shared_lines(read_corpus_table(spark, sf_dir)).select(
@@ -74,6 +110,44 @@ def shared_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: counts and a digest of its certain personal data, and all spans to redact."""
+    found = redact_personal_data(read_corpus_table(spark, sf_dir), starter_model(spark))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return _count(F.filter(certain, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(_span_listing(certain), 256).alias("base_sha256"),
+        _span_listing(F.col("spans")).alias("spans"),
+    )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    """A row without an id has no label to hold out."""
+    held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, "score", predicted, *scored.columns[2:])
+
+
+def _span_listing(spans: Column) -> Column:
+    """Spans as kind:start:end, by kind and then by start."""
+
+    def entry(span: Column) -> Column:
+        name = F.concat_ws(":", span["kind"], span["start"], span["end"])
+        rank = F.array_position(F.lit(list(KINDS)), span["kind"])
+        return F.struct(rank.alias("rank"), span["start"].alias("start"), name.alias("name"))
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["name"], ",")
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
 
