@@ -45,7 +45,7 @@ def _linked_labels(links: DataFrame, count: int) -> DataFrame:
         state = _own_labels(both_ways, F.lit(True))
         for _ in range(_CHECKPOINTS_BEFORE_MERGING):
             state, moving = spread_minimum(both_ways, state, F.col("best"))
-            labels = state.selectExpr("idx", "best AS label")
+            labels = loop.leave(state.selectExpr("idx", "best AS label"))
             if not moving:
                 return labels
     between = _with_end_labels(links, labels).where("tail != head")
@@ -76,7 +76,7 @@ def strong_components(a: DataFrame) -> DataFrame:
                 spark, [partial(search, links), partial(search, transpose(links))]
             )
             both = staged(before.toDF("idx", "before").join(after.toDF("idx", "after"), "idx"))
-        agree = F.expr(f"before = after AND before != {_NO_LABEL}")
+        both, agree = loop.leave(both), F.expr(f"before = after AND before != {_NO_LABEL}")
         settled.append(both.where(agree).selectExpr("idx", "before AS label"))
         undecided = both.where(~agree).select("idx", F.struct("before", "after"))
         inner = _with_end_labels(links, undecided).where("tail = head")

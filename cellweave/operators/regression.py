@@ -52,7 +52,7 @@ def ridge_regression(
     with iteration(a.sparkSession, count) as loop:
         features = design.drop("pull")
         chain = [loop.pin(features), loop.pin(transpose(features))]
-        weights = _conjugate_gradient(chain, penalty, system, loss_at_zero, tolerance)
+        weights = _conjugate_gradient(chain, penalty, loop.enter(system), loss_at_zero, tolerance)
     columns = cells.select("col_idx").distinct()
     return columns.join(weights.toDF("col_idx", "weight"), "col_idx", "left").fillna(0.0, "weight")
 

@@ -53,10 +53,10 @@ def power_row_sums(a: DataFrame, powers: int) -> DataFrame:
     cells, count = staged_with_count(sum_entries(a))
     with iteration(a.sparkSession, count) as loop:
         matrix = loop.pin(cells)
-        sums = cells.groupBy(F.col("row_idx").alias("idx")).agg(F.sum("val").alias("total"))
+        sums = loop.enter(cells).groupBy(F.expr("row_idx AS idx")).agg(F.sum("val").alias("total"))
         by_power = {}
         for power in range(1, powers + 1):
             by_power[power] = checkpointed(sums)
             sums = matrix.times(by_power[power])
-    stacked = stack("power_no", by_power)
+    stacked = loop.leave(stack("power_no", by_power))
     return drop_zeros(stacked.selectExpr("CAST(power_no AS long)", "idx", "total AS val"))

@@ -5,18 +5,16 @@ from step to step and through their checkpoints, so a step shuffles nothing but
 """
 
 import math
-import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.plans.scratch import checkpointed, measured
 from cellweave.plans.skew import HotKeys, piece_rows
-from cellweave.session import session_settings
+from cellweave.session import in_session, side_session
 from cellweave.sources.tables import local_table
 
 # Steps after which a loop that waits for an accuracy gives up.
@@ -25,8 +23,14 @@ MAX_STEPS = 500
 _FEWEST_CELLS_PER_TASK = 20_000
 _MOST_CELLS_PER_TASK = 20_000_000
 
-# Loops on one session take turns, or each would restore the other's settings.
-_session_locks = WeakKeyDictionary()
+# Adaptive coalescing and broadcasts would lay each step's vector out anew and move it again.
+FIXED_LAYOUT = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # Equal steps then share one compiled class, and long plans are optimised faster.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
 
 
 class NotSettledError(RuntimeError):
@@ -70,18 +74,26 @@ def checkpoint_with_sums(state: DataFrame, terms: Sequence[str]) -> tuple[DataFr
 
 
 class Loop:
-    """What one ``iteration`` block holds in the executors' caches."""
+    """The session of one ``iteration`` block, and what it holds in the executors' caches."""
 
-    def __init__(self, can_be_hot: bool):
-        self._can_be_hot = can_be_hot
+    def __init__(self, caller: SparkSession, own: SparkSession, can_be_hot: bool):
+        self._caller, self._own, self._can_be_hot = caller, own, can_be_hot
         self._cached: list[DataFrame] = []
 
+    def enter(self, rows: DataFrame) -> DataFrame:
+        """Rows for the loop to start from. What is derived from them runs under its settings."""
+        return in_session(self._own, rows)
+
+    def leave(self, rows: DataFrame) -> DataFrame:
+        """A result, back under the caller's settings."""
+        return in_session(self._caller, rows)
+
     def pin(self, cells: DataFrame) -> PinnedMatrix:
         """Lay a matrix out for repeated use, with hot columns split.
 
         A lost partition is rebuilt from ``cells``, which should come from a stored table.
         """
-        links = cells.withColumnsRenamed({"col_idx": "idx", "row_idx": "target"})
+        links = self.enter(cells).withColumnsRenamed({"col_idx": "idx", "row_idx": "target"})
         hot = HotKeys.find(["idx"], links) if self._can_be_hot else HotKeys(("idx",))
         links = hot.split(links).repartition(*hot.join_keys).sortWithinPartitions(*hot.join_keys)
         self._cached.append(links.persist())
@@ -95,27 +107,15 @@ class Loop:
 
 @contextmanager
 def iteration(spark: SparkSession, cells: int) -> Iterator[Loop]:
-    """Fix the session's partitioning for a loop over a matrix of so many cells.
-
-    Adaptive coalescing and broadcasts would lay each step's vector out differently and move it
-    again, so they are off within the block. The session's own settings return afterwards.
-    """
+    """A loop over a matrix of so many cells, in a session of its own with fixed partitioning."""
     partitions = max(
         2,
         min(spark.sparkContext.defaultParallelism, math.ceil(cells / _FEWEST_CELLS_PER_TASK)),
         math.ceil(cells / _MOST_CELLS_PER_TASK),
     )
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": str(partitions),
-        # Equal steps then share one compiled class, and long plans are optimised faster.
-        "spark.sql.codegen.useIdInClassName": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-    }
-    loop = Loop(can_be_hot=cells > piece_rows(spark))
-    with _session_locks.setdefault(spark, threading.RLock()), session_settings(spark, settings):
-        try:
-            yield loop
-        finally:
-            loop.release()
+    own = side_session(spark, {**FIXED_LAYOUT, "spark.sql.shuffle.partitions": str(partitions)})
+    loop = Loop(spark, own, can_be_hot=cells > piece_rows(spark))
+    try:
+        yield loop
+    finally:
+        loop.release()

@@ -1,11 +1,15 @@
-"""The sizes on which Spark's planner decides about a broadcast. Reading them runs no job."""
+"""The sizes on which a broadcast is decided. Reading them runs no job."""
 
 import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellweave.sources.folders import parquet_rows
+
 _UNSIZED_STEPS = re.compile(r"Generate|InPandas|InArrow|LogicalRDD")
+_MOST_FILES_COUNTED = 256
+_BYTES_PER_FIELD = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -13,13 +17,24 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def size_bound(rows: DataFrame) -> float:
-    """The bytes that Spark's planner derives for rows from their files.
+def planned_size(rows: DataFrame) -> float:
+    """The bytes that Spark's planner derives for rows from their files, which are compressed.
 
     The planner takes an explode or a Python step to add no rows, and a checkpoint may hide either,
-    so plans with one of these have no bound here.
+    so plans with one of these have no size here.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
     if _UNSIZED_STEPS.search(plan.toString()):
         return math.inf
     return int(str(plan.stats().sizeInBytes()))
+
+
+def counted_size(rows: DataFrame) -> float:
+    """The bytes that rows take in memory if all that their files count are there.
+
+    A few megabytes of Parquet can hold many million rows. Other files do not count theirs.
+    """
+    files = rows.inputFiles()
+    if len(files) > _MOST_FILES_COUNTED or not all(name.endswith(".parquet") for name in files):
+        return math.inf
+    return parquet_rows(rows.sparkSession, files) * _BYTES_PER_FIELD * (len(rows.columns) + 1)

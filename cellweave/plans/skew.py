@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cellweave.plans.parallelism import shuffle_width
 from cellweave.plans.scratch import measured
-from cellweave.plans.sizes import broadcast_limit, size_bound
+from cellweave.plans.sizes import broadcast_limit, counted_size, planned_size
 from cellweave.sources.tables import local_table
 
 PIECE_ROWS_SETTING = "spark.cellweave.pieceRows"
@@ -46,6 +46,9 @@ class HotKeys:
     splits: DataFrame | None = None
     small_left: bool = False
     small_right: bool = False
+    # Whether the left rows fill few files, and whether the planner takes a large side for small.
+    compact_left: bool = False
+    misjudged: bool = False
 
     @classmethod
     def find(
@@ -54,18 +57,27 @@ class HotKeys:
         """Estimate the work per key. Leave ``right`` out if it has only one or a few rows per key.
 
         Only the key columns are read, and any cheap superset of the joined rows will do. Nothing is
-        read if sizes show that no key can gather: a small side is one within the session's
-        broadcast limit, and a small right side is broadcast.
+        read if sizes show that no key can gather: a small side is one whose counted rows fit the
+        session's broadcast limit, and a small right side is broadcast.
         """
         spark, many_to_many = left.sparkSession, right is not None
         inputs = [left, right] if many_to_many else [left]
-        sizes = [size_bound(rows) for rows in inputs]
-        small = [size <= broadcast_limit(spark) for size in sizes]
-        if small[-1] or max(sizes) <= piece_rows(spark) * _BYTES_PER_ROW:
-            splits = None
-        else:
-            splits = _plan_splits(keys, inputs)
-        return cls(tuple(keys), many_to_many, splits, small[0], many_to_many and small[1])
+        limit, trifle = broadcast_limit(spark), piece_rows(spark) * _BYTES_PER_ROW
+        planned = [planned_size(rows) for rows in inputs]
+        sizes = [
+            size if size > max(limit, trifle) else max(size, counted_size(rows))
+            for size, rows in zip(planned, inputs)
+        ]
+        cannot_gather = sizes[-1] <= limit or max(sizes) <= trifle
+        return cls(
+            tuple(keys),
+            many_to_many,
+            splits=None if cannot_gather else _plan_splits(keys, inputs),
+            small_left=sizes[0] <= limit,
+            small_right=many_to_many and sizes[1] <= limit,
+            compact_left=planned[0] <= limit,
+            misjudged=many_to_many and any(x <= limit < size for x, size in zip(planned, sizes)),
+        )
 
     @property
     def join_keys(self) -> list[str]:
@@ -78,9 +90,11 @@ class HotKeys:
         # Few bytes can make many pairs, so these shuffles must not be coalesced.
         if self.many_to_many and self.splits is not None:
             left = left.repartition(shuffle_width(spark), *self.join_keys)
-        elif self.small_left and self.small_right:
+        elif self.compact_left and self.small_right:
             width = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
             left = left.repartition(width, F.expr(_row_hash(left)))
+        elif self.small_left and self.misjudged:
+            left = F.broadcast(left)
         return self.join_split(left, F.broadcast(right) if self.small_right else right, how)
 
     def split(self, left: DataFrame) -> DataFrame:
@@ -94,6 +108,9 @@ class HotKeys:
             raise ValueError("A many-to-many join copies left rows, so it must be an inner join.")
         first, last = f"pmod({_row_hash(right)}, _right_groups)", "_left_groups * _right_groups - 1"
         right = self._with_pieces(right, f"sequence({first}, {last}, _right_groups)")
+        if self.misjudged and not self.small_right:
+            # This overrules the planner's own broadcasts, but not that of a checked left side.
+            right = right.hint("merge")
         joined = split_left.join(right, self.join_keys, how)
         return joined if self.splits is None else joined.drop("_piece")
 
@@ -106,8 +123,11 @@ class HotKeys:
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, whose keys may be hot, to a table that has only one or a few rows per key."""
-    if size_bound(table) <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(keys), how)
+    limit = broadcast_limit(rows.sparkSession)
+    if planned_size(table) <= limit:
+        if counted_size(table) <= limit:
+            return rows.join(F.broadcast(table), list(keys), how)
+        table = table.hint("merge")
     return HotKeys.find(keys, rows).join(rows, table, how)
 
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # Integer results are exact because overflow raises instead of wrapping around.
@@ -27,6 +28,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_side_sessions = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,6 +39,27 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL settings. It shares executors and caches.
+
+    Compiled code belongs to a session, so equal settings get the same one again.
+    """
+    wanted = {**spark.conf.getAll, **settings}
+    known, key = _side_sessions.setdefault(spark, {}), frozenset(wanted.items())
+    if key not in known:
+        session = spark.newSession()
+        for name, value in wanted.items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+        known[key] = session
+    return known[key]
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be planned under the settings of ``spark``."""
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block, and then leave the session as it was."""

@@ -1,6 +1,8 @@
 """The few file-system calls that DataFrames lack, made through Spark's Hadoop client."""
 
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,25 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def parquet_rows(spark: SparkSession, files: Iterable[str]) -> int:
+    """The number of rows that the footers of Parquet files, given as URIs, state."""
+    path, uri, source, reader = (
+        getattr(spark._jvm, name)
+        for name in (
+            "org.apache.hadoop.fs.Path",
+            "java.net.URI",
+            "org.apache.parquet.hadoop.util.HadoopInputFile",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+        )
+    )
+    settings, rows = spark._jsc.hadoopConfiguration(), 0
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    for file in files:
+        with closing(reader(source.fromPath(path(uri(file)), settings), options)) as footer:
+            rows += footer.getRecordCount()
+    return rows
+
+
 class TemporaryFolder:
     """A newly made, uniquely named folder in ``parent``. It goes when the application ends."""
 

@@ -16,7 +16,9 @@ from cellweave.plans.iteration import iteration
 from cellweave.plans.ordering import leading_rows, running_totals
 from cellweave.plans.parallelism import concurrently, fan_out
 from cellweave.plans.scratch import checkpointed, scratch_scope, shared_folder, staged
+from cellweave.plans.sizes import broadcast_limit, counted_size, planned_size
 from cellweave.plans.skew import HotKeys, lookup
+from cellweave.session import session_settings
 from tests.support import Stopped, executed_plan, frame, in_order, rows_of
 
 LEFT = [(1, x) for x in range(60)] + [(2, 0), (2, 0), (3, 0), (None, 0)] + [(4, 7)] * 30
@@ -60,6 +62,27 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
     assert not HotKeys.find(["key"], small, exploded).small_right
 
 
+def test_a_large_operand_is_not_broadcast_however_well_it_compresses(spark):
+    def stored(cells):
+        return staged(spark.range(cells).selectExpr("id div 2000 AS key", "id % 2000 AS x"))
+
+    def broadcasts(joined):
+        plan = executed_plan(joined)
+        return [side for side in ("BuildLeft", "BuildRight") if side in plan]
+
+    small, large, other = stored(100), stored(1_000_000), stored(1_000_000)
+    assert planned_size(large) < broadcast_limit(spark) < counted_size(large)
+    for left, right, expected in [
+        (small, large, ["BuildLeft"]),
+        (large, small, ["BuildRight"]),
+        (other, large, []),
+    ]:
+        with session_settings(spark, {skew.PIECE_ROWS_SETTING: str(10**8)}):
+            assert broadcasts(HotKeys.find(["key"], left, right).join(left, right)) == expected
+    assert "BuildRight" not in broadcasts(lookup(small, large, ["key"], "left"))
+    assert HotKeys.find(["key"], other, large).splits is not None
+
+
 def test_many_to_many_join_refuses_to_be_outer(left, right):
     with pytest.raises(ValueError, match="inner join"):
         HotKeys.find(["key"], left, right).join(left, right, "left")
@@ -122,10 +145,12 @@ def test_an_iteration_restores_the_session_even_if_it_fails(spark):
     assert not pinned.links.storageLevel.useMemory
 
 
-def test_overlapping_iterations_restore_the_session(spark):
+def test_overlapping_iterations_leave_the_session_alone(spark):
     def stay_within(seconds):
         with iteration(spark, 1):
             time.sleep(seconds)
+            assert spark.conf.getAll == before
+            assert "AdaptiveSparkPlan" in executed_plan(spark.range(9).groupBy().count())
 
     before = spark.conf.getAll
     concurrently(spark, [partial(stay_within, 0.1 * turn) for turn in (1, 2, 3)], at_once=2)
