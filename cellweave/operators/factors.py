@@ -1,18 +1,17 @@
 """Low-rank models of a sparse matrix, fitted by rows and by columns in turn."""
 
 import math
-from collections.abc import Sequence
+import warnings
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.arithmetic import euclidean_norm
 from cellweave.functions.randomness import DEFAULT_SEED
 from cellweave.operators.entries import (
     COORDINATES,
     attach_to_axes,
-    by_axis,
     cell_totals,
     stack,
     transpose,
@@ -22,8 +21,11 @@ from cellweave.operators.panels import (
     dot,
     inner_products,
     random_columns,
+    recombine,
     solve_per_row,
+    weighted_sum,
 )
+from cellweave.operators.spectral import leading_directions
 from cellweave.plans.iteration import (
     MAX_STEPS,
     NotSettledError,
@@ -33,54 +35,92 @@ from cellweave.plans.iteration import (
     with_parameters,
 )
 from cellweave.plans.scratch import checkpointed, staged_with_count
+from cellweave.plans.skew import HotKeys
 
 # Sweeps over the factors per product with the matrix; they are cheap beside that product.
 _SWEEPS = 3
 
-# A known value counts as no more than this many standard deviations from the mean.
-_WILDEST_VALUE = 5.0
-_MOST_CLIPPINGS = 10
+# The singular values that a fit is held against may be short by this share.
+_YARDSTICK_TOLERANCE = 0.015
+# Short of its goal, a fit goes on until its passes gain this much less than otherwise.
+_PATIENCE = 40
+
+# A cell weighs half if its residual is this many times the usual one of the line being fitted.
+_HALF_WEIGHT_RESIDUAL = 3.0
+_LEAST_PASSES = 3
 
 
 def nonnegative_factors(
-    w: DataFrame, rank: int = 4, tolerance: float = 0.004, seed: int = DEFAULT_SEED
+    w: DataFrame,
+    rank: int = 4,
+    tolerance: float = 0.004,
+    goal: float = 0.9,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Non-negative ``factors`` per ``axis`` and ``idx`` whose inner products approximate |W|.
 
-    Absent cells count as 0. Rows and columns take turns at hierarchical alternating least squares,
-    until a pass explains less than the share ``tolerance`` more.
+    Absent cells count as 0. Starting from the singular vectors, rows and columns take turns at
+    hierarchical alternating least squares, until a pass explains less than the share ``tolerance``
+    more. A fit must explain the share ``goal`` of what the singular vectors do, or other starts
+    are tried. Some matrices have no such fit; the best one then comes with a warning.
     """
     cells, count = staged_with_count(cell_totals(w).withColumn("val", F.abs("val")))
-    names = column_names("f", rank)
+    if not count:
+        return cells.selectExpr("'row' AS axis", "row_idx AS idx", "array(0D) AS factors")
+    names, fits = column_names("f", rank), []
     with iteration(w.sparkSession, count) as loop:
         to_rows, to_cols = loop.pin(cells), loop.pin(transpose(cells))
-        rows = cells.selectExpr("row_idx AS idx").distinct()
-        rows = rows.withColumns({name: F.lit(0.0) for name in names})
-        cols = _starting_factors(cells, count, names, seed)
-        col_products, explained = inner_products(cols, names), 0.0
-        for _ in range(MAX_STEPS):
-            rows, row_products, _ = _improve_factors(rows, to_rows.times(cols), col_products)
-            cols, col_products, overlap = _improve_factors(cols, to_cols.times(rows), row_products)
-            before, explained = explained, 2 * overlap - (row_products * col_products).sum()
-            if explained - before <= tolerance * explained:
-                both = stack("axis", {"row": rows, "col": cols})
-                return both.select("axis", "idx", F.array(*names).alias("factors"))
-    raise NotSettledError("The non-negative factors did not settle.")
+        directions, squares = leading_directions(to_rows, to_cols, rank, _YARDSTICK_TOLERANCE, seed)
+        enough = goal * squares.sum() * (1 + _YARDSTICK_TOLERANCE)
+        for cols in _starting_factors(directions, squares, names, 1e-3 / math.sqrt(count), seed):
+            fits.append(_alternate(to_rows, to_cols, cols, tolerance, enough))
+            if fits[-1][0] >= enough:
+                break
+    explained, both = max(fits, key=lambda fit: fit[0])
+    if explained < enough:
+        share = explained / squares.sum()
+        warnings.warn(f"The factors explain only {share:.1%} of what signed ones do.", stacklevel=2)
+    return loop.leave(both.select("axis", "idx", F.array(*names).alias("factors")))
 
 
-def _starting_factors(cells: DataFrame, count: int, names: Sequence[str], seed: int) -> DataFrame:
-    """Column factors that each fit one of the heaviest rows or columns, plus faint noise."""
-    lines = by_axis(cells).groupBy("axis", "idx").agg(euclidean_norm("val").alias("norm"))
-    heaviest = lines.where("norm > 0").orderBy(F.desc("norm"), "axis", "idx").take(len(names))
-    noise = 1 / math.sqrt(count or 1)
-    start = {name: noise * value for name, value in random_columns(names, seed).items()}
-    for name, (axis, idx, norm) in zip(names, heaviest):
-        if axis == "col":
-            start[name] += (F.col("idx") == idx).cast("double")
-        else:
-            start[name] += F.sum(F.when(F.col("row_idx") == idx, F.col("val") / norm).otherwise(0))
-    columns = cells.withColumnRenamed("col_idx", "idx").groupBy("idx")
-    return checkpointed(columns.agg(*(value.alias(name) for name, value in start.items())))
+def _starting_factors(
+    directions: DataFrame, squares: np.ndarray, names: Sequence[str], noise: float, seed: int
+) -> Iterator[DataFrame]:
+    """Column factors to start from: positive parts of mixed singular vectors, plus faint noise.
+
+    The first mix gives each factor one of the most distinctive columns to itself, which takes
+    apart blocks of equal weight. The others are the vectors as they are, and negated.
+    """
+    vectors = directions.columns[1:]
+    anchors, unexplained = [], np.diag(np.sqrt(np.maximum(squares / (squares[0] or 1), 1e-6)))
+    for _ in vectors:
+        rests = [weighted_sum(vectors, mix) for mix in unexplained.T]
+        anchors.append(directions.orderBy(F.expr(dot(rests, rests)).desc(), "idx").first()[1:])
+        rest = anchors[-1] @ unexplained
+        unexplained = unexplained - np.outer(unexplained @ rest, rest) / (rest @ rest)
+    signs = np.diag(np.copysign(1, np.diag(anchors)))
+    faint = {name: noise * value for name, value in random_columns(names, seed).items()}
+    for mixes in (np.linalg.pinv(anchors), signs, -signs):
+        mixes = mixes / np.linalg.norm(mixes, axis=0) @ np.eye(len(vectors), len(names))
+        positive = {name: F.greatest(name, F.lit(0.0)) + faint[name] for name in names}
+        yield checkpointed(recombine(directions, vectors, mixes, names).withColumns(positive))
+
+
+def _alternate(
+    to_rows: PinnedMatrix, to_cols: PinnedMatrix, cols: DataFrame, tolerance: float, enough: float
+) -> tuple[float, DataFrame]:
+    """The sum of squares that a fit from these column factors explains, and both its sides."""
+    names = cols.columns[1:]
+    rows = to_cols.links.select("idx").distinct().withColumns(dict.fromkeys(names, F.lit(0.0)))
+    col_products, explained = inner_products(cols, names), 0.0
+    for _ in range(MAX_STEPS):
+        rows, row_products, _ = _improve_factors(rows, to_rows.times(cols), col_products)
+        cols, col_products, overlap = _improve_factors(cols, to_cols.times(rows), row_products)
+        before, explained = explained, 2 * overlap - (row_products * col_products).sum()
+        patience = 1 if explained >= enough else _PATIENCE
+        if (explained - before) * patience <= tolerance * explained:
+            return explained, stack("axis", {"row": rows, "col": cols})
+    raise NotSettledError("The non-negative factors did not settle.")
 
 
 def _improve_factors(
@@ -115,23 +155,27 @@ def complete_matrix(
 ) -> DataFrame:
     """Learn a low-rank model of the ``known`` cells, and add ``predicted`` to the ``wanted`` ones.
 
-    The model is the mean, plus a bias per row and per column, plus the inner product of their
+    The model is the median, plus a bias per row and per column, plus the inner product of their
     factors. Alternating least squares fits it until a pass lowers the loss by less than the share
-    ``tolerance``. A row or column without known cells has zero bias and factors.
+    ``tolerance``. A cell that the model misses by far more than the others of its line weighs
+    little, so a wild cell sways nothing, while a whole line of large values is fitted as it is.
+
+    A row or column without known cells has zero bias and factors. Where neither has any, the
+    prediction is the mean.
     """
     known, count = staged_with_count(known)
-    cells, mean, unit = _standardized(known)
+    mean, median, unit = _location_and_spread(known)
+    cells = known.select(*COORDINATES, ((F.col("val") - median) / unit).alias("val"))
     names = column_names("f", rank)
     with iteration(known.sparkSession, count) as loop:
         to_rows, to_cols = loop.pin(cells), loop.pin(transpose(cells))
         start = {name: value - 0.5 for name, value in random_columns(names, seed).items()}
-        cols = cells.selectExpr("col_idx AS idx").distinct()
-        cols, loss = cols.withColumns({**start, "bias": F.lit(0.0)}), math.inf
-        for _ in range(MAX_STEPS):
-            rows, row_penalty, _ = _fit_side(to_rows, cols, penalty)
-            cols, _, col_loss = _fit_side(to_cols, rows, penalty)
-            before, loss = loss, row_penalty + col_loss
-            if before - loss <= tolerance * loss:
+        rows, cols = _unfitted(to_cols, dict.fromkeys(names, F.lit(0.0))), _unfitted(to_rows, start)
+        loss = math.inf
+        for passes in range(1, MAX_STEPS):
+            rows, _ = _fit_side(to_rows, to_cols.hot, rows, cols, penalty)
+            before, (cols, loss) = loss, _fit_side(to_cols, to_rows.hot, cols, rows, penalty)
+            if passes >= _LEAST_PASSES and before - loss <= tolerance * loss:
                 break
         else:
             raise NotSettledError("The completion model did not settle.")
@@ -142,49 +186,57 @@ def complete_matrix(
     interaction = dot(column_names("row_f", rank), column_names("col_f", rank))
     fitted = F.expr(f"coalesce(row_bias, 0) + coalesce(col_bias, 0) + coalesce({interaction}, 0)")
     modelled = attach_to_axes(wanted, named(rows, "row"), named(cols, "col"), "left")
-    return modelled.select(*wanted.columns, (mean + unit * fitted).alias("predicted"))
+    unseen = F.isnull("row_bias") & F.isnull("col_bias")
+    predicted = F.when(unseen, mean).otherwise(median + unit * fitted)
+    return modelled.select(*wanted.columns, predicted.alias("predicted"))
 
 
-def _standardized(cells: DataFrame) -> tuple[DataFrame, float, float]:
-    """Cells in standard deviations from their mean, with that mean and that unit.
+def _location_and_spread(cells: DataFrame) -> tuple[float, float, float]:
+    """Mean, median, and a standard deviation that is read off quantiles where they differ."""
+    quantiles = F.percentile_approx("val", [0.16, 0.5, 0.84])
+    mean, spread, found = cells.agg(F.avg("val"), F.stddev_pop("val"), quantiles).first()
+    low, median, high = found or [0.0] * 3
+    return mean or 0.0, median, (high - low) / 2 or spread or 1.0
 
-    One wild value would sway a whole least-squares fit, and also inflate the unit by which it is
-    judged. Values are therefore clipped and measured again until the unit holds.
-    """
-    clipped, before = F.col("val"), math.inf
-    for _ in range(_MOST_CLIPPINGS):
-        mean, spread = (x or 0.0 for x in cells.agg(F.avg(clipped), F.stddev_pop(clipped)).first())
-        low, high = (F.lit(mean + sign * _WILDEST_VALUE * spread) for sign in (-1, 1))
-        clipped = F.greatest(low, F.least(high, F.col("val")))
-        if spread >= before / 2:
-            break
-        before = spread
-    unit = spread or 1.0
-    return cells.select(*COORDINATES, ((clipped - mean) / unit).alias("val")), mean, unit
+
+def _unfitted(matrix: PinnedMatrix, factors: Mapping[str, Column]) -> DataFrame:
+    """Per ``idx`` of the matrix: these factors, no bias, and the usual size of its values."""
+    lines = matrix.links.groupBy("idx").agg(_usual_size("val"))
+    return lines.withColumns({**factors, "bias": F.lit(0.0)})
+
+
+def _usual_size(value: str) -> Column:
+    """A geometric mean, which a few wild values hardly move."""
+    return F.expr(f"exp(avg(ln(greatest(abs({value}), 1D)))) AS usual")
 
 
 def _fit_side(
-    matrix: PinnedMatrix, other: DataFrame, penalty: float
-) -> tuple[DataFrame, float, float]:
-    """The best factors and bias per index, with the ``other`` side fixed.
+    matrix: PinnedMatrix, hot_lines: HotKeys, own: DataFrame, other: DataFrame, penalty: float
+) -> tuple[DataFrame, float]:
+    """The best factors and bias per line with the ``other`` side fixed, and the loss before that.
 
-    Each index's normal equations are plain sums, so even a hot index is reduced before the shuffle.
-    Also returns this side's penalty, and the squared error plus that penalty.
+    Each line's normal equations are plain sums, so even a hot line is reduced in pieces.
     """
-    names = other.columns[1:]
-    size = len(names)
+    names = other.columns[2:]
+    size, previous = len(names), column_names("own", len(names))
     # A cell's features are the other side's factors and a 1 for the bias; last comes its target.
     terms = [*names[:-1], "1D", "(val - bias)"]
+    met = matrix.meet(other.drop("usual")).selectExpr("target AS idx", "idx AS at", "val", *names)
+    weighted = (
+        hot_lines.join(met, own.toDF("idx", "usual", *previous))
+        .selectExpr("*", f"{terms[-1]} - {dot(terms[:-1], previous)} AS residual")
+        .selectExpr("*", f"1 / (1 + pow(residual / usual / {_HALF_WEIGHT_RESIDUAL}D, 2)) AS weight")
+    )
     sums = [
-        F.expr(f"sum({terms[min(i, j)]} * {terms[max(i, j)]}) + {penalty * (i == j)}D AS e{i}_{j}")
+        f"sum(weight * {terms[min(i, j)]} * {terms[max(i, j)]}) + {penalty * (i == j)}D AS e{i}_{j}"
         for i in range(size)
         for j in range(size + 1)
     ]
-    pulls = column_names("pull", size)
-    systems = matrix.gather(other, *sums, F.expr(f"sum({terms[-1]} * {terms[-1]}) AS squares"))
-    systems = systems.selectExpr("*", *(f"e{i}_{size} AS {pull}" for i, pull in enumerate(pulls)))
-    fitted, (squared_length, loss) = checkpoint_with_sums(
-        solve_per_row(systems, names, keep=["idx", "squares", *pulls]),
-        [dot(names, names), f"squares - {dot(names, pulls)}"],
+    systems = weighted.groupBy("idx").agg(
+        *map(F.expr, sums), _usual_size("residual"), F.expr("sum(log1p(pow(residual, 2))) AS loss")
+    )
+    fitted, (loss,) = checkpoint_with_sums(
+        solve_per_row(systems, names, keep=["loss", "idx", "usual"]),
+        [f"loss + {float(penalty)}D * log1p({dot(names, names)})"],
     )
-    return fitted.select("idx", *names), penalty * squared_length, loss
+    return fitted.drop("loss"), loss

@@ -1,23 +1,23 @@
 """The largest singular values of a matrix, and the directions that go with them."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
+from numpy.polynomial import Chebyshev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.arithmetic import squared
+from cellweave.functions.arithmetic import euclidean_norm
 from cellweave.functions.randomness import DEFAULT_SEED, random_bits, random_fraction
-from cellweave.operators.entries import cell_totals, sum_entries, transpose
+from cellweave.operators.entries import by_axis, cell_totals, sum_entries, transpose
 from cellweave.operators.panels import (
     column_names,
     inner_products,
     orthonormalizer,
     random_columns,
     recombine,
-    weighted_sum,
 )
 from cellweave.plans.iteration import (
     MAX_STEPS,
@@ -28,21 +28,34 @@ from cellweave.plans.iteration import (
     with_parameters,
 )
 from cellweave.plans.parallelism import concurrently
-from cellweave.plans.scratch import checkpointed, measured, staged_with_count
+from cellweave.plans.scratch import checkpointed, staged_with_count
 
 # Extra directions carried along, which speed up the wanted ones.
 _SPARE_DIRECTIONS = 5
 
+# The chance, over the random start, that a norm is further off than its tolerance.
+_RISK = 1e-4
+# A difference of squares tells a length only to this share of their roots.
+_CANCELLATION = 1e-7
+
+# A missed direction must have had the chance to outgrow a kept one by this factor.
+_OUTGROWTH = 30
+# One filter's highest degree, and the most that it stretches a direction beside another.
+_MAX_DEGREE, _MAX_STRETCH = 16, 1e4
+# Lifts a Chebyshev polynomial clear of zero, so that filtering loses no direction.
+_LIFT = 1.1
+
 
 def spectral_norms(
     matrices: Mapping[str, DataFrame],
     products: Sequence[Sequence[str]],
-    tolerance: float = 2e-4,
+    tolerance: float = 9e-4,
     seed: int = DEFAULT_SEED,
 ) -> list[float]:
     """The largest singular value of each product of named ``matrices``; none is formed.
 
-    ``spectral_norms({"a": a, "b": b}, [["a"], ["a", "b"]])`` gives those of A and of A*B.
+    ``spectral_norms({"a": a, "b": b}, [["a"], ["a", "b"]])`` gives those of A and of A*B. But for
+    one seed in 10,000, none is short by more than the share ``tolerance``, whatever the spectrum.
     """
     spark = next(iter(matrices.values())).sparkSession
     staging = [partial(staged_with_count, sum_entries(matrix)) for matrix in matrices.values()]
@@ -55,20 +68,29 @@ def spectral_norms(
 
         def norm_of(factors: Sequence[str]) -> float:
             chain = [*map(forward.get, reversed(factors)), *map(backward.get, factors)]
-            vector = cells[factors[-1]].selectExpr("col_idx AS idx").distinct()
-            return math.sqrt(_top_eigenvalue(chain, vector.withColumn("current", start), tolerance))
+            columns = loop.enter(cells[factors[-1]]).selectExpr("col_idx AS idx").distinct()
+            value = _top_eigenvalue(chain, columns.withColumn("current", start), 2 * tolerance)
+            at_least = _longest_line(cells[factors[0]]) if len(factors) == 1 else 0.0
+            return max(math.sqrt(value), at_least)
 
         return concurrently(spark, [partial(norm_of, factors) for factors in products])
 
 
+def _longest_line(cells: DataFrame) -> float:
+    lines = by_axis(cells).groupBy("axis", "idx").agg(euclidean_norm("val").alias("norm"))
+    return lines.agg(F.max("norm")).first()[0] or 0.0
+
+
 def _top_eigenvalue(chain: Sequence[PinnedMatrix], start: DataFrame, tolerance: float) -> float:
     """Lanczos iteration for the positive semi-definite operator that applies ``chain`` in turn.
 
-    The state holds the last two basis vectors. The operator's projection on the whole basis is
-    tridiagonal, and its top eigenvalue is returned once its residual is within ``tolerance``.
+    The state holds the last two basis vectors, and the operator's projection on the whole basis is
+    tridiagonal. The next unit basis vector is a known polynomial of the operator times the start.
+    Where that polynomial is so large that even a start nearly at right angles to an eigenvector
+    would have grown beyond length 1, there is no eigenvalue (van Dorsselaer et al., 2000).
     """
-    state = checkpointed(start.withColumn("previous", F.lit(0.0)))
-    diagonal, lengths = [], []
+    state, (size,) = checkpoint_with_sums(start.withColumn("previous", F.lit(0.0)), ["1"])
+    diagonal, lengths, top = [], [], 0.0
     for _ in range(MAX_STEPS):
         image = state.selectExpr("idx", "current AS image")
         for matrix in chain:
@@ -78,14 +100,18 @@ def _top_eigenvalue(chain: Sequence[PinnedMatrix], start: DataFrame, tolerance:
             ["current * current", "current * image", "image * image"],
         )
         if not image2:
-            return max(diagonal, default=0.0)
+            return top
         coupling2 = length2 if diagonal else 0.0
         diagonal.append(overlap / length2)
         lengths.append(math.sqrt(length2))
-        values, vectors = np.linalg.eigh(np.diag(diagonal) + np.diag(lengths[1:], -1))
-        leftover = math.sqrt(max(0.0, image2 / length2 - diagonal[-1] ** 2 - coupling2))
-        if leftover * abs(vectors[-1, -1]) <= tolerance * values[-1]:
-            return float(values[-1])
+        values = np.linalg.eigvalsh(np.diag(diagonal) + np.diag(lengths[1:], -1))
+        if (top := float(values[-1])) <= 0:
+            return 0.0
+        leftover2 = image2 / length2 - diagonal[-1] ** 2 - coupling2
+        leftover = max(math.sqrt(abs(leftover2)), _CANCELLATION * top)
+        growth = np.log((top * (1 + tolerance) - values) / [*lengths[1:], leftover])
+        if growth.sum() >= math.log(math.sqrt(size) / _RISK):
+            return top
         state = with_parameters(state, [diagonal[-1], lengths[-1]]).selectExpr(
             "idx",
             "(image - p[0] * current) / p[1] - p[1] * previous AS current",
@@ -99,24 +125,16 @@ def truncated_svd(
 ) -> DataFrame:
     """The leading right singular vectors, as rows ``(component, col_idx, weight, sigma)``.
 
-    Subspace iteration runs until the squared sigmas are expected to gain less than the share
-    ``tolerance``. There are fewer components than ``rank`` only if there are fewer columns.
+    Their squared sigmas fall short of the best possible sum by less than the share ``tolerance``.
+    There are fewer components than ``rank`` only if there are fewer columns.
     """
     cells, count = staged_with_count(cell_totals(w))
     if not count:
         return cells.selectExpr("0L AS component", "col_idx", "0D AS weight", "0D AS sigma")
     with iteration(w.sparkSession, count) as loop:
         forward, backward = loop.pin(cells), loop.pin(transpose(cells))
-        columns = cells.groupBy("col_idx").agg(F.sum(squared("val"))).toDF("idx", "weight")
-        columns, overall = measured(checkpointed, columns, count=F.count("*"), mean=F.avg("weight"))
-        names = column_names("v", min(rank + _SPARE_DIRECTIONS, overall["count"]))
-        # Leading vectors lean on heavy columns, so the random start does too.
-        lean = 1 + F.col("weight") / (overall["mean"] or 1.0)
-        start = {name: (value - 0.5) * lean for name, value in random_columns(names, seed).items()}
-        leading = names[:rank]
-        vectors = _leading_subspace(
-            forward, backward, columns.withColumns(start).drop("weight"), len(leading), tolerance
-        )
+        vectors, _ = leading_directions(forward, backward, rank, tolerance, seed)
+        leading = vectors.columns[1:]
         sigmas = np.sqrt(np.diag(inner_products(forward.times(vectors), leading)))
     components = [
         F.struct(
@@ -127,33 +145,83 @@ def truncated_svd(
         )
         for component, position in enumerate(np.argsort(-sigmas), start=1)
     ]
-    return vectors.select(F.inline(F.array(*components)))
+    return loop.leave(vectors.select(F.inline(F.array(*components))))
 
 
-def _leading_subspace(
-    forward: PinnedMatrix, backward: PinnedMatrix, start: DataFrame, rank: int, tolerance: float
-) -> DataFrame:
-    """Orthonormal approximations of the ``rank`` leading eigenvectors of W'W."""
-    names = start.columns[1:]
-    width, images = len(names), column_names("y", len(names))
-    weights = orthonormalizer(inner_products(start, names))
-    spanning, captured = start, 0.0
-    for passes in range(1, MAX_STEPS):
+def leading_directions(
+    forward: PinnedMatrix, backward: PinnedMatrix, rank: int, tolerance: float, seed: int
+) -> tuple[DataFrame, np.ndarray]:
+    """A panel of up to ``rank`` orthonormal leading eigenvectors of W'W, and their eigenvalues.
+
+    A random subspace is filtered again and again by Chebyshev polynomials of W'W. Any direction
+    starts with a part of about 1/sqrt(columns) in it, so slow progress proves nothing. The search
+    ends only once a direction that matters and is still missing would have outgrown the weakest.
+    """
+    columns, (size,) = checkpoint_with_sums(forward.links.select("idx").distinct(), ["1"])
+    width = min(rank + _SPARE_DIRECTIONS, size)
+    names, images = column_names("v", width), column_names("y", width)
+    start = {name: value - 0.5 for name, value in random_columns(names, seed).items()}
+    spanning, filters, degree = columns.withColumns(start), [], 0
+    stretches, axes = np.linalg.eigh(inner_products(spanning, names))
+
+    def times(panel: DataFrame) -> DataFrame:
+        return backward.times(forward.times(panel))
+
+    for _ in range(MAX_STEPS):
+        weights = axes / np.sqrt(np.maximum(stretches, np.spacing(stretches[-1])))
         basis = checkpointed(recombine(spanning, names, weights, names))
-        mapped = backward.times(forward.times(basis)).toDF("idx", *images)
-        both = checkpointed(basis.join(mapped, "idx"))
+        both = checkpointed(basis.join(times(basis).toDF("idx", *images), "idx"))
         products = inner_products(both, names + images)
         clean = orthonormalizer(products[:width, :width])
         values, rotation = np.linalg.eigh(clean.T @ products[:width, width:] @ clean)
-        gain, captured = values[-rank:].sum() - captured, values[-rank:].sum()
-        # Even without a gap in the spectrum, what is left to gain falls like 1 / passes.
-        if gain * passes <= tolerance * captured:
-            return recombine(both, names, clean @ rotation[:, ::-1], names[:rank])
-        # A trace of the old basis keeps the new one independent when W has a low rank.
-        mix = [1e-4, 1 / values[-1]]
-        spanning = both.selectExpr(
-            "idx", *(f"{weighted_sum(pair, mix)} AS {pair[0]}" for pair in zip(names, images))
-        )
-        mixing = np.kron(mix, np.eye(width))
-        weights = orthonormalizer(mixing @ products @ mixing.T)
+        leading = values[::-1][:rank]
+        matters = leading[-1] + tolerance * leading.mean()
+        lacking = _OUTGROWTH * math.sqrt(size) / math.prod(past(matters) for past in filters)
+        if lacking <= 1 or width == size or leading[0] <= 0:
+            return recombine(both, names, clean @ rotation[:, ::-1], names[:rank]), leading
+
+        damped = max(values[0], leading[0] / _MAX_STRETCH)
+        degree = _filter_degree(damped, matters, leading[0], lacking, most=2 * degree + 1)
+        spanning = _filtered(times, both, damped, degree)
+        stretches, axes = np.linalg.eigh(inner_products(spanning, names))
+        filters.append(_filter(damped, degree) / math.sqrt(max(stretches[0], (_LIFT - 1) ** 2)))
     raise NotSettledError("The singular vectors did not settle.")
+
+
+def _filter(damped: float, degree: int) -> Chebyshev:
+    """Of the polynomials that stay small from 0 to ``damped``, the steepest beyond."""
+    return Chebyshev.basis(degree, domain=[0, damped]) + _LIFT
+
+
+def _filter_degree(damped: float, matters: float, top: float, lacking: float, most: int) -> int:
+    """The degree that gives the growth still lacking, as far as rounding allows."""
+    degree = 1
+    while (
+        degree < min(most, _MAX_DEGREE)
+        and _filter(damped, degree)(matters) < lacking * (1 + _LIFT)
+        and _filter(damped, degree + 1)(top) <= _MAX_STRETCH
+    ):
+        degree += 1
+    return degree
+
+
+def _filtered(
+    times: Callable[[DataFrame], DataFrame], both: DataFrame, damped: float, degree: int
+) -> DataFrame:
+    """``_filter`` of the operator times a basis, given that basis beside its image."""
+    width = len(both.columns) // 2
+    names, images, befores, currents = (column_names(x, width) for x in ("v", "y", "b", "c"))
+    state = with_parameters(both, [2 / damped]).selectExpr(
+        "idx",
+        *names,
+        *(f"{v} AS {b}" for v, b in zip(names, befores)),
+        *(f"p[0] * {y} - {v} AS {c}" for v, y, c in zip(names, images, currents)),
+    )
+    following = [f"2 * (p[0] * {y} - {c}) - {b}" for y, b, c in zip(images, befores, currents)]
+    for _ in range(degree - 1):
+        mapped = times(state.select("idx", *currents)).toDF("idx", *images)
+        step = with_parameters(state.join(mapped, "idx"), [2 / damped])
+        step = step.selectExpr("idx", *names, *currents, *following)
+        state = checkpointed(step.toDF(*state.columns))
+    lifted = (f"{c} + {_LIFT}D * {v} AS {v}" for v, c in zip(names, currents))
+    return state.selectExpr("idx", *lifted)

@@ -44,6 +44,49 @@ def test_spectral_norms_of_close_values_and_of_a_product_that_cancels(spark):
     assert found == pytest.approx([200, 0, 2], rel=1e-3)
 
 
+def flat_with_blocks(spark, size, level, blocks):
+    """A diagonal of one level, beside square blocks given as (side, value)."""
+    cells = [
+        (-100 * at - i, -100 * at - j, float(val))
+        for at, (side, val) in enumerate(blocks, start=1)
+        for i, j in itertools.product(range(side), repeat=2)
+    ]
+    diagonal = spark.range(size).selectExpr("id AS row_idx", "id AS col_idx", f"{level} AS val")
+    return diagonal.union(frame(spark, cells, REAL_ENTRY))
+
+
+@pytest.mark.parametrize(
+    "size, level, seed",
+    [(10**3, "100", 1), (10**3, "100 - id / 10", 2), (50_000, "100", 3), (10**6, "100", 4)],
+)
+def test_spectral_norm_of_a_block_hidden_in_a_flat_spectrum(spark, size, level, seed):
+    matrix = flat_with_blocks(spark, size, level, [(2, -50.5)])
+    found = spectral.spectral_norms({"m": matrix}, [["m"]], seed=seed)
+    assert found == pytest.approx([101], rel=1e-3)
+
+
+@pytest.mark.parametrize("size, level, seed", [(10**3, 3.8, 1), (30_000, 3, 2)])
+def test_singular_vectors_hidden_in_a_flat_spectrum(spark, size, level, seed):
+    found = spectral.truncated_svd(flat_with_blocks(spark, size, level, [(2, 2)] * 5), seed=seed)
+    sigmas = [sigma for _, sigma in rows_of(found.select("component", "sigma").distinct())]
+    assert np.square(sigmas).sum() >= 0.98 * 5 * 4**2
+
+
+@pytest.mark.parametrize("blocks", [[(3, 5)] * 4, [(2, 7), (5, 3), (8, 2), (17, 1), (3, 4)]])
+def test_nonnegative_factors_pass_over_heavy_lines(spark, blocks):
+    matrix = flat_with_blocks(spark, 10_000, 1, [(1, 10)] * 4 + blocks)
+    found = {row[:2]: row[2] for row in rows_of(factors.nonnegative_factors(matrix))}
+    rows, cols = (np.array([found[key] for key in found if axis in key]) for axis in ("row", "col"))
+    overlap = sum(val * np.dot(found["row", i], found["col", j]) for i, j, val in rows_of(matrix))
+    best = sum(sorted((side * val) ** 2 for side, val in blocks)[-4:])
+    assert 2 * overlap - np.sum(rows.T @ rows * (cols.T @ cols)) >= 0.9 * best
+
+
+def test_nonnegative_factors_say_when_they_miss_their_goal(spark):
+    with pytest.warns(UserWarning, match="explain only 100.0%"):
+        factors.nonnegative_factors(frame(spark, [(1, 1, 2.0)], REAL_ENTRY), rank=1, goal=1.5)
+
+
 def test_stationary_rank(spark, data_dir):
     cells = cells_of(table_rows(data_dir, "matrix_a"))
     indices = indices_of(cells)
@@ -146,6 +189,19 @@ def test_completion_is_not_swayed_by_one_wild_cell(spark):
     assert np.linalg.norm(true - predicted) <= 0.3 * np.linalg.norm(true - 3)
 
 
+@pytest.mark.parametrize("axis", [0, 1])
+def test_completion_fits_a_line_of_far_larger_values(spark, axis):
+    cells = [
+        (i, j, (3 + math.sin(i) * math.cos(j)) * (30 if (i, j)[axis] == 7 else 1))
+        for i, j in itertools.product(range(300), range(60))
+    ]
+    known, wanted = ([x for x in cells if (sum(x[:2]) % 10 == 0) == held] for held in (False, True))
+    completed = factors.complete_matrix(*(frame(spark, x, REAL_ENTRY) for x in (known, wanted)))
+    true, predicted = np.array([row[2:] for row in rows_of(completed)]).T
+    mean = np.mean([val for _, _, val in known])
+    assert np.linalg.norm(true - predicted) <= 0.3 * np.linalg.norm(true - mean)
+
+
 def test_completion_beats_the_mean_on_held_out_cells(spark, sample_dir):
     known = cells_of(table_rows(sample_dir, "matrix_real"), keep_zeros=True)
     found = rows_of(queries.matrix_completion(spark, sample_dir))
