@@ -1,7 +1,7 @@
 """Cosine similarity between the columns of a matrix.
 
 Two columns meet in the rows that they share, so a row of length L causes L^2 multiplications. Both
-operators are exact, and both have a way around a row for which that is too many.
+operators are exact, and both have a way around rows for which that is too many.
 """
 
 from pyspark.sql import DataFrame
@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.arithmetic import squared
 from cellweave.operators.entries import COORDINATES, attach_to_axes, sum_entries, transpose
+from cellweave.operators.inner_search import best_partners
 from cellweave.operators.masked import masked_product
+from cellweave.operators.panels import column_names, dot
 from cellweave.operators.products import count_terms, pair_cells, term_values
-from cellweave.plans.ordering import leading_rows, numbered, running_totals
-from cellweave.plans.parallelism import fan_out
+from cellweave.plans.ordering import leading_rows, running_totals
 from cellweave.plans.scratch import staged, staged_with_count
-from cellweave.plans.skew import HotKeys, lookup
 
 # Multiplications per cell up to which inner products are simply all formed.
 _AFFORDABLE_TERMS = 32
 
+# A search in more dimensions would save nothing, so further dense rows are paired in full.
+_MOST_DENSE_ROWS = 12
+
 # Cosines that agree to this many decimals tie.
 _DECIMALS = 9
 
@@ -26,15 +29,18 @@ _DECIMALS = 9
 def column_neighbors(a: DataFrame, count: int = 5) -> DataFrame:
     """Each column's ``count`` nearest others of positive ``cosine``; ties go to the lower index."""
     cells, size = staged_with_count(_real_cells(a))
-    longest = cells.groupBy("row_idx").count().orderBy(F.desc("count")).first()
-    has_dense_row = size > 0 and longest["count"] ** 2 > _AFFORDABLE_TERMS * size
-    in_dense_row = F.col("row_idx") == longest["row_idx"] if has_dense_row else F.lit(False)
+    lengths = cells.groupBy("row_idx").count().where(squared("count") > _AFFORDABLE_TERMS * size)
+    dense_rows = [row[0] for row in lengths.orderBy(F.desc("count")).take(_MOST_DENSE_ROWS)]
+    names = column_names("dense", len(dense_rows))
     columns = cells.groupBy("col_idx").agg(
         F.sum(squared("val")).alias("squares"),
-        F.sum(F.when(in_dense_row, F.col("val")).otherwise(0)).alias("dense_val"),
+        *(
+            F.sum(F.when(F.col("row_idx") == row, F.col("val")).otherwise(0)).alias(name)
+            for row, name in zip(dense_rows, names)
+        ),
     )
-    dots = _inner_products(cells.where(~in_dense_row))
-    if has_dense_row:
+    dots = _inner_products(cells.where(~F.col("row_idx").isin(dense_rows)))
+    if dense_rows:
         columns, dots = staged(columns), staged(dots)
         extra = _dense_row_partners(columns, dots, count).withColumn("val", F.lit(0.0))
         dots = dots.union(extra).groupBy(*COORDINATES).agg(F.sum("val").alias("val"))
@@ -48,43 +54,24 @@ def column_neighbors(a: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _dense_row_partners(columns: DataFrame, dots: DataFrame, count: int) -> DataFrame:
-    """The pairs that could be neighbours by way of the dense row alone.
+    """The pairs that could be neighbours by way of the dense rows alone.
 
-    Such a cosine is the product of two weights, so all columns of one sign rank their partners
-    alike. Each reads that ranking as far as ``count``, itself and its other partners require. In
-    the rare case that rounding could tie the last one read with a lighter one, it reads all of it.
+    Such a cosine is the inner product of two short vectors. A column needs its ``count`` best of
+    those, and one more for itself and for each partner that other rows set back.
     """
-    members = columns.where("dense_val != 0").selectExpr(
-        "col_idx", "dense_val > 0 AS positive", "sqrt(dense_val * dense_val / squares) AS weight"
-    )
-    ranking = staged(numbered(members, ["positive"], [F.desc("weight"), "col_idx"], "place"))
-    other_partners = dots.select(F.explode(F.array(*COORDINATES)).alias("col_idx"))
-    readers = members.join(other_partners.groupBy("col_idx").count(), "col_idx", "left").select(
-        F.col("col_idx").alias("reader"),
-        F.col("weight").alias("reader_weight"),
-        "positive",
-        (F.coalesce("count", F.lit(0)) + count + 1).alias("depth"),
-    )
-    wanted = fan_out(readers, F.col("depth"), "place").withColumn("place", F.col("place") + 1)
-    read = staged(lookup(staged(wanted), ranking, ["positive", "place"]))
-
-    after_ties = ranking.groupBy("positive", "weight").agg((F.max("place") + 1).alias("place"))
-    lighter = after_ties.join(
-        ranking.selectExpr("positive", "place", "weight AS lighter"), ["positive", "place"]
-    )
-    unsure = (
-        lookup(read.where("place = depth"), lighter.drop("place"), ["positive", "weight"])
-        .where(F.expr("reader_weight * (weight - lighter)") < 2 * 10**-_DECIMALS)
-        .select("reader", "positive")
-    )
-    read_all = HotKeys.find(["positive"], unsure, ranking).join(unsure, ranking)
-    pair = ["reader", "col_idx"]
-    return (
-        read.select(*pair)
-        .union(read_all.select(*pair))
-        .where("reader != col_idx")
-        .select(F.least(*pair).alias("row_idx"), F.greatest(*pair).alias("col_idx"))
+    names = columns.columns[2:]
+    set_back = dots.where("val < 0").select(F.explode(F.array(*COORDINATES)).alias("col_idx"))
+    vectors = (
+        columns.where(f"{dot(names, names)} > 0")
+        .join(set_back.groupBy("col_idx").count(), "col_idx", "left")
+        .selectExpr(
+            "col_idx AS idx",
+            f"coalesce(count, 0) + {count + 1} AS depth",
+            *(f"{name} / sqrt(squares) AS {name}" for name in names),
+        )
     )
+    pairs = best_partners(vectors, names, _DECIMALS).where("idx != partner")
+    return pairs.selectExpr("least(idx, partner) AS row_idx", "greatest(idx, partner) AS col_idx")
 
 
 def similar_columns(a: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -100,7 +87,7 @@ def similar_columns(a: DataFrame, threshold: float = 0.8) -> DataFrame:
     else:
         candidates = _prefix_candidates(cells, columns, threshold)
         dots = masked_product(transpose(cells), cells, candidates)
-    cosines = _cosines(staged(dots), columns.withColumn("dense_val", F.lit(0.0)))
+    cosines = _cosines(staged(dots), columns)
     return cosines.where(F.col("cosine") >= threshold).toDF("col_idx", "other_idx", "cosine")
 
 
@@ -139,7 +126,8 @@ def _inner_products(cells: DataFrame) -> DataFrame:
 
 
 def _cosines(dots: DataFrame, columns: DataFrame) -> DataFrame:
-    """Inner products, completed by the columns' ``dense_val``, divided by the columns' norms."""
-    first, second = columns.toDF("row_idx", "s1", "d1"), columns.toDF("col_idx", "s2", "d2")
-    cosine = "(val + d1 * d2) / (sqrt(s1) * sqrt(s2)) AS cosine"
+    """Inner products, completed by any values in dense rows, divided by the columns' norms."""
+    x, y = (column_names(side, len(columns.columns) - 2) for side in "xy")
+    first, second = columns.toDF("row_idx", "s1", *x), columns.toDF("col_idx", "s2", *y)
+    cosine = f"{dot(['val', *x], ['1', *y])} / (sqrt(s1) * sqrt(s2)) AS cosine"
     return attach_to_axes(dots, first, second).selectExpr(*COORDINATES, cosine)

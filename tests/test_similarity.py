@@ -1,9 +1,11 @@
 """Column similarity where a dense row makes all pairs of columns meet."""
 
 import random
+from unittest import mock
 
 import pytest
 
+from cellweave.operators import inner_search, similarity
 from cellweave.operators.similarity import column_neighbors, similar_columns
 from cellweave.queries import estimates as queries
 from tests.awkward import write_folder
@@ -31,6 +33,28 @@ def test_similar_pairs_stay_exact(spark, dense_row_dir):
     assert_matches_sql(result, queries.SIMILAR_COLUMNS_SQL, dense_row_dir)
 
 
+@pytest.mark.parametrize("dense_rows", [1, 2, 3])
+def test_several_dense_rows_cause_few_pairs(spark, tmp_path, monkeypatch, dense_rows):
+    draw, size = random.Random(dense_rows).randint, 1500
+    entries = [(-row, col, draw(-99, 99)) for row in range(dense_rows) for col in range(size)]
+    entries += [(draw(1, 500), draw(0, size), draw(-99, 99)) for _ in range(600)]
+    # This column is within rounding of those that have nothing but their cell in row 0.
+    entries += [(0, -1, 100_000), (999, -1, 1)]
+    promising, bounded = inner_search._promising, []
+
+    def counting(met, *rest):
+        bounded.append(met.count())
+        return promising(met, *rest)
+
+    cosines = mock.Mock(wraps=similarity._cosines)
+    monkeypatch.setattr(inner_search, "_promising", counting)
+    monkeypatch.setattr(similarity, "_cosines", cosines)
+    folder = write_folder(tmp_path, {"matrix_a": entries})
+    result = queries.column_neighbors(spark, folder)
+    assert_matches_sql(result, queries.COLUMN_NEIGHBORS_SQL, folder)
+    assert cosines.call_args.args[0].count() < 8 * size and sum(bounded) < 200 * size
+
+
 def test_a_row_whose_pairs_are_too_many_to_form(spark):
     size = 60_000
     twins = spark.range(size).selectExpr(
