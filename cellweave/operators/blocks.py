@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.arithmetic import ceil_div, floor_div, nearest_div, root_sum, squared
 from cellweave.functions.grid import band, blocks_per_axis, loader_blocks_per_axis, outer_block
-from cellweave.operators.entries import ENTRY_COLUMNS, one_side, sum_entries
+from cellweave.operators.entries import COORDINATES, ENTRY_COLUMNS, one_side, sum_entries
 from cellweave.operators.products import product_terms, sum_terms
 from cellweave.plans.parallelism import shuffle_width
 
@@ -120,7 +120,10 @@ def block_inputs(operands: DataFrame, grid: Grid) -> DataFrame:
 
 def block_products(operands: DataFrame, grid: Grid) -> DataFrame:
     """Each block's non-zero partial sums. A term's block follows from its three indices."""
-    terms = product_terms(one_side(operands, "A"), one_side(operands, "B"))
+    return _partial_sums(product_terms(one_side(operands, "A"), one_side(operands, "B")), grid)
+
+
+def _partial_sums(terms: DataFrame, grid: Grid) -> DataFrame:
     partials = sum_terms(terms.withColumn("bj", band(F.col("inner_idx"), grid.block_side)), ["bj"])
     return partials.select(
         outer_block(F.col("row_idx"), grid.block_side).alias("bi"),
@@ -131,8 +134,12 @@ def block_products(operands: DataFrame, grid: Grid) -> DataFrame:
 
 
 def multiply_blocked(operands: DataFrame, grid: Grid) -> DataFrame:
-    """The product as the sum of the blocks' partial sums; no entry is copied for it."""
-    return sum_entries(block_products(operands, grid))
+    """The product as the sum of the blocks' partial sums; no entry is copied for it.
+
+    All bands of a product cell go to one partition, so one shuffle serves both sums.
+    """
+    terms = product_terms(one_side(operands, "A"), one_side(operands, "B"))
+    return sum_entries(_partial_sums(terms.repartition(*COORDINATES), grid))
 
 
 def block_load(tiled: DataFrame, g: Column | int, by: Sequence[str] = ()) -> DataFrame:
@@ -170,6 +177,18 @@ def block_load(tiled: DataFrame, g: Column | int, by: Sequence[str] = ()) -> Dat
     )
 
 
+def block_traffic(operands: DataFrame, grid: Grid) -> int:
+    """The copies that a multiply moves if an entry goes only to blocks where it has a term."""
+    inner = F.when(F.col("side") == "A", F.col("col_idx")).otherwise(F.col("row_idx"))
+    tiled = assign_blocks(operands, grid.block_side)
+    tiles = tiled.groupBy(inner.alias("idx"), "side", "outer_block")
+    copies = " + ".join(
+        f"sum(if(side = '{own}', count, 0)) * count_if(side != '{own}')" for own in "AB"
+    )
+    per_index = tiles.count().groupBy("idx").agg(F.expr(copies).alias("copies"))
+    return per_index.agg(F.sum("copies")).first()[0] or 0
+
+
 def compare_grids(operands: DataFrame, grids: Iterable[Grid]) -> DataFrame:
     """The ``block_load`` of each distinct grid, after its ``g`` and ``grp_size``, from one scan."""
     shapes = [F.expr(f"struct({grid.g}L AS g, {grid.block_side}L AS grp_size)") for grid in grids]

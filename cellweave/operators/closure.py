@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from cellweave.operators.entries import COORDINATES, union_all
 from cellweave.operators.products import pair_cells
+from cellweave.plans.iteration import FIXED_LAYOUT
 from cellweave.plans.parallelism import shuffle_width
-from cellweave.plans.scratch import measured, staged, staged_with_count
+from cellweave.plans.scratch import checkpointed, measured, staged, staged_with_count
 from cellweave.plans.skew import HotKeys
+from cellweave.session import in_session, side_session
 
 # A matrix of up to so many cells is searched within one task, in memory bounded by their square.
 MAX_CELLS_PER_SEARCH = 4096
@@ -42,25 +44,27 @@ def _close_by_joins(links: DataFrame, count: int, by: Sequence[str]) -> DataFram
     while fast-growing frontiers advance link by link and waste little work.
     """
     pair, length = [*by, *COORDINATES], F.col("val")
-    found, frontier_size, depth, stride = [links], count, 1, 1
+    # Checkpoints keep the known pairs partitioned, so a pass shuffles only the walks it has made.
+    fixed = in_session(side_session(links.sparkSession, FIXED_LAYOUT), links)
+    found = [checkpointed(fixed.repartition(*pair)) if count else links]
+    frontier_size, depth, stride = count, 1, 1
     while frontier_size:
         known = union_all(found)
         walks = pair_cells(found[-1].where(length == depth), known.where(length <= stride), by)
-        shortest = (
-            walks.selectExpr(*pair, "a_val + b_val AS val")
-            .unionByName(known)
-            .groupBy(*pair)
-            .agg(F.min("val").alias("val"))
-        )
         new, measures = measured(
-            staged, shortest.where(length > depth), size=F.count_if(length == depth + stride)
+            checkpointed, _new_pairs(walks, known, pair), size=F.count_if(length == depth + stride)
         )
         found.append(new)
         depth += stride
         if measures["size"] <= frontier_size:
             stride *= 2
         frontier_size = measures["size"]
-    return union_all(found)
+    return in_session(links.sparkSession, union_all(found))
+
+
+def _new_pairs(walks: DataFrame, known: DataFrame, pair: list[str]) -> DataFrame:
+    shortest = walks.groupBy(*pair).agg(F.expr("min(a_val + b_val) AS val"))
+    return shortest.join(known, pair, "left_anti")
 
 
 def _close_by_search(links: DataFrame, by: Sequence[str]) -> DataFrame:

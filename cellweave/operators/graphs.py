@@ -1,5 +1,7 @@
 """A matrix read as a graph: a cell (i, j) is a link from index i to index j."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,13 @@ from cellweave.operators.entries import COORDINATES, attach_to_axes, indices, su
 from cellweave.operators.products import pair_cells
 from cellweave.plans.iteration import Loop, PinnedMatrix, iteration
 from cellweave.plans.scratch import checkpointed, measured, staged, staged_with_count
+from cellweave.plans.skew import lookup
 
 _STEPS_PER_CHECKPOINT = 4
 
+# Routes first grow link by link; only long chains are worth the cost of shortcuts.
+_CHECKPOINTS_BEFORE_SHORTCUTS = 16
+
 
 def triangle_counts(a: DataFrame) -> DataFrame:
     """Per index with a neighbour, its ``degree`` and the ``triangles`` that it is part of.
@@ -41,25 +47,66 @@ def shortest_paths(a: DataFrame, starts: DataFrame) -> DataFrame:
 
     ``hops`` is the fewest links on a route of that length. Unreachable indices are left out.
     """
-    cells, count = staged_with_count(sum_entries(a).where("row_idx != col_idx"))
-    starts = starts.select("idx").dropna().distinct()
+    routes, count = staged_with_count(
+        sum_entries(a)
+        .where("row_idx != col_idx")
+        .selectExpr(*COORDINATES, "abs(val) AS val", "1L AS links")
+    )
+    starts = staged(starts.select("idx").dropna().distinct())
+    origin = F.expr(f"struct({dict(routes.dtypes)['val']}(0) AS distance, 0L AS hops)")
+    everywhere = starts.withColumn("best", origin).unionByName(indices(routes), True)
     with iteration(a.sparkSession, count) as loop:
-        links = pin_with_stays(loop, cells.withColumn("val", F.abs("val")), starts)
-        origin = F.struct(
-            F.lit(0).cast(cells.schema["val"].dataType).alias("distance"),
-            F.lit(0).cast("long").alias("hops"),
+        links = loop.pin(transpose(routes))
+        state = loop.enter(everywhere).groupBy("idx").agg(F.min("best").alias("best"))
+        state = checkpointed(state.withColumn("fresh", F.isnotnull("best")))
+        for checkpoints in itertools.count(1):
+            state = extend_frontier(links, extend_frontier(links, state))
+            state, measures = measured(checkpointed, state, moving=F.count_if("fresh"))
+            if not measures["moving"]:
+                return loop.leave(state.where(F.isnotnull("best")).select("idx", "best.*"))
+            if checkpoints == _CHECKPOINTS_BEFORE_SHORTCUTS:
+                links = loop.pin(transpose(routes.union(_shortcuts(routes, starts))))
+                state = state.withColumn("fresh", F.isnotnull("best"))
+
+
+def extend_frontier(links: PinnedMatrix, state: DataFrame) -> DataFrame:
+    """Offer the ``fresh`` indices' routes onwards. Only these offers are shuffled."""
+    onward = F.expr("min(struct(best.distance + val AS distance, best.hops + links AS hops))")
+    offers = links.gather(state.where("fresh"), onward.alias("offer"))
+    return state.join(offers, "idx", "left").selectExpr(
+        "idx", "least(best, offer) AS best", "NOT least(best, offer) <=> best AS fresh"
+    )
+
+
+def _shortcuts(routes: DataFrame, starts: DataFrame) -> DataFrame:
+    """A route to each index on a chain, which only one link enters, from where that chain begins.
+
+    Every pass doubles the routes' reach. On a closed ring they never arrive, so passes are counted.
+    """
+    entries = routes.groupBy("col_idx").agg(
+        F.count("*").alias("n"), F.min(F.struct(*routes.columns)).alias("only")
+    )
+    on_chain = entries.where("n = 1").join(starts.toDF("col_idx"), "col_idx", "left_anti")
+    chains, count = staged_with_count(on_chain.select("only.*"))
+    for _ in range(count.bit_length()):
+        before = chains.select(F.col("col_idx").alias("row_idx"), F.struct("*").alias("before"))
+        longer = lookup(chains, before, ["row_idx"], "left").selectExpr(
+            "coalesce(before.row_idx, row_idx) AS row_idx",
+            "col_idx",
+            "val + coalesce(before.val, 0) AS val",
+            "links + coalesce(before.links, 0) AS links",
+            "before IS NOT NULL AS grew",
         )
-        onward = F.expr("struct(best.distance + val AS distance, best.hops + 1 AS hops)")
-        state, moving = starts.withColumns({"best": origin, "fresh": F.lit(True)}), True
-        while moving:
-            state, moving = spread_minimum(links, state, onward)
-    return state.select("idx", "best.*")
+        longer, measures = measured(staged, longer, grown=F.count_if("grew"))
+        chains = longer.drop("grew")
+        if not measures["grown"]:
+            break
+    return chains
 
 
-def pin_with_stays(loop: Loop, links: DataFrame, also: DataFrame | None = None) -> PinnedMatrix:
+def pin_with_stays(loop: Loop, links: DataFrame) -> PinnedMatrix:
     """Pin off-diagonal links, plus one from each index to itself that carries its value along."""
-    everywhere = indices(links) if also is None else indices(links).union(also)
-    stays = everywhere.selectExpr("idx AS row_idx", "idx AS col_idx")
+    stays = indices(links).selectExpr("idx AS row_idx", "idx AS col_idx")
     return loop.pin(transpose(links).unionByName(stays, allowMissingColumns=True))
 
 

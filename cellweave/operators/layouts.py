@@ -14,16 +14,18 @@ from cellweave.plans.scratch import staged
 MAX_DENSE_SIZE = 10_000
 
 
-def dense_rows(cells: DataFrame, shapes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def dense_rows(
+    cells: DataFrame, shapes: DataFrame, by: Sequence[str] = (), max_size: int = MAX_DENSE_SIZE
+) -> DataFrame:
     """Every row of small matrices as the array ``vals`` and as comma-terminated text, ``line``.
 
-    ``shapes`` gives the side length ``n`` of each matrix; one above ``MAX_DENSE_SIZE`` raises.
+    ``shapes`` gives the side length ``n`` of each matrix; one above ``max_size`` raises.
     """
-    n = F.when(F.col("n") <= MAX_DENSE_SIZE, F.col("n")).otherwise(
-        F.raise_error(f"A dense view needs a side length of at most {MAX_DENSE_SIZE}.")
+    n = F.when(F.col("n") <= max_size, F.col("n")).otherwise(
+        F.raise_error(f"A dense view needs a side length of at most {max_size}.")
     )
     all_rows = shapes.select(*by, "n", F.explode(F.sequence(F.lit(1), n)).alias("row_idx"))
-    present = cells.where(F.col("col_idx").between(1, MAX_DENSE_SIZE)).select(
+    present = cells.where(F.col("col_idx").between(1, max_size)).select(
         *by, "row_idx", F.struct("col_idx", "val").alias("cell")
     )
     # Each cell brings the zeros before it, so the steps follow the cells and not the side length.

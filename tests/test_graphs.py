@@ -3,14 +3,28 @@
 import heapq
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 from unittest import mock
 
 import pytest
 
 from cellweave.operators import closure, clustering, components, graphs
+from cellweave.operators.blocks import Grid, block_traffic
+from cellweave.operators.entries import sides, sum_entries
+from cellweave.operators.layouts import compact_indices, renumber
+from cellweave.plans.scratch import staged
 from cellweave.queries import graphs as queries
-from tests.support import cells_of, frame, indices_of, random_entries, rows_of, table_rows
+from cellweave.queries.inputs import operands
+from tests.support import (
+    cells_of,
+    executed_plan,
+    frame,
+    indices_of,
+    random_entries,
+    rows_of,
+    table_rows,
+)
 
 
 def chain(indices):
@@ -109,6 +123,26 @@ def test_a_longer_but_cheaper_route_wins_and_ties_go_to_fewer_hops(spark, tiny_p
     assert rows_of(found) == distances(cells_of(entries), starts)
 
 
+def test_routes_leap_along_a_long_chain_and_shuffle_only_their_frontier(spark, monkeypatch):
+    extend = mock.Mock(wraps=graphs.extend_frontier)
+    monkeypatch.setattr(graphs, "extend_frontier", extend)
+    entries = chain(range(400)) + [(0, 200, 500)] + chain([*range(500, 520), 500])
+    found = graphs.shortest_paths(frame(spark, entries), frame(spark, [(0,), (300,)], "idx long"))
+    assert rows_of(found) == distances(cells_of(entries), [0, 300])
+    assert extend.call_count < 50
+    links, state = extend.call_args_list[2].args
+    shuffles = [x for x in executed_plan(extend(links, state)).splitlines() if "ENSURE_REQ" in x]
+    assert len(shuffles) == 1 and "target" in shuffles[0]
+
+
+def test_a_closure_never_shuffles_known_pairs_to_compare_them(spark, monkeypatch):
+    new_pairs = mock.Mock(wraps=closure._new_pairs)
+    monkeypatch.setattr(closure, "_new_pairs", new_pairs)
+    assert closure.transitive_closure(frame(spark, chain(range(9)))).count() == 36
+    plan = executed_plan(new_pairs(*new_pairs.call_args.args))
+    assert len(re.findall(r"Exchange hashpartitioning\(row_idx\S+ col_idx", plan)) == 1
+
+
 @pytest.mark.parametrize("searched_up_to", [60, closure.MAX_CELLS_PER_SEARCH])
 def test_closures_of_the_sample_trials(spark, sample_dir, monkeypatch, searched_up_to):
     monkeypatch.setattr(closure, "MAX_CELLS_PER_SEARCH", searched_up_to)
@@ -155,10 +189,32 @@ def test_flow_clusters_of_the_sample_hold_far_more_links_than_chance(spark, samp
     assert inside > 0.2 + sum((size / len(found)) ** 2 for size in sizes.values())
 
 
+def test_flow_clusters_are_modular_and_no_hub_makes_a_giant(spark, larger_sample_dir):
+    cells = cells_of(table_rows(larger_sample_dir, "matrix_a"))
+    found = rows_of(queries.flow_clustering(spark, larger_sample_dir))
+    cluster_of, weights = {idx: cluster for idx, cluster, _ in found}, Counter()
+    for cell, val in cells.items():
+        for idx in cell:
+            weights[cluster_of[idx]] += abs(val)
+    inside = sum(2 * abs(val) for (i, j), val in cells.items() if cluster_of[i] == cluster_of[j])
+    by_chance = sum(weight**2 for weight in weights.values()) / weights.total()
+    assert (inside - by_chance) / weights.total() > 0.45
+    assert max(size for _, _, size in found) < 0.1 * len(found)
+
+
+def test_many_light_links_outweigh_the_few_heaviest(spark):
+    clique = [(i, j, 5) for i, j in itertools.combinations(range(1, 13), 2)]
+    other = [(i + 20, j + 20, val) for i, j, val in clique]
+    pulls = [(0, i, 4) for i in range(1, 13)] + [(0, i, 5) for i in range(21, 24)]
+    links = frame(spark, clique + other + pulls)
+    found = rows_of(clustering.flow_clustering(links, keep=3, reach=5))
+    assert [idx for idx, cluster, _ in found if cluster == 0] == list(range(13))
+
+
 def test_reordering_gathers_planted_groups(spark, tiny_pieces):
     members, entries = planted_groups(groups=4, size=10)
-    found = rows_of(clustering.reorder_for_blocks(frame(spark, entries), blocks=4, passes=4))
-    blocks = [{idx for idx, _, block, _ in found if block == number} for number in (1, 2, 3, 4)]
+    found = rows_of(clustering.reorder_for_blocks(frame(spark, entries), blocks=4))
+    blocks = [{idx for idx, _, block, *_ in found if block == number} for number in (1, 2, 3, 4)]
     assert sorted(map(sorted, blocks)) == sorted(map(sorted, members))
 
 
@@ -170,7 +226,7 @@ def test_reordering_the_sample_beats_its_own_order(spark, sample_dir):
     assert new_indices == tuple(range(1, len(found) + 1))
     assert list(block_numbers) == sorted(block_numbers)
 
-    block_of = {idx: block for idx, _, block, _ in found}
+    block_of = {idx: block for idx, _, block, *_ in found}
     loads = Counter(block_of[idx] for cell in [*a, *b] for idx in cell)
     assert max(loads.values()) <= 1.25 * loads.total() / len(loads)
     unchanged = {row[0]: at * len(loads) // len(found) for at, row in enumerate(found)}
@@ -178,6 +234,20 @@ def test_reordering_the_sample_beats_its_own_order(spark, sample_dir):
     assert after > before
 
 
+def test_reordering_makes_a_multiply_move_less(spark, larger_sample_dir):
+    cells = sum_entries(sides(*operands(spark, larger_sample_dir)), ["side"])
+    numbering = staged(queries.reorder_for_blocks(spark, larger_sample_dir))
+    count, g = numbering.selectExpr("count(*)", "max(block_no)").first()
+    assert numbering.where(f"ceil(grid_idx / {count}) != block_no").isEmpty()
+
+    def traffic(renumbered, n):
+        placed = renumbered.selectExpr("side", "new_row AS row_idx", "new_col AS col_idx")
+        return block_traffic(placed, Grid(n, g))
+
+    after = traffic(renumber(cells, numbering.selectExpr("idx", "grid_idx AS new_idx")), g * count)
+    assert after < 0.85 * traffic(compact_indices(cells), count)
+
+
 def test_empty_graphs(spark, empty_dir):
     for query in (
         queries.shortest_paths,
