@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellweave import queries
 from cellweave.functions.randomness import DEFAULT_SEED
-from cellweave.jobs import loading, multiply, sweep
+from cellweave.jobs import loading, multiply, records, sweep
 from cellweave.queries.inputs import operands, registered_size
 from cellweave.session import build_session
 from cellweave.sources.tables import read_table, read_tables, stream_table, table_location
@@ -18,6 +18,8 @@ from cellweave.sources.workspace import Workspace
 from cellweave.streaming import matching, monitoring, products
 from cellweave.streaming.loading import start_bulk_load
 
+_MULTIPLY_TABLES = ("matrix_a", "matrix_b", "run_params")
+
 # Each stream, and its inputs in order: a table's name and whether it is read as a stream.
 _STREAMS = {
     "bulk-load": (start_bulk_load, {"bulk_requests": True}),
@@ -69,14 +71,21 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result as Parquet")
 
     product = command("multiply", "multiply matrix_a by matrix_b and record the run")
-    product.add_argument("--run-id", help="makes the run safe to repeat")
+    product.add_argument("--operands", nargs=2, metavar=("A", "B"), help="other operands to read")
+    product.add_argument("--option", action="append", default=[], help="KEY=VALUE for the format")
+    stored = command("multiply-stored", "multiply what a load or a sweep has stored", reads=False)
+    chain = command("load-multiply", "load bulk requests and multiply the loaded operands")
+    for multiplying in (product, stored, chain):
+        multiplying.add_argument("--run-id", help="makes the run safe to repeat")
+        multiplying.add_argument("--format", default="parquet", help="the operands' data source")
+        multiplying.add_argument("--value-type", choices=("long", "double"), default="long")
     sizes = command("sweep", "draw, multiply and record at a range of sizes", reads=False)
     sizes.add_argument("--sizes", type=int, nargs="+", default=sweep.DEFAULT_SIZES)
     sizes.add_argument("--elem-max", type=int, default=10, help="limit of the drawn values")
     sizes.add_argument("--sweep-id", help="tells sweeps with equal settings apart")
-    sizes.add_argument("--at-once", type=int, default=4, help="sizes multiplied side by side")
+    sizes.add_argument("--factors", type=float, nargs="+", default=[1.0], help="scale the density")
     generate = command("generate", "draw and store operands for the planned trials")
-    for recording in (product, sizes):
+    for recording in (product, stored, chain, sizes):
         recording.add_argument("--nodes", type=int, default=1, help="cluster size to record")
     for drawing in (sizes, generate):
         drawing.add_argument("--seed", type=int, default=DEFAULT_SEED)
@@ -84,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     command("multiply-documents", "multiply two matrices given as raw JSON documents")
     command("validate", "split the operands into sound rows and a quarantine")
     command("replay", "multiply and record the trials from their recorded draws")
+    command("register", "upsert the parameter records, the newest of which sizes a multiply")
     command("bulk-load", "load bulk requests into named matrices")
     command("bulk-export", "turn the write log into bulk requests")
     command("apply-writes", "upsert the write log into the stored operands")
@@ -99,10 +109,20 @@ def _run_job(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     def tables(*names: str) -> list[DataFrame]:
         return read_tables(spark, args.data, *names)
 
+    def run_settings() -> tuple:
+        return args.nodes, args.run_id, args.format, args.value_type
+
     match args.command:
         case "multiply":
-            inputs = (table_location(args.data, t) for t in ("matrix_a", "matrix_b", "run_params"))
-            return multiply.multiply_job(spark, *inputs, args.workspace, args.nodes, args.run_id)
+            a, b, params = (table_location(args.data, t) for t in _MULTIPLY_TABLES)
+            locations = *(args.operands or (a, b)), params, args.workspace
+            options = dict(option.split("=", 1) for option in args.option)
+            return multiply.multiply_job(spark, *locations, *run_settings(), options)
+        case "multiply-stored":
+            return multiply.multiply_stored(workspace, *run_settings())
+        case "load-multiply":
+            inputs = tables("bulk_requests", "run_params")
+            return multiply.load_multiply_job(workspace, *inputs, *run_settings())
         case "multiply-documents":
             n = registered_size(spark, args.data)
             return multiply.multiply_documents_job(workspace, *tables("matrix_docs"), n)
@@ -110,14 +130,19 @@ def _run_job(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
             n = registered_size(spark, args.data)
             return multiply.validate_operands_job(workspace, *operands(spark, args.data), n).faulty
         case "sweep":
-            settings = args.elem_max, args.seed, args.nodes, args.sweep_id, args.at_once
-            return sweep.size_sweep_job(workspace, args.sizes, *settings)
+            settings = args.elem_max, args.seed, args.nodes, args.sweep_id, args.factors
+            return sweep.density_benchmark_job(workspace, args.sizes, *settings)
         case "generate":
             return sweep.generate_operands_job(workspace, *tables("sweep_trials"), args.seed)
         case "replay":
             return sweep.sweep_replay_job(workspace, *tables("sweep_trials", "sweep_draws"))
+        case "register":
+            records.register_params(workspace, *tables("run_params"))
+            return records.params_table(workspace).read()
         case "bulk-load":
-            return loading.bulk_load_job(workspace, *tables("bulk_requests"))
+            loaded = loading.bulk_load_job(workspace, *tables("bulk_requests"))
+            loading.store_loaded_operands(workspace, workspace.matrices())
+            return loaded
         case "bulk-export":
             return loading.bulk_export_job(workspace, *tables("cell_writes"))
         case "apply-writes":

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellweave.operators.documents import latest_documents, parse_bulk_requests, to_bulk_requests
 from cellweave.operators.entries import is_complete
 from cellweave.operators.writes import (
-    apply_writes,
+    INNER_INDEX,
     current_cells,
     effective_writes,
     latest_entries,
@@ -17,16 +17,24 @@ from cellweave.operators.writes import (
 )
 from cellweave.plans.parallelism import concurrently
 from cellweave.plans.scratch import staged, staged_with_count
-from cellweave.sources.schemas import CELL_WRITE, ENTRY
-from cellweave.sources.stored import StoredTable
+from cellweave.sources.matrices import MatrixStore
+from cellweave.sources.parted import PartedTable
+from cellweave.sources.schemas import CELL_WRITE, ENTRY, LEFT_MATRIX, RIGHT_MATRIX
+from cellweave.sources.stored import APPENDS_BEFORE_COMPACTION, StoredTable
 from cellweave.sources.workspace import Workspace
 
 BAD_ITEM = "request_id long, position long, status string, raw string"
 
 
-def cells_table(workspace: Workspace, name: str) -> StoredTable:
-    """Cells of named matrices, each with the ``seq`` of the write that gave its value."""
-    return workspace.table(name, f"matrix_name string, {ENTRY}, seq long", merge=current_cells)
+def cells_table(workspace: Workspace, name: str) -> PartedTable:
+    """Cells of named matrices, each with the ``seq`` of the write that gave its value.
+
+    A cell lies in the same part as all those that it multiplies with.
+    """
+    location, schema = workspace.table_location(name), f"matrix_name string, {ENTRY}, seq long"
+    return PartedTable(
+        workspace.spark, location, schema, merge=current_cells, parted_on=INNER_INDEX
+    )
 
 
 def bad_writes_table(workspace: Workspace) -> StoredTable:
@@ -49,10 +57,14 @@ def apply_writes_job(
             partial(bad_writes_table(workspace).append, writes.where(~is_complete()).distinct()),
         ],
     )
-    stored, latest = table.read(), latest_entries(operand_rows(writes), ["matrix_name"])
-    effective, count = staged_with_count(effective_writes(stored, latest))
+    log = operand_rows(writes)
+    versions = table.read_unmerged(table.parts_of(log))
+    effective, count = staged_with_count(
+        effective_writes(versions, latest_entries(log, ["matrix_name"]))
+    )
     if count:
-        table.replace(apply_writes(stored, effective))
+        table.append(effective)
+        table.compact(beyond=APPENDS_BEFORE_COMPACTION)
     return table.read()
 
 
@@ -92,6 +104,17 @@ def loaded_documents(workspace: Workspace, matrix_name: str | None = None) -> Da
     return documents.drop("position", "matrix")
 
 
+def store_loaded_operands(workspace: Workspace, store: MatrixStore) -> None:
+    """Make the loaded 'matrix-a' and 'matrix-b' the operands of a store, under their own ids."""
+    concurrently(
+        workspace.spark,
+        [
+            partial(store.replace_documents, name, loaded_documents(workspace, name))
+            for name in (LEFT_MATRIX, RIGHT_MATRIX)
+        ],
+    )
+
+
 def sorted_items(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse requests once, into their good items and their distinct bad ones."""
     items = parse_bulk_requests(requests)

@@ -35,15 +35,21 @@ def _document_status() -> Column:
     )
 
 
-def parse_cell_documents(documents: DataFrame) -> DataFrame:
-    """Each distinct cell document with its entry and a ``status``: ok, bad_field or not_object."""
+def parse_cell_documents(documents: DataFrame, keep_text: Column | bool = False) -> DataFrame:
+    """Each distinct cell document with its entry and a ``status``: ok, bad_field or not_object.
+
+    Copies are told by a digest, so ``doc_json`` is shuffled and returned only where the condition
+    ``keep_text`` holds of the parsed row.
+    """
     return (
         documents.where(F.col("doc_type") == CELL_TYPE)
-        .distinct()
         .withColumn("_document", parse_document(F.col("doc_json")))
         .withColumns(entry_fields(F.col("_document")))
-        .withColumn("status", _document_status())
-        .select("matrix_name", "doc_id", *ENTRY_COLUMNS, "status", "doc_json")
+        .withColumns({"status": _document_status(), "_digest": F.unhex(F.sha2("doc_json", 256))})
+        .withColumn("doc_json", F.when(F.lit(keep_text), F.col("doc_json")))
+        .select("matrix_name", "doc_id", *ENTRY_COLUMNS, "status", "doc_json", "_digest")
+        .distinct()
+        .drop("_digest")
     )
 
 

@@ -25,6 +25,9 @@ from cellweave.sources.schemas import LEFT_MATRIX, RIGHT_MATRIX
 
 NAMED_CELL = ("matrix_name", *COORDINATES)
 
+# SQL for the index at which a named cell meets those of the other operand.
+INNER_INDEX = f"if(matrix_name = '{LEFT_MATRIX}', col_idx, row_idx)"
+
 
 def latest_entries(log: DataFrame, by: Sequence[str] = (), **also: Column) -> DataFrame:
     """Per cell, ``val`` and ``seq`` of its last write; ``also`` names further aggregates."""
@@ -74,12 +77,6 @@ def effective_writes(versions: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def apply_writes(cells: DataFrame, effective: DataFrame) -> DataFrame:
-    """Named cells after their ``effective_writes``."""
-    untouched = cells.join(effective.select(*NAMED_CELL), list(NAMED_CELL), "left_anti")
-    return untouched.unionByName(effective.select(*cells.columns))
-
-
 def product_change(versions: DataFrame, effective: DataFrame) -> DataFrame:
     """The cells to add to A*B when ``effective_writes`` hit the operands' stored ``versions``.
 
@@ -88,7 +85,7 @@ def product_change(versions: DataFrame, effective: DataFrame) -> DataFrame:
     """
     steps = drop_zeros(effective.withColumn("val", F.col("val") - F.col("old_val")))
     is_left = F.col("matrix_name") == LEFT_MATRIX
-    inner_idx = F.when(is_left, F.col("col_idx")).otherwise(F.col("row_idx"))
+    inner_idx = F.expr(INNER_INDEX)
     wanted = steps.select((~is_left).alias("is_left"), inner_idx.alias("inner_idx")).distinct()
     keyed = versions.withColumns({"is_left": is_left, "inner_idx": inner_idx})
     partners = staged(current_cells(lookup(keyed, wanted, wanted.columns, "left_semi")))

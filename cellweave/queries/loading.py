@@ -15,6 +15,7 @@ from cellweave.queries.inputs import (
     registered_size,
     scratch_workspace,
 )
+from cellweave.sources.schemas import PRODUCT_MATRIX
 from cellweave.sources.tables import read_table, read_tables
 
 # The entry in a JSON value called doc.
@@ -24,6 +25,14 @@ _ENTRY_FIELDS = ", ".join(
     for column, field in (("row_idx", "row"), ("col_idx", "col"), ("val", "val"))
 )
 
+# The product's documents, from a subquery of named cells called entries.
+_NAMED_PRODUCT = """
+SELECT a.row_idx || '-' || b.col_idx AS doc_id, a.row_idx, b.col_idx,
+       sum(a.val * b.val)::BIGINT AS val
+FROM entries AS a JOIN entries AS b ON a.col_idx = b.row_idx
+WHERE a.matrix_name = 'matrix-a' AND b.matrix_name = 'matrix-b'
+GROUP BY ALL HAVING sum(a.val * b.val) <> 0"""
+
 
 def read_matrix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schemaless cell documents as typed entries, each with a status that says if it is usable."""
@@ -48,11 +57,7 @@ def multiply_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 MULTIPLY_DOCUMENTS_SQL = f"""
 WITH {SIZE},
 entries AS (FROM ({READ_MATRIX_DOCUMENTS_SQL}), size WHERE status = 'ok' AND {IN_RANGE})
-SELECT a.row_idx || '-' || b.col_idx AS doc_id, a.row_idx, b.col_idx,
-       sum(a.val * b.val)::BIGINT AS val
-FROM entries AS a JOIN entries AS b ON a.col_idx = b.row_idx
-WHERE a.matrix_name = 'matrix-a' AND b.matrix_name = 'matrix-b'
-GROUP BY ALL HAVING sum(a.val * b.val) <> 0"""
+{_NAMED_PRODUCT}"""
 
 
 def bulk_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +87,18 @@ QUALIFY row_number() OVER (
     PARTITION BY matrix_name, doc_id ORDER BY request_id DESC, line_no DESC) = 1"""
 
 
+def load_multiply_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load two operands from bulk requests, multiply them as stored, and read the product back."""
+    workspace = scratch_workspace(spark)
+    requests, params = read_tables(spark, data_dir, "bulk_requests", "run_params")
+    multiply.load_multiply_job(workspace, requests, params)
+    return workspace.matrices().read(PRODUCT_MATRIX)
+
+
+LOADED_PRODUCT_SQL = f"""
+WITH {SIZE}, entries AS (FROM ({BULK_LOAD_SQL}), size WHERE {IN_RANGE}) {_NAMED_PRODUCT}"""
+
+
 def bulk_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the write log as bulk requests of 5,001 items, and parse the items back from them."""
     log = read_table(spark, data_dir, "cell_writes")

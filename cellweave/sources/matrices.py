@@ -4,12 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from cellweave.functions.documents import FIELDS, cell_id
-from cellweave.sources.stored import StoredTable, plain_name
+from cellweave.sources.stored import StoredTable, data_locations, plain_name
 
 _STORED_NAMES = {"doc_id": "id", **FIELDS}
 _COLUMN_NAMES = {field: column for column, field in _STORED_NAMES.items()}
+_FILE_FORMATS = ("csv", "json", "orc", "parquet")
 
 
 def to_documents(entries: DataFrame, id_base: int = 1) -> DataFrame:
@@ -29,6 +31,30 @@ def read_matrix(
     return reader.load(location).withColumnsRenamed(_COLUMN_NAMES)
 
 
+def read_entries(
+    spark: SparkSession, location: str, format: str = "parquet", value_type: str = "long", **options
+) -> DataFrame:
+    """Scan a table of entries, a source of cell documents, or a stored matrix, as entries.
+
+    A declared schema would read missing fields as nulls, and so as an empty matrix. The fields are
+    therefore looked up first, and their absence raises, as do real values declared as 'long'. In
+    text, a field that is no number of its type reads as null.
+    """
+    source = data_locations(spark, location) if format in _FILE_FORMATS else location
+    found = spark.read.load(source, format, **options)
+    if not found.columns and found.isEmpty():
+        found = found.withColumns(dict.fromkeys(FIELDS, F.lit(None)))
+    if not FIELDS.keys() <= set(found.columns):
+        found = found.drop("row_idx", "col_idx").withColumnsRenamed(_COLUMN_NAMES)
+    if not FIELDS.keys() <= set(found.columns):
+        raise ValueError(f"{location} has neither row_idx, col_idx, val nor row, col, val.")
+    declared = dict(zip(FIELDS, ("long", "long", value_type)))
+    for name, kind in declared.items():
+        if kind == "long" and isinstance(found.schema[name].dataType, FractionalType):
+            raise TypeError(f"{name} is declared as an integer, but {location} holds real values.")
+    return found.select(*(F.col(name).try_cast(kind) for name, kind in declared.items()))
+
+
 def write_matrix(
     entries: DataFrame,
     location: str,
@@ -60,6 +86,10 @@ class MatrixStore:
     ) -> None:
         """Make ``entries`` the matrix, unless a write with this label has finished already."""
         documents = to_documents(entries.select(*self.by, *FIELDS), id_base)
+        self.replace_documents(name, documents, label)
+
+    def replace_documents(self, name: str, documents: DataFrame, label: str | None = None) -> None:
+        """``replace`` for entries that bring their own ``doc_id``."""
         self.table(name).replace(documents.withColumnsRenamed(_STORED_NAMES), label)
 
     def reset(self, name: str) -> None:

@@ -1,0 +1,68 @@
+"""Keyed tables whose readers and compactions touch only some parts of them."""
+
+from collections import defaultdict
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from cellweave.sources import folders
+from cellweave.sources.stored import Step, StoredTable
+
+# The number of parts belongs to the stored layout; tables written with another cannot be read.
+PARTS = 32
+
+
+@dataclass(frozen=True)
+class PartedTable(StoredTable):
+    """A table with a ``merge`` that keeps a row per key, and a folder per part in each write.
+
+    A row's part is a hash of ``parted_on``, a SQL expression over its key, by which each part is
+    also sorted. Besides full writes and appends there are writes that replace the parts they hold.
+    """
+
+    parted_on: str = "0"
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that rows with these keys belong to."""
+        return rows.select(F.collect_set(self._part())).first()[0]
+
+    def read(self, narrow: Step | None = None) -> DataFrame:
+        """The current rows. ``narrow`` picks the wanted keys before they are merged."""
+        rows = self.read_unmerged()
+        return self.merge(narrow(rows) if narrow else rows)
+
+    def read_unmerged(self, parts: Collection[int] = range(PARTS)) -> DataFrame:
+        """All current versions of the rows in some parts."""
+        locations = [folder for versions in self._versions(parts).values() for folder in versions]
+        return self._reader().load(locations) if locations else self._scan([])
+
+    def compact(self, beyond: int = 1) -> None:
+        """Rewrite the parts that consist of more than ``beyond`` writes."""
+        versions = self._versions(range(PARTS))
+        if crowded := [part for part, found in versions.items() if len(found) > beyond]:
+            self._write(self.merge(self.read_unmerged(crowded)), "parts", None)
+
+    def current_folders(self) -> list[str]:
+        """The folders of the writes that still hold some part's current rows."""
+        versions = self._versions(range(PARTS)).values()
+        holding = {folder.rpartition("/")[0] for found in versions for folder in found}
+        return sorted(holding | {self._folder(write) for write in self._current()[:1]})
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(F.expr(self.parted_on)), F.lit(PARTS))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        dealt = rows.withColumn("part", self._part()).hint("rebalance", "part")
+        return dealt.sortWithinPartitions("part", F.expr(self.parted_on)).write.partitionBy("part")
+
+    def _versions(self, parts: Collection[int]) -> dict[int, list[str]]:
+        versions, unsettled = defaultdict(list), {f"part={part}": part for part in parts}
+        for write in filter(self._finished, reversed(self._attempts())):
+            for name in unsettled.keys() & folders.child_names(self.spark, self._folder(write)):
+                part = unsettled[name] if write.kind == "append" else unsettled.pop(name)
+                versions[part].append(f"{self._folder(write)}/{name}")
+            if write.kind == "full" or not unsettled:
+                break
+        return versions

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructType
 
@@ -20,8 +20,11 @@ from cellweave.sources import folders
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Reading a table merges its appends, so they are folded together once there are more than this.
+APPENDS_BEFORE_COMPACTION = 32
+
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-_WRITE_FOLDER = re.compile(r"(\d{8,})-(full|append)-(.+)")
+_WRITE_FOLDER = re.compile(r"(\d{8,})-(full|append|parts)-(.+)")
 
 
 def plain_name(name: str) -> str:
@@ -31,6 +34,11 @@ def plain_name(name: str) -> str:
     return name
 
 
+def data_locations(spark: SparkSession, location: str) -> list[str]:
+    """A stored table's current folders, or any other location as it is."""
+    return StoredTable(spark, location, schema="").current_folders() or [location]
+
+
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rows with a table's columns and types. Spark would cut fractions off without a word."""
     for field in schema:
@@ -89,7 +97,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._current())
+        return any(map(self._finished, reversed(self._attempts())))
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has ever finished."""
@@ -112,25 +120,38 @@ class StoredTable:
         return self._scan(self._labelled(*labels))
 
     def current_folders(self) -> list[str]:
-        """The folders that make up the table now. The others are history, left to retention."""
+        """The folders that make up the table now."""
         return [self._folder(write) for write in self._current()]
 
+    def retired_folders(self) -> list[str]:
+        """The finished folders that nothing reads any more, for a retention job to remove.
+
+        A label is forgotten with its folder, so keep those whose write might still be repeated.
+        """
+        finished = map(self._folder, filter(self._finished, self._attempts()))
+        return sorted(set(finished) - set(self.current_folders()))
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         if label is not None and self.has_write(label):
             return
         number = max((write.number for write in self._attempts()), default=0) + 1
         write = _Write(number, kind, plain_name(label or uuid.uuid4().hex))
-        writer = _conform(rows, StructType.fromDDL(self.schema)).write.format(self.format)
+        writer = self._writer(_conform(rows, StructType.fromDDL(self.schema))).format(self.format)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).save(self._folder(write))
+        writer.save(self._folder(write))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(*self.partition_by)
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self.schema).format(self.format)
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
         if not writes:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).format(self.format)
-        locations = [self._folder(write) for write in writes]
+        reader, locations = self._reader(), [self._folder(write) for write in writes]
         if not self.partition_by:
             return reader.load(locations)
         # Spark discovers partition folders under one root at a time.

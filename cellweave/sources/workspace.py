@@ -27,7 +27,11 @@ class Workspace:
 
     def table(self, name: str, schema: str, **layout) -> StoredTable:
         """A stored table; ``layout`` takes the optional fields of ``StoredTable``."""
-        return StoredTable(self.spark, f"{self.location}/{plain_name(name)}", schema, **layout)
+        return StoredTable(self.spark, self.table_location(name), schema, **layout)
+
+    def table_location(self, name: str) -> str:
+        """The folder of a stored table."""
+        return f"{self.location}/{plain_name(name)}"
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Keep the rows that a job turned away, in place of those of its previous run."""

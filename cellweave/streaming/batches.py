@@ -11,12 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellweave.plans.scratch import scratch_scope
-from cellweave.sources.stored import Step, StoredTable
+from cellweave.sources.stored import APPENDS_BEFORE_COMPACTION, Step, StoredTable
 from cellweave.sources.workspace import Workspace
 
-# Reading a table merges its appends, so they are folded together once there are more than this.
-APPENDS_BEFORE_COMPACTION = 32
-
 BatchHandler = Callable[[DataFrame, str], None]
 
 

@@ -36,7 +36,7 @@ def start_matrix_profiles(
 
     def update(batch: DataFrame, label: str) -> None:
         latest = latest_entries(batch, ["matrix_name"])
-        effective = staged(effective_writes(cells.read_unmerged(), latest))
+        effective = staged(effective_writes(cells.read_unmerged(cells.parts_of(batch)), latest))
         new, old = (F.col(name).cast("decimal(19, 0)") for name in ("val", "old_val"))
         steps = effective.groupBy("matrix_name").agg(
             F.count_if(F.col("old_val") == 0).alias("cells"),

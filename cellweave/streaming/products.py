@@ -18,6 +18,7 @@ from cellweave.operators.writes import (
     product_change,
 )
 from cellweave.plans.scratch import staged
+from cellweave.sources.parted import PartedTable
 from cellweave.sources.schemas import ENTRY, LEFT_MATRIX, RIGHT_MATRIX
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.workspace import Workspace
@@ -44,7 +45,7 @@ def start_static_multiply(
     return start_batches(workspace, "static-multiply", a_entries, accumulate, [product], interval)
 
 
-def refreshed_operands(workspace: Workspace) -> StoredTable:
+def refreshed_operands(workspace: Workspace) -> PartedTable:
     """The operands that ``start_product_refresh`` keeps current."""
     return cells_table(workspace, "refreshed_operands")
 
@@ -65,7 +66,7 @@ def start_product_refresh(
         product.replace(multiply_cells(*cells))
 
     def refresh(batch: DataFrame, label: str) -> None:
-        versions = operands.read_unmerged()
+        versions = operands.read_unmerged(operands.parts_of(batch))
         effective = staged(effective_writes(versions, latest_entries(batch, ["matrix_name"])))
         # The operands go last: until then, a repeated batch finds the same writes effective.
         product.append(product_change(versions, effective), label)

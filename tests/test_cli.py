@@ -4,6 +4,7 @@ import pytest
 
 from cellweave.cli import main
 from cellweave.jobs.records import runs_table
+from cellweave.queries.loading import LOADED_PRODUCT_SQL
 from cellweave.queries.products import MULTIPLY_SQL
 from cellweave.streaming.products import accumulated_product
 from tests.support import assert_matches_sql, rows_of
@@ -28,6 +29,21 @@ def test_multiply_and_sweep_share_one_run_table(workspace, awkward_dir):
     assert rows_of(runs_table(workspace).read().select("n", "nodes")) == [(8, 1), (40, 3)]
 
 
+def test_a_load_and_a_multiply_chain_through_the_workspace(workspace, awkward_dir):
+    for job in ("register", "bulk-load"):
+        main([job, "--data", awkward_dir, "--workspace", workspace.location])
+    main(["multiply-stored", "--workspace", workspace.location])
+    assert_matches_sql(workspace.matrices().read("matrix-c"), LOADED_PRODUCT_SQL, awkward_dir)
+
+
+def test_operands_come_in_any_format_and_value_type(workspace, awkward_dir, tmp_path):
+    (tmp_path / "m.csv").write_text("col;val;row\n2;0.5;1\n3;3;2\n")
+    source = "--format csv --option header=true --option sep=; --value-type double".split()
+    source += ["--operands", *[str(tmp_path / "m.csv")] * 2]
+    main(["multiply", "--data", awkward_dir, "--workspace", workspace.location, *source])
+    assert rows_of(workspace.matrices(value_type="double").read("matrix-c")) == [("1-3", 1, 3, 1.5)]
+
+
 @pytest.mark.parametrize(
     "job, shown",
     [

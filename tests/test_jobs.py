@@ -1,5 +1,6 @@
 """What the batch jobs store, and what a stop and a restart leave behind."""
 
+import itertools
 import math
 import time
 
@@ -183,6 +184,64 @@ def test_a_stopped_sweep_resumes_with_the_missing_sizes(workspace, stop_before):
     assert max(params, key=lambda record: record.time_ms).n == 30
 
 
+def test_a_sweep_times_its_runs_apart_at_each_density(workspace):
+    report = sweep.density_benchmark_job(workspace, [16, 256], factors=[2, 0.5])
+    runs = report.sort("time_ms").collect()
+    plan = [(0.5, 16, 128), (0.5, 256, 2048), (2.0, 16, 512), (2.0, 256, 8192)]
+    assert [(run.factor, run.n, run.draws) for run in runs] == plan
+    for earlier, run in itertools.pairwise(runs):
+        assert min(run.load_sec, run.elap_sec) > 0
+        assert run.load_sec + run.elap_sec < (run.time_ms - earlier.time_ms) / 1000
+
+    again = multiply.multiply_stored(workspace).drop("elap_sec", "time_ms").first().asDict()
+    assert again == {name: runs[-1][name] for name in again} and again["c_ct"] > 0
+
+
+@pytest.mark.parametrize("format, value_type", [("parquet", "long"), ("json", "double")])
+def test_loaded_operands_are_multiplied(spark, workspace, format, value_type):
+    named = [("matrix-a", entry) for entry in [*A, (4, 1, 1)]] + [("matrix-b", x) for x in B]
+    # The request is made up.
+    items = [f"{action(str(at), _index=to)}\n{document(*x)}" for at, (to, x) in enumerate(named)]
+    requests = frame(spark, [(1, 0, None, "\n".join(items))], BULK_REQUEST)
+    params = frame(spark, [(3, 1, 0.5)], PARAMS)
+    storage = {"format": format, "value_type": value_type}
+    multiply.load_multiply_job(workspace, requests, params, **storage)
+    multiply.multiply_stored(workspace, **storage)
+    assert rows_of(workspace.matrices(value_type=value_type).read("matrix-c")) == PRODUCT
+    assert rows_of(workspace.quarantined("entries", "row_idx long")) == [(4,)]
+    assert records.runs_table(workspace).read().count() == 2
+
+
+def test_operands_that_cannot_be_read_leave_the_product(spark, workspace, run_multiply, tmp_path):
+    run_multiply()
+    for schema, error in [("x long, y long, val long", ValueError), (REAL_ENTRY, TypeError)]:
+        pq.write_table(arrow_table(A, schema), tmp_path / "a")
+        locations = (str(tmp_path / name) for name in ("a", "b", "params"))
+        with pytest.raises(error):
+            multiply.multiply_job(spark, *locations, workspace.location)
+    with pytest.raises(LookupError, match="Nothing is stored"):
+        multiply.multiply_stored(workspace)
+    assert rows_of(workspace.matrices().read("matrix-c")) == PRODUCT
+    assert records.runs_table(workspace).read().count() == 1
+
+
+def test_one_write_stores_one_row_and_touches_one_part(spark, workspace):
+    a = spark.range(500).selectExpr("id AS row_idx", "id AS col_idx", "1L AS val")
+    for seq in (1, 2):
+        write = frame(spark, [(seq, 0, "matrix-a", 7, 7, 10 * seq)], CELL_WRITE)
+        expected = rows_of(loading.apply_writes_job(workspace, a, a, write))
+    table = loading.cells_table(workspace, "operands")
+    start, *appends = table.current_folders()
+    assert [spark.read.parquet(folder).count() for folder in appends] == [1, 1]
+    assert table.read_unmerged(table.parts_of(write)).count() < 100
+
+    table.compact()
+    kept, rewritten = table.current_folders()
+    assert kept == start and spark.read.parquet(rewritten).count() < 100
+    assert table.retired_folders() == appends
+    assert rows_of(table.read_unmerged()) == expected and ("matrix-a", 7, 7, 20, 2) in expected
+
+
 def test_the_standard_sweep_behaves_like_random_matrices(spark, sample_dir):
     runs = sweeps.size_sweep_job(spark, sample_dir).collect()
     assert sorted(run.n for run in runs) == list(sweep.DEFAULT_SIZES)
