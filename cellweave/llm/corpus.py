@@ -44,6 +44,15 @@ def settled(rows: DataFrame) -> tuple[DataFrame, int]:
         return staged_with_count(rows)
 
 
+def attach(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows, whose keys may be hot, to a computed table with one or a few rows per key.
+
+    Adaptive execution splits a hot key's rows only if both sides come straight from a shuffle, so
+    the table is written out first.
+    """
+    return rows.join(settled(table)[0], list(keys), how)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often array functions refer to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -75,8 +75,9 @@ def _phrase_blocks(
     items = items.where(F.col("text").isNotNull()).distinct()
     size = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
+    home = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
+        block = items.where(home == number).toArrow()
         words = split_words(block["text"].combine_chunks(), ALPHANUMERIC)
         lengths = np.minimum(words.counts, window)
         per_item = (words.counts - lengths + 1) * (lengths > 0)

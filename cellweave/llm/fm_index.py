@@ -64,5 +64,6 @@ class FmIndex:
         while pending.size:
             arrived = self._sampled.get(rows)
             positions[pending[arrived]] = self._samples[self._sampled.rank(rows[arrived])] + steps
-            pending, rows, steps = pending[~arrived], self._preceding.leaf(rows[~arrived]), steps + 1
+            pending, rows = pending[~arrived], self._preceding.leaf(rows[~arrived])
+            steps += 1
         return positions

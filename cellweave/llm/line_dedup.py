@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.llm.corpus import keyed_documents, map_texts, settled, without_lines
+from cellweave.llm.corpus import attach, keyed_documents, map_texts, settled, without_lines
 from cellweave.llm.perfect_hash import NO_SLOT, PerfectHash
 from cellweave.plans.parallelism import shuffle_width
 
@@ -51,7 +51,7 @@ def drop_shared_lines(
     lines = lines.withColumn("shard", F.pmod("high", F.lit(shards)))
     dropped = _probe(lines, _build_index(lines), 2 * math.ceil((count + 1) / shards), min_documents)
     per_row = dropped.groupBy("row_key").agg(F.collect_set("number").alias("dropped"))
-    return docs.join(per_row, "row_key", "left").select(
+    return attach(docs, per_row, "row_key", how="left").select(
         "doc_id",
         without_lines(F.col("text"), F.col("dropped")).alias("text"),
         *keep,

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.llm.corpus import keyed_documents, map_texts, settled
+from cellweave.llm.corpus import attach, keyed_documents, map_texts, settled
 from cellweave.llm.parity_sketches import ShingleSets, folded_sketch, sketch_blocks, sketch_matrix
 from cellweave.llm.shared_keys import shared_keys
 from cellweave.llm.words import binary_array
@@ -83,7 +83,7 @@ def _grouped(docs: DataFrame, width: int, percent: int, tile_sets: int) -> DataF
     leaders = rows.groupBy("group").agg(
         first["doc_id"].alias("component_id"), first["row_key"].alias("leader")
     )
-    return rows.join(settled(leaders)[0], "group")
+    return attach(rows, leaders, "group")
 
 
 def _name_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -98,8 +98,8 @@ def _name_sets(docs: DataFrame, width: int) -> DataFrame:
     rows = map_texts(texts, measure, "n_shingles long, digest binary", ["doc_id", "row_key"])
     own = F.col("row_key").cast("string").cast("binary")
     rows, _ = settled(rows.withColumn("digest", F.coalesce("digest", own)))
-    names, _ = settled(rows.groupBy("digest").agg(F.min("row_key").alias("set")))
-    return rows.join(names, "digest").drop("digest")
+    names = rows.groupBy("digest").agg(F.min("row_key").alias("set"))
+    return attach(rows, names, "digest").drop("digest")
 
 
 def _buckets(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -180,7 +180,7 @@ def _open_buckets(buckets: DataFrame, groups: DataFrame) -> tuple[DataFrame, int
         .agg(F.min("bucket").alias("bucket"))
         .drop(*halves)
     )
-    return settled(members.join(settled(spanning)[0], "bucket"))
+    return settled(attach(members, spanning, "bucket"))
 
 
 def _likely_pairs(members: DataFrame) -> DataFrame:

@@ -100,7 +100,9 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
     )
 
 
-def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def assemble_sequences(
+    placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
     """One row per sequence: ``n_tokens``, its ``piece_lengths`` for attention masks, and ``ids``.
 
     The ids are padded to ``capacity``, unless their number is a power of two.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.llm import boosting
-from cellweave.llm.corpus import keyed_documents, let, settled
+from cellweave.llm.corpus import attach, keyed_documents, let, settled
 from cellweave.llm.personal_data_candidates import FEATURES, KINDS, candidates
 from cellweave.llm.personal_data_examples import made_up_examples
 from cellweave.llm.training import calibrate
@@ -94,11 +94,15 @@ def redact_personal_data(
     threshold = F.map_from_arrays(F.lit(list(KINDS)), F.lit(thresholds))[F.col("kind")]
     # Stored features are computed once, however often the trees test them.
     proposed, _ = settled(candidates(docs))
-    earlier = Window.partitionBy("row_key").orderBy("start", F.desc("end"), F.desc("certain"), "kind")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    probability = F.when(F.col("certain"), 1).otherwise(model.probability())
+    earlier = (
+        Window.partitionBy("row_key")
+        .orderBy("start", F.desc("end"), F.desc("certain"), "kind")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     public = ("start", "end", "kind", "certain", "probability")
     chosen = (
-        proposed.withColumn("probability", F.when(F.col("certain"), 1).otherwise(model.probability()))
+        proposed.withColumn("probability", probability)
         .where(F.col("probability") >= threshold)
         .withColumn("covered", F.coalesce(F.max("byte_end").over(earlier), F.lit(0)))
         .where("certain OR byte_end > covered")
@@ -108,7 +112,7 @@ def redact_personal_data(
             F.collect_list(F.struct("covered", "byte_start", "byte_end", "kind")).alias("cuts"),
         )
     )
-    return docs.join(chosen, "row_key", "left").select(
+    return attach(docs, chosen, "row_key", how="left").select(
         "doc_id",
         F.coalesce(_redacted(F.col("text"), F.col("cuts")), "text").alias("text"),
         *keep,

@@ -76,10 +76,10 @@ _HARMLESS_CUES = "version|order|invoice|isbn|serial|part|commit|sha|checksum|tot
 _CONTEXT_BYTES = 40
 
 # Doubling a digit and adding the result's digits is a substitution.
-_LUHN = """n_digits BETWEEN 12 AND 19 AND aggregate(
-    sequence(1, n_digits), 0, (total, i) -> total + int(if(
-        i % 2 = 0, translate(substr(digits, -i, 1), '0123456789', '0246813579'), substr(digits, -i, 1)
-    ))) % 10 = 0"""
+_DOUBLED = "translate(digits, '0123456789', '0246813579')"
+_LUHN = f"""n_digits BETWEEN 12 AND 19 AND aggregate(
+    sequence(1, n_digits), 0,
+    (total, i) -> total + int(substr(if(i % 2 = 0, {_DOUBLED}, digits), -i, 1))) % 10 = 0"""
 _OCTETS = "forall(split(value, '[.]'), part -> coalesce(try_cast(part AS int) <= 255, false))"
 _OWN_CUE = " ".join(
     f"WHEN '{kind}' THEN before RLIKE '(?<![a-z])({cues})'" for kind, cues in _CUES.items()

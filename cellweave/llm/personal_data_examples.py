@@ -19,16 +19,31 @@ _DRAWS = {
     "W": "the of and river garden north alpha blue stone winter note page über été maple".split(),
 }
 _DATES = ["19##-0N-1#", "1#/0N/19##", "N.N.200#", "0N-1#-19##"]
-_NO_CUE = [""]
 
 # Each case is a kind, or None if it is harmless, what may stand before it, and its forms.
 _CASES = [
-    ("email", ["", "mail ", "contact: "], ["W [at] W [dot] org", "W.W(at)W.com", "W## (at) W dot net"]),
-    ("ip", ["", "address ", "from "], ["2001:db8:~~~~:~~~:~~~~:~~~~:~~:~~~~", "fe80::~~~~:~~~~:~~~"]),
+    (
+        "email",
+        ["", "mail ", "contact: "],
+        ["W [at] W [dot] org", "W.W(at)W.com", "W## (at) W dot net"],
+    ),
+    (
+        "ip",
+        ["", "address ", "from "],
+        ["2001:db8:~~~~:~~~:~~~~:~~~~:~~:~~~~", "fe80::~~~~:~~~~:~~~"],
+    ),
     ("card", ["", "card ", "paid with "], ["37############L", "34## ###### ####L"]),
     ("card", ["card 12 ", "2024 ", "7 1999 "], ["4##############L", "5### #### #### ###L"]),
-    ("phone", ["", "call ", "Tel. ", "phone: "], ["(N##) N##-####", "N##-N##-####", "N##.N##.####"]),
-    ("phone", ["call ", "Tel. ", "mobile: ", "fax "], ["N#########", "0N# #### ####", "0N##/######"]),
+    (
+        "phone",
+        ["", "call ", "Tel. ", "phone: "],
+        ["(N##) N##-####", "N##-N##-####", "N##.N##.####"],
+    ),
+    (
+        "phone",
+        ["call ", "Tel. ", "mobile: ", "fax "],
+        ["N#########", "0N# #### ####", "0N##/######"],
+    ),
     ("national_id", ["", "SSN ", "social security number: "], ["N##-##-####"]),
     ("national_id", ["SSN ", "tax id "], ["N## ## ####"]),
     ("iban", ["", "IBAN ", "account: "], ["DE## #### #### #### #### ##", "GB##ABCD" + "#" * 14]),
@@ -38,16 +53,32 @@ _CASES = [
         ['token = "', "api_key=", "secret: ", "Bearer ", "password = '", "access key "],
         ["~" * 32, "~" * 40, "~" * 64, "?" * 24, "?" * 40, "^" * 20],
     ),
-    ("secret", _NO_CUE, ["ghp_" + "?" * 36, "sk-" + "?" * 32]),
+    ("secret", [""], ["ghp_" + "?" * 36, "sk-" + "?" * 32]),
     (None, ["", "commit ", "sha256: ", "checksum = "], ["~" * 32, "~" * 40, "~" * 64]),
     (None, ["", "see ", "path = "], ["W/W/W-20##/W", "W_W_W_W#", "W-W-W-W-##", "WWWW#"]),
     (None, ["", "id ", "ref: "], ["~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~"]),
     (None, ["", "on ", "updated ", "published: "], _DATES),
     (None, ["", "version ", "v", "build "], ["#.#.N###.##", "#.##.N##", "10.0.1####.N###"]),
-    (None, ["order ", "invoice no. ", "serial: ", "part ", "tracking "], ["N##-N##-####", "N##-##-####"]),
-    (None, ["", "order ", "total ", "at "], ["N#######", "N#########", "1############", "N## ### ###"]),
-    (None, ["", "ISBN ", "number "], ["978-#-###-#####-#", "N##############X", "N### #### #### ###X"]),
-    (None, ["", "in ", "page ", "call ", "card "], ["##", "19##", "N##", "19##-20##", "## ## ##", "+N.##"]),
+    (
+        None,
+        ["order ", "invoice no. ", "serial: ", "part ", "tracking "],
+        ["N##-N##-####", "N##-##-####"],
+    ),
+    (
+        None,
+        ["", "order ", "total ", "at "],
+        ["N#######", "N#########", "1############", "N## ### ###"],
+    ),
+    (
+        None,
+        ["", "ISBN ", "number "],
+        ["978-#-###-#####-#", "N##############X", "N### #### #### ###X"],
+    ),
+    (
+        None,
+        ["", "in ", "page ", "call ", "card "],
+        ["##", "19##", "N##", "19##-20##", "## ## ##", "+N.##"],
+    ),
     (None, ["", "at ", "from "], ["1#:3#:0#", "0#:1#:2#"]),
     (None, ["", "model ", "part "], ["AB##^^^^^^^^"]),
 ]

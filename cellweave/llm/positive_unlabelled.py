@@ -49,7 +49,8 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     above = counts[:, ::-1].cumsum(axis=1) / totals
     positive, unlabelled = above[:, above[0] > 0]
     uncertainty = np.sqrt(2 / totals).sum()
-    return float(min(1.0, (unlabelled / positive)[np.argmin((unlabelled + uncertainty) / positive)]))
+    best = np.argmin((unlabelled + uncertainty) / positive)
+    return float(min(1.0, unlabelled[best] / positive[best]))
 
 
 def fit_classifier(

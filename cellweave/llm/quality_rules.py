@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.llm.corpus import documents, let, settled, without_lines
+from cellweave.llm.corpus import attach, documents, let, settled, without_lines
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
@@ -53,7 +53,7 @@ def apply_quality_rules(
     pages = pages.withColumn("page", F.xxhash64("text"))
     # A generator keeps later filters from being pushed into these expressions and repeating them.
     measured = pages.select("*", F.inline(F.array(_figures(F.col("text")))))
-    judged = measured.join(_boilerplate(pages, limits), _PAGE, "left")
+    judged = attach(measured, _boilerplate(pages, limits), *_PAGE, how="left")
 
     words, removed = F.col("n_words"), F.coalesce("removed_words", F.lit(0))
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
@@ -85,17 +85,14 @@ def _boilerplate(pages: DataFrame, limits: QualityLimits) -> DataFrame:
     )
     share = F.count_distinct("page") * limits.line_share
     limit = F.least(F.lit(limits.highest_line_limit), share).alias("limit")
-    frequent = (
+    repeated = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("page").alias("pages"))
         .where(F.col("pages") > limits.lowest_line_limit)
-        .join(lines.groupBy("host").agg(limit), "host")
-        .where(F.col("pages") > F.col("limit"))
     )
-    # As a table of its own this side is shuffled afresh, which lets Spark split a hot line's rows.
-    frequent, _ = settled(frequent.select("host", "line"))
+    frequent = attach(repeated, lines.groupBy("host").agg(limit), "host").where("pages > limit")
     return (
-        lines.join(frequent, ["host", "line"], "left_semi")
+        attach(lines, frequent, "host", "line", how="left_semi")
         .groupBy(*_PAGE)
         .agg(F.collect_list("number").alias("removed_lines"), F.sum("n").alias("removed_words"))
     )

@@ -13,8 +13,8 @@ from cellweave.llm.training import Weights, sigmoid
 PADDING = -1
 
 _DIRECTIONS = 2
-_GATES = 3
-_RESET, _UPDATE, _CANDIDATE = range(_GATES)
+# The reset and update gates come first, and the candidate state last.
+_GATES, _CANDIDATE = 3, 2
 
 
 @dataclass

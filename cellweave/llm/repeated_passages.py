@@ -28,7 +28,7 @@ from cellweave.llm.arrays import (
     scramble,
     structs,
 )
-from cellweave.llm.corpus import keyed_documents, map_texts, settled
+from cellweave.llm.corpus import attach, keyed_documents, map_texts, settled
 from cellweave.llm.induced_sorting import descending_suffixes
 from cellweave.llm.shared_keys import shared_keys
 from cellweave.llm.spilling import Memory, Tape
@@ -63,7 +63,7 @@ def remove_repeated_passages(
     keep: Sequence[str] = (),
     limits: ShardLimits = ShardLimits(),
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes`` of its UTF-8 text, the ``spans`` removed, the bytes ``kept``.
+    """Per row: ``doc_id``, ``n_bytes`` of its UTF-8 text, ``spans`` removed, and bytes ``kept``.
 
     A byte goes if it lies in a string of ``window`` bytes that also starts anywhere else, in the
     same row or another; all occurrences go. Spans are maximal, and their ends exclusive. One may
@@ -77,7 +77,7 @@ def remove_repeated_passages(
     docs = keyed_documents(docs, keep)
     spans = _repeated_spans(docs, window, min(window, _ANCHOR_BYTES), limits)
     per_row = spans.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    marked = docs.join(settled(per_row)[0], "row_key", "left")
+    marked = attach(docs, per_row, "row_key", how="left")
     return map_texts(marked, _cut_spans, _RESULT_SCHEMA, carry=["doc_id", *keep])
 
 
@@ -87,7 +87,7 @@ def _repeated_spans(docs: DataFrame, window: int, anchor: int, limits: ShardLimi
     runs = runs.groupBy("row_key").agg(
         F.sort_array(F.collect_set(F.struct("start", "length", "key"))).alias("runs")
     )
-    wanted = docs.select("row_key", "text").join(settled(runs)[0], "row_key")
+    wanted = attach(docs.select("row_key", "text"), runs, "row_key")
     cut = map_texts(wanted, _cut_pieces, "row_key long, start long, anchor long, text binary")
     places, _ = settled(cut.withColumn("piece", F.xxhash64("text")))
     pieces, count = settled(places.groupBy("anchor", "piece", "text").count())
@@ -101,7 +101,7 @@ def _repeated_spans(docs: DataFrame, window: int, anchor: int, limits: ShardLimi
         )
     else:
         found = _sort_shards(pieces, count, window, limits)
-    located = places.drop("text").join(settled(found)[0], ["anchor", "piece"])
+    located = attach(places.drop("text"), found, "anchor", "piece")
     return located.selectExpr("row_key", "start + first AS start", "start + last AS end")
 
 

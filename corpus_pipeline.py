@@ -9,13 +9,13 @@ empty table stays empty. Null ids and repeated rows fare as the stage's operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.llm.corpus import settled
 from cellweave.llm.decontamination import decontaminate
 from cellweave.llm.line_dedup import drop_shared_lines
 from cellweave.llm.near_duplicates import drop_near_duplicates
 from cellweave.llm.packing import pack_documents
 from cellweave.llm.quality_rules import apply_quality_rules
 from cellweave.llm.queries import END_OF_DOCUMENT, read_corpus_table, word_tokenizer_file
+from cellweave.plans.scratch import scratch_location, scratch_scope
 
 _CARRIED = ("lang", "source")
 
@@ -62,8 +62,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
     rows = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        rows, _ = settled(stage(spark, rows, sf_dir))
+    for name, stage in STAGES:
+        location = f"{scratch_location(spark)}/{name}"
+        with scratch_scope(spark):
+            stage(spark, rows, sf_dir).write.parquet(location)
+        rows = spark.read.parquet(location)
     return rows
 
 

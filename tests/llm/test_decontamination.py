@@ -26,7 +26,8 @@ def test_hits_match_brute_force(spark, block_bytes):
 
 
 def test_spans_are_cut_out_without_a_shuffle(spark):
-    rows = [(1, "Été: red, green-BLUE! Then red."), (2, "red green"), (3, "green blue x"), (4, None)]
+    rows = [(1, "Été: red, green-BLUE! Then red."), (2, "red green"), (3, "green blue x")]
+    rows.append((4, None))
     benchmark = spark.sql("SELECT 1 AS item_id, 'red green blue' AS text")
     found = decontaminate(frame(spark, rows), benchmark, window=2).select("doc_id", "text")
     assert_rows(found, [(1, "Été: ! Then red."), (2, ""), (3, " x"), (4, "")])

@@ -41,8 +41,8 @@ def test_groups_match_brute_force_around_the_threshold(spark):
 
 
 def test_groups_match_brute_force_when_all_sets_overlap(spark):
-    draw = random.Random(0)
-    rows = [(i, " ".join(map(str, draw.sample(range(40), draw.randint(2, 20))))) for i in range(200)]
+    draw, words = random.Random(0), [str(number) for number in range(40)]
+    rows = [(i, " ".join(draw.sample(words, draw.randint(2, 20)))) for i in range(200)]
     found = near_duplicate_groups(frame(spark, rows), shingle_words=1, percent=55)
     assert_rows(found, plain.near_duplicate_groups(rows, 1, 55))
 
