@@ -1,7 +1,7 @@
 """The toxicity network's word and character inputs, its windows, and its training.
 
 Labels belong to documents, but abuse often lies in a few words of a long text. So a document is
-judged by its worst windows, and training must first find the windows to blame. It takes those with
+judged by its worst window, and training must first find the windows to blame. It takes those with
 *cues*: words or parts of words that toxic documents have more often than chance can explain.
 """
 
@@ -30,15 +30,17 @@ _WORD_WIDTH, _GRAM_WIDTH, _HIDDEN_UNITS = 8, 4, 12
 _GRAM_BYTES, _GRAM_BUCKETS = 6, 1 << 15
 _MAX_KNOWN_WORDS = 8192
 _WINDOWS_AT_ONCE = 512
-_ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_CLASS = 3, 80, 48
-_RATE, _DECAY = 0.02, 0.02
+_STEPS, _STEPS_PER_MINING, _WINDOWS_PER_CLASS = 270, 90, 48
+# Harmless words share n-grams with cues, so n-grams learn more slowly than whole words.
+_RATE, _GRAM_RATE, _DECAY = 0.02, 0.003, 0.02
 _HARD_WINDOWS = 300
 _CALIBRATION_SHARE = 4
+_CUE_ROUNDS, _LEAST_LEAN = 6, 8
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The network, the hashes of the words it has embeddings for, and how windows are summed up."""
+    """The network, hashes of the words it has embeddings for, and its logits' scale and shift."""
 
     weights: Weights
     known_words: np.ndarray
@@ -49,9 +51,9 @@ class ToxicityModel:
         words = split_words(texts, ALPHANUMERIC)
         tokens, rows, starts = windows(words)
         logits = _window_logits(self.weights, _Spelling.of(words, self.known_words), tokens)
-        worst, signals = _summaries(logits, rows)
+        worst, (scale, shift) = _worst_windows(logits, rows), self.calibration
         score, start = np.zeros(len(texts)), np.full(len(texts), -1)
-        score[rows[worst]] = sigmoid(signals @ self.calibration[:-1] + self.calibration[-1])
+        score[rows[worst]] = sigmoid(scale * logits[worst] + shift)
         start[rows[worst]] = starts[worst]
         return score, start
 
@@ -86,7 +88,7 @@ def fit(
     weights = recurrent.initial_weights(random, _WORD_WIDTH + _GRAM_WIDTH, _HIDDEN_UNITS)
     weights["words"] = np.zeros((len(known_words) + 1, _WORD_WIDTH), np.float32)
     weights["grams"] = np.zeros((_GRAM_BUCKETS, _GRAM_WIDTH), np.float32)
-    optimiser = Adam(weights, _RATE, _DECAY)
+    optimiser, gram_optimiser = (Adam(weights, rate, _DECAY) for rate in (_RATE, _GRAM_RATE))
 
     blamed, chances = _blamed_windows(tokens[:, toxic[rows]], rows[toxic[rows]], cue)
     hard = clean = tokens[:, ~(toxic | aside)[rows]]
@@ -102,29 +104,26 @@ def fit(
         swap = (random.random(batch.shape) < share) & bystander[batch] & (filler != PADDING)
         return np.where(swap, filler, batch)
 
-    for round_number in range(_ROUNDS):
-        if round_number:
+    for step in range(_STEPS):
+        if step and step % _STEPS_PER_MINING == 0:
             hard = clean[:, np.argsort(-_window_logits(weights, spelling, clean))[:_HARD_WINDOWS]]
-        for _ in range(_STEPS_PER_ROUND):
-            batch = np.hstack([varied(draw(blamed, chances)), draw(clean), varied(draw(hard))])
-            optimiser.step(_gradients(weights, spelling, batch, labels))
+        batch = np.hstack([varied(draw(blamed, chances)), draw(clean), varied(draw(hard))])
+        gradients = _gradients(weights, spelling, batch, labels)
+        pace = min(1, 2 - 2 * step / _STEPS)
+        gram_optimiser.step({"grams": gradients.pop("grams")}, pace)
+        optimiser.step(gradients, pace)
     judged = (toxic | aside | ~aside.any())[rows]
-    worst, signals = _summaries(_window_logits(weights, spelling, tokens[:, judged]), rows[judged])
-    labels = toxic[rows[judged][worst]]
-    calibration = calibrate(signals, labels)
+    logits, rows = _window_logits(weights, spelling, tokens[:, judged]), rows[judged]
+    worst = _worst_windows(logits, rows)
+    labels = toxic[rows[worst]]
+    calibration = calibrate(logits[worst], labels)
     shares = np.array([labels.mean(), prevalence or toxic.mean()])
     calibration[-1] += np.diff(np.log(shares / (1 - shares)))[0]
     return ToxicityModel(weights, known_words, calibration)
 
 
-def _summaries(logits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text with windows: its worst one, and how bad that is and how many others are bad.
-
-    Neither signal falls as clean text is added, so length cannot hide abuse.
-    """
-    worst = np.lexsort([-logits, rows])[run_heads(rows)]
-    bad_windows = np.bincount(rows, sigmoid(logits))[rows[worst]]
-    return worst, np.column_stack([logits[worst], np.log1p(bad_windows)])
+def _worst_windows(logits: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.lexsort([-logits, rows])[run_heads(rows)]
 
 
 @dataclass(frozen=True)
@@ -194,38 +193,45 @@ def _cues(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How strong a cue each word is, and the hashes of the cues and commonest other words."""
     size = len(words.vocabulary)
     rows, ids = np.divmod(distinct(owners_of(words.counts) * size + words.ids), size)
-    cue = _significance(rows, ids, size, toxic)
-
-    # Parts of words are asked only about the toxic documents that whole words leave unexplained.
-    explained = np.zeros(len(toxic), bool)
-    explained[rows[cue[ids] > 0]] = True
-    open_rows = ~(explained & toxic)
+    # Toxic texts that the strongest cues explain are set aside in turn. That makes the rest rarer,
+    # so the cues of small groups, such as a minority language, stand out from chance too.
+    cue, open_rows = np.zeros(size), np.ones(len(toxic), bool)
+    for _ in range(_CUE_ROUNDS):
+        found = _significance(rows, ids, size, toxic, open_rows)
+        cue = np.maximum(cue, found)
+        explained = rows[found[ids] > found.max() / 2]
+        open_rows[explained[toxic[explained]]] = False
+
+    # Parts of words are asked only about what whole words leave unexplained.
     hashes, bounds = _character_grams(words.vocabulary)
     grams = np.unique(hashes, return_inverse=True)[1]
     counts = np.diff(bounds)[ids] * open_rows[rows]
     held = np.repeat(rows, counts) * len(grams) + grams[ranges(bounds[ids], counts)]
     holders, held = np.divmod(distinct(held), len(grams))
-    by_part = _significance((np.cumsum(open_rows) - 1)[holders], held, len(grams), toxic[open_rows])
+    by_part = _significance(holders, held, len(grams), toxic, open_rows)
     cue = np.maximum(cue, np.maximum.reduceat(by_part[grams], bounds[:-1]))
 
     ranked = np.lexsort([-np.bincount(ids, minlength=size), -cue])
     return cue, hash_strings(words.vocabulary)[ranked[:_MAX_KNOWN_WORDS]]
 
 
-def _significance(rows: np.ndarray, ids: np.ndarray, size: int, toxic: np.ndarray) -> np.ndarray:
+def _significance(
+    rows: np.ndarray, ids: np.ndarray, size: int, toxic: np.ndarray, counted: np.ndarray
+) -> np.ndarray:
     """Per feature, by how much its lean to toxic rows passes the best that chance would give.
 
     The measure is the log-likelihood ratio of "toxic rows hold it at a rate of their own".
     """
-    held = np.stack([np.bincount(ids[toxic[rows] == label], minlength=size) for label in (0, 1)])
-    totals = np.bincount(toxic, minlength=2)[:, None]
+    classes = np.stack([counted & ~toxic, counted & toxic])
+    held = np.stack([np.bincount(ids[members[rows]], minlength=size) for members in classes])
+    totals = classes.sum(axis=1, keepdims=True)
 
     def likelihood(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
         outcomes = np.stack([hits, trials - hits])
         return (outcomes * np.log(np.maximum(outcomes, 1) / np.maximum(trials, 1))).sum(axis=0)
 
     ratio = likelihood(held, totals).sum(axis=0) - likelihood(held.sum(axis=0), totals.sum())
-    leans = held[1] * totals[0] > 4 * held[0] * totals[1]
+    leans = held[1] * totals[0] > _LEAST_LEAN * held[0] * totals[1]
     return np.maximum(ratio - np.log(1 + np.count_nonzero(held.sum(axis=0) > 1)), 0) * leans
 
 

@@ -34,12 +34,12 @@ class Adam:
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
 
-    def step(self, gradients: Weights) -> None:
-        """Move the weights that have a gradient against it."""
+    def step(self, gradients: Weights, pace: float = 1.0) -> None:
+        """Move the weights that have a gradient against it, at this share of the full rate."""
         self._steps += 1
-        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate, unbiased = pace * self._rate, (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
             mean, square, weights = self._means[name], self._squares[name], self._weights[name]
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
-            weights -= rate * mean / (np.sqrt(square) + 1e-6) + self._rate * self._decay * weights
+            weights -= rate * (unbiased * mean / (np.sqrt(square) + 1e-6) + self._decay * weights)
