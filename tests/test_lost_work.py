@@ -1,15 +1,7 @@
 """Results stay right when shuffle outputs and cached blocks vanish, as with a lost executor."""
 
 from cellweave.queries import cells, graphs
-from tests.support import assert_matches_sql, rows_of
-
-
-def lose_executor_data(spark):
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support import assert_matches_sql, lose_executor_data, rows_of
 
 
 def test_an_iteration_goes_on_from_its_checkpoints(spark, sample_dir, monkeypatch):
