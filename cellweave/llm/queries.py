@@ -1,6 +1,7 @@
 """Reports of the corpus operators over a data folder, with digests in place of long values."""
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ from cellweave.sources.tables import table_location
 
 END_OF_DOCUMENT = 1
 
+# Parts of the DuckDB statements that the tests compare some reports with.
+_FOLD = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+_FOLDED_TEXT = f"translate(coalesce(text, ''), {_FOLD})"
+_SPACED_WORDS = rf"regexp_extract_all({_FOLDED_TEXT}, '[^\x20\x09-\x0D]+')"
+_ALPHANUMERIC_WORDS = rf"regexp_extract_all({_FOLDED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_RUNS_OF_N_WORDS = "[array_to_string(w[i:i + n - 1], ' ') FOR i IN range(1, len(w) - n + 2)]"
+
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
     """One of ``documents``, ``labels`` and ``benchmark``."""
@@ -67,6 +75,23 @@ def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, sf_dir))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct(
+        [array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2)) IF len(w) > 0]
+    ) AS shingles
+    FROM (SELECT doc_id, {_SPACED_WORDS} AS w FROM documents)),
+members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM members AS a JOIN members AS b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS one FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+SELECT doc_id, len(shingles) AS n_shingles, min(one) AS component_id
+FROM sets JOIN reached USING (doc_id) GROUP BY ALL"""
+
+
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: what repeated passages of 200 bytes take from it, and a digest of the rest."""
     return remove_repeated_passages(read_corpus_table(spark, sf_dir)).select(
@@ -96,6 +121,24 @@ def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+CONTAMINATION_SQL = f"""
+WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS w FROM documents),
+phrases AS (
+    SELECT item_id::VARCHAR AS item, n, unnest({_RUNS_OF_N_WORDS}) AS phrase
+    FROM (SELECT item_id, {_ALPHANUMERIC_WORDS} AS w, least(len(w), 10) AS n FROM benchmark)
+    WHERE n > 0),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(w) - n + 2)) AS start, unnest({_RUNS_OF_N_WORDS}) AS phrase
+    FROM texts, (SELECT DISTINCT n FROM phrases)),
+hits AS (
+    SELECT doc_id, item, unnest(range(start, start + n)) AS place
+    FROM runs JOIN phrases USING (phrase))
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       count(place) > 0 AS contaminated
+FROM (SELECT doc_id, len(w) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY ALL"""
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its toxicity score. The labels of a fifth of the ids are held out."""
     docs, held_out = read_corpus_table(spark, sf_dir), _fold(5) == 0
@@ -110,6 +153,19 @@ def shared_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+SHARED_LINES_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
+    FROM (SELECT doc_id, split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+judged AS (
+    SELECT *, length(key) < 10 OR doc_id = min(doc_id) OVER (PARTITION BY key) AS stays
+    FROM (SELECT *, translate(regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g'),
+                              {_FOLD}) AS key FROM lines))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (NOT stays) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (stays), '')) AS kept_sha256
+FROM judged GROUP BY ALL"""
+
+
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: counts and a digest of its certain personal data, and all spans to redact."""
     found = redact_personal_data(read_corpus_table(spark, sf_dir), starter_model(spark))

@@ -6,6 +6,8 @@ A null text is treated and returned as an empty one, other columns of the input
 empty table stays empty. Null ids and repeated rows fare as the stage's operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from cellweave.llm.packing import pack_documents
 from cellweave.llm.quality_rules import apply_quality_rules
 from cellweave.llm.queries import END_OF_DOCUMENT, read_corpus_table, word_tokenizer_file
 from cellweave.plans.scratch import scratch_location, scratch_scope
+from cellweave.session import build_session
 
 _CARRIED = ("lang", "source")
 
@@ -72,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _as_documents(rows: DataFrame) -> DataFrame:
     return rows.select("doc_id", "text", *_CARRIED, F.length("text").cast("long").alias("n_chars"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -37,5 +37,6 @@ def test_spans_are_cut_out_without_a_shuffle(spark):
 def test_empty_tables(spark):
     benchmark = spark.sql("SELECT 1 AS item_id, 'one' AS text")
     assert_rows(decontaminate(frame(spark, []), benchmark), [])
+    assert_rows(decontaminate(frame(spark, [(1, None)]), benchmark), [(1, "", 0, 0, [], [])])
     found = decontaminate(frame(spark, ODD_ROWS), benchmark.limit(0))
     assert_rows(found.drop("text"), plain.contamination(ODD_ROWS, []))

@@ -93,5 +93,6 @@ def test_crowded_anchors_and_spilling_shards_change_nothing(spark, window):
 @pytest.mark.parametrize(
     "operator", [drop_shared_lines, near_duplicate_groups, remove_repeated_passages]
 )
-def test_empty_table(spark, operator):
+def test_tables_without_rows_or_without_text(spark, operator):
     assert_rows(operator(frame(spark, [])), [])
+    assert len(operator(frame(spark, [(1, None)])).collect()) == 1

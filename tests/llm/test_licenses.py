@@ -64,5 +64,6 @@ def test_faulty_templates_are_refused(markup):
         Automaton(markup, {})
 
 
-def test_empty_table(spark):
+def test_tables_without_rows_or_without_text(spark):
+    assert_rows(scan_licenses(frame(spark, [(1, None)])), [(1, 0, 0.0, [])])
     assert_rows(scan_licenses(frame(spark, [])), [])

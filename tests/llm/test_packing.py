@@ -20,8 +20,8 @@ def filled_sequences(placed, capacity):
 
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_pieces_hold_each_id_once(spark, vocabulary):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
+def test_pieces_hold_each_id_once(spark, tokenizer_dir, vocabulary):
+    file = os.path.join(tokenizer_dir, vocabulary)
     tricky = "It's ΟΔΟΣ ΟΔΟΣ's é ́a <|endoftext|>x <|end oftext|> 12 3 ' s"
     rows = [(1, prose(1, 20_000, 9)), (2, tricky), (3, "a " * 63), (4, "a " * 64), *ODD_ROWS]
     tokenizer, expected = Tokenizer.from_file(file), []
@@ -53,5 +53,5 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     assert_rows(assemble_sequences(placed, pad_id=300, capacity=5), expected)
 
 
-def test_empty_table(spark):
-    assert_rows(pack_documents(frame(spark, []), word_tokenizer_file(), end_id=1), [])
+def test_empty_table(spark, tokenizer_dir):
+    assert_rows(pack_documents(frame(spark, []), word_tokenizer_file(tokenizer_dir), end_id=1), [])

@@ -9,7 +9,7 @@ QUESTION = prose(99, 20)
 
 
 @pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory):
+def folder(spark, tokenizer_dir, tmp_path_factory):
     location = str(tmp_path_factory.mktemp("corpus"))
     local_table(spark, item_id=[1], text=[QUESTION]).write.parquet(f"{location}/benchmark.parquet")
     return location
