@@ -17,13 +17,15 @@ from pyspark.sql.types import StructType
 from cellweave.llm.arrays import run_heads, scramble, stable_sort
 from cellweave.llm.corpus import map_texts
 from cellweave.plans.parallelism import shuffle_width
-from cellweave.plans.scratch import measured
+from cellweave.plans.scratch import measured, staged
 
 KEYS_PER_SHARD = 1_000_000
 
 # A sample of the documents sizes the shards and names the hot keys. No result row depends on it.
 _SAMPLE_FRACTION = 0.02
 _HOT_IN_SAMPLE = 8
+_HOT_SHARE_OF_SHARD = 0.01
+# A key that misses this list has less than one part in so many of all entries, and stays whole.
 _MAX_HOT_KEYS = 100_000
 
 Emitter = Callable[[pa.RecordBatch], list[np.ndarray]]
@@ -38,17 +40,7 @@ def shared_keys(docs: DataFrame, emit: Emitter, details: str) -> DataFrame:
     """
     docs, schema = docs.select("row_key", "text"), f"key long, row_key long, {details}"
     fields = StructType.fromDDL(schema)
-    hottest, sampled = measured(
-        lambda keys: keys.where(F.col("count") >= _HOT_IN_SAMPLE)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS),
-        map_texts(docs.sample(_SAMPLE_FRACTION, seed=0), emit, schema).groupBy("key").count(),
-        entries=F.sum("count"),
-    )
-    hot_keys = pa.array([row["key"] for row in hottest], pa.int64())
-    hot_counts = pa.array([round(row["count"] / _SAMPLE_FRACTION) for row in hottest], pa.int64())
-    expected = (sampled["entries"] or 0) / _SAMPLE_FRACTION
-    shards = max(math.ceil(expected / KEYS_PER_SHARD), shuffle_width(docs.sparkSession))
+    shards, hot_keys, hot_counts = _plan(map_texts(docs.sample(_SAMPLE_FRACTION, 0), emit, schema))
 
     def pack(batch: pa.RecordBatch) -> list:
         keys, row_keys, *others = emit(batch)
@@ -75,3 +67,22 @@ def shared_keys(docs: DataFrame, emit: Emitter, details: str) -> DataFrame:
         .groupBy("shard")
         .applyInArrow(sift, f"{schema}, frequency long")
     )
+
+
+def _plan(sample: DataFrame) -> tuple[int, pa.Array, pa.Array]:
+    """From a sample of the entries: the number of shards, the hot keys, and their frequencies."""
+    frequent, totals = measured(
+        lambda keys: staged(keys.where(F.col("count") >= _HOT_IN_SAMPLE)),
+        sample.groupBy("key").count(),
+        entries=F.sum("count"),
+    )
+    entries = (totals["entries"] or 0) / _SAMPLE_FRACTION
+    shards = max(math.ceil(entries / KEYS_PER_SHARD), shuffle_width(sample.sparkSession))
+    hot = (
+        frequent.select("key", F.ceil(F.col("count") / _SAMPLE_FRACTION).alias("frequency"))
+        .where(F.col("frequency") > _HOT_SHARE_OF_SHARD * entries / shards)
+        .orderBy(F.desc("frequency"))
+        .take(_MAX_HOT_KEYS)
+    )
+    keys, frequencies = (pa.array([row[column] for row in hot], pa.int64()) for column in (0, 1))
+    return shards, keys, frequencies
