@@ -13,6 +13,7 @@ from tests.support import TINY_PIECES, Stopped
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "4",
         # Thousands of tiny queries need little memory each, and no history.
         "spark.buffer.pageSize": "1m",
