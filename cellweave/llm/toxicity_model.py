@@ -88,11 +88,32 @@ def fit(
     weights = recurrent.initial_weights(random, _WORD_WIDTH + _GRAM_WIDTH, _HIDDEN_UNITS)
     weights["words"] = np.zeros((len(known_words) + 1, _WORD_WIDTH), np.float32)
     weights["grams"] = np.zeros((_GRAM_BUCKETS, _GRAM_WIDTH), np.float32)
-    optimiser, gram_optimiser = (Adam(weights, rate, _DECAY) for rate in (_RATE, _GRAM_RATE))
 
-    blamed, chances = _blamed_windows(tokens[:, toxic[rows]], rows[toxic[rows]], cue)
-    hard = clean = tokens[:, ~(toxic | aside)[rows]]
-    labels = np.repeat(np.float32([1, 0, 0]), _WINDOWS_PER_CLASS)
+    blamed = _blamed_windows(tokens[:, toxic[rows]], rows[toxic[rows]], cue)
+    _train(weights, spelling, *blamed, tokens[:, ~(toxic | aside)[rows]], cue, random)
+
+    judged = (toxic | aside | ~aside.any())[rows]
+    logits, rows = _window_logits(weights, spelling, tokens[:, judged]), rows[judged]
+    worst = _worst_windows(logits, rows)
+    labels = toxic[rows[worst]]
+    calibration = calibrate(logits[worst], labels)
+    shares = np.array([labels.mean(), prevalence or toxic.mean()])
+    calibration[-1] += np.diff(np.log(shares / (1 - shares)))[0]
+    return ToxicityModel(weights, known_words, calibration)
+
+
+def _train(
+    weights: Weights,
+    spelling: "_Spelling",
+    blamed: np.ndarray,
+    chances: np.ndarray,
+    clean: np.ndarray,
+    cue: np.ndarray,
+    random: np.random.Generator,
+) -> None:
+    """Learn from blamed windows, clean ones, and the clean ones that so far score worst."""
+    optimiser, gram_optimiser = (Adam(weights, rate, _DECAY) for rate in (_RATE, _GRAM_RATE))
+    labels, hard = np.repeat(np.float32([1, 0, 0]), _WINDOWS_PER_CLASS), clean
     bystander = np.append(cue == 0, True) & cue.any()
 
     def draw(pool: np.ndarray, chances: np.ndarray | None = None) -> np.ndarray:
@@ -112,14 +133,6 @@ def fit(
         pace = min(1, 2 - 2 * step / _STEPS)
         gram_optimiser.step({"grams": gradients.pop("grams")}, pace)
         optimiser.step(gradients, pace)
-    judged = (toxic | aside | ~aside.any())[rows]
-    logits, rows = _window_logits(weights, spelling, tokens[:, judged]), rows[judged]
-    worst = _worst_windows(logits, rows)
-    labels = toxic[rows[worst]]
-    calibration = calibrate(logits[worst], labels)
-    shares = np.array([labels.mean(), prevalence or toxic.mean()])
-    calibration[-1] += np.diff(np.log(shares / (1 - shares)))[0]
-    return ToxicityModel(weights, known_words, calibration)
 
 
 def _worst_windows(logits: np.ndarray, rows: np.ndarray) -> np.ndarray:
