@@ -50,7 +50,12 @@ def attach(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") ->
     Adaptive execution splits a hot key's rows only if both sides come straight from a shuffle, so
     the table is written out first.
     """
-    return rows.join(settled(table)[0], list(keys), how)
+    return rows.join(growing(settled(table)[0]), list(keys), how)
+
+
+def growing(table: DataFrame) -> DataFrame:
+    """A join side that grows with the corpus, and is not broadcast however small its files are."""
+    return table.hint("merge")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.llm.corpus import attach, keyed_documents, map_texts, settled
+from cellweave.llm.corpus import attach, growing, keyed_documents, map_texts, settled
 from cellweave.llm.parity_sketches import ShingleSets, folded_sketch, sketch_blocks, sketch_matrix
 from cellweave.llm.shared_keys import shared_keys
 from cellweave.llm.words import binary_array
@@ -68,7 +68,7 @@ def drop_near_duplicates(
     members = _grouped(docs, shingle_words, percent, TILE_SETS)
     leaders = members.where("row_key = leader").select("row_key")
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key", *keep))
-    staying = docs.join(leaders, "row_key", "left_semi").withColumn("_copy", copy)
+    staying = docs.join(growing(leaders), "row_key", "left_semi").withColumn("_copy", copy)
     return staying.where("_copy = 1").select("doc_id", "text", *keep)
 
 
@@ -134,7 +134,7 @@ def _link_sets(
     members, count = _open_buckets(buckets, groups)
     if not count:
         return groups
-    wanted = docs.selectExpr("row_key AS set", "text").join(members, "set", "left_semi")
+    wanted = docs.selectExpr("row_key AS set", "text").join(growing(members), "set", "left_semi")
     schema = "size long, sketch binary, shingles binary"
     sets, _ = settled(map_texts(wanted.dropDuplicates(["set"]), describe, schema, ["set"]))
 
