@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -23,7 +23,11 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    # Fetched as one string, the listing costs the same few calls however long it is.
+    statuses = file_system.listStatus(path)
+    children = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(children).mkString("\n")
+    return [child.rpartition("/")[2] for child in listing.split("\n") if child]
 
 
 def parquet_rows(spark: SparkSession, files: Iterable[str]) -> int:
