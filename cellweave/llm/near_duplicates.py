@@ -11,12 +11,11 @@ A link is skipped only where its ends are connected already, so the groups are e
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.llm.corpus import attach, growing, keyed_documents, map_texts, settled
@@ -31,6 +30,9 @@ SIMILARITY_PERCENT = 80
 # A bucket is searched in tiles of about so many sets by so many, each in a task of its own.
 TILE_SETS = 512
 
+# Partners that a set tries before all others, most of which these connect it with anyway.
+_FIRST_PARTNERS = 8
+
 _PAIR_SCHEMA = "left long, right long"
 
 
@@ -138,18 +140,24 @@ def _link_sets(
     schema = "size long, sketch binary, shingles binary"
     sets, _ = settled(map_texts(wanted.dropDuplicates(["set"]), describe, schema, ["set"]))
 
-    close = partial(_close_pairs, sets, percent, tile_sets)
-    for propose in (_likely_pairs, partial(close, nearest_only=True), close):
-        links, found = settled(_verified(propose(members), sets, percent))
-        if found:
-            known = links.union(groups).toDF("row_idx", "col_idx").withColumn("val", F.lit(1))
-            groups, _ = settled(
-                independent_blocks(known).selectExpr("idx AS set", "block_id AS group")
-            )
-        if found and propose is not close:
-            members, count = _open_buckets(members, groups)
+    def joined_by(pairs: DataFrame) -> DataFrame:
+        links, found = settled(_verified(pairs, sets, percent))
+        if not found:
+            return groups
+        known = links.union(groups).toDF("row_idx", "col_idx").withColumn("val", F.lit(1))
+        return settled(independent_blocks(known).selectExpr("idx AS set", "block_id AS group"))[0]
+
+    groups = joined_by(_likely_pairs(members))
+    for most in (_FIRST_PARTNERS, None):
+        members, count = _open_buckets(members, groups)
         if not count:
             break
+        close, _ = settled(_close_pairs(members, sets, percent, tile_sets, most))
+        groups = joined_by(close.select("left", "right").distinct())
+        unfinished = close.where("has_more")
+        if unfinished.isEmpty():
+            break
+        members = members.join(unfinished, "bucket", "left_semi")
     return groups
 
 
@@ -191,40 +199,50 @@ def _likely_pairs(members: DataFrame) -> DataFrame:
 
 
 def _close_pairs(
-    sets: DataFrame, percent: int, tile_sets: int, members: DataFrame, nearest_only: bool = False
+    members: DataFrame, sets: DataFrame, percent: int, tile_sets: int, most: int | None
 ) -> DataFrame:
-    """The pairs from different groups of a bucket that their sketches do not rule out."""
+    """The pairs from different groups of a ``bucket`` that their sketches do not rule out.
+
+    In each tile a set takes only its ``most`` nearest partners, and says whether it ``has_more``.
+    """
 
     def search(tile: pa.Table) -> pa.Table:
         sketches = sketch_matrix(tile["sketch"].to_pylist())
-        name, group, size, main, seeks = (
-            tile[column].to_numpy() for column in ("set", "group", "size", "main", "seeks")
+        name, group, size, seeks, sought = (
+            tile[column].to_numpy() for column in ("set", "group", "size", "seeks", "sought")
         )
-        pairs = [np.zeros((2, 0), np.int64)]
+        in_main, pairs, has_more = group == tile["main"][0].as_py(), [], False
         for one in np.flatnonzero(seeks):
-            others = np.flatnonzero(~seeks & ((group == main) | (group < group[one])))
+            others = np.flatnonzero(sought & (in_main | (group < group[one])))
             distance = np.bitwise_count(sketches[others] ^ sketches[one]).sum(1, dtype=np.int64)
             distance = np.maximum(distance, abs(size[others] - size[one]))
             room = (100 - percent) * (size[others] + size[one]) - (100 + percent) * distance
-            others, room = others[room >= 0], room[room >= 0]
-            if nearest_only and others.size:
-                others = others[[room.argmax()]]
-            pairs.append(np.stack([np.full(len(others), name[one]), name[others]]))
-        return pa.table(list(np.sort(np.hstack(pairs), axis=0)), names=["left", "right"])
-
-    def strips(count: str) -> tuple[Column, Column]:
-        """A set's own strip of the tiles along one side, and all strips of that side."""
-        total = F.ceil(F.col(count) / tile_sets)
-        return F.pmod(F.xxhash64("set"), total), F.explode(F.sequence(F.lit(0), total - 1))
-
-    (own_row, all_rows), (own_column, all_columns) = strips("n_outside"), strips("n_sets")
-    sketched = members.join(sets.select("set", "size", "sketch"), "set")
-    seekers = sketched.where("group != main").withColumn("seeks", F.lit(True))
-    seekers = seekers.withColumn("row", own_row).withColumn("column", all_columns)
-    sought = sketched.withColumn("seeks", F.lit(False))
-    sought = sought.withColumn("column", own_column).withColumn("row", all_rows)
-    tiles = seekers.unionByName(sought).groupBy("bucket", "row", "column")
-    return tiles.applyInArrow(search, _PAIR_SCHEMA).distinct()
+            partners = name[others[room >= 0][np.argsort(-room[room >= 0])]]
+            pairs.extend(sorted((name[one], partner)) for partner in partners[:most])
+            has_more |= len(partners[:most]) < len(partners)
+        left, right = np.array(pairs, np.int64).reshape(-1, 2).T
+        about = [pa.repeat(value, len(pairs)) for value in (tile["bucket"][0], has_more)]
+        return pa.table([left, right, *about], names=["left", "right", "bucket", "has_more"])
+
+    # Rows of tiles share out the sets outside the main group, and columns share out all sets.
+    row, column = (f"ceil({count} / {tile_sets})" for count in ("n_outside", "n_sets"))
+    own_tiles = f"""array_union(
+        transform(sequence(0, {row} - 1), i -> (i AS row, own_column AS column)),
+        transform(sequence(0, {column} - 1), j -> (own_row AS row, j AS column)))"""
+    return (
+        members.join(sets.select("set", "size", "sketch"), "set")
+        .withColumn("own_row", F.expr(f"if(group = main, NULL, pmod(xxhash64(set), {row}))"))
+        .withColumn("own_column", F.expr(f"pmod(xxhash64(set), {column})"))
+        .selectExpr("*", f"inline({own_tiles})")
+        .where("row IS NOT NULL")
+        .selectExpr(
+            *("bucket", "row", "column", "main", "set", "group", "size", "sketch"),
+            "row <=> own_row AS seeks",
+            "column = own_column AS sought",
+        )
+        .groupBy("bucket", "row", "column")
+        .applyInArrow(search, f"{_PAIR_SCHEMA}, bucket long, has_more boolean")
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -240,7 +258,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             verdicts = pa.array(map(similar, batch["of_left"], batch["of_right"]), pa.bool_())
             yield batch.select(["left", "right"]).filter(verdicts)
 
-    pairs, _ = settled(pairs)
     for side in ("left", "right"):
         pairs = pairs.join(sets.select("set", "shingles").toDF(side, f"of_{side}"), side)
     return pairs.mapInArrow(verify, _PAIR_SCHEMA)
