@@ -14,6 +14,7 @@ from cellweave.llm.text_features import text_features
 # The most trusted rows, and the most unlabelled rows, that the network is fitted on.
 SAMPLE_ROWS = 20_000
 
+_SPARE_ROWS = 100
 _SCORE_BINS = 200
 _LEAST_SPREAD = 0.05
 
@@ -34,14 +35,16 @@ def score_quality(
     ignored, and every row of ``docs`` is scored. If no trusted document is in the corpus there is
     nothing to learn: all scores are 0.5 and the prior is null.
     """
-    rows, _ = settled(map_texts(documents(docs), _describe, "features array<float>", ["doc_id"]))
+    described = map_texts(documents(docs), _describe, "features array<float>", ["doc_id"])
+    rows, count = settled(described)
     rows = rows.withColumn("half", F.pmod(F.xxhash64("features"), F.lit(2)))
     good, known = settled(rows.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi"))
     if not known:
         return rows.selectExpr("doc_id", "0.5D AS score", "CAST(NULL AS double) AS prior")
 
     centre, spread = _moments(rows)
-    (positives, positive_half), (unlabelled, half) = (_sample(x, sample_rows) for x in (good, rows))
+    positives, positive_half = _sample(good, known, sample_rows)
+    unlabelled, half = _sample(rows, count, sample_rows)
     positives, unlabelled = (positives - centre) / spread, (unlabelled - centre) / spread
 
     def scorer(*models: learner.Weights) -> Scorer:
@@ -82,8 +85,10 @@ def _moments(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return centre, np.maximum(spread, _LEAST_SPREAD)
 
 
-def _sample(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    chosen = rows.orderBy(F.xxhash64("doc_id", "features")).take(size)
+def _sample(rows: DataFrame, count: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    # Without the filter, every task would hand in ``size`` rows of its own.
+    turn = F.xxhash64("doc_id", "features")
+    chosen = rows.where(F.pmod(turn, F.lit(count)) < size + _SPARE_ROWS).orderBy(turn).take(size)
     return np.array([row["features"] for row in chosen]), np.array([row["half"] for row in chosen])
 
 
