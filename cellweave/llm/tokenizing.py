@@ -12,7 +12,9 @@ from cellweave.llm.words import NON_SPACE, split_words
 
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 64 << 20
-_STRINGS_PER_CALL = 4096
+_STRINGS_PER_CALL = 512
+_WORDS_PER_LINE = 64
+_CLOSING_MARK = "[.,;:!?#$%&*]"
 _SPACING_PROBE = " It's  two\twords,\r\n\n12 3 (é) . . end\x0b\x0cof it "
 
 
@@ -29,6 +31,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         whole, by_word = pa.array([_SPACING_PROBE]), pa.array(_SPACING_PROBE.split())
         self._drops_spacing = self._ask(whole).values.equals(self._ask(by_word).values)
+        self._ends_run = self._run_endings()
         self._words = pa.array([], pa.large_binary())
         self._word_ids = self._ask(self._words)
 
@@ -49,11 +52,47 @@ class TextEncoder:
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = vocabulary.take(unknown)
         words = pa.concat_arrays([self._words, new_words])
-        word_ids = pa.concat_arrays([self._word_ids, self._ask(new_words)])
+        word_ids = pa.concat_arrays([self._word_ids, self._ask_in_lines(new_words)])
         if len(words) <= _REMEMBERED_WORDS and words.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
             self._words, self._word_ids = words, word_ids
         return word_ids.take(places)
 
+    def _run_endings(self) -> np.ndarray | None:
+        """Per id, whether it ends a run of letters or of marks, if the vocabulary tells that."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        endings = np.zeros(max(vocabulary.values()) + 1, bool)
+        endings[list(vocabulary.values())] = [token.endswith(suffix) for token in vocabulary]
+        two_runs = self._ask(pa.array(["end."])).values.to_numpy()
+        return endings if endings[two_runs].sum() == 2 else None
+
+    def _ask_in_lines(self, words: pa.Array) -> pa.LargeListArray:
+        """What ``_ask`` gives, at about half the cost: plain words share a line.
+
+        A plain word is a run of letters and perhaps one of marks. Each run has at least one ending,
+        so a line with no further endings can be cut at them. All other words are asked singly.
+        """
+        if self._ends_run is None:
+            return self._ask(words)
+        strings = words.view(pa.large_string())
+        plain = _matching(strings, rf"^\pL+{_CLOSING_MARK}*$")
+        strings = strings.filter(plain)
+        runs = 1 + _matching(strings, f"{_CLOSING_MARK}$")
+        cuts = np.append(np.arange(0, len(strings), _WORDS_PER_LINE), len(strings))
+        space = pa.scalar(" ", strings.type)
+        lines = self._ask(pc.binary_join(pa.LargeListArray.from_arrays(cuts, strings), space))
+
+        endings = offsets_of(self._ends_run[lines.values.to_numpy()])[lines.offsets.to_numpy()]
+        sound = np.diff(endings) == np.diff(offsets_of(runs)[cuts])
+        plain[np.flatnonzero(plain)] = in_sound_line = np.repeat(sound, np.diff(cuts))
+        ids = lines.filter(sound).flatten().to_numpy()
+        borders = np.append(0, np.flatnonzero(self._ends_run[ids]) + 1)
+        cut = pa.LargeListArray.from_arrays(borders[offsets_of(runs[in_sound_line])], ids)
+        places = np.where(plain, np.cumsum(plain), len(cut) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([cut, self._ask(words.filter(~plain))]).take(places)
+
     def _ask(self, strings: pa.Array) -> pa.LargeListArray:
         lengths, ids = [], [np.zeros(0, np.uint32)]
         for start in range(0, len(strings), _STRINGS_PER_CALL):
@@ -65,3 +104,7 @@ class TextEncoder:
             ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.uint32))
         offsets = offsets_of(np.array(lengths, np.int64))
         return pa.LargeListArray.from_arrays(offsets, np.concatenate(ids))
+
+
+def _matching(strings: pa.Array, pattern: str) -> np.ndarray:
+    return np.array(pc.match_substring_regex(strings, pattern), bool)
