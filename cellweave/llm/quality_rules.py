@@ -75,7 +75,7 @@ def apply_quality_rules(
 
 def _boilerplate(pages: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each page that has boilerplate: ``removed_lines`` and ``removed_words``."""
-    normal_form = F.regexp_replace(F.array_join("words", " "), "[0-9]+", "0")
+    normal_form = F.regexp_replace(F.concat_ws(" ", "words"), "[0-9]+", "0")
     lines, _ = settled(
         pages.select(*_PAGE, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .select(*_PAGE, "number", F.explode(F.array(_words(F.lower("line")))).alias("words"))
@@ -99,7 +99,8 @@ def _boilerplate(pages: DataFrame, limits: QualityLimits) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    """Splitting at one plain character costs about half as much as matching every word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _figures(text: Column) -> Column:
@@ -108,7 +109,7 @@ def _figures(text: Column) -> Column:
     def from_words(words: Column) -> Column:
         figures = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
+            "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(f"[{_SYMBOLS}]")),
             "n_dup_lines": let(worded_lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
             "n_repeat_words": F.when(F.size(words) > _WINDOW_WORDS, _repeated(words)).otherwise(0),
@@ -122,8 +123,7 @@ def _repeated(words: Column) -> Column:
     """How many words lie in windows that occur twice. Sorting brings equal windows together."""
     steps = range(_WINDOW_WORDS)
 
-    def window(start: Column) -> Column:
-        content = F.xxhash64(*(words[start + step] for step in steps))
+    def window(content: Column, start: Column) -> Column:
         return F.struct(content.alias("content"), start.alias("start"))
 
     def covered(windows: Column) -> Column:
@@ -137,5 +137,10 @@ def _repeated(words: Column) -> Column:
         )
         return F.size(F.array_distinct(F.flatten(places)))
 
+    def count(contents: Column) -> Column:
+        any_repeat = F.size(F.array_distinct(contents)) < F.size(contents)
+        in_order = F.sort_array(F.transform(contents, window))
+        return F.when(any_repeat, let(in_order, covered)).otherwise(0)
+
     starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    return let(F.sort_array(F.transform(starts, window)), covered)
+    return let(F.transform(starts, lambda i: F.xxhash64(*(words[i + n] for n in steps))), count)

@@ -14,6 +14,7 @@ def test_figures_match_brute_force(spark):
         (4, f"{half} {prose(3, 29)} {half}"),
         (5, prose(5, 49)),
         (6, prose(6, 40_000, 7) + " again and" * 20_000),
+        (7, "\ta\x0bb\x0cc\r\n  a b\tc \xa0 d\u2003e\x1c\x85f "),
         *ODD_ROWS,
     ]
     found = apply_quality_rules(frame(spark, rows)).select("doc_id", *FIGURES)
