@@ -25,6 +25,9 @@ from cellweave.plans.skew import lookup
 _CHECKPOINTS_BEFORE_MERGING = 2
 _CHECKPOINTS_BEFORE_LEAPS = 6
 
+# Trimming is repeated for as long as a pass removes more than this share of the links.
+_WORTH_TRIMMING = 0.2
+
 _NO_LABEL = 2**63 - 1
 
 
@@ -63,7 +66,8 @@ def strong_components(a: DataFrame) -> DataFrame:
     with the same two labels can lie within a component, and the search goes on among those.
 
     The first search sends out one label only, from the best-connected index. That takes a giant
-    component out at the cost of one message per link.
+    component out at the cost of one message per link. What is left mostly has no cycles, and is
+    trimmed away before the next search.
     """
     spark = a.sparkSession
     cells, count = staged_with_count(sum_entries(a))
@@ -80,12 +84,25 @@ def strong_components(a: DataFrame) -> DataFrame:
         settled.append(both.where(agree).selectExpr("idx", "before AS label"))
         undecided = both.where(~agree).select("idx", F.struct("before", "after"))
         inner = _with_end_labels(links, undecided).where("tail = head")
-        links, count = staged_with_count(inner.select(*COORDINATES))
+        links, count = _trimmed(inner.select(*COORDINATES))
         if not count:
             return _name_groups(cells, union_all(settled), "component")
         sends_label = F.lit(True)
 
 
+def _trimmed(links: DataFrame) -> tuple[DataFrame, int]:
+    """Links and their number, less those of indices that no cycle can both enter and leave."""
+    links, count = staged_with_count(links)
+    while count:
+        two_sided = inner_counts(links, links).where("a_cells > 0 AND b_cells > 0")
+        inner = _with_end_labels(links, staged(two_sided.select("idx", F.lit(True))))
+        before = count
+        links, count = staged_with_count(inner.select(*COORDINATES))
+        if before - count <= _WORTH_TRIMMING * before:
+            break
+    return links, count
+
+
 def _best_connected(links: DataFrame) -> int:
     passing_through = F.col("a_cells").cast("double") * F.col("b_cells")
     best = inner_counts(links, links).orderBy(passing_through.desc(), "idx").first()

@@ -101,6 +101,16 @@ def test_strong_components_of_an_odd_graph(spark, tiny_pieces):
     assert rows_of(found) == mutual_groups(cells_of(ODD_GRAPH))
 
 
+def test_links_outside_all_cycles_need_no_second_search(spark, monkeypatch):
+    searches = mock.Mock(wraps=components.iteration)
+    monkeypatch.setattr(components, "iteration", searches)
+    hub = [link for spoke in range(1, 5) for link in chain([0, spoke, 0])]
+    entries = hub + [(100 + child // 2, 100 + child, 1) for child in range(2, 64)]
+    found = components.strong_components(frame(spark, entries))
+    assert rows_of(found) == mutual_groups(cells_of(entries))
+    assert searches.call_count == 1
+
+
 def test_a_long_cycle_takes_far_fewer_steps_than_it_has_links(spark, monkeypatch):
     spread = mock.Mock(wraps=graphs.spread_minimum)
     monkeypatch.setattr(components, "spread_minimum", spread)
