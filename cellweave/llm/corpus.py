@@ -12,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from cellweave.llm.arrays import offsets_of, run_heads
 from cellweave.plans.scratch import staged_with_count
-from cellweave.session import session_settings
+from cellweave.session import in_session, side_session
 
 # Text that a task works on at a time. Its arrays are some tens of times as large.
 SLICE_BYTES = 1 << 20
 
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 BatchWork = Callable[[pa.RecordBatch], Sequence[np.ndarray | pa.Array]]
 
 
@@ -39,9 +41,9 @@ def keyed_documents(docs: DataFrame, keep: Sequence[str | Column] = ()) -> DataF
 
 def settled(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write rows to the shared folder, count them, and free the shuffle files behind them."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(rows.sparkSession, cleanup):
-        return staged_with_count(rows)
+    spark = rows.sparkSession
+    table, count = staged_with_count(in_session(side_session(spark, _SHUFFLE_CLEANUP), rows))
+    return in_session(spark, table), count
 
 
 def attach(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -90,16 +92,22 @@ def map_texts(
     names = result.names
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch, slice_bytes):
-                answer = pa.record_batch(list(work(part)), schema=added_in_arrow)
-                yield pa.record_batch([part[name] for name in carry] + answer.columns, names=names)
+        for part in text_slices(batches, slice_bytes):
+            answer = pa.record_batch(list(work(part)), schema=added_in_arrow)
+            yield pa.record_batch([part[name] for name in carry] + answer.columns, names=names)
 
     return rows.mapInArrow(run, result)
 
 
-def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
-    starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-    cuts = [*np.flatnonzero(run_heads(starts // size)), batch.num_rows]
+def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``size`` bytes of ``text``. A longer text stays whole."""
+    for batch in batches:
+        starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        yield from runs_of(batch, starts // size)
+
+
+def runs_of(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A batch, cut wherever a row's key differs from the one before."""
+    cuts = [*np.flatnonzero(run_heads(keys)), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         yield batch.slice(start, end - start)

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.llm.decontamination import decontaminate
+from cellweave.llm.impact_index import build_impact_index
+from cellweave.llm.language_id import identify_languages, train_language_model
 from cellweave.llm.licenses import scan_licenses
 from cellweave.llm.line_dedup import drop_shared_lines
 from cellweave.llm.near_duplicates import near_duplicate_groups
@@ -16,6 +18,7 @@ from cellweave.llm.personal_data_candidates import KINDS
 from cellweave.llm.quality_classifier import score_quality
 from cellweave.llm.quality_rules import apply_quality_rules
 from cellweave.llm.repeated_passages import remove_repeated_passages
+from cellweave.llm.search import ranked_search
 from cellweave.llm.toxicity import score_toxicity, train_toxicity
 from cellweave.sources.tables import table_location
 
@@ -182,6 +185,38 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match its terms best."""
+    index = build_impact_index(read_corpus_table(spark, sf_dir))
+    return ranked_search(index, read_corpus_table(spark, sf_dir, "benchmark"))
+
+
+BEST_MATCHES_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, w, len(w) AS n FROM (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS w FROM documents)
+    WHERE n > 0),
+corpus AS (SELECT count(*) AS docs, sum(n)::BIGINT AS terms FROM texts),
+postings AS (
+    SELECT doc_id, n, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc_id, n, unnest(w) AS term FROM texts) GROUP BY doc_id, n, term),
+asked AS (SELECT item_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * docs // terms))))::BIGINT AS score
+    FROM asked JOIN postings USING (term), corpus GROUP BY ALL HAVING score > 0)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 10"""
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the language of its text. The labels of a quarter of the ids are held out."""
+    docs, held_out = read_corpus_table(spark, sf_dir), F.coalesce(_fold(4) == 2, F.lit(False))
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

@@ -75,6 +75,15 @@ class Words:
         return hash_strings(self.vocabulary)[self.ids]
 
 
+def count_words(texts: pa.Array, word_bytes: bytes) -> np.ndarray:
+    """How many words ``split_words`` finds in each text, at a fraction of its cost."""
+    data, offsets = text_bytes(texts)
+    inside = np.frombuffer(data.tobytes().translate(word_bytes), dtype=bool)
+    continues = np.append(False, inside)
+    continues[offsets] = False
+    return np.diff(np.searchsorted(np.flatnonzero(inside & ~continues[:-1]), offsets))
+
+
 def split_words(texts: pa.Array, word_bytes: bytes, fold_case: bool = True) -> Words:
     """The longest runs of ``word_bytes`` in each text; ``fold_case`` lower-cases A to Z."""
     data, offsets = text_bytes(texts)

@@ -1,6 +1,8 @@
 """The operators' results, worked out by brute force."""
 
+import hashlib
 import itertools
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -131,3 +133,74 @@ def certain_personal_data(text):
         for match in re.finditer(pattern, text or "")
         if passes(match[0])
     ]
+
+
+def best_matches(rows, items, count=10, k1_tenths=8, b_percent=75):
+    texts = [(doc_id, Counter(alphanumeric_words(text))) for doc_id, text in rows]
+    texts = [(doc_id, terms, terms.total()) for doc_id, terms in texts if terms]
+    holders = Counter(term for _, terms, _ in texts for term in terms)
+    docs, all_terms = len(texts), sum(length for *_, length in texts)
+
+    def score(asked, terms, length):
+        damper = k1_tenths * (100 - b_percent + b_percent * length * docs // all_terms)
+        return sum(
+            math.floor(1000 * math.log((2 * docs + 2) / (2 * holders[term] + 1)))
+            * (10**9 * terms[term] // (1000 * terms[term] + damper))
+            for term in asked
+            if term in terms
+        )
+
+    for item_id, text in set(items):
+        asked = alphanumeric_words(text)
+        scored = sorted((-score(asked, *rest), doc_id is None, doc_id) for doc_id, *rest in texts)
+        for rank, (less, _, doc_id) in enumerate(scored[:count], 1):
+            if less:
+                yield item_id, rank, doc_id, -less
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(*fields):
+    return sha256(*("-" if x is None else f"{len(str(x).encode())}:{x}" for x in fields))
+
+
+def merkle_tree(nodes, arity):
+    """The top digest, and per node its left and right siblings on each level."""
+    places, proofs = range(len(nodes)), [[] for _ in nodes]
+    while len(nodes) > 1:
+        for place, proof in zip(places, proofs):
+            first = place - place % arity
+            proof.append(("".join(nodes[first:place]), "".join(nodes[place + 1 : first + arity])))
+        nodes = [sha256(*nodes[first : first + arity]) for first in range(0, len(nodes), arity)]
+        places = [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def inclusion_proofs(rows, arity=2):
+    """From rows of id, source, language, length and text: id, leaf, subroot, root and proof."""
+    sections = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, leaf(*row))):
+        sections[row[2] is not None, (row[2] or "").encode()].append((row[0], leaf(*row)))
+    sections = [sections[name] for name in sorted(sections)]
+    trees = [merkle_tree([digest for _, digest in leaves], arity) for leaves in sections]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], arity)
+    for leaves, (subroot, proofs), upper in zip(sections, trees, upper_proofs):
+        for (doc_id, digest), proof in zip(leaves, proofs):
+            yield doc_id, digest, subroot, root, proof + upper
+
+
+def folded_root(digest, proof):
+    for left, right in proof:
+        digest = sha256(left, digest, right)
+    return digest
+
+
+def presence_kernel(text, other, longest=4):
+    def grams(text):
+        data = b" " + re.sub(rb"[^a-z\x80-\xff]", b" ", text.lower().encode()) + b" "
+        return {data[i : i + n] for n in range(1, longest + 1) for i in range(len(data) - n + 1)}
+
+    own, others = grams(text), grams(other)
+    return len(own & others) / math.sqrt(len(own) * len(others))

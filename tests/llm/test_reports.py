@@ -35,8 +35,9 @@ def texts(sample_dir):
         (queries.near_duplicate_report, queries.NEAR_DUPLICATE_GROUPS_SQL),
         (queries.contamination_report, queries.CONTAMINATION_SQL),
         (queries.shared_line_report, queries.SHARED_LINES_SQL),
+        (queries.benchmark_search, queries.BEST_MATCHES_SQL),
     ],
-    ids=["near duplicates", "contamination", "shared lines"],
+    ids=["near duplicates", "contamination", "shared lines", "best matches"],
 )
 def test_report_matches_its_sql_even_after_a_lost_executor(spark, larger_sample_dir, report, sql):
     with duckdb.connect() as connection:
@@ -105,3 +106,12 @@ def test_held_out_accuracy(spark, larger_sample_dir, report, label, folds, fold)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold) for row in scored)
     judged = [row for row in scored if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) > 0.95
+
+
+def test_held_out_languages(spark, larger_sample_dir):
+    languages = dict(rows_of(larger_sample_dir, "documents", "doc_id", "lang"))
+    predicted = queries.language_predictions(spark, larger_sample_dir).collect()
+    assert sorted(row.doc_id for row in predicted) == sorted(languages)
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in predicted)
+    judged = [row.lang_pred == languages[row.doc_id] for row in predicted if row.held_out]
+    assert np.mean(judged) > 0.98
