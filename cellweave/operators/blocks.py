@@ -1,4 +1,4 @@
-"""The block grid: tiling a pair of operands, and multiplying them block by block.
+"""The block grid: tiling a pair of operands, and measuring the load of its blocks.
 
 ``operands`` here are the entries of both sides, tagged with ``side`` and lying within 1..n. Block
 ``(bi, bj, bk)`` multiplies the tile of A in row block ``bi`` and band ``bj`` by the tile of B in
@@ -7,14 +7,14 @@ band ``bj`` and column block ``bk``.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.arithmetic import ceil_div, floor_div, nearest_div, root_sum, squared
+from cellweave.functions.arithmetic import ceil_div, nearest_div, root_sum, squared
 from cellweave.functions.grid import band, blocks_per_axis, loader_blocks_per_axis, outer_block
-from cellweave.operators.entries import COORDINATES, ENTRY_COLUMNS, one_side, sum_entries
-from cellweave.operators.products import product_terms, sum_terms
+from cellweave.operators.entries import ENTRY_COLUMNS
 from cellweave.plans.parallelism import shuffle_width
 
 # The largest side length whose square fits into 64 bits.
@@ -62,22 +62,26 @@ def _on_side(side: str, where: str) -> Column:
 
 def with_grid_sizing(counts: DataFrame) -> DataFrame:
     """Add what follows from ``n``, ``a_ct`` and ``b_ct``: density, grid and entries per block."""
+    return counts.withColumns(_sizing_columns())
+
+
+@cache
+def _sizing_columns() -> dict[str, Column]:
+    """Building these takes hundreds of calls into the JVM, and a sweep needs them for every run."""
     n, entries = F.col("n"), F.col("a_ct") + F.col("b_ct")
     g = blocks_per_axis(entries).cast("long")
     loader_g = loader_blocks_per_axis(entries).cast("long")
-    return counts.withColumns(
-        {
-            "nn": n * n,
-            "d": entries / (2.0 * (n * n)),
-            "g": g,
-            "grp_size": ceil_div(n, g),
-            "gg": g * g,
-            "dnn": nearest_div(entries, 2),
-            "dnn_gg": nearest_div(entries, 2 * g * g),
-            "gen_g": loader_g,
-            "gen_grp_size": ceil_div(n, loader_g),
-        }
-    )
+    return {
+        "nn": n * n,
+        "d": entries / (2.0 * (n * n)),
+        "g": g,
+        "grp_size": ceil_div(n, g),
+        "gg": g * g,
+        "dnn": nearest_div(entries, 2),
+        "dnn_gg": nearest_div(entries, 2 * g * g),
+        "gen_g": loader_g,
+        "gen_grp_size": ceil_div(n, loader_g),
+    }
 
 
 def pair_profile(operands: DataFrame, n: int) -> DataFrame:
@@ -118,62 +122,40 @@ def block_inputs(operands: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def block_products(operands: DataFrame, grid: Grid) -> DataFrame:
-    """Each block's non-zero partial sums. A term's block follows from its three indices."""
-    return _partial_sums(product_terms(one_side(operands, "A"), one_side(operands, "B")), grid)
-
-
-def _partial_sums(terms: DataFrame, grid: Grid) -> DataFrame:
-    partials = sum_terms(terms.withColumn("bj", band(F.col("inner_idx"), grid.block_side)), ["bj"])
-    return partials.select(
-        outer_block(F.col("row_idx"), grid.block_side).alias("bi"),
-        "bj",
-        outer_block(F.col("col_idx"), grid.block_side).alias("bk"),
-        *ENTRY_COLUMNS,
-    )
-
-
-def multiply_blocked(operands: DataFrame, grid: Grid) -> DataFrame:
-    """The product as the sum of the blocks' partial sums; no entry is copied for it.
-
-    All bands of a product cell go to one partition, so one shuffle serves both sums.
-    """
-    terms = product_terms(one_side(operands, "A"), one_side(operands, "B"))
-    return sum_entries(_partial_sums(terms.repartition(*COORDINATES), grid))
-
-
-def block_load(tiled: DataFrame, g: Column | int, by: Sequence[str] = ()) -> DataFrame:
+def block_load(
+    tiled: DataFrame, g: Column | int, by: Sequence[str] = (), **also: Column
+) -> DataFrame:
     """What ``block_inputs`` would hold, from entries that went through ``assign_blocks``.
 
     Gives ``records``, occupied ``blocks``, the floored mean ``grp_cnt_avg`` and ``max_records``. No
     copy is made: p tiles of A and q tiles of B in one band occupy (g+1)(p+q) - pq blocks, and the
     fullest of them joins the fullest tile of each side. A column ``g`` must be one of ``by``.
+
+    ``also`` names counts or sums to take along. Rows without a ``side`` enter only those.
     """
     copies = F.lit(g) + 1
-
-    def fullest(side: str) -> Column:
-        return F.max(F.when(F.col("side") == side, F.col("count")).otherwise(0))
-
-    p, q = (F.count_if(F.col("side") == side) for side in "AB")
+    p, q = (f"count_if(side = '{side}')" for side in "AB")
+    fullest = " + ".join(f"max(if(side = '{side}', entries, 0))" for side in "AB")
     bands = (
         tiled.groupBy(*by, "band", "side", "outer_block")
-        .count()
+        .agg(F.expr("count(side) AS entries"), *(x.alias(name) for name, x in also.items()))
         .groupBy(*by, "band")
         .agg(
-            (F.sum("count") * copies).alias("records"),
-            (copies * (p + q) - p * q).alias("blocks"),
-            (fullest("A") + fullest("B")).alias("max_records"),
+            (F.sum("entries") * copies).alias("records"),
+            (copies * F.expr(f"{p} + {q}") - F.expr(f"{p} * {q}")).alias("blocks"),
+            F.expr(f"{fullest} AS max_records"),
+            *(F.expr(f"sum({name}) AS {name}") for name in also),
         )
     )
-    records, blocks = F.sum("records"), F.sum("blocks")
     totals = {
-        "records": records,
-        "blocks": blocks,
-        "grp_cnt_avg": floor_div(records, blocks),
-        "max_records": F.max("max_records"),
+        "records": "sum(records)",
+        "blocks": "sum(blocks)",
+        "grp_cnt_avg": "sum(records) div nullif(sum(blocks), 0)",
+        "max_records": "max(max_records)",
+        **{name: f"sum({name})" for name in also},
     }
     return bands.groupBy(*by).agg(
-        *(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items())
+        *(F.expr(f"coalesce({total}, 0) AS {name}") for name, total in totals.items())
     )
 
 

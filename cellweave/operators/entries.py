@@ -29,14 +29,14 @@ def to_entries(
 ) -> DataFrame:
     """Read any table as a matrix. Whole values become 64-bit integers and others doubles."""
     picked = records.select(row, col, val).toDF(*ENTRY_COLUMNS)
-    types = ("long", "long", "long" if _has_whole_values(picked) else "double")
+    types = ("long", "long", "long" if has_whole_values(picked) else "double")
     return picked.select(*(F.col(name).cast(kind) for name, kind in zip(ENTRY_COLUMNS, types)))
 
 
 def usable(entries: DataFrame) -> DataFrame:
     """Leave out entries with a null, NaN or infinity."""
     complete = entries.where(is_complete())
-    return complete if _has_whole_values(entries) else complete.where(is_finite("val"))
+    return complete if has_whole_values(entries) else complete.where(is_finite("val"))
 
 
 def within(entries: DataFrame, n: int) -> DataFrame:
@@ -126,5 +126,5 @@ def combine_elementwise(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def _has_whole_values(entries: DataFrame) -> bool:
+def has_whole_values(entries: DataFrame) -> bool:
     return isinstance(entries.schema["val"].dataType, IntegralType)

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from cellweave.operators.entries import (
     COORDINATES,
     drop_zeros,
+    has_whole_values,
     stack,
     sum_entries,
     transpose,
     usable,
 )
 from cellweave.plans.ordering import leading_rows
+from cellweave.plans.parallelism import shuffle_width
 from cellweave.plans.scratch import staged
 from cellweave.plans.skew import HotKeys
 
@@ -47,8 +49,15 @@ def pair_cells(
 
 
 def product_terms(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``pair_cells`` for raw entries."""
-    hot = hot_inner_indices(a, b, by)
+    """``pair_cells`` for raw entries. Where no key can gather, one shuffle serves several steps."""
+    hot, spark = hot_inner_indices(a, b, by), a.sparkSession
+    if hot.small_left and hot.small_right:
+        # A row has at most as many terms as B has cells, and they never leave the row's task.
+        width = min(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+        rows = as_left(sum_entries(a.repartition(width, *by, "row_idx"), by), by)
+        return hot.join_split(rows, F.broadcast(as_right(sum_entries(b, by), by)))
+    if hot.splits is None and not hot.small_right:
+        a, b = a.repartition(*by, "col_idx"), b.repartition(*by, "row_idx")
     return pair_cells(sum_entries(a, by), sum_entries(b, by), by, hot)
 
 
@@ -71,6 +80,11 @@ def multiply(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sum_terms(product_terms(a, b, by), by)
 
 
+def product_type(a: DataFrame, b: DataFrame) -> str:
+    """The type in which the values of A*B are stored: 'long' or 'double'."""
+    return "long" if has_whole_values(a) and has_whole_values(b) else "double"
+
+
 def multiply_cells(a: DataFrame, b: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``multiply`` for operands that are cells already, which saves a shuffle of each."""
     return sum_terms(pair_cells(a, b, by), by)

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -48,6 +50,9 @@ def concurrently(
 
     The first failure is raised once the running actions have ended; waiting ones are dropped.
     """
-    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+    # Each action needs its own copy of the job properties, and stays in the caller's scratch scope.
+    inheriting = [
+        partial(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+    ]
     with ThreadPoolExecutor(at_once) as pool:
         return list(pool.map(lambda action: action(), inheriting))

@@ -45,7 +45,7 @@ def scratch_location(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that this thread makes within the block when it ends."""
+    """Remove the scratch tables that are made within the block when it ends."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     token = _scope_folder.set(folder.location)
     try:

@@ -37,6 +37,17 @@ def piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
 
 
+def probe_fraction(spark: SparkSession) -> float:
+    """The share of a key's occurrences from which a piece's worth of work can be told."""
+    return min(1.0, 6 / math.sqrt(piece_rows(spark)))
+
+
+def cut_in_proportion(pieces: int, left_rows: float, right_rows: float) -> tuple[int, int]:
+    """Numbers of left and of right groups that make ``pieces`` pairs and copy the fewest rows."""
+    right = min(pieces, max(1, int(math.sqrt(pieces * right_rows / max(left_rows, 1)))))
+    return math.ceil(pieces / right), right
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """How to split the hot keys of one join. It shapes the plan and never changes the result."""
@@ -146,7 +157,7 @@ def _plan_splits(keys: Sequence[str], inputs: Sequence[DataFrame]) -> DataFrame
     piece, tasks = piece_rows(spark), shuffle_width(spark)
     largest, total = measured(
         lambda per_key: per_key.where(f"work > {piece}").orderBy(F.desc("work")).take(MAX_HOT_KEYS),
-        _estimate_work(keys, inputs, fraction=min(1.0, 6 / math.sqrt(piece))),
+        _estimate_work(keys, inputs, probe_fraction(spark)),
         work=F.sum("work"),
     )
     limit = min((total["work"] or 0) / tasks, _PIECES_PER_TASK * piece)
@@ -156,9 +167,7 @@ def _plan_splits(keys: Sequence[str], inputs: Sequence[DataFrame]) -> DataFrame
 
     def groups(key: Row) -> tuple[int, int]:
         pieces = min(math.ceil(key.work / piece), _PIECES_PER_TASK * tasks)
-        # Cutting each side in proportion to its size copies the fewest rows.
-        right = min(pieces, max(1, int(math.sqrt(pieces * key.right_rows / key.left_rows))))
-        return math.ceil(pieces / right), right
+        return cut_in_proportion(pieces, key.left_rows, key.right_rows)
 
     left_groups, right_groups = zip(*map(groups, hot))
     key_columns = {name: [key[name] for key in hot] for name in keys}

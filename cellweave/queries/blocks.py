@@ -4,8 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellweave.operators import blocks
-from cellweave.operators.entries import ENTRY_COLUMNS, sides
+from cellweave.operators import blocked, blocks
+from cellweave.operators.entries import ENTRY_COLUMNS, sides, sum_entries
 from cellweave.queries.inputs import SIZED_OPERANDS, sized_operands
 
 
@@ -64,7 +64,7 @@ BLOCK_INPUTS_SQL = f"WITH {_GRID} SELECT * FROM copies"
 
 def block_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each block's non-zero partial sums of the product."""
-    return blocks.block_products(*_on_grid(spark, data_dir))
+    return blocked.block_products(*_on_grid(spark, data_dir))
 
 
 BLOCK_PRODUCTS_SQL = f"""
@@ -77,7 +77,12 @@ GROUP BY ALL HAVING sum(x.val * y.val) <> 0"""
 
 def multiply_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product of the entries that fit the registered size, summed from the blocks."""
-    return blocks.multiply_blocked(*_on_grid(spark, data_dir))
+    return blocked.multiply_blocked(*_on_grid(spark, data_dir))
+
+
+def multiply_block_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product at the registered size, with each block multiplied from its own copies."""
+    return sum_entries(blocked.block_sums(blocks.block_inputs(*_on_grid(spark, data_dir))))
 
 
 MULTIPLY_BLOCKED_SQL = f"WITH {SIZED_OPERANDS} SELECT * FROM c"

@@ -49,7 +49,8 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     if key not in known:
         session = spark.newSession()
         for name, value in wanted.items() - session.conf.getAll.items():
-            session.conf.set(name, value)
+            # A builder may have given the caller settings that ``conf.set`` would refuse.
+            session._jconf.setConfString(name, value)
         known[key] = session
     return known[key]
 

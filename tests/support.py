@@ -145,3 +145,23 @@ def lose_executor_data(spark):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     for cached in context.getPersistentRDDs():
         environment.blockManager().master().removeRdd(cached, True)
+
+
+def scanned_rows(result):
+    """The rows that the file scans of a plan without shuffles decode, before any filter."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    scans = execution.executedPlan().collectLeaves()
+    return sum(scans.apply(at).longMetric("numOutputRows").value() for at in range(scans.size()))
+
+
+def shuffled_rows(result):
+    """The rows that cross each shuffle of a plan that is not adaptive, the last shuffle first."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    steps, counts = [execution.executedPlan()], []
+    for step in steps:
+        steps.extend(step.children().apply(at) for at in range(step.children().size()))
+        if step.nodeName() == "Exchange":
+            counts.append(step.longMetric("shuffleRecordsWritten").value())
+    return counts

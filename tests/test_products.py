@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import ArithmeticException
 
-from cellweave.operators import blocks
+from cellweave.operators import blocked, blocks
 from cellweave.operators.entries import sides
 from cellweave.operators.masked import masked_product
 from cellweave.operators.products import multiply, multiply_chain
@@ -57,7 +57,7 @@ def test_hand_worked_cases(spark, case):
     grid = blocks.Grid.fit(both, n)
     assert (grid.g, grid.block_side) == (1, n)
     assert rows_of(multiply(a, b)) == product
-    assert blocks.block_products(both, grid).count() == partials
+    assert blocked.block_products(both, grid).count() == partials
     assert blocks.block_load(blocks.assign_blocks(both, n), 1).first()[:3] == load
 
 
@@ -65,7 +65,7 @@ def test_hand_worked_cases(spark, case):
 @given(a=small_entries, b=small_entries, g=st.integers(1, 8))
 def test_any_grid_gives_the_same_product_and_a_true_load(spark, a, b, g):
     both, grid = sides(frame(spark, a), frame(spark, b)), blocks.Grid(7, g)
-    assert rows_of(blocks.multiply_blocked(both, grid)) == as_rows(product_of(a, b))
+    assert rows_of(blocked.multiply_blocked(both, grid)) == as_rows(product_of(a, b))
     held = Counter(copy[:3] for copy in rows_of(blocks.block_inputs(both, grid)))
     load = blocks.block_load(blocks.assign_blocks(both, grid.block_side), g).first()
     assert (load.records, load.blocks) == (held.total(), len(held))
@@ -78,6 +78,16 @@ def test_an_index_that_is_hot_in_both_operands(spark, tiny_pieces):
     assert rows_of(multiply(frame(spark, a), frame(spark, b))) == as_rows(product_of(a, b))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_product_without_hot_keys_shuffles_each_operand_once(spark, broadcast_limit):
+    a, b = random_entries(1, 200, 30), random_entries(2, 200, 30)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        product = multiply(frame(spark, a), frame(spark, b))
+        terms_move = broadcast_limit == "-1"
+        assert executed_plan(product).count("Exchange hashpartitioning") == 2 + terms_move
+        assert rows_of(product) == as_rows(product_of(a, b))
+
+
 def test_integers_stay_exact_until_they_overflow(spark):
     largest, beyond = (frame(spark, [(1, 1, val)]) for val in (3_037_000_499, 4_000_000_000))
     assert rows_of(multiply(largest, largest)) == [(1, 1, 3_037_000_499**2)]

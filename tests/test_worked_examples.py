@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cellweave.operators import blocks, documents, history, products, profiles, trials
+from cellweave.operators import blocked, blocks, documents, history, products, profiles, trials
 from cellweave.operators.entries import sides
 from cellweave.queries import streams
 from cellweave.sources.schemas import RAW_DOCUMENT, RUN_RECORD
@@ -80,7 +80,7 @@ def test_draws_are_sorted_out_before_they_are_shuffled(spark, awkward_dir):
 
 
 def test_one_shuffle_serves_both_sums_of_a_blocked_product(spark):
-    product = blocks.multiply_blocked(sides(frame(spark, A), frame(spark, B)), blocks.Grid(9, 2))
+    product = blocked.multiply_blocked(sides(frame(spark, A), frame(spark, B)), blocks.Grid(9, 2))
     after_join, _ = re.split(r"\w+Join", executed_plan(product), maxsplit=1)
     assert after_join.count("Exchange") == 1 and rows_of(product) == [(1, 2, 10)]
 
