@@ -5,16 +5,19 @@ from cellweave.operators.products import multiply, multiply_chain
 from cellweave.operators.profiles import matrix_profile
 from cellweave.operators.trials import random_matrix
 from cellweave.session import build_session
-from cellweave.sources.matrices import read_matrix, write_matrix
+from cellweave.sources.matrices import MatrixSink, read_matrix, write_matrix
+from cellweave.sources.operands import read_entries
 from cellweave.sources.workspace import Workspace
 
 __all__ = [
+    "MatrixSink",
     "Workspace",
     "build_session",
     "matrix_profile",
     "multiply",
     "multiply_chain",
     "random_matrix",
+    "read_entries",
     "read_matrix",
     "sum_entries",
     "to_entries",

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellweave import queries
 from cellweave.functions.randomness import DEFAULT_SEED
-from cellweave.jobs import loading, multiply, records, sweep
+from cellweave.jobs import accumulating, loading, multiply, records, sweep
 from cellweave.queries.inputs import operands, registered_size
 from cellweave.session import build_session
+from cellweave.sources.matrices import MatrixSink
 from cellweave.sources.tables import read_table, read_tables, stream_table, table_location
 from cellweave.sources.workspace import Workspace
 from cellweave.streaming import matching, monitoring, products
@@ -72,13 +73,22 @@ def _parser() -> argparse.ArgumentParser:
 
     product = command("multiply", "multiply matrix_a by matrix_b and record the run")
     product.add_argument("--operands", nargs=2, metavar=("A", "B"), help="other operands to read")
-    product.add_argument("--option", action="append", default=[], help="KEY=VALUE for the format")
     stored = command("multiply-stored", "multiply what a load or a sweep has stored", reads=False)
     chain = command("load-multiply", "load bulk requests and multiply the loaded operands")
     for multiplying in (product, stored, chain):
         multiplying.add_argument("--run-id", help="makes the run safe to repeat")
         multiplying.add_argument("--format", default="parquet", help="the operands' data source")
         multiplying.add_argument("--value-type", choices=("long", "double"), default="long")
+        multiplying.add_argument("--option", action="append", help="KEY=VALUE for the data source")
+        multiplying.add_argument("--product", help="where the product goes, if not the workspace")
+        multiplying.add_argument("--product-format", help="its data source, if not the operands'")
+        multiplying.add_argument("--product-option", action="append", help="its own KEY=VALUE")
+        multiplying.add_argument(
+            "--product-mode", default="errorifexists", help="Spark's save mode for a connector"
+        )
+    staged = command("multiply-in-stages", "multiply matrix_a by matrix_b in resumable stages")
+    staged.add_argument("--run-id", required=True, help="names the product, and resumes it")
+    staged.add_argument("--stages", type=int, default=8)
     sizes = command("sweep", "draw, multiply and record at a range of sizes", reads=False)
     sizes.add_argument("--sizes", type=int, nargs="+", default=sweep.DEFAULT_SIZES)
     sizes.add_argument("--elem-max", type=int, default=10, help="limit of the drawn values")
@@ -94,6 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", "split the operands into sound rows and a quarantine")
     command("replay", "multiply and record the trials from their recorded draws")
     command("register", "upsert the parameter records, the newest of which sizes a multiply")
+    history = command("import-history", "take over parameter and run logs, period by period")
+    history.add_argument("--source", default="history", help="tells several logs apart")
     command("bulk-load", "load bulk requests into named matrices")
     command("bulk-export", "turn the write log into bulk requests")
     command("apply-writes", "upsert the write log into the stored operands")
@@ -103,6 +115,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _options(pairs: Sequence[str] | None) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in pairs or [])
+
+
+def _sink(args: argparse.Namespace) -> MatrixSink | None:
+    """A product in the operands' data source also has their options, unless it overrides them."""
+    if not args.product:
+        return None
+    options = _options(None if args.product_format else args.option) | _options(args.product_option)
+    return MatrixSink(args.product, args.product_format or args.format, options, args.product_mode)
+
+
 def _run_job(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
     spark = workspace.spark
 
@@ -110,14 +134,17 @@ def _run_job(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
         return read_tables(spark, args.data, *names)
 
     def run_settings() -> tuple:
-        return args.nodes, args.run_id, args.format, args.value_type
+        options = _options(args.option)
+        return args.nodes, args.run_id, args.format, args.value_type, options, _sink(args)
 
     match args.command:
         case "multiply":
             a, b, params = (table_location(args.data, t) for t in _MULTIPLY_TABLES)
             locations = *(args.operands or (a, b)), params, args.workspace
-            options = dict(option.split("=", 1) for option in args.option)
-            return multiply.multiply_job(spark, *locations, *run_settings(), options)
+            return multiply.multiply_job(spark, *locations, *run_settings())
+        case "multiply-in-stages":
+            a, b = operands(spark, args.data)
+            return accumulating.multiply_in_stages(workspace, a, b, args.run_id, args.stages)
         case "multiply-stored":
             return multiply.multiply_stored(workspace, *run_settings())
         case "load-multiply":
@@ -139,6 +166,10 @@ def _run_job(workspace: Workspace, args: argparse.Namespace) -> DataFrame:
         case "register":
             records.register_params(workspace, *tables("run_params"))
             return records.params_table(workspace).read()
+        case "import-history":
+            logs = tables("run_params", "run_results")
+            imported = records.import_history_job(workspace, *logs, args.source)
+            return imported.groupBy("write_label").count()
         case "bulk-load":
             loaded = loading.bulk_load_job(workspace, *tables("bulk_requests"))
             loading.store_loaded_operands(workspace, workspace.matrices())

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from cellweave.operators.documents import latest_documents, parse_bulk_requests, to_bulk_requests
 from cellweave.operators.entries import is_complete
 from cellweave.operators.writes import (
+    CELL_ORDER,
     INNER_INDEX,
+    NAMED_CELL,
+    cell_keys,
     current_cells,
     effective_writes,
     latest_entries,
@@ -17,24 +20,44 @@ from cellweave.operators.writes import (
 )
 from cellweave.plans.parallelism import concurrently
 from cellweave.plans.scratch import staged, staged_with_count
+from cellweave.plans.skew import lookup
 from cellweave.sources.matrices import MatrixStore
-from cellweave.sources.parted import PartedTable
 from cellweave.sources.schemas import CELL_WRITE, ENTRY, LEFT_MATRIX, RIGHT_MATRIX
-from cellweave.sources.stored import APPENDS_BEFORE_COMPACTION, StoredTable
+from cellweave.sources.sorted_tables import SortedTable
+from cellweave.sources.stored import StoredTable
 from cellweave.sources.workspace import Workspace
 
 BAD_ITEM = "request_id long, position long, status string, raw string"
 
 
-def cells_table(workspace: Workspace, name: str) -> PartedTable:
+def cells_table(workspace: Workspace, name: str = "operands") -> SortedTable:
     """Cells of named matrices, each with the ``seq`` of the write that gave its value.
 
-    A cell lies in the same part as all those that it multiplies with.
+    Single cells, whole columns of 'matrix-a' and whole rows of other matrices are cheap to find.
     """
-    location, schema = workspace.table_location(name), f"matrix_name string, {ENTRY}, seq long"
-    return PartedTable(
-        workspace.spark, location, schema, merge=current_cells, parted_on=INNER_INDEX
-    )
+    schema = f"matrix_name string, {ENTRY}, seq long"
+    return workspace.sorted_table(name, schema, merge=current_cells, order=CELL_ORDER)
+
+
+def look_up_cells(table: SortedTable, wanted: DataFrame) -> DataFrame:
+    """The current ``val`` and ``seq`` of those of the ``wanted`` named cells that are stored."""
+    wanted = wanted.select(*NAMED_CELL).distinct()
+    versions = table.read_near(cell_keys(wanted))
+    return current_cells(versions.join(wanted, list(NAMED_CELL), "left_semi"))
+
+
+def look_up_lines(table: SortedTable, wanted: DataFrame) -> DataFrame:
+    """The current cells in the columns of 'matrix-a' and rows of 'matrix-b' at each ``idx``."""
+    names = F.explode(F.lit([LEFT_MATRIX, RIGHT_MATRIX])).alias("matrix_name")
+    lines = staged(wanted.select(names, "idx").distinct())
+    versions = table.read_near(lines).withColumn("idx", F.expr(INNER_INDEX))
+    return current_cells(lookup(versions, lines, lines.columns, "left_semi"))
+
+
+def pending_changes(table: SortedTable, log: DataFrame) -> DataFrame:
+    """The ``effective_writes`` of a log, read off the stored pages that can hold its cells."""
+    latest = staged(latest_entries(log, ["matrix_name"]))
+    return effective_writes(table.read_near(cell_keys(latest)), latest)
 
 
 def bad_writes_table(workspace: Workspace) -> StoredTable:
@@ -49,22 +72,19 @@ def apply_writes_job(
 
     Logs may come in any order and more than once. Writes with a null go to ``bad_writes_table``.
     """
-    table = cells_table(workspace, "operands")
+    table, quarantine = cells_table(workspace), bad_writes_table(workspace)
     concurrently(
         workspace.spark,
         [
             partial(table.initialize, named_operands(a, b)),
-            partial(bad_writes_table(workspace).append, writes.where(~is_complete()).distinct()),
+            partial(quarantine.append, writes.where(~is_complete()).distinct()),
         ],
     )
-    log = operand_rows(writes)
-    versions = table.read_unmerged(table.parts_of(log))
-    effective, count = staged_with_count(
-        effective_writes(versions, latest_entries(log, ["matrix_name"]))
-    )
+    effective, count = staged_with_count(pending_changes(table, operand_rows(writes)))
     if count:
         table.append(effective)
-        table.compact(beyond=APPENDS_BEFORE_COMPACTION)
+    for grown in (table, quarantine):
+        grown.compact_tiers()
     return table.read()
 
 

@@ -28,6 +28,9 @@ NAMED_CELL = ("matrix_name", *COORDINATES)
 # SQL for the index at which a named cell meets those of the other operand.
 INNER_INDEX = f"if(matrix_name = '{LEFT_MATRIX}', col_idx, row_idx)"
 
+# An order of named cells in which all those that multiply with one cell lie together.
+CELL_ORDER = ("matrix_name", INNER_INDEX, *COORDINATES)
+
 
 def latest_entries(log: DataFrame, by: Sequence[str] = (), **also: Column) -> DataFrame:
     """Per cell, ``val`` and ``seq`` of its last write; ``also`` names further aggregates."""
@@ -62,6 +65,17 @@ def current_cells(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*NAMED_CELL).agg(val.alias("val"), F.max("seq").alias("seq"))
 
 
+def cell_keys(cells: DataFrame) -> DataFrame:
+    """Where named cells stand in the ``CELL_ORDER``."""
+    return cells.selectExpr(*CELL_ORDER)
+
+
+def partner_keys(cells: DataFrame) -> DataFrame:
+    """Where the lines of the other operand that these cells multiply with stand in that order."""
+    other = f"if(matrix_name = '{LEFT_MATRIX}', '{RIGHT_MATRIX}', '{LEFT_MATRIX}')"
+    return cells.selectExpr(other, INNER_INDEX)
+
+
 def effective_writes(versions: DataFrame, latest: DataFrame) -> DataFrame:
     """Those of the ``latest`` writes per cell that are newer than all stored ``versions`` of it.
 

@@ -49,6 +49,25 @@ SELECT elap_sec, time_ms, nodes, g, n, d, nn, gg, dnn, dnn_gg, a_den, b_den, c_d
 FROM run_results"""
 
 
+def import_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import both logs by 30-day periods, several at once, and count each period's runs by size."""
+    workspace = scratch_workspace(spark)
+    logs = read_tables(spark, data_dir, "run_params", "run_results")
+    imported = records.import_history_job(workspace, *logs)
+    counts = imported.groupBy("write_label", "n").agg(F.count("*").alias("runs"))
+    registered = records.params_table(workspace).read().selectExpr("n", "time_ms AS registered_ms")
+    return counts.join(registered, "n", "left")
+
+
+IMPORTED_RUNS_SQL = f"""
+SELECT n, 'history-' || start || '-' || (start + {records.IMPORT_PERIOD_MS}) AS write_label,
+       count(*) AS runs, registered_ms
+FROM (SELECT n, {records.IMPORT_PERIOD_MS} * floor(time_ms / {records.IMPORT_PERIOD_MS})::BIGINT
+                AS start FROM run_results)
+LEFT JOIN (SELECT n, max(time_ms) AS registered_ms FROM run_params GROUP BY n) USING (n)
+GROUP BY ALL"""
+
+
 def run_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time, fill-in and speedup over one node, by size and cluster size."""
     return history.scaling_report(read_table(spark, data_dir, "run_results"))

@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from cellweave.jobs import loading, multiply
 from cellweave.operators import documents, writes
 from cellweave.operators.entries import ENTRY_COLUMNS
+from cellweave.operators.vectors import named_vector
 from cellweave.queries.inputs import (
     COMPLETE,
     IN_RANGE,
     LATEST_WRITES,
+    OPERANDS,
     SIZE,
     WRITTEN_OPERANDS,
+    operands,
     registered_size,
     scratch_workspace,
 )
 from cellweave.sources.schemas import PRODUCT_MATRIX
+from cellweave.sources.sorted_tables import SortedTable
 from cellweave.sources.tables import read_table, read_tables
 
 # The entry in a JSON value called doc.
@@ -95,6 +99,15 @@ def load_multiply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.matrices().read(PRODUCT_MATRIX)
 
 
+def load_multiply_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and multiply in a store of compressed JSON, which gets the product as well."""
+    workspace = scratch_workspace(spark)
+    storage = {"format": "json", "options": {"compression": "gzip"}}
+    requests, params = read_tables(spark, data_dir, "bulk_requests", "run_params")
+    multiply.load_multiply_job(workspace, requests, params, **storage)
+    return workspace.matrices(**storage).read(PRODUCT_MATRIX)
+
+
 LOADED_PRODUCT_SQL = f"""
 WITH {SIZE}, entries AS (FROM ({BULK_LOAD_SQL}), size WHERE {IN_RANGE}) {_NAMED_PRODUCT}"""
 
@@ -131,3 +144,33 @@ def apply_writes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPLY_WRITES_SQL = f"WITH {WRITTEN_OPERANDS} SELECT * FROM written"
+
+
+def look_up_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store A and B, and fetch the cells that the write log names and they hold."""
+    table, log = _stored_operands(spark, data_dir), read_table(spark, data_dir, "cell_writes")
+    return loading.look_up_cells(table, log).drop("seq")
+
+
+NAMED_CELLS_SQL = f"""
+WITH {OPERANDS}
+SELECT * FROM (SELECT 'matrix-' || lower(side) AS matrix_name, row_idx, col_idx, val FROM cells)
+SEMI JOIN cell_writes USING (matrix_name, row_idx, col_idx)"""
+
+
+def look_up_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store A and B, and fetch the columns of A and the rows of B at the 'start' indices."""
+    starts = named_vector(read_table(spark, data_dir, "vector_cells"), "start")
+    return loading.look_up_lines(_stored_operands(spark, data_dir), starts).drop("seq")
+
+
+START_LINES_SQL = f"""
+WITH {OPERANDS}
+SELECT 'matrix-' || lower(side) AS matrix_name, row_idx, col_idx, val FROM cells
+WHERE if(side = 'A', col_idx, row_idx) IN (SELECT idx FROM vector_cells WHERE vec_name = 'start')"""
+
+
+def _stored_operands(spark: SparkSession, data_dir: str) -> SortedTable:
+    table = loading.cells_table(scratch_workspace(spark))
+    table.initialize(writes.named_operands(*operands(spark, data_dir)))
+    return table

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweave.jobs import accumulating
 from cellweave.jobs import multiply as jobs
 from cellweave.operators import masked, products, vectors, writes
 from cellweave.operators.entries import sum_entries, to_entries
@@ -31,6 +32,12 @@ def multiply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.multiply_job(spark, *inputs, scratch_workspace(spark).location)
 
 
+def multiply_in_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A*B, stored stage by stage, so that a stop costs one stage and no shuffle has all terms."""
+    a, b = operands(spark, data_dir)
+    return accumulating.multiply_in_stages(scratch_workspace(spark), a, b, run_id="a-times-b")
+
+
 def multiply_real(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real-valued matrix times B; only cells that are exactly 0 are left out."""
     return products.multiply(*read_tables(spark, data_dir, "matrix_real", "matrix_b"))
@@ -92,10 +99,10 @@ FROM a LEFT JOIN terms USING (row_idx, col_idx) GROUP BY ALL"""
 def multiply_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of A, add A*B into it once, and read it back."""
     a, b = operands(spark, data_dir)
-    store = scratch_workspace(spark).matrices()
-    store.replace(PRODUCT_MATRIX, sum_entries(a), id_base=1)
-    jobs.accumulate_product(store, PRODUCT_MATRIX, a, b, update_id="a-times-b")
-    return store.read(PRODUCT_MATRIX).drop("doc_id")
+    total = accumulating.summed_table(scratch_workspace(spark), PRODUCT_MATRIX)
+    total.initialize(sum_entries(a))
+    accumulating.accumulate_product(total, a, b, update_id="a-times-b")
+    return total.read()
 
 
 MULTIPLY_ACCUMULATE_SQL = f"""

@@ -30,6 +30,26 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return [child.rpartition("/")[2] for child in listing.split("\n") if child]
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files in a folder and below it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new, small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as file:
+        return file.readAllBytes().decode()
+
+
 def parquet_rows(spark: SparkSession, files: Iterable[str]) -> int:
     """The number of rows that the footers of Parquet files, given as URIs, state."""
     path, uri, source, reader = (

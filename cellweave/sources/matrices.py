@@ -1,17 +1,18 @@
 """Matrices stored as documents ``{id, row, col, val}``, one per entry."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType
 
 from cellweave.functions.documents import FIELDS, cell_id
-from cellweave.sources.stored import StoredTable, data_locations, plain_name
+from cellweave.sources.listing import Listing
+from cellweave.sources.operands import is_file_format
+from cellweave.sources.stored import StoredTable, plain_name
 
 _STORED_NAMES = {"doc_id": "id", **FIELDS}
-_COLUMN_NAMES = {field: column for column, field in _STORED_NAMES.items()}
-_FILE_FORMATS = ("csv", "json", "orc", "parquet")
+_COLUMN_NAMES = {stored: column for column, stored in _STORED_NAMES.items()}
 
 
 def to_documents(entries: DataFrame, id_base: int = 1) -> DataFrame:
@@ -31,30 +32,6 @@ def read_matrix(
     return reader.load(location).withColumnsRenamed(_COLUMN_NAMES)
 
 
-def read_entries(
-    spark: SparkSession, location: str, format: str = "parquet", value_type: str = "long", **options
-) -> DataFrame:
-    """Scan a table of entries, a source of cell documents, or a stored matrix, as entries.
-
-    A declared schema would read missing fields as nulls, and so as an empty matrix. The fields are
-    therefore looked up first, and their absence raises, as do real values declared as 'long'. In
-    text, a field that is no number of its type reads as null.
-    """
-    source = data_locations(spark, location) if format in _FILE_FORMATS else location
-    found = spark.read.load(source, format, **options)
-    if not found.columns and found.isEmpty():
-        found = found.withColumns(dict.fromkeys(FIELDS, F.lit(None)))
-    if not FIELDS.keys() <= set(found.columns):
-        found = found.drop("row_idx", "col_idx").withColumnsRenamed(_COLUMN_NAMES)
-    if not FIELDS.keys() <= set(found.columns):
-        raise ValueError(f"{location} has neither row_idx, col_idx, val nor row, col, val.")
-    declared = dict(zip(FIELDS, ("long", "long", value_type)))
-    for name, kind in declared.items():
-        if kind == "long" and isinstance(found.schema[name].dataType, FractionalType):
-            raise TypeError(f"{name} is declared as an integer, but {location} holds real values.")
-    return found.select(*(F.col(name).try_cast(kind) for name, kind in declared.items()))
-
-
 def write_matrix(
     entries: DataFrame,
     location: str,
@@ -64,8 +41,41 @@ def write_matrix(
     **options,
 ) -> None:
     """Write entries as cell documents to any Spark data source, in Spark's save ``mode``."""
-    documents = to_documents(entries.select(*FIELDS), id_base).withColumnsRenamed(_STORED_NAMES)
-    documents.write.format(format).mode(mode).options(**options).save(location)
+    _as_stored(entries, id_base).write.format(format).mode(mode).options(**options).save(location)
+
+
+def _as_stored(entries: DataFrame, id_base: int) -> DataFrame:
+    return to_documents(entries.select(*FIELDS), id_base).withColumnsRenamed(_STORED_NAMES)
+
+
+@dataclass(frozen=True)
+class MatrixSink:
+    """A place for one matrix in any Spark data source, whose writer gets the ``options``.
+
+    In a file format it is a stored table: each write replaces it as a whole, and deletes nothing.
+    A connector gets Spark's save ``mode``, so it replaces what it holds only if told 'overwrite'.
+    """
+
+    location: str
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    mode: str = "errorifexists"
+    listings: dict[str, Listing] | None = field(default=None, compare=False, repr=False)
+
+    @property
+    def is_atomic(self) -> bool:
+        """Whether a write that is stopped is known to leave the earlier matrix whole."""
+        return is_file_format(self.format)
+
+    def write(self, entries: DataFrame, id_base: int = 1) -> None:
+        """Write entries as cell documents."""
+        documents = _as_stored(entries, id_base)
+        if self.is_atomic:
+            layout = entries.sparkSession, self.location, documents.schema.toDDL(), self.format
+            StoredTable(*layout, options=self.options, listings=self.listings).replace(documents)
+        else:
+            writer = documents.write.format(self.format).options(**self.options)
+            writer.mode(self.mode).save(self.location)
 
 
 @dataclass(frozen=True)
@@ -73,6 +83,7 @@ class MatrixStore:
     """Named matrices under ``location``, each in its own folder and replaced as a whole.
 
     ``by`` names 64-bit key columns for a store that holds a family of matrices under each name.
+    ``options`` and ``listings`` are those of a ``StoredTable``.
     """
 
     spark: SparkSession
@@ -80,17 +91,25 @@ class MatrixStore:
     format: str = "json"
     value_type: str = "long"
     by: tuple[str, ...] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
+    listings: dict[str, Listing] | None = field(default=None, compare=False, repr=False)
 
-    def replace(
-        self, name: str, entries: DataFrame, id_base: int = 0, label: str | None = None
-    ) -> None:
-        """Make ``entries`` the matrix, unless a write with this label has finished already."""
-        documents = to_documents(entries.select(*self.by, *FIELDS), id_base)
-        self.replace_documents(name, documents, label)
+    def __post_init__(self):
+        if not is_file_format(self.format):
+            raise ValueError(f"A store keeps files, and {self.format!r} is no file format.")
 
-    def replace_documents(self, name: str, documents: DataFrame, label: str | None = None) -> None:
+    def replace(self, name: str, entries: DataFrame, id_base: int = 0) -> None:
+        """Make ``entries`` the matrix."""
+        self.replace_documents(name, to_documents(entries.select(*self.by, *FIELDS), id_base))
+
+    def replace_documents(self, name: str, documents: DataFrame) -> None:
         """``replace`` for entries that bring their own ``doc_id``."""
-        self.table(name).replace(documents.withColumnsRenamed(_STORED_NAMES), label)
+        self.table(name).replace(documents.withColumnsRenamed(_STORED_NAMES))
+
+    def sink(self, name: str) -> MatrixSink:
+        """The matrix of this name as a place for a job's product."""
+        location = self.table(name).location
+        return MatrixSink(location, self.format, self.options, listings=self.listings)
 
     def reset(self, name: str) -> None:
         """Make the matrix empty."""
@@ -103,4 +122,5 @@ class MatrixStore:
     def table(self, name: str) -> StoredTable:
         """The stored table behind a name."""
         schema = ", ".join([*(f"{key} long" for key in self.by), _document_schema(self.value_type)])
-        return StoredTable(self.spark, f"{self.location}/{plain_name(name)}", schema, self.format)
+        layout = f"{self.location}/{plain_name(name)}", schema, self.format
+        return StoredTable(self.spark, *layout, options=self.options, listings=self.listings)

@@ -5,26 +5,28 @@ there. The table is its newest full write plus the appends after it. Overwriting
 leave half a table after a stop; here a stop leaves a folder that readers ignore.
 """
 
+import math
 import re
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructType
 
-from cellweave.sources import folders
+from cellweave.sources.listing import Listing, Write
 
 Step = Callable[[DataFrame], DataFrame]
 
-# Reading a table merges its appends, so they are folded together once there are more than this.
-APPENDS_BEFORE_COMPACTION = 32
+# Each size tier reaches this many times as far as the one before, and is merged at as many folders.
+TIER_WIDTH = 8
 
+_MERGED_FILE_BYTES = 32 << 20
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-_WRITE_FOLDER = re.compile(r"(\d{8,})-(full|append|parts)-(.+)")
+_LABEL_IN_PATH = r".*/\d{8,}-(?:append|full)-([^/]+)/"
 
 
 def plain_name(name: str) -> str:
@@ -41,26 +43,25 @@ def data_locations(spark: SparkSession, location: str) -> list[str]:
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Rows with a table's columns and types. Spark would cut fractions off without a word."""
-    for field in schema:
-        given = rows.schema[field.name].dataType
-        if isinstance(given, FractionalType) and isinstance(field.dataType, IntegralType):
-            raise TypeError(f"{field.name} is stored as an integer, but holds {given.typeName()}.")
+    for column in schema:
+        given = rows.schema[column.name].dataType
+        if isinstance(given, FractionalType) and isinstance(column.dataType, IntegralType):
+            raise TypeError(f"{column.name} is stored as an integer, but holds {given.typeName()}.")
     return rows.to(schema)
 
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    label: str
-
-
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``location``. Appends may run side by side; a full write must run alone.
+    """A table at ``location``, in a file ``format`` whose reader and writer get ``options``.
+
+    Appends and compactions may run side by side, also from several applications. A full write
+    may replace an append that overlaps it, and must not overlap another full write.
 
     ``merge`` makes it a keyed table: it folds the rows of several writes into current rows, for
-    instance by keeping the newest row per key or by adding up. An append then acts as an upsert
-    that costs only as much as its own rows.
+    instance by keeping the newest row per key or by adding up. It must give the same rows however
+    the writes are grouped. An append then acts as an upsert that costs only as much as its rows.
+
+    Every call looks at the folder afresh, unless there are ``listings`` to keep the first look in.
     """
 
     spark: SparkSession
@@ -69,6 +70,8 @@ class StoredTable:
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
     merge: Step | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+    listings: dict[str, Listing] | None = field(default=None, compare=False, repr=False)
 
     def initialize(self, rows: DataFrame) -> None:
         """Make ``rows`` the table, unless it exists already."""
@@ -90,91 +93,127 @@ class StoredTable:
         """Make the table empty."""
         self.replace(self._scan([]))
 
-    def compact(self, beyond: int = 1) -> None:
-        """Rewrite the table as one full write, if it consists of more than ``beyond`` writes."""
-        if len(self._current()) > beyond:
-            self.replace(self.read())
+    def compact(self) -> None:
+        """Merge all current folders into one."""
+        listing = self._listing()
+        if len(writes := listing.current()) > 1:
+            self._merge(listing, writes)
+
+    def compact_tiers(self, crowd: int = TIER_WIDTH) -> None:
+        """Merge folders of like size, wherever a tier has a ``crowd`` of them.
+
+        A large folder is thus left alone until the later writes amount to about its size. Both the
+        number of folders and the rewrites of a row grow with the logarithm of the table's size.
+        """
+        listing = self._listing()
+        while len(writes := listing.current()) >= crowd:
+            tiers = defaultdict(list)
+            for write in writes:
+                tiers[int(math.log(1 + listing.size(write), TIER_WIDTH))].append(write)
+            crowded = [tier for tier, members in tiers.items() if len(members) >= max(crowd, 2)]
+            if not crowded:
+                return
+            self._merge(listing, tiers[min(crowded)])
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(map(self._finished, reversed(self._attempts())))
+        return bool(self._listing().current())
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has ever finished."""
-        return bool(self._labelled(label))
+        return self._listing().has_label(label)
 
     def read(self, narrow: Step | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks the wanted keys before they are merged."""
-        writes = self._current()
-        rows = self._scan(writes)
+        locations = self.current_folders()
+        rows = self._scan(locations)
         if narrow:
             rows = narrow(rows)
-        return self.merge(rows) if self.merge and len(writes) > 1 else rows
+        return self.merge(rows) if self.merge and len(locations) > 1 else rows
 
     def read_unmerged(self) -> DataFrame:
         """The rows of all current writes, for a caller that merges only some of them."""
-        return self._scan(self._current())
+        return self._scan(self.current_folders())
+
+    def read_labelled(self, *labels: str) -> DataFrame:
+        """The current rows with the ``write_label`` they came under: all, or those of ``labels``.
+
+        Compaction keeps each row's label, except in a keyed table, whose rows it merges.
+        """
+        if self.merge:
+            raise ValueError("The rows of a keyed table belong to no single write.")
+        listing, wanted = self._listing(), set(labels)
+        holding = [
+            listing.folder(write)
+            for write in listing.current()
+            if not wanted or any(held.label in wanted for held in listing.holdings(write))
+        ]
+        rows = self._scan(holding, labelled=True)
+        return rows.where(F.col("write_label").isin(*labels)) if labels else rows
 
     def read_writes(self, *labels: str) -> DataFrame:
-        """The rows that were written under these labels."""
-        return self._scan(self._labelled(*labels))
+        """The current rows that were written under these labels."""
+        return self.read_labelled(*labels).drop("write_label")
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table now."""
-        return [self._folder(write) for write in self._current()]
+        listing = self._listing()
+        return [listing.folder(write) for write in listing.current()]
 
     def retired_folders(self) -> list[str]:
-        """The finished folders that nothing reads any more, for a retention job to remove.
+        """The finished folders that nothing reads any more, to be removed while no job runs.
 
-        A label is forgotten with its folder, so keep those whose write might still be repeated.
+        The labels of merged writes outlive their folders. Those of replaced writes do not, so keep
+        a replaced folder for as long as its write might be repeated.
         """
-        finished = map(self._folder, filter(self._finished, self._attempts()))
-        return sorted(set(finished) - set(self.current_folders()))
+        listing = self._listing()
+        return [listing.folder(write) for write in listing.retired()]
+
+    def _listing(self) -> Listing:
+        kept = {} if self.listings is None else self.listings
+        if self.location not in kept:
+            kept[self.location] = Listing(self.spark, self.location)
+        return kept[self.location]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if label is not None and self.has_write(label):
-            return
-        number = max((write.number for write in self._attempts()), default=0) + 1
-        write = _Write(number, kind, plain_name(label or uuid.uuid4().hex))
-        writer = self._writer(_conform(rows, StructType.fromDDL(self.schema))).format(self.format)
+        listing = self._listing()
+        if label is None or not listing.has_label(label):
+            write = listing.begin(kind, plain_name(label or uuid.uuid4().hex))
+            self._save(_conform(rows, StructType.fromDDL(self.schema)), listing, write)
+
+    def _merge(self, listing: Listing, writes: list[Write]) -> None:
+        rows = self._scan([listing.folder(write) for write in writes], labelled=not self.merge)
+        if self.merge:
+            rows = _conform(self.merge(rows), StructType.fromDDL(self.schema))
+        files = 1 + sum(map(listing.size, writes)) // _MERGED_FILE_BYTES
+        self._save(rows.coalesce(files), listing, listing.begin_merge(writes))
+
+    def _save(self, rows: DataFrame, listing: Listing, write: Write) -> None:
+        writer = self._writer(rows).format(self.format).options(**self.options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(self._folder(write))
+        # A merged folder exists already, with the names of the writes that it will stand for.
+        writer.save(listing.folder(write), mode="append" if write.kind == "merged" else "error")
+        listing.finish(write)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(*self.partition_by)
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self.schema).format(self.format)
+    def _scan(self, locations: list[str], labelled: bool = False) -> DataFrame:
+        ddl = f"{self.schema}, write_label string" if labelled else self.schema
+        if not locations:
+            nulls = self.spark.range(1).selectExpr(f"CAST(NULL AS struct<{ddl}>) AS row")
+            return nulls.select("row.*").limit(0)
+        reader = self.spark.read.schema(ddl).format(self.format).options(**self.options)
+
+        def load(roots: str | list[str]) -> DataFrame:
+            rows = reader.load(roots)
+            if not labelled:
+                return rows
+            of_folder = F.regexp_extract("_metadata.file_path", _LABEL_IN_PATH, 1)
+            return rows.withColumn("write_label", F.coalesce("write_label", of_folder))
 
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        schema = StructType.fromDDL(self.schema)
-        if not writes:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader, locations = self._reader(), [self._folder(write) for write in writes]
         if not self.partition_by:
-            return reader.load(locations)
+            return load(locations)
         # Spark discovers partition folders under one root at a time.
-        return reduce(DataFrame.unionByName, map(reader.load, locations)).select(*schema.names)
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.location}/{write.number:08d}-{write.kind}-{write.label}"
-
-    def _attempts(self) -> list[_Write]:
-        found = map(_WRITE_FOLDER.fullmatch, folders.child_names(self.spark, self.location))
-        return sorted(_Write(int(match[1]), match[2], match[3]) for match in found if match)
-
-    def _finished(self, write: _Write) -> bool:
-        return folders.exists(self.spark, f"{self._folder(write)}/_SUCCESS")
-
-    def _labelled(self, *labels: str) -> list[_Write]:
-        candidates = (write for write in self._attempts() if write.label in labels)
-        return list(filter(self._finished, candidates))
-
-    def _current(self) -> list[_Write]:
-        current = []
-        for write in filter(self._finished, reversed(self._attempts())):
-            current.insert(0, write)
-            if write.kind == "full":
-                break
-        return current
+        rows = reduce(DataFrame.unionByName, map(load, locations))
+        return rows.select(*StructType.fromDDL(ddl).names)

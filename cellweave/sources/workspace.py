@@ -1,10 +1,13 @@
 """The layout of the folder in which jobs keep their results."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellweave.sources.listing import Listing
 from cellweave.sources.matrices import MatrixStore
+from cellweave.sources.sorted_tables import SortedTable
 from cellweave.sources.stored import StoredTable, plain_name
 
 
@@ -14,20 +17,40 @@ class Workspace:
 
     spark: SparkSession
     location: str
+    listings: dict[str, Listing] | None = field(default=None, compare=False, repr=False)
 
-    def matrices(self, format: str = "parquet", value_type: str = "long") -> MatrixStore:
-        """The named matrices that are kept in this format, with 'long' or 'double' values."""
+    def listed_once(self) -> "Workspace":
+        """This workspace for a job with many writes, which is to list each table only once.
+
+        After that first look, the job sees its own writes but not those of other jobs.
+        """
+        return replace(self, listings={})
+
+    def matrices(
+        self,
+        format: str = "parquet",
+        value_type: str = "long",
+        options: Mapping[str, str] | None = None,
+    ) -> MatrixStore:
+        """The named matrices that are kept in this file format, with 'long' or 'double' values."""
         location = f"{self.location}/matrices/{plain_name(f'{format}-{value_type}')}"
-        return MatrixStore(self.spark, location, format, value_type)
+        layout = {"options": options or {}, "listings": self.listings}
+        return MatrixStore(self.spark, location, format, value_type, **layout)
 
     def trial_matrices(self) -> MatrixStore:
         """The named matrices of many trials, told apart by ``trial_id``."""
         location = f"{self.location}/trial_matrices"
-        return MatrixStore(self.spark, location, "parquet", by=("trial_id",))
+        return replace(self.matrices(), location=location, by=("trial_id",))
 
     def table(self, name: str, schema: str, **layout) -> StoredTable:
         """A stored table; ``layout`` takes the optional fields of ``StoredTable``."""
-        return StoredTable(self.spark, self.table_location(name), schema, **layout)
+        location = self.table_location(name)
+        return StoredTable(self.spark, location, schema, listings=self.listings, **layout)
+
+    def sorted_table(self, name: str, schema: str, **layout) -> SortedTable:
+        """A table for lookups; ``layout`` takes the optional fields of ``SortedTable``."""
+        location = self.table_location(name)
+        return SortedTable(self.spark, location, schema, listings=self.listings, **layout)
 
     def table_location(self, name: str) -> str:
         """The folder of a stored table."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellweave.plans.scratch import scratch_scope
-from cellweave.sources.stored import APPENDS_BEFORE_COMPACTION, Step, StoredTable
+from cellweave.sources.stored import TIER_WIDTH, Step, StoredTable
 from cellweave.sources.workspace import Workspace
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -25,7 +25,7 @@ def start_batches(
     tables: Sequence[StoredTable],
     interval: str | None,
 ) -> StreamingQuery:
-    """Call ``handle(batch, label)`` for each batch, and keep the ``tables`` it writes compact.
+    """Call ``handle(batch, label)`` for each batch, and compact its ``tables`` by size tiers.
 
     With an ``interval`` such as '1 minute' the query keeps running; without one it works off what
     has arrived and stops. Either way it resumes where the stream of this ``name`` left off.
@@ -35,7 +35,7 @@ def start_batches(
         with scratch_scope(workspace.spark):
             handle(batch, f"{name}-{batch_id}")
         for table in tables:
-            table.compact(beyond=APPENDS_BEFORE_COMPACTION)
+            table.compact_tiers(TIER_WIDTH)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellweave.jobs.loading import cells_table
+from cellweave.jobs.loading import cells_table, pending_changes
 from cellweave.operators.entries import is_complete
 from cellweave.operators.matching import period
 from cellweave.operators.trials import planned_draws
-from cellweave.operators.writes import effective_writes, latest_entries
 from cellweave.plans.scratch import staged
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.workspace import Workspace
@@ -35,8 +34,7 @@ def start_matrix_profiles(
     cells, profiles = cells_table(workspace, "profiled_cells"), _profile_table(workspace)
 
     def update(batch: DataFrame, label: str) -> None:
-        latest = latest_entries(batch, ["matrix_name"])
-        effective = staged(effective_writes(cells.read_unmerged(cells.parts_of(batch)), latest))
+        effective = staged(pending_changes(cells, batch))
         new, old = (F.col(name).cast("decimal(19, 0)") for name in ("val", "old_val"))
         steps = effective.groupBy("matrix_name").agg(
             F.count_if(F.col("old_val") == 0).alias("cells"),

@@ -1,25 +1,26 @@
 """Keeping a stored product current while its operands change.
 
-A product is linear in each operand, so a batch only adds the change that it causes.
+A product is linear in each operand, so a batch only adds the change that it causes. It reads just
+the stored lines that its cells multiply with, and leaves the bulk of the product as it lies.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cellweave.jobs.loading import cells_table
-from cellweave.operators.entries import sum_entries
+from cellweave.jobs.accumulating import summed_table
+from cellweave.jobs.loading import cells_table, pending_changes
+from cellweave.operators.entries import COORDINATES, sum_entries
 from cellweave.operators.products import hot_inner_indices, multiply_cells, pair_cells, sum_terms
 from cellweave.operators.writes import (
-    effective_writes,
-    latest_entries,
     named_matrix,
     named_operands,
     operand_rows,
+    partner_keys,
     product_change,
 )
 from cellweave.plans.scratch import staged
-from cellweave.sources.parted import PartedTable
 from cellweave.sources.schemas import ENTRY, LEFT_MATRIX, RIGHT_MATRIX
+from cellweave.sources.sorted_tables import SortedTable
 from cellweave.sources.stored import StoredTable
 from cellweave.sources.workspace import Workspace
 from cellweave.streaming.batches import start_batches
@@ -27,32 +28,33 @@ from cellweave.streaming.batches import start_batches
 
 def accumulated_product(workspace: Workspace) -> StoredTable:
     """The product that ``start_static_multiply`` builds up."""
-    return workspace.table("accumulated_product", ENTRY, merge=sum_entries)
+    return summed_table(workspace, "accumulated_product")
 
 
 def start_static_multiply(
     workspace: Workspace, a_entries: DataFrame, b: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Multiply arriving entries of A by B, which is fixed when the stream first starts."""
-    right, product = workspace.table("static_operand", ENTRY), accumulated_product(workspace)
+    product = accumulated_product(workspace)
+    right = workspace.sorted_table("static_operand", ENTRY, order=COORDINATES)
     right.initialize(sum_entries(b))
 
     def accumulate(batch: DataFrame, label: str) -> None:
-        b_cells = right.read()
+        b_cells = right.read_near(batch.select("col_idx"))
         terms = pair_cells(sum_entries(batch), b_cells, hot=hot_inner_indices(batch, b_cells))
         product.append(sum_terms(terms), label)
 
     return start_batches(workspace, "static-multiply", a_entries, accumulate, [product], interval)
 
 
-def refreshed_operands(workspace: Workspace) -> PartedTable:
+def refreshed_operands(workspace: Workspace) -> SortedTable:
     """The operands that ``start_product_refresh`` keeps current."""
     return cells_table(workspace, "refreshed_operands")
 
 
 def refreshed_product(workspace: Workspace) -> StoredTable:
     """The product that ``start_product_refresh`` keeps current."""
-    return workspace.table("refreshed_product", ENTRY, merge=sum_entries)
+    return summed_table(workspace, "refreshed_product")
 
 
 def start_product_refresh(
@@ -66,10 +68,10 @@ def start_product_refresh(
         product.replace(multiply_cells(*cells))
 
     def refresh(batch: DataFrame, label: str) -> None:
-        versions = operands.read_unmerged(operands.parts_of(batch))
-        effective = staged(effective_writes(versions, latest_entries(batch, ["matrix_name"])))
+        effective = staged(pending_changes(operands, batch))
+        partners = operands.read_near(partner_keys(effective))
         # The operands go last: until then, a repeated batch finds the same writes effective.
-        product.append(product_change(versions, effective), label)
+        product.append(product_change(partners, effective), label)
         operands.append(effective, label)
 
     return start_batches(

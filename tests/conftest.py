@@ -36,8 +36,6 @@ def larger_sample_dir():
 
 
 def _data_folder(name):
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR names no folder of sample data.")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -76,13 +74,13 @@ def stop_before(monkeypatch):
     """Arrange for one write to a stored table to fail, after ``skip`` writes that go through."""
 
     def arrange(table_name, skip=0):
-        write, outcomes = StoredTable._write, iter([False] * skip + [True])
+        write, outcomes = StoredTable._save, iter([False] * skip + [True])
 
         def failing(table, *args):
             if table.location.endswith(f"/{table_name}") and next(outcomes, False):
                 raise Stopped(table_name)
             write(table, *args)
 
-        monkeypatch.setattr(StoredTable, "_write", failing)
+        monkeypatch.setattr(StoredTable, "_save", failing)
 
     return arrange

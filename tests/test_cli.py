@@ -41,7 +41,13 @@ def test_operands_come_in_any_format_and_value_type(workspace, awkward_dir, tmp_
     source = "--format csv --option header=true --option sep=; --value-type double".split()
     source += ["--operands", *[str(tmp_path / "m.csv")] * 2]
     main(["multiply", "--data", awkward_dir, "--workspace", workspace.location, *source])
-    assert rows_of(workspace.matrices(value_type="double").read("matrix-c")) == [("1-3", 1, 3, 1.5)]
+    store = workspace.matrices("csv", "double", {"header": "true", "sep": ";"})
+    assert rows_of(store.read("matrix-c")) == [("1-3", 1, 3, 1.5)]
+
+    sink = f"--product {tmp_path}/c --product-format json --product-option lineSep=;".split()
+    main(["multiply", "--data", awkward_dir, "--workspace", workspace.location, *source, *sink])
+    written = "".join(file.read_text() for file in tmp_path.glob("c/*/*.json"))
+    assert written == '{"id":"1-3","row":1,"col":3,"val":1.5};'
 
 
 @pytest.mark.parametrize(
@@ -54,10 +60,12 @@ def test_operands_come_in_any_format_and_value_type(workspace, awkward_dir, tmp_
         ("bulk-load", "request_id"),
         ("bulk-export", "payload"),
         ("apply-writes", "seq"),
+        ("import-history", "write_label"),
+        ("multiply-in-stages --run-id once --stages 2", "col_idx"),
     ],
 )
 def test_jobs_show_their_results(workspace, awkward_dir, capsys, job, shown):
-    main([job, "--data", awkward_dir, "--workspace", workspace.location])
+    main([*job.split(), "--data", awkward_dir, "--workspace", workspace.location])
     assert shown in capsys.readouterr().out
 
 

@@ -7,7 +7,8 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from cellweave.jobs import loading, multiply, records, sweep
+from cellweave.jobs import accumulating, loading, multiply, records, sweep
+from cellweave.operators.writes import cell_keys
 from cellweave.queries import blocks, products, profiles, sweeps
 from cellweave.sources.schemas import (
     BULK_REQUEST,
@@ -20,7 +21,17 @@ from cellweave.sources.schemas import (
     TRIAL,
 )
 from tests.awkward import action, document
-from tests.support import Stopped, arrow_table, as_rows, executed_plan, frame, product_of, rows_of
+from tests.support import (
+    Stopped,
+    arrow_table,
+    as_rows,
+    executed_plan,
+    frame,
+    product_of,
+    random_entries,
+    rows_of,
+    scanned_rows,
+)
 
 A = [(1, 1, 1), (1, 2, 2), (2, 3, 3), (3, 1, 4), (3, 3, -1)]
 B = [(1, 1, 2), (1, 3, 1), (2, 1, -1), (2, 2, 5), (3, 3, 4)]
@@ -121,14 +132,27 @@ def test_multiplying_documents_twice_leaves_each_cell_once(spark, workspace):
 
 
 def test_a_product_is_accumulated_once_per_update(spark, workspace, stop_before):
-    store, a, b = workspace.matrices(), frame(spark, A), frame(spark, B)
-    store.replace("total", frame(spark, [(1, 2, -10), (3, 1, 1), (9, 9, 9)]))
+    total, a, b = accumulating.summed_table(workspace, "total"), frame(spark, A), frame(spark, B)
+    total.replace(frame(spark, [(1, 2, -10), (3, 1, 1), (9, 9, 9)]))
     stop_before("total")
     with pytest.raises(Stopped):
-        multiply.accumulate_product(store, "total", a, b, "first")
+        accumulating.accumulate_product(total, a, b, "first")
+    for _ in range(2):
+        accumulating.accumulate_product(total, a, b, "first")
+    assert rows_of(total.read()) == [(1, 3, 1), (2, 3, 12), (3, 1, 9), (9, 9, 9)]
+
+
+def test_a_stopped_multiply_resumes_with_the_missing_stages(spark, workspace, stop_before):
+    a, b = random_entries(1, 80, 12), [(*cell, val / 2) for *cell, val in B]
+    inputs = workspace, frame(spark, a), frame(spark, b, REAL_ENTRY), "monday", 3
+    stop_before("product-monday-in-3", skip=2)
+    with pytest.raises(Stopped):
+        accumulating.multiply_in_stages(*inputs)
+    total = accumulating.summed_table(workspace, "product-monday-in-3")
+    finished = total.current_folders()
     for _ in range(2):
-        multiply.accumulate_product(store, "total", a, b, "first")
-    assert stored_entries(store, "total") == [(1, 3, 1), (2, 3, 12), (3, 1, 9), (9, 9, 9)]
+        assert rows_of(accumulating.multiply_in_stages(*inputs)) == as_rows(product_of(a, b))
+    assert len(finished) == 2 and total.current_folders()[:-1] == finished
 
 
 def test_sound_and_faulty_rows_make_up_the_input(spark, workspace):
@@ -207,7 +231,7 @@ def test_loaded_operands_are_multiplied(spark, workspace, format, value_type):
     storage = {"format": format, "value_type": value_type}
     multiply.load_multiply_job(workspace, requests, params, **storage)
     multiply.multiply_stored(workspace, **storage)
-    assert rows_of(workspace.matrices(value_type=value_type).read("matrix-c")) == PRODUCT
+    assert rows_of(workspace.matrices(**storage).read("matrix-c")) == PRODUCT
     assert rows_of(workspace.quarantined("entries", "row_idx long")) == [(4,)]
     assert records.runs_table(workspace).read().count() == 2
 
@@ -225,21 +249,22 @@ def test_operands_that_cannot_be_read_leave_the_product(spark, workspace, run_mu
     assert records.runs_table(workspace).read().count() == 1
 
 
-def test_one_write_stores_one_row_and_touches_one_part(spark, workspace):
-    a = spark.range(500).selectExpr("id AS row_idx", "id AS col_idx", "1L AS val")
+def test_one_write_stores_one_row_and_reads_few(spark, workspace):
+    a = spark.range(50_000).selectExpr("id AS row_idx", "id AS col_idx", "xxhash64(id) AS val")
     for seq in (1, 2):
         write = frame(spark, [(seq, 0, "matrix-a", 7, 7, 10 * seq)], CELL_WRITE)
-        expected = rows_of(loading.apply_writes_job(workspace, a, a, write))
-    table = loading.cells_table(workspace, "operands")
+        stored = loading.apply_writes_job(workspace, a, a, write)
+    table = loading.cells_table(workspace)
     start, *appends = table.current_folders()
     assert [spark.read.parquet(folder).count() for folder in appends] == [1, 1]
-    assert table.read_unmerged(table.parts_of(write)).count() < 100
+    assert scanned_rows(table.read_near(cell_keys(write))) < 2000
 
-    table.compact()
+    table.compact_tiers(crowd=2)
     kept, rewritten = table.current_folders()
-    assert kept == start and spark.read.parquet(rewritten).count() < 100
+    assert kept == start and spark.read.parquet(rewritten).count() == 1
     assert table.retired_folders() == appends
-    assert rows_of(table.read_unmerged()) == expected and ("matrix-a", 7, 7, 20, 2) in expected
+    assert table.read().exceptAll(stored).isEmpty() and table.read().count() == 100_000
+    assert rows_of(loading.look_up_cells(table, write)) == [("matrix-a", 7, 7, 20, 2)]
 
 
 def test_the_standard_sweep_behaves_like_random_matrices(spark, sample_dir):
@@ -256,6 +281,24 @@ def test_the_standard_sweep_behaves_like_random_matrices(spark, sample_dir):
         assert run.c_norm == pytest.approx(run.a_norm * run.b_norm / run.n**0.5, rel=0.2)
 
 
+def test_all_runs_of_the_density_benchmark_behave_like_random_matrices(spark, sample_dir):
+    started = time.monotonic()
+    runs = sweeps.density_benchmark_job(spark, sample_dir).collect()
+    assert sum(run.load_sec + run.elap_sec for run in runs) < time.monotonic() - started
+    plan = itertools.product([0.5, 1, 1.5, 2, 3], sweep.DEFAULT_SIZES)
+    assert sorted((run.factor, run.n) for run in runs) == list(plan) and len(runs) == 70
+    for run in runs:
+        area, pairs = run.n**2, run.a_ct * run.b_ct / run.n
+        assert run.draws == round(run.factor * math.log2(run.n) ** 4)
+        for count in (run.a_ct, run.b_ct):
+            assert count == pytest.approx(-area * math.expm1(-0.95 * run.draws / area), rel=0.05)
+        assert run.c_ct == pytest.approx(-area * math.expm1(-pairs / area), rel=0.3)
+        assert run.c_norm == pytest.approx(35.26 * math.sqrt(pairs), rel=0.3)
+        assert run.d * 2 * area == pytest.approx(run.a_ct + run.b_ct)
+        assert run.rel_den == pytest.approx(run.c_ct / (run.d * area))
+        assert all(0 < seconds == round(seconds, 2) for seconds in (run.load_sec, run.elap_sec))
+
+
 def test_a_stopped_replay_stores_and_records_each_trial_once(spark, workspace, stop_before):
     plan = [(1, 3, 0.5, 10), (2, 3, 0.5, 10), (3, 3, 0.0, 10)]
     cells = [(t, side, *e) for t in (1, 2) for side, es in (("A", A), ("B", B)) for e in es]

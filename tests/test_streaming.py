@@ -22,7 +22,7 @@ PARTS = 3
 @pytest.fixture
 def run_interrupted(spark, awkward_dir, tmp_path, stop_before, monkeypatch):
     """Run ``start(*streams)`` over the named tables, failing once before a write to ``table``."""
-    monkeypatch.setattr(batches, "APPENDS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(batches, "TIER_WIDTH", 2)
 
     def run(start, names, table, skip=0):
         def deliver(part):
