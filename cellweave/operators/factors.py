@@ -2,27 +2,20 @@
 
 import math
 import warnings
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.randomness import DEFAULT_SEED
-from cellweave.operators.entries import (
-    COORDINATES,
-    attach_to_axes,
-    cell_totals,
-    stack,
-    transpose,
-)
+from cellweave.operators.entries import cell_totals, stack, transpose
 from cellweave.operators.panels import (
     column_names,
     dot,
     inner_products,
     random_columns,
     recombine,
-    solve_per_row,
     weighted_sum,
 )
 from cellweave.operators.spectral import leading_directions
@@ -35,7 +28,6 @@ from cellweave.plans.iteration import (
     with_parameters,
 )
 from cellweave.plans.scratch import checkpointed, staged_with_count
-from cellweave.plans.skew import HotKeys
 
 # Sweeps over the factors per product with the matrix; they are cheap beside that product.
 _SWEEPS = 3
@@ -45,10 +37,6 @@ _YARDSTICK_TOLERANCE = 0.015
 # Short of its goal, a fit goes on until its passes gain this much less than otherwise.
 _PATIENCE = 40
 
-# A cell weighs half if its residual is this many times the usual one of the line being fitted.
-_HALF_WEIGHT_RESIDUAL = 3.0
-_LEAST_PASSES = 3
-
 
 def nonnegative_factors(
     w: DataFrame,
@@ -143,100 +131,3 @@ def _improve_factors(
         state.drop("p"), [dot(names, pull_names), *(f"{x} * {y}" for x in names for y in names)]
     )
     return state.select("idx", *names), np.reshape(products, other_products.shape), overlap
-
-
-def complete_matrix(
-    known: DataFrame,
-    wanted: DataFrame,
-    rank: int = 3,
-    penalty: float = 1.5,
-    tolerance: float = 0.03,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Learn a low-rank model of the ``known`` cells, and add ``predicted`` to the ``wanted`` ones.
-
-    The model is the median, plus a bias per row and per column, plus the inner product of their
-    factors. Alternating least squares fits it until a pass lowers the loss by less than the share
-    ``tolerance``. A cell that the model misses by far more than the others of its line weighs
-    little, so a wild cell sways nothing, while a whole line of large values is fitted as it is.
-
-    A row or column without known cells has zero bias and factors. Where neither has any, the
-    prediction is the mean.
-    """
-    known, count = staged_with_count(known)
-    mean, median, unit = _location_and_spread(known)
-    cells = known.select(*COORDINATES, ((F.col("val") - median) / unit).alias("val"))
-    names = column_names("f", rank)
-    with iteration(known.sparkSession, count) as loop:
-        to_rows, to_cols = loop.pin(cells), loop.pin(transpose(cells))
-        start = {name: value - 0.5 for name, value in random_columns(names, seed).items()}
-        rows, cols = _unfitted(to_cols, dict.fromkeys(names, F.lit(0.0))), _unfitted(to_rows, start)
-        loss = math.inf
-        for passes in range(1, MAX_STEPS):
-            rows, _ = _fit_side(to_rows, to_cols.hot, rows, cols, penalty)
-            before, (cols, loss) = loss, _fit_side(to_cols, to_rows.hot, cols, rows, penalty)
-            if passes >= _LEAST_PASSES and before - loss <= tolerance * loss:
-                break
-        else:
-            raise NotSettledError("The completion model did not settle.")
-
-    def named(side: DataFrame, axis: str) -> DataFrame:
-        return side.toDF(*(f"{axis}_{name}" for name in side.columns))
-
-    interaction = dot(column_names("row_f", rank), column_names("col_f", rank))
-    fitted = F.expr(f"coalesce(row_bias, 0) + coalesce(col_bias, 0) + coalesce({interaction}, 0)")
-    modelled = attach_to_axes(wanted, named(rows, "row"), named(cols, "col"), "left")
-    unseen = F.isnull("row_bias") & F.isnull("col_bias")
-    predicted = F.when(unseen, mean).otherwise(median + unit * fitted)
-    return modelled.select(*wanted.columns, predicted.alias("predicted"))
-
-
-def _location_and_spread(cells: DataFrame) -> tuple[float, float, float]:
-    """Mean, median, and a standard deviation that is read off quantiles where they differ."""
-    quantiles = F.percentile_approx("val", [0.16, 0.5, 0.84])
-    mean, spread, found = cells.agg(F.avg("val"), F.stddev_pop("val"), quantiles).first()
-    low, median, high = found or [0.0] * 3
-    return mean or 0.0, median, (high - low) / 2 or spread or 1.0
-
-
-def _unfitted(matrix: PinnedMatrix, factors: Mapping[str, Column]) -> DataFrame:
-    """Per ``idx`` of the matrix: these factors, no bias, and the usual size of its values."""
-    lines = matrix.links.groupBy("idx").agg(_usual_size("val"))
-    return lines.withColumns({**factors, "bias": F.lit(0.0)})
-
-
-def _usual_size(value: str) -> Column:
-    """A geometric mean, which a few wild values hardly move."""
-    return F.expr(f"exp(avg(ln(greatest(abs({value}), 1D)))) AS usual")
-
-
-def _fit_side(
-    matrix: PinnedMatrix, hot_lines: HotKeys, own: DataFrame, other: DataFrame, penalty: float
-) -> tuple[DataFrame, float]:
-    """The best factors and bias per line with the ``other`` side fixed, and the loss before that.
-
-    Each line's normal equations are plain sums, so even a hot line is reduced in pieces.
-    """
-    names = other.columns[2:]
-    size, previous = len(names), column_names("own", len(names))
-    # A cell's features are the other side's factors and a 1 for the bias; last comes its target.
-    terms = [*names[:-1], "1D", "(val - bias)"]
-    met = matrix.meet(other.drop("usual")).selectExpr("target AS idx", "idx AS at", "val", *names)
-    weighted = (
-        hot_lines.join(met, own.toDF("idx", "usual", *previous))
-        .selectExpr("*", f"{terms[-1]} - {dot(terms[:-1], previous)} AS residual")
-        .selectExpr("*", f"1 / (1 + pow(residual / usual / {_HALF_WEIGHT_RESIDUAL}D, 2)) AS weight")
-    )
-    sums = [
-        f"sum(weight * {terms[min(i, j)]} * {terms[max(i, j)]}) + {penalty * (i == j)}D AS e{i}_{j}"
-        for i in range(size)
-        for j in range(size + 1)
-    ]
-    systems = weighted.groupBy("idx").agg(
-        *map(F.expr, sums), _usual_size("residual"), F.expr("sum(log1p(pow(residual, 2))) AS loss")
-    )
-    fitted, (loss,) = checkpoint_with_sums(
-        solve_per_row(systems, names, keep=["loss", "idx", "usual"]),
-        [f"loss + {float(penalty)}D * log1p({dot(names, names)})"],
-    )
-    return fitted.drop("loss"), loss

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from cellweave.operators import factors, spectral
+from cellweave.operators.completion import complete_matrix
 from cellweave.queries import solvers as queries
 from cellweave.sources.schemas import REAL_ENTRY
 from tests.support import cells_of, dense, frame, indices_of, random_entries, rows_of, table_rows
@@ -184,7 +185,7 @@ def test_completion_is_not_swayed_by_one_wild_cell(spark):
     cells = [(i, j, 3 + math.sin(i) * math.cos(j)) for i in range(60) for j in range(60)]
     known = [(0, 0, 1e6), *(cell for cell in cells if (cell[0] + cell[1]) % 10)]
     wanted = [cell for cell in cells[1:] if (cell[0] + cell[1]) % 10 == 0]
-    completed = factors.complete_matrix(*(frame(spark, x, REAL_ENTRY) for x in (known, wanted)))
+    completed = complete_matrix(*(frame(spark, x, REAL_ENTRY) for x in (known, wanted)))
     true, predicted = np.array([row[2:] for row in rows_of(completed)]).T
     assert np.linalg.norm(true - predicted) <= 0.3 * np.linalg.norm(true - 3)
 
@@ -196,12 +197,23 @@ def test_completion_fits_a_line_of_far_larger_values(spark, axis):
         for i, j in itertools.product(range(300), range(60))
     ]
     known, wanted = ([x for x in cells if (sum(x[:2]) % 10 == 0) == held] for held in (False, True))
-    completed = factors.complete_matrix(*(frame(spark, x, REAL_ENTRY) for x in (known, wanted)))
+    completed = complete_matrix(*(frame(spark, x, REAL_ENTRY) for x in (known, wanted)))
     true, predicted = np.array([row[2:] for row in rows_of(completed)]).T
     mean = np.mean([val for _, _, val in known])
     assert np.linalg.norm(true - predicted) <= 0.3 * np.linalg.norm(true - mean)
 
 
+@pytest.mark.parametrize("rank", [3, 8, 20])
+def test_completion_finds_the_rank_that_a_matrix_needs(spark, rank):
+    draw = np.random.default_rng(rank)
+    matrix = 3 + draw.normal(size=(300, rank)) @ draw.normal(size=(rank, 100))
+    cells = [(i, j, float(val)) for (i, j), val in np.ndenumerate(matrix)]
+    known, wanted = ([x for x in cells if (sum(x[:2]) % 10 == 0) == held] for held in (False, True))
+    completed = complete_matrix(*(frame(spark, x, REAL_ENTRY) for x in (known, wanted)))
+    true, predicted = np.array([row[2:] for row in rows_of(completed)]).T
+    assert np.linalg.norm(true - predicted) <= 0.1 * np.linalg.norm(true - 3)
+
+
 def test_completion_beats_the_mean_on_held_out_cells(spark, sample_dir):
     known = cells_of(table_rows(sample_dir, "matrix_real"), keep_zeros=True)
     found = rows_of(queries.matrix_completion(spark, sample_dir))
@@ -215,7 +227,7 @@ def test_completion_beats_the_mean_on_held_out_cells(spark, sample_dir):
 def test_completion_falls_back_to_the_mean_for_unseen_indices(spark, tiny_pieces):
     known = [(*cell, float(val)) for cell, val in cells_of(random_entries(1, 60, 7)).items()]
     wanted = frame(spark, [(1, 99), (99, 1), (99, 99)], "row_idx long, col_idx long")
-    found = rows_of(factors.complete_matrix(frame(spark, known, REAL_ENTRY), wanted))
+    found = rows_of(complete_matrix(frame(spark, known, REAL_ENTRY), wanted))
     assert len(found) == 3 and all(math.isfinite(row[2]) for row in found)
     assert found[-1][2] == pytest.approx(np.mean([row[2] for row in known]))
 
