@@ -4,30 +4,71 @@ Unlabelled data is a mixture with a share ``prior`` of positives. The loss on it
 is therefore the loss on all of it, less ``prior`` times that on positives. That estimate is
 unbiased, but a model that overfits drives it below zero, so it is held at zero (Kiryo et al.,
 "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
+
+The risk covers every unlabelled row, and a pass over them all gives its exact value and gradient.
+Between passes, a sample only tells how these change as the weights move (Johnson and Zhang, 2013).
+A move stands only if the next pass finds that it has lowered the risk.
 """
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
 from cellweave.llm.training import Adam, Weights, sigmoid
 
 _HIDDEN_UNITS = 12
-_STEPS = 250
+_FIRST_STEPS, _STEPS_PER_PASS = 250, 20
+_SEPARATOR_PASSES, _CLASSIFIER_PASSES = 2, 6
 _RATE = 0.03
 _PENALTY = 1.5
 
-# From the scores of positive and unlabelled examples to the loss's slopes at their logits.
-Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# From logits to the losses and their slopes.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+class Unlabelled(NamedTuple):
+    """A function that gives the ``mean_loss`` of all unlabelled rows, and a sample of them."""
+
+    measure: Callable[[Weights, Loss], np.ndarray]
+    sample: np.ndarray
 
 
 def predict(weights: Weights, features: np.ndarray) -> np.ndarray:
     """A score from 0 to 1 per row of features."""
-    return _forward(weights, features)[1]
+    return sigmoid(_forward(weights, features)[1])
+
+
+def mean_loss(weights: Weights, features: np.ndarray, loss: Loss) -> np.ndarray:
+    """The mean loss over rows of features, followed by its gradient at all weights in turn."""
+    hidden, logits = _forward(weights, features)
+    values, slopes = loss(logits)
+    back = np.outer(slopes, weights["outer"]) * (1 - hidden * hidden)
+    sums = [values.sum(), (features.T @ back).ravel(), back.sum(axis=0), slopes @ hidden]
+    return np.hstack([*sums, slopes.sum()]).astype(float) / len(features)
+
+
+def sigmoid_loss(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The loss of a negative example. That of a positive one is what this lacks of 1."""
+    scores = sigmoid(logits)
+    return scores, scores * (1 - scores)
 
 
-def fit_separator(positives: np.ndarray, unlabelled: np.ndarray, seed: int = 0) -> Weights:
-    """A model that tells the two samples apart, and so ranks negatives below positives."""
+def non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """From both sets' mean ``sigmoid_loss``: the risk, followed by the gradient to descend.
+
+    Where the negatives' part is held at zero, that gradient raises it again.
+    """
+    of_negatives = unlabelled - prior * positive
+    of_positives = np.append(prior * (1 - positive[0]), -prior * positive[1:])
+    if of_negatives[0] < 0:
+        return np.append(of_positives[0], -of_negatives[1:])
+    return of_positives + of_negatives
+
+
+def fit_separator(positives: np.ndarray, unlabelled: Unlabelled, seed: int = 0) -> Weights:
+    """A model that tells the two sets apart, and so ranks negatives below positives."""
     random, inputs = np.random.default_rng(seed), positives.shape[1]
     start = {
         "inner": random.normal(0, 0.3 / np.sqrt(inputs), (inputs, _HIDDEN_UNITS)),
@@ -35,7 +76,8 @@ def fit_separator(positives: np.ndarray, unlabelled: np.ndarray, seed: int = 0)
         "outer": random.normal(0, 0.3, _HIDDEN_UNITS),
         "outer_bias": np.zeros(1),
     }
-    return _minimise(start, positives, unlabelled, lambda p, u: ((p - 1) / len(p), u / len(u)))
+    losses = partial(_logistic_loss, -1), partial(_logistic_loss, 1)
+    return _minimise(start, positives, unlabelled, losses, np.add, _SEPARATOR_PASSES)
 
 
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
@@ -54,37 +96,58 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
 
 
 def fit_classifier(
-    start: Weights, positives: np.ndarray, unlabelled: np.ndarray, prior: float
+    start: Weights, positives: np.ndarray, unlabelled: Unlabelled, prior: float
 ) -> Weights:
     """Minimise the non-negative risk under the sigmoid loss, starting from a separator."""
+    losses, risk = (sigmoid_loss, sigmoid_loss), partial(non_negative_risk, prior=prior)
+    return _minimise(start, positives, unlabelled, losses, risk, _CLASSIFIER_PASSES)
 
-    def slopes(p: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at_p, at_u = prior * p * (1 - p) / len(p), u * (1 - u) / len(u)
-        if u.mean() < prior * p.mean():
-            return at_p, -at_u
-        return -2 * at_p, at_u
 
-    return _minimise(start, positives, unlabelled, slopes)
+def _logistic_loss(sign: int, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.logaddexp(0, sign * logits), sign * sigmoid(sign * logits)
 
 
 def _forward(weights: Weights, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden = np.tanh(features @ weights["inner"] + weights["inner_bias"])
-    return hidden, sigmoid(hidden @ weights["outer"] + weights["outer_bias"])
-
-
-def _minimise(start: Weights, positives: np.ndarray, others: np.ndarray, loss: Slopes) -> Weights:
-    weights = {name: values.astype(np.float32) for name, values in start.items()}
-    features = np.vstack([positives, others]).astype(np.float32)
-    optimiser, penalty = Adam(weights, _RATE), _PENALTY / len(positives)
-    for _ in range(_STEPS):
-        hidden, scores = _forward(weights, features)
-        slope = np.concatenate(loss(*np.split(scores, [len(positives)])))
-        back = np.outer(slope, weights["outer"]) * (1 - hidden * hidden)
-        gradients = {
-            "inner": features.T @ back + penalty * weights["inner"],
-            "inner_bias": back.sum(axis=0),
-            "outer": slope @ hidden + penalty * weights["outer"],
-            "outer_bias": slope.sum(keepdims=True),
-        }
-        optimiser.step(gradients)
+    return hidden, hidden @ weights["outer"] + weights["outer_bias"]
+
+
+def _minimise(
+    start: Weights,
+    positives: np.ndarray,
+    unlabelled: Unlabelled,
+    losses: tuple[Loss, Loss],
+    risk: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    passes: int,
+) -> Weights:
+    """Minimise a ``risk`` of the mean ``losses`` of the positive and of the unlabelled rows."""
+    on_positives = partial(mean_loss, features=positives.astype(np.float32), loss=losses[0])
+    on_sample = partial(mean_loss, features=unlabelled.sample.astype(np.float32), loss=losses[1])
+    penalties = {name: _PENALTY / len(positives) * ("bias" not in name) for name in start}
+    bounds = np.cumsum([values.size for values in start.values()])
+
+    def descend(begin: Weights, correction: np.ndarray | int, steps: int, pace: float) -> Weights:
+        weights = {name: values.astype(np.float32) for name, values in begin.items()}
+        optimiser = Adam(weights, pace * _RATE)
+        for _ in range(steps):
+            slopes = risk(on_positives(weights), on_sample(weights) + correction)[1:]
+            parts = zip(weights.items(), np.split(slopes, bounds))
+            optimiser.step({k: x.reshape(w.shape) + penalties[k] * w for (k, w), x in parts})
+        return weights
+
+    def judge(weights: Weights) -> tuple[float, np.ndarray]:
+        """The penalised risk over all rows, and what the sample's mean lacks of theirs."""
+        exact = unlabelled.measure(weights, losses[1])
+        penalty = sum(penalties[name] * np.sum(x * x) / 2 for name, x in weights.items())
+        return risk(on_positives(weights), exact)[0] + penalty, exact - on_sample(weights)
+
+    weights, pace = descend(start, 0, _FIRST_STEPS, 1), 0.1
+    lowest, correction = judge(weights)
+    for _ in range(passes):
+        moved = descend(weights, correction, _STEPS_PER_PASS, pace)
+        found, its_correction = judge(moved)
+        if found < lowest:
+            weights, lowest, correction, pace = moved, found, its_correction, 2 * pace
+        else:
+            pace /= 4
     return weights

@@ -11,12 +11,15 @@ from cellweave.llm import positive_unlabelled as learner
 from cellweave.llm.corpus import documents, map_texts, settled
 from cellweave.llm.text_features import text_features
 
-# The most trusted rows, and the most unlabelled rows, that the network is fitted on.
+# The most trusted rows that the network is fitted on. As many unlabelled rows steer it between its
+# passes over all of them.
 SAMPLE_ROWS = 20_000
 
 _SPARE_ROWS = 100
 _SCORE_BINS = 200
 _LEAST_SPREAD = 0.05
+# Tasks hand in their sums as integers of this unit, which add up alike in any order.
+_SUM_UNIT = 2.0**-20
 
 # From rows of features, and the half of the corpus that each is in, to scores.
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -52,17 +55,41 @@ def score_quality(
             half, [learner.predict(model, (x - centre) / spread) for model in models], mode="clip"
         )
 
+    def separator(own: int) -> learner.Weights:
+        others = rows if (half == own).all() else rows.where(F.col("half") != own)
+        measure = mean_loss_of(others, centre, spread)
+        rest = learner.Unlabelled(measure, _but(unlabelled, half == own))
+        return learner.fit_separator(_but(positives, positive_half == own), rest)
+
     # A separator flatters the positives it has seen, so each half is judged by the other's.
-    separators = [
-        learner.fit_separator(_but(positives, positive_half == own), _but(unlabelled, half == own))
-        for own in (0, 1)
-    ]
+    separators = [separator(own) for own in (0, 1)]
     if prior is None:
         prior = learner.estimate_prior(*(_histogram(x, scorer(*separators)) for x in (good, rows)))
-    classifier = learner.fit_classifier(separators[0], positives, unlabelled, prior)
+    corpus = learner.Unlabelled(mean_loss_of(rows, centre, spread), unlabelled)
+    classifier = learner.fit_classifier(separators[0], positives, corpus, prior)
     return _scored(rows, scorer(classifier)).withColumn("prior", F.lit(float(prior)))
 
 
+def mean_loss_of(
+    rows: DataFrame, centre: np.ndarray, spread: np.ndarray
+) -> Callable[[learner.Weights, learner.Loss], np.ndarray]:
+    """A function that takes a loss and its gradient over the ``features`` of all rows."""
+
+    def measure(weights: learner.Weights, loss: learner.Loss) -> np.ndarray:
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                features = (_matrix(batch["features"]) - centre) / spread
+                sums = len(features) * np.append(1, learner.mean_loss(weights, features, loss))
+                units = np.rint(sums / _SUM_UNIT).astype(np.int64)
+                yield pa.record_batch({"place": np.arange(len(units)), "units": units})
+
+        parts = rows.select("features").mapInArrow(add_up, "place long, units long")
+        _, totals = np.array(sorted(parts.groupBy("place").sum("units").collect())).T
+        return totals[1:] / totals[0]
+
+    return measure
+
+
 def _but(sample: np.ndarray, left_out: np.ndarray) -> np.ndarray:
     return sample if left_out.all() else sample[~left_out]
 

@@ -1,11 +1,13 @@
 """The toxicity network's word and character inputs, its windows, and its training.
 
 Labels belong to documents, but abuse often lies in a few words of a long text. So a document is
-judged by its worst window, and training must first find the windows to blame. It takes those with
-*cues*: words or parts of words that toxic documents have more often than chance can explain.
+judged by its worst window, and the network learns from the worst window of every toxic text. An
+untrained network cannot tell which that is. It is therefore first warmed up on *cues*: words, parts
+of words and pairs of words that toxic documents have more often than chance can explain.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,9 @@ _WORD_WIDTH, _GRAM_WIDTH, _HIDDEN_UNITS = 8, 4, 12
 _GRAM_BYTES, _GRAM_BUCKETS = 6, 1 << 15
 _MAX_KNOWN_WORDS = 8192
 _WINDOWS_AT_ONCE = 512
-_STEPS, _STEPS_PER_MINING, _WINDOWS_PER_CLASS = 270, 90, 48
+_WARM_UP_ROUNDS, _ROUNDS, _STEPS_PER_ROUND, _WINDOWS_PER_CLASS = 3, 5, 80, 48
 # Harmless words share n-grams with cues, so n-grams learn more slowly than whole words.
-_RATE, _GRAM_RATE, _DECAY = 0.02, 0.003, 0.02
+_RATE, _GRAM_RATE, _DECAY = 0.02, 0.01, 0.02
 _HARD_WINDOWS = 300
 _CALIBRATION_SHARE = 4
 _CUE_ROUNDS, _LEAST_LEAN = 6, 8
@@ -77,20 +79,21 @@ def fit(
     ``prevalence`` is the share of toxic documents, where the sample has not kept it.
     """
     words, random = split_words(texts, ALPHANUMERIC), np.random.default_rng(seed)
-    tokens, rows, _ = windows(words)
+    tokens, rows, starts = windows(words)
     if toxic[rows].all() or not toxic[rows].any():
         return None
     # Clean texts that the network never sees show how often it raises a false alarm.
     aside = np.zeros(len(toxic), bool)
     aside[distinct(rows[~toxic[rows]])[1::_CALIBRATION_SHARE]] = True
-    cue, known_words = _cues(words, toxic)
+    cued, known_words = _cues(words, toxic)
     spelling = _Spelling.of(words, known_words)
     weights = recurrent.initial_weights(random, _WORD_WIDTH + _GRAM_WIDTH, _HIDDEN_UNITS)
     weights["words"] = np.zeros((len(known_words) + 1, _WORD_WIDTH), np.float32)
     weights["grams"] = np.zeros((_GRAM_BUCKETS, _GRAM_WIDTH), np.float32)
 
-    blamed = _blamed_windows(tokens[:, toxic[rows]], rows[toxic[rows]], cue)
-    _train(weights, spelling, *blamed, tokens[:, ~(toxic | aside)[rows]], cue, random)
+    places = words.bounds[rows] + starts + np.arange(WINDOW_WORDS)[:, None]
+    every = _Windows(tokens, cued.take(places, mode="clip") & (tokens != PADDING), rows)
+    _train(weights, spelling, every.take(toxic[rows]), every.take(~(toxic | aside)[rows]), random)
 
     judged = (toxic | aside | ~aside.any())[rows]
     logits, rows = _window_logits(weights, spelling, tokens[:, judged]), rows[judged]
@@ -102,35 +105,52 @@ def fit(
     return ToxicityModel(weights, known_words, calibration)
 
 
+class _Windows(NamedTuple):
+    """Tokens by steps and windows, whether each belongs to a cue, and each window's text."""
+
+    tokens: np.ndarray
+    cued: np.ndarray
+    rows: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Windows":
+        return _Windows(self.tokens[:, chosen], self.cued[:, chosen], self.rows[chosen])
+
+
 def _train(
     weights: Weights,
     spelling: "_Spelling",
-    blamed: np.ndarray,
-    chances: np.ndarray,
-    clean: np.ndarray,
-    cue: np.ndarray,
+    toxic: _Windows,
+    clean: _Windows,
     random: np.random.Generator,
 ) -> None:
-    """Learn from blamed windows, clean ones, and the clean ones that so far score worst."""
+    """Learn from toxic texts' blamed windows, clean ones, and the clean ones that score worst."""
     optimiser, gram_optimiser = (Adam(weights, rate, _DECAY) for rate in (_RATE, _GRAM_RATE))
     labels, hard = np.repeat(np.float32([1, 0, 0]), _WINDOWS_PER_CLASS), clean
-    bystander = np.append(cue == 0, True) & cue.any()
-
-    def draw(pool: np.ndarray, chances: np.ndarray | None = None) -> np.ndarray:
-        return pool[:, random.choice(pool.shape[1], _WINDOWS_PER_CLASS, p=chances)]
-
-    def varied(batch: np.ndarray) -> np.ndarray:
-        """Swapping in clean words around the cues keeps the network from learning bystanders."""
-        filler, share = draw(clean), np.sqrt(random.random(_WINDOWS_PER_CLASS))
-        swap = (random.random(batch.shape) < share) & bystander[batch] & (filler != PADDING)
-        return np.where(swap, filler, batch)
-
-    for step in range(_STEPS):
-        if step and step % _STEPS_PER_MINING == 0:
-            hard = clean[:, np.argsort(-_window_logits(weights, spelling, clean))[:_HARD_WINDOWS]]
-        batch = np.hstack([varied(draw(blamed, chances)), draw(clean), varied(draw(hard))])
-        gradients = _gradients(weights, spelling, batch, labels)
-        pace = min(1, 2 - 2 * step / _STEPS)
+    cued, steps = toxic.take(toxic.cued.any(axis=0)), _ROUNDS * _STEPS_PER_ROUND
+
+    def draw(pool: _Windows) -> _Windows:
+        return pool.take(random.integers(len(pool.rows), size=_WINDOWS_PER_CLASS))
+
+    def varied(batch: _Windows) -> np.ndarray:
+        """Swapping in clean words around the cues keeps the warm-up from teaching bystanders."""
+        filler, share = draw(clean).tokens, np.sqrt(random.random(_WINDOWS_PER_CLASS))
+        swap = (random.random(filler.shape) < share) & ~batch.cued & (filler != PADDING)
+        return np.where(swap, filler, batch.tokens)
+
+    for step in range(steps):
+        warming_up = step < _WARM_UP_ROUNDS * _STEPS_PER_ROUND
+        if step and step % _STEPS_PER_ROUND == 0:
+            alarms = _window_logits(weights, spelling, clean.tokens)
+            hard = clean.take(np.argsort(-alarms)[:_HARD_WINDOWS])
+            logits = _window_logits(weights, spelling, toxic.tokens)
+            worst = toxic.take(_worst_windows(logits, toxic.rows))
+        if warming_up and len(cued.rows):
+            one_per_text = cued.take(_worst_windows(random.random(len(cued.rows)), cued.rows))
+            batch = [varied(draw(one_per_text)), varied(draw(hard))]
+        else:
+            batch = [draw(toxic if warming_up else worst).tokens, draw(hard).tokens]
+        gradients = _gradients(weights, spelling, np.hstack([*batch, draw(clean).tokens]), labels)
+        pace = min(1, 2 - 2 * step / steps)
         gram_optimiser.step({"grams": gradients.pop("grams")}, pace)
         optimiser.step(gradients, pace)
 
@@ -203,7 +223,7 @@ def _gradients(
 
 
 def _cues(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How strong a cue each word is, and the hashes of the cues and commonest other words."""
+    """Whether each running word belongs to a cue, and the hashes of cue and common words."""
     size = len(words.vocabulary)
     rows, ids = np.divmod(distinct(owners_of(words.counts) * size + words.ids), size)
     # Toxic texts that the strongest cues explain are set aside in turn. That makes the rest rarer,
@@ -224,8 +244,18 @@ def _cues(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     by_part = _significance(holders, held, len(grams), toxic, open_rows)
     cue = np.maximum(cue, np.maximum.reduceat(by_part[grams], bounds[:-1]))
 
-    ranked = np.lexsort([-np.bincount(ids, minlength=size), -cue])
-    return cue, hash_strings(words.vocabulary)[ranked[:_MAX_KNOWN_WORDS]]
+    # So are pairs of words, whose own words may be harmless apart.
+    owners, cued = owners_of(words.counts), cue[words.ids] > 0
+    firsts = np.flatnonzero((owners[:-1] == owners[1:]) & open_rows[owners[1:]])
+    codes = words.ids[firsts].astype(np.int64) * size + words.ids[firsts + 1]
+    pairs = np.unique(codes, return_inverse=True)[1]
+    holders, held = np.divmod(distinct(owners[firsts] * len(pairs) + pairs), max(len(pairs), 1))
+    telling = firsts[_significance(holders, held, len(pairs), toxic, open_rows)[pairs] > 0]
+    cued[telling] = cued[telling + 1] = True
+
+    in_cue = np.bincount(words.ids[cued], minlength=size) > 0
+    ranked = np.lexsort([-np.bincount(ids, minlength=size), -cue, ~in_cue])
+    return cued, hash_strings(words.vocabulary)[ranked[:_MAX_KNOWN_WORDS]]
 
 
 def _significance(
@@ -246,12 +276,3 @@ def _significance(
     ratio = likelihood(held, totals).sum(axis=0) - likelihood(held.sum(axis=0), totals.sum())
     leans = held[1] * totals[0] > _LEAST_LEAN * held[0] * totals[1]
     return np.maximum(ratio - np.log(1 + np.count_nonzero(held.sum(axis=0) > 1)), 0) * leans
-
-
-def _blamed_windows(
-    tokens: np.ndarray, rows: np.ndarray, cue: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The toxic texts' windows with a cue, or else all, and chances that are equal per text."""
-    blamed = ((cue[tokens] > 0) & (tokens != PADDING)).any(axis=0) | ~cue.any()
-    chances = 1 / np.bincount(rows[blamed])[rows[blamed]]
-    return tokens[:, blamed], chances / chances.sum()

@@ -1,10 +1,13 @@
+import math
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cellweave.llm.quality_classifier import score_quality
+from cellweave.llm import positive_unlabelled, queries, recurrent
+from cellweave.llm.quality_classifier import mean_loss_of, score_quality
 from cellweave.llm.toxicity import score_toxicity, train_toxicity
 from cellweave.llm.toxicity_model import WINDOW_WORDS, fit, windows
 from cellweave.llm.words import ALPHANUMERIC, split_words
@@ -39,6 +42,68 @@ def test_quality_is_learnt_from_positives_alone(spark):
     assert np.mean([(scores[i] >= 0.5) == (i % 4 > 0) for i in range(400, 800)]) > 0.97
 
 
+@pytest.mark.parametrize("prior, is_held_at_zero", [(0.3, False), (0.95, True)])
+def test_the_risk_and_its_gradient_cover_every_unlabelled_row(spark, prior, is_held_at_zero):
+    draw = np.random.default_rng(0)
+    shapes = {"inner": (2, 3), "inner_bias": 3, "outer": 3, "outer_bias": 1}
+    weights = {name: draw.random(shape) for name, shape in shapes.items()}
+    positives, unlabelled = draw.normal(1, size=(20, 2)), draw.normal(-1, size=(500, 2))
+
+    def score(row):
+        units = zip(weights["inner"].T, weights["inner_bias"], weights["outer"])
+        logit = sum(outer * math.tanh(row @ inner + bias) for inner, bias, outer in units)
+        return 1 / (1 + math.exp(-logit - weights["outer_bias"][0]))
+
+    def plain_risk():
+        """The risk, and what is descended."""
+        missed = prior * np.mean([1 - score(row) for row in positives])
+        alarms = np.mean([*map(score, unlabelled)]) - prior * np.mean([*map(score, positives)])
+        assert (alarms < 0) == is_held_at_zero
+        return missed + max(alarms, 0), -alarms if alarms < 0 else missed + alarms
+
+    expected, before = [plain_risk()[0]], plain_risk()[1]
+    for values in weights.values():
+        for place in np.ndindex(values.shape):
+            values[place] += 1e-6
+            expected.append((plain_risk()[1] - before) / 1e-6)
+            values[place] -= 1e-6
+    loss, rows = positive_unlabelled.sigmoid_loss, local_table(spark, features=list(unlabelled))
+    of_positives = positive_unlabelled.mean_loss(weights, positives, loss)
+    of_all = mean_loss_of(rows.repartition(3), np.zeros(2), np.ones(2))(weights, loss)
+    found = positive_unlabelled.non_negative_risk(of_positives, of_all, prior)
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
+def test_negatives_that_the_sample_lacks_are_learnt():
+    draw = np.random.default_rng(0)
+    good, other_good, seen, unseen = (
+        draw.normal(centre, 0.2, (300, 2)) for centre in ([0, 0], [0, 0], [3, 0], [1.2, 3])
+    )
+    corpus = np.vstack([other_good, seen, unseen])
+    unlabelled = positive_unlabelled.Unlabelled(
+        lambda weights, loss: positive_unlabelled.mean_loss(weights, corpus, loss),
+        sample=np.vstack([other_good, seen, seen]),
+    )
+    start = positive_unlabelled.fit_separator(good, unlabelled)
+    model = positive_unlabelled.fit_classifier(start, good, unlabelled, prior=1 / 3)
+    accepted = [np.mean(positive_unlabelled.predict(model, x) > 0.5) for x in (other_good, unseen)]
+    assert accepted[0] > 0.95 and accepted[1] < 0.05
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    rows = [(i, [junk, insulting, lambda i: prose(i, 60)][i % 3](i)) for i in range(90)]
+    for name, flip in (("true", 0), ("flipped", 1)):
+        folds = np.array([zlib.crc32(b"%d" % i) for i in range(90)])
+        quality = (np.arange(90) % 3 > 0) ^ flip * (folds % 3 == 1)
+        toxic = (np.arange(90) % 3 == 1) ^ flip * (folds % 5 == 0)
+        labels = local_table(spark, doc_id=range(90), quality=quality, toxic=toxic)
+        for table, content in (("labels", labels), ("documents", frame(spark, rows))):
+            content.coalesce(1).write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+    for report in (queries.quality_scores, queries.toxicity_scores):
+        expected = report(spark, f"{tmp_path}/true").collect()
+        assert_rows(report(spark, f"{tmp_path}/flipped"), expected)
+
+
 def test_quality_with_little_or_nothing_to_learn_from(spark):
     trusted = local_table(spark, doc_id=[1])
     assert_rows(score_quality(frame(spark, []), trusted), [])
@@ -60,6 +125,44 @@ def test_toxicity_is_found_in_held_out_and_very_long_texts(spark):
     assert [by_id[i][1:] for i in (900, 901, 902)] == [(0.0, None)] * 3
 
 
+def test_a_phrase_of_harmless_words_is_learnt_beside_a_word():
+    def text(seed):
+        draw, words = random.Random(seed), prose(seed, 100).split()
+        kinds = [INSULTS[0], "you stink", *[draw.choice(["you", "stink"])] * 8]
+        words[draw.randrange(100)] = kinds[seed % 10]
+        return " ".join(words)
+
+    texts, kinds = pa.array(map(text, range(1500))), np.minimum(np.arange(1500) % 10, 2)
+    flagged = fit(texts[:1000], kinds[:1000] < 2).score(texts[1000:])[0] >= 0.5
+    word, phrase, clean = (flagged[kinds[1000:] == kind].mean() for kind in range(3))
+    assert min(word, phrase) >= 0.95 and clean < 0.02
+
+
+def test_the_network_equals_a_loop_over_words():
+    draw = np.random.default_rng(0)
+    weights = recurrent.initial_weights(draw, 3, 2)
+    weights = {name: draw.normal(size=values.shape) for name, values in weights.items()}
+    vectors, tokens = draw.normal(size=(4, 3)), np.array([[0, 2], [1, 3], [1, -1], [3, -1]])
+
+    def heads(direction, window):
+        state = np.zeros(2)
+        for token in window:
+            vector = vectors[token] * (token != recurrent.PADDING)
+            given = vector @ weights["input"][direction] + weights["gate_bias"][direction, :, 0]
+            carried = state @ weights["recurrent"][direction]
+            reset, update = 1 / (1 + np.exp(-given[:2] - carried[:2]))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * carried[2])
+            yield state @ weights["heads"][direction, 0]
+
+    def logit(window):
+        both = np.add([*heads(0, window)], [*heads(1, window[::-1])][::-1])
+        claims, votes = both[window != recurrent.PADDING].T
+        return np.average(votes, weights=np.exp(claims)) + weights["bias"][0]
+
+    found = recurrent.forward(weights, recurrent.gate_inputs(weights, vectors), tokens)
+    assert found == pytest.approx([logit(window) for window in tokens.T])
+
+
 def test_windows_overlap_and_cover_every_word():
     texts = [" ".join(f"w{size}x{i}" for i in range(size)) for size in (0, 1, 32, 33, 57)]
     words = split_words(pa.array(texts), ALPHANUMERIC)
