@@ -6,6 +6,7 @@ odd input:
 - A null text is an empty text, and texts of any length are processed whole.
 - Every input row is answered, also where its ``doc_id`` is null or the row is repeated.
 - Other columns are ignored, whatever their names, unless ``keep`` asks to carry them along.
+  Any name can be kept. One that the result has already comes back as ``input_`` plus that name.
 - An empty table gives an empty result with the usual columns.
 """
 

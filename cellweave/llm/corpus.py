@@ -1,6 +1,8 @@
 """What the operators share on the Spark side: their input, row keys, and passes over texts."""
 
+import inspect
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,27 @@ _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 BatchWork = Callable[[pa.RecordBatch], Sequence[np.ndarray | pa.Array]]
 
 
+def carrying(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator ``keep`` columns of any name, by giving them neutral ones on the way.
+
+    A name that the result has already, in any case, gets the prefix ``input_`` until it is free.
+    """
+
+    @wraps(operator)
+    def carry(*args, **kwargs) -> DataFrame:
+        given = inspect.signature(operator).bind(*args, **kwargs).arguments
+        names = {f"_kept{at}": name for at, name in enumerate(dict.fromkeys(given.get("keep", ())))}
+        columns = {alias: F.col(f"`{name.replace('`', '``')}`") for alias, name in names.items()}
+        result = operator(**given | {"docs": given["docs"].withColumns(columns), "keep": [*names]})
+        for alias, name in names.items():
+            while name.lower() in map(str.lower, result.columns):
+                name = f"input_{name}"
+            result = result.withColumnRenamed(alias, name)
+        return result
+
+    return carry
+
+
 def documents(docs: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """A long ``doc_id``, a ``text`` that is never null, and the columns to keep."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.llm.arrays import distinct, lists_by_owner, merge_spans, owners_of, ranges, structs
-from cellweave.llm.corpus import documents, map_texts, settled
+from cellweave.llm.corpus import carrying, documents, map_texts, settled
 from cellweave.llm.fm_index import ABSENT, FmIndex
 from cellweave.llm.words import ALPHANUMERIC, Words, split_words, without_spans
 
@@ -29,6 +29,7 @@ _SCHEMA = f"n_words long, spans {_SPANS}, items array<string>, text binary"
 _END_OF_SHARD, _END_OF_TEXT, _FIRST_WORD = range(3)
 
 
+@carrying
 def decontaminate(
     docs: DataFrame,
     benchmark: DataFrame,

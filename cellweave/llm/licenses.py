@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cellweave.llm.arrays import lists_by_owner, owners_of, stable_sort, structs
-from cellweave.llm.corpus import documents, map_texts
+from cellweave.llm.corpus import carrying, documents, map_texts
 from cellweave.llm.license_templates import CONFIDENCE, TEMPLATES, Template
 from cellweave.llm.template_automata import OTHER_WORD, Automaton
 from cellweave.llm.words import ALPHANUMERIC, split_words
@@ -17,6 +17,7 @@ _SCHEMA = """n_words long, score double,
     matches array<struct<label: string, evidence: string, start: long, end: long>>"""
 
 
+@carrying
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, keep: Sequence[str] = ()
 ) -> DataFrame:

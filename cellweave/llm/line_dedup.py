@@ -15,7 +15,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.llm.corpus import attach, keyed_documents, map_texts, settled, without_lines
+from cellweave.llm.corpus import (
+    attach,
+    carrying,
+    keyed_documents,
+    map_texts,
+    settled,
+    without_lines,
+)
 from cellweave.llm.perfect_hash import NO_SLOT, PerfectHash
 from cellweave.plans.parallelism import shuffle_width
 
@@ -28,6 +35,7 @@ _SHARD_SCHEMA = """shard long, level_sizes array<long>, bits binary, fingerprint
     counts binary, first_holders binary"""
 
 
+@carrying
 def drop_shared_lines(
     docs: DataFrame,
     min_chars: int = 10,

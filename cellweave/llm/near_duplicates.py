@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweave.llm.corpus import attach, growing, keyed_documents, map_texts, settled
+from cellweave.llm.corpus import attach, carrying, growing, keyed_documents, map_texts, settled
 from cellweave.llm.parity_sketches import ShingleSets, folded_sketch, sketch_blocks, sketch_matrix
 from cellweave.llm.shared_keys import shared_keys
 from cellweave.llm.words import binary_array
@@ -56,6 +56,7 @@ def near_duplicate_groups(
     return members.select("doc_id", "n_shingles", "component_id")
 
 
+@carrying
 def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,

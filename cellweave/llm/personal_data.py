@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.llm import boosting
-from cellweave.llm.corpus import attach, keyed_documents, let, settled
+from cellweave.llm.corpus import attach, carrying, keyed_documents, let, settled
 from cellweave.llm.personal_data_candidates import FEATURES, KINDS, candidates
 from cellweave.llm.personal_data_examples import made_up_examples
 from cellweave.llm.training import calibrate
@@ -73,6 +73,7 @@ def starter_model(spark: SparkSession) -> SpanModel:
     return train_span_model(annotated)
 
 
+@carrying
 def redact_personal_data(
     docs: DataFrame,
     model: SpanModel,

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.llm.corpus import attach, documents, let, settled, without_lines
+from cellweave.llm.corpus import attach, carrying, documents, let, settled, without_lines
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
@@ -31,6 +31,7 @@ class QualityLimits:
     min_share_left: float = 0.25
 
 
+@carrying
 def apply_quality_rules(
     docs: DataFrame,
     host: str = "source",

@@ -28,7 +28,7 @@ from cellweave.llm.arrays import (
     scramble,
     structs,
 )
-from cellweave.llm.corpus import attach, keyed_documents, map_texts, settled
+from cellweave.llm.corpus import attach, carrying, keyed_documents, map_texts, settled
 from cellweave.llm.induced_sorting import descending_suffixes
 from cellweave.llm.shared_keys import shared_keys
 from cellweave.llm.spilling import Memory, Tape
@@ -57,6 +57,7 @@ class ShardLimits:
     memory_items: int = 1 << 22
 
 
+@carrying
 def remove_repeated_passages(
     docs: DataFrame,
     window: int = WINDOW_BYTES,

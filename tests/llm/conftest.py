@@ -5,6 +5,4 @@ import pytest
 
 @pytest.fixture(scope="session")
 def tokenizer_dir():
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("TOKENIZER_DIR names no folder of vocabularies.")
     return os.environ["TOKENIZER_DIR"]

@@ -204,3 +204,22 @@ def presence_kernel(text, other, longest=4):
 
     own, others = grams(text), grams(other)
     return len(own & others) / math.sqrt(len(own) * len(others))
+
+
+def rule_verdicts(rows, line_share):
+    """From rows of id, text and host: id, the text without boilerplate, and whether it is kept."""
+
+    def form(line):
+        return re.sub("[0-9]+", "0", " ".join(spaced_words(line.lower())))
+
+    pages, holders = defaultdict(set), defaultdict(set)
+    for _, text, host in rows:
+        for line in filter(None, map(form, text.split("\n"))):
+            pages[host].add(text)
+            holders[host, line].add(text)
+    for doc_id, text, host in rows:
+        limit = max(4, line_share * len(pages[host]))
+        left = "\n".join(x for x in text.split("\n") if len(holders[host, form(x)]) <= limit)
+        before, after = len(spaced_words(text)), len(spaced_words(left))
+        depleted = after < min(before, max(20, before / 4))
+        yield doc_id, left, not (depleted or text_figures(text)[-1])

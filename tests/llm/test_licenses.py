@@ -1,3 +1,6 @@
+import itertools
+import re
+
 import pytest
 
 from cellweave.llm.license_templates import Template
@@ -39,6 +42,17 @@ def test_regions_may_vary_but_mandatory_wording_may_not(spark):
     assert_rows(spans, [(i, x, float(bool(x))) for i, x in enumerate(cases.values())])
 
 
+def test_a_template_accepts_the_texts_that_its_regular_expression_does(spark):
+    markup = """<<beginOptional>>c <<beginOptional>>c<<endOptional>><<endOptional>> a
+        <<var;match=b|c a>> <<beginOptional>>b b<<endOptional>> <<var;words=1-2>> c"""
+    texts = ["".join(word) for word in itertools.product("abc", repeat=7)]
+    docs = frame(spark, [(i, " ".join(text)) for i, text in enumerate(texts)])
+    pattern = re.compile("(cc?)?a(b|ca)(bb)?..?c")
+    for row in scan_licenses(docs, [Template("own", "grant", markup)]).collect():
+        assert bool(row.matches) == bool(pattern.search(texts[row.doc_id]))
+        assert all(pattern.fullmatch(texts[row.doc_id][m.start : m.end]) for m in row.matches)
+
+
 def test_notices_and_grants_add_labels_and_confidence(spark):
     cases = [
         ("Licensed under CC BY-NC-SA 4.0.", ["cc-by", "cc-by-nc", "cc-by-sa"], 0.9),

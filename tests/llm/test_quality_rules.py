@@ -1,4 +1,6 @@
-from cellweave.llm.quality_rules import apply_quality_rules
+import random
+
+from cellweave.llm.quality_rules import QualityLimits, apply_quality_rules
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, assert_rows, frame, prose
 
@@ -35,5 +37,21 @@ def test_lines_go_where_many_different_texts_of_one_host_have_them(spark):
     assert "Python" not in plan and "InArrow" not in plan and plan.count("sort_array") == 1
 
 
+def test_verdicts_match_brute_force(spark):
+    draw = random.Random(0)
+
+    def line():
+        seed = int(draw.paretovariate(0.25))
+        return draw.choice([str, str.upper])(f"{prose(seed, 5 + seed % 20)} {draw.randrange(99)}")
+
+    hosts = ["hot", "hot", "hot", "other", None]
+    rows = [(i, "\n".join(line() for _ in range(i % 12)), draw.choice(hosts)) for i in range(300)]
+    rows += rows[:40]
+    judged = apply_quality_rules(frame(spark, rows), limits=QualityLimits(line_share=0.05))
+    expected = list(plain.rule_verdicts(rows, 0.05))
+    assert_rows(judged.select("doc_id", "text", "kept"), expected)
+    assert 50 < sum(kept for *_, kept in expected) < 250
+
+
 def test_empty_table(spark):
     assert_rows(apply_quality_rules(frame(spark, [])), [])
