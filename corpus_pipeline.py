@@ -15,12 +15,13 @@ from cellweave.llm.decontamination import decontaminate
 from cellweave.llm.line_dedup import drop_shared_lines
 from cellweave.llm.near_duplicates import drop_near_duplicates
 from cellweave.llm.packing import pack_documents
-from cellweave.llm.quality_rules import apply_quality_rules
+from cellweave.llm.quality_rules import QualityLimits, apply_quality_rules
 from cellweave.llm.queries import END_OF_DOCUMENT, read_corpus_table, word_tokenizer_file
 from cellweave.plans.scratch import scratch_location, scratch_scope
 from cellweave.session import build_session
 
 _CARRIED = ("lang", "source")
+_LIMITS = QualityLimits()
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +30,15 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave every line that several documents share in the first of them only."""
-    return _as_documents(drop_shared_lines(docs, keep=_CARRIED))
+    """Leave every shared line in its first document only, and drop the documents this depletes.
+
+    A copy would be left with a husk that no later stage could tell for a copy. A document that
+    loses lines therefore goes if too few words remain, or too small a share of its text.
+    """
+    left = drop_shared_lines(_as_documents(docs), keep=[*_CARRIED, "n_chars"])
+    has_words = F.col("text").rlike(rf"\A\s*+(?:\S++\s*+){{{_LIMITS.min_words}}}")
+    has_share = F.length("text") >= _LIMITS.min_share_left * F.col("n_chars")
+    return _as_documents(left.where((F.col("n_dropped") == 0) | has_words & has_share))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
