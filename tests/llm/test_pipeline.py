@@ -23,6 +23,8 @@ def test_every_stage_takes_effect(spark, folder, monkeypatch):
         (12, edited(prose(1, 150), 0, 1), "other"),
         (13, f"{prose(13, 60)} {QUESTION}", "other"),
         (14, prose(14, 30_000), None),
+        *((i, prose(20, 900, 30), "other") for i in (20, 21)),
+        *((22 + edits, edited(prose(20, 900, 30), edits, edits), "other") for edits in (1, 5)),
         *ODD_ROWS,
     ]
     frame(spark, rows).write.parquet(f"{folder}/documents.parquet")
@@ -37,7 +39,7 @@ def test_every_stage_takes_effect(spark, folder, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*earlier, (name, watched)])
     pieces = corpus_pipeline.run(spark, folder).collect()
     bodies = {i: prose(i, 150) for i in range(6)}
-    assert reaching == {**bodies, 11: prose(11, 60), 14: prose(14, 30_000)}
+    assert reaching == {**bodies, 11: prose(11, 60), 14: prose(14, 30_000), 20: prose(20, 900, 30)}
     assert {piece.doc_id for piece in pieces} == set(reaching)
 
 
@@ -45,7 +47,7 @@ def test_every_stage_takes_effect(spark, folder, monkeypatch):
     "name, odd_rows_left",
     [
         ("quality_rules", 0),
-        ("line_dedup", 14),
+        ("line_dedup", 12),
         ("near_duplicates", 11),
         ("decontamination", 14),
         ("packing", 14),
