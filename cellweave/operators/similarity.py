@@ -13,14 +13,19 @@ from cellweave.operators.inner_search import best_partners
 from cellweave.operators.masked import masked_product
 from cellweave.operators.panels import column_names, dot
 from cellweave.operators.products import count_terms, pair_cells, term_values
+from cellweave.operators.tile_search import best_partners_by_tiles
 from cellweave.plans.ordering import leading_rows, running_totals
 from cellweave.plans.scratch import staged, staged_with_count
+from cellweave.plans.skew import lookup
 
 # Multiplications per cell up to which inner products are simply all formed.
 _AFFORDABLE_TERMS = 32
 
-# A search in more dimensions would save nothing, so further dense rows are paired in full.
-_MOST_DENSE_ROWS = 12
+# In more dimensions a tree rules nothing out, so more dense rows are searched tile by tile.
+_MOST_ROWS_IN_TREE = 12
+
+# Many rows that each hold one in so many columns make all pairs meet, as one dense row does.
+_WIDE_ROW = 8
 
 # Cosines that agree to this many decimals tie.
 _DECIMALS = 9
@@ -29,8 +34,30 @@ _DECIMALS = 9
 def column_neighbors(a: DataFrame, count: int = 5) -> DataFrame:
     """Each column's ``count`` nearest others of positive ``cosine``; ties go to the lower index."""
     cells, size = staged_with_count(_real_cells(a))
-    lengths = cells.groupBy("row_idx").count().where(squared("count") > _AFFORDABLE_TERMS * size)
-    dense_rows = [row[0] for row in lengths.orderBy(F.desc("count")).take(_MOST_DENSE_ROWS)]
+    width = cells.select(F.count_distinct("col_idx")).first()[0]
+    is_dense = squared("count") > _AFFORDABLE_TERMS * size
+    is_wide = F.col("count") > max(width / _WIDE_ROW, _AFFORDABLE_TERMS)
+    pairs_abound = F.lit(width * width > _WIDE_ROW * size)
+    lengths = cells.groupBy("row_idx").count()
+    long_rows, found = staged_with_count(lengths.where(is_dense | is_wide & pairs_abound))
+    if found > _MOST_ROWS_IN_TREE:
+        dots, columns = _candidates_by_tiles(cells, long_rows.select("row_idx"), count)
+    else:
+        dense_rows = [row[0] for row in long_rows.where(is_dense).collect()] if found else []
+        dots, columns = _candidates_by_tree(cells, sorted(dense_rows), count)
+    alike = _cosines(staged(dots), columns).where("cosine > 0")
+    both_ways = alike.selectExpr(
+        "stack(2, row_idx, col_idx, col_idx, row_idx) AS (col_idx, neighbor_idx)", "cosine"
+    )
+    nearest_first = [F.rint(F.col("cosine") * 10**_DECIMALS).desc(), "neighbor_idx"]
+    nearest = leading_rows(both_ways, ["col_idx"], nearest_first, count)
+    return nearest.select("col_idx", "place", "neighbor_idx", "cosine")
+
+
+def _candidates_by_tree(
+    cells: DataFrame, dense_rows: list[int], count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Candidates' inner products without the dense rows, and columns with their values there."""
     names = column_names("dense", len(dense_rows))
     columns = cells.groupBy("col_idx").agg(
         F.sum(squared("val")).alias("squares"),
@@ -40,38 +67,47 @@ def column_neighbors(a: DataFrame, count: int = 5) -> DataFrame:
         ),
     )
     dots = _inner_products(cells.where(~F.col("row_idx").isin(dense_rows)))
-    if dense_rows:
-        columns, dots = staged(columns), staged(dots)
-        extra = _dense_row_partners(columns, dots, count).withColumn("val", F.lit(0.0))
-        dots = dots.union(extra).groupBy(*COORDINATES).agg(F.sum("val").alias("val"))
-    alike = _cosines(staged(dots), columns).where("cosine > 0")
-    both_ways = alike.selectExpr(
-        "stack(2, row_idx, col_idx, col_idx, row_idx) AS (col_idx, neighbor_idx)", "cosine"
+    if not dense_rows:
+        return dots, columns
+    columns, dots = staged(columns), staged(dots)
+    vectors = _with_depths(columns.where(f"{dot(names, names)} > 0"), dots, count).selectExpr(
+        "idx", "depth", *(f"{name} / sqrt(squares) AS {name}" for name in names)
     )
-    nearest_first = [F.rint(F.col("cosine") * 10**_DECIMALS).desc(), "neighbor_idx"]
-    nearest = leading_rows(both_ways, ["col_idx"], nearest_first, count)
-    return nearest.select("col_idx", "place", "neighbor_idx", "cosine")
+    return _including(dots, best_partners(vectors, names, _DECIMALS)), columns
+
+
+def _candidates_by_tiles(
+    cells: DataFrame, dense_rows: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Candidates' whole inner products, and the columns' sums of squares."""
+    columns = staged(cells.groupBy("col_idx").agg(F.sum(squared("val")).alias("squares")))
+    dense = staged(lookup(cells, dense_rows, ["row_idx"], "left_semi"))
+    dots = staged(_inner_products(staged(lookup(cells, dense_rows, ["row_idx"], "left_anti"))))
+    gathered = dense.groupBy("col_idx").agg(F.collect_list(F.struct("row_idx", "val")).alias("own"))
+    vectors = _with_depths(gathered.join(columns, "col_idx"), dots, count).selectExpr(
+        "idx", "depth", "transform(own, x -> (x.row_idx, x.val / sqrt(squares) AS val)) AS cells"
+    )
+    candidates = _including(dots, best_partners_by_tiles(vectors, _DECIMALS))
+    parts = masked_product(transpose(dense), dense, candidates.withColumnRenamed("val", "rest"))
+    return parts.selectExpr(*COORDINATES, "val + rest AS val"), columns
 
 
-def _dense_row_partners(columns: DataFrame, dots: DataFrame, count: int) -> DataFrame:
-    """The pairs that could be neighbours by way of the dense rows alone.
+def _with_depths(columns: DataFrame, dots: DataFrame, count: int) -> DataFrame:
+    """Add each column's ``idx``, and the ``depth`` to which the dense rows alone are searched.
 
-    Such a cosine is the inner product of two short vectors. A column needs its ``count`` best of
-    those, and one more for itself and for each partner that other rows set back.
+    A column needs its ``count`` best partners by way of those rows, and one more for itself and
+    for each partner that other rows set back.
     """
-    names = columns.columns[2:]
     set_back = dots.where("val < 0").select(F.explode(F.array(*COORDINATES)).alias("col_idx"))
-    vectors = (
-        columns.where(f"{dot(names, names)} > 0")
-        .join(set_back.groupBy("col_idx").count(), "col_idx", "left")
-        .selectExpr(
-            "col_idx AS idx",
-            f"coalesce(count, 0) + {count + 1} AS depth",
-            *(f"{name} / sqrt(squares) AS {name}" for name in names),
-        )
-    )
-    pairs = best_partners(vectors, names, _DECIMALS).where("idx != partner")
-    return pairs.selectExpr("least(idx, partner) AS row_idx", "greatest(idx, partner) AS col_idx")
+    counted = columns.join(set_back.groupBy("col_idx").count(), "col_idx", "left")
+    return counted.selectExpr("*", "col_idx AS idx", f"coalesce(count, 0) + {count + 1} AS depth")
+
+
+def _including(dots: DataFrame, partners: DataFrame) -> DataFrame:
+    """Inner products, with a 0 for each pair of partners that has none yet."""
+    pairs = partners.where("idx != partner")
+    pairs = pairs.selectExpr("least(idx, partner)", "greatest(idx, partner)", "0D")
+    return dots.union(pairs).groupBy(*COORDINATES).agg(F.sum("val").alias("val"))
 
 
 def similar_columns(a: DataFrame, threshold: float = 0.8) -> DataFrame:

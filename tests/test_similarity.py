@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from cellweave.operators import inner_search, similarity
+from cellweave.operators import inner_search, similarity, tile_search
 from cellweave.operators.similarity import column_neighbors, similar_columns
 from cellweave.queries import estimates as queries
 from tests.awkward import write_folder
@@ -33,7 +33,7 @@ def test_similar_pairs_stay_exact(spark, dense_row_dir):
     assert_matches_sql(result, queries.SIMILAR_COLUMNS_SQL, dense_row_dir)
 
 
-@pytest.mark.parametrize("dense_rows", [1, 2, 3])
+@pytest.mark.parametrize("dense_rows", [1, 2, 3, 13, 40])
 def test_several_dense_rows_cause_few_pairs(spark, tmp_path, monkeypatch, dense_rows):
     draw, size = random.Random(dense_rows).randint, 1500
     entries = [(-row, col, draw(-99, 99)) for row in range(dense_rows) for col in range(size)]
@@ -49,6 +49,7 @@ def test_several_dense_rows_cause_few_pairs(spark, tmp_path, monkeypatch, dense_
     cosines = mock.Mock(wraps=similarity._cosines)
     monkeypatch.setattr(inner_search, "_promising", counting)
     monkeypatch.setattr(similarity, "_cosines", cosines)
+    monkeypatch.setattr(tile_search, "_TILE_VECTORS", 600)
     folder = write_folder(tmp_path, {"matrix_a": entries})
     result = queries.column_neighbors(spark, folder)
     assert_matches_sql(result, queries.COLUMN_NEIGHBORS_SQL, folder)
