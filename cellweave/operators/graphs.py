@@ -79,29 +79,36 @@ def extend_frontier(links: PinnedMatrix, state: DataFrame) -> DataFrame:
 
 
 def _shortcuts(routes: DataFrame, starts: DataFrame) -> DataFrame:
-    """A route to each index on a chain, which only one link enters, from where that chain begins.
+    """A route to each index on a one-way or two-way chain, from where that chain begins.
 
-    Every pass doubles the routes' reach. On a closed ring they never arrive, so passes are counted.
+    No shortest route turns straight back. So if only one other link enters the index that a link
+    leaves, that one must come ``before`` it. Every pass doubles the reach of the routes so formed.
+    On a closed ring they never arrive, so passes are counted.
     """
-    entries = routes.groupBy("col_idx").agg(
-        F.count("*").alias("n"), F.min(F.struct(*routes.columns)).alias("only")
-    )
-    on_chain = entries.where("n = 1").join(starts.toDF("col_idx"), "col_idx", "left_anti")
-    chains, count = staged_with_count(on_chain.select("only.*"))
+    entries = routes.groupBy("col_idx").agg(F.count("*"), F.min("row_idx"), F.max("row_idx"))
+    narrow = entries.toDF("row_idx", "n", "low", "high").where("n <= 2")
+    narrow = staged(narrow.join(starts.toDF("row_idx"), "row_idx", "left_anti"))
+    # No index links to itself, so a route's own beginning says that nothing comes before it.
+    before = """CASE WHEN high != col_idx AND low IN (col_idx, high) THEN high
+                     WHEN low != col_idx AND high = col_idx THEN low ELSE row_idx END AS before"""
+    marked = lookup(routes, narrow, ["row_idx"], "left")
+    chains, count = staged_with_count(marked.selectExpr(*routes.columns, "row_idx AS via", before))
     for _ in range(count.bit_length()):
-        before = chains.select(F.col("col_idx").alias("row_idx"), F.struct("*").alias("before"))
-        longer = lookup(chains, before, ["row_idx"], "left").selectExpr(
-            "coalesce(before.row_idx, row_idx) AS row_idx",
+        earlier = chains.selectExpr("via AS before", "col_idx AS row_idx", "struct(*) AS earlier")
+        longer = lookup(chains, earlier, ["before", "row_idx"], "left").selectExpr(
+            "coalesce(earlier.row_idx, row_idx) AS row_idx",
             "col_idx",
-            "val + coalesce(before.val, 0) AS val",
-            "links + coalesce(before.links, 0) AS links",
-            "before IS NOT NULL AS grew",
+            "val + coalesce(earlier.val, 0) AS val",
+            "links + coalesce(earlier.links, 0) AS links",
+            "via",
+            "coalesce(earlier.before, before) AS before",
+            "earlier IS NOT NULL AS grew",
         )
         longer, measures = measured(staged, longer, grown=F.count_if("grew"))
         chains = longer.drop("grew")
         if not measures["grown"]:
             break
-    return chains
+    return chains.where("links > 1").select(*routes.columns)
 
 
 def pin_with_stays(loop: Loop, links: DataFrame) -> PinnedMatrix:

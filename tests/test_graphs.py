@@ -145,6 +145,16 @@ def test_routes_leap_along_a_long_chain_and_shuffle_only_their_frontier(spark, m
     assert len(shuffles) == 1 and "target" in shuffles[0]
 
 
+def test_routes_leap_along_a_two_way_chain(spark, monkeypatch):
+    extend = mock.Mock(wraps=graphs.extend_frontier)
+    monkeypatch.setattr(graphs, "extend_frontier", extend)
+    entries = [link for i in range(4999) for link in ((i, i + 1, 1 + i % 3), (i + 1, i, -2))]
+    entries += [(1000, 3000, 7), (4999, 4500, 1)]
+    found = graphs.shortest_paths(frame(spark, entries), frame(spark, [(700,)], "idx long"))
+    assert rows_of(found) == distances(cells_of(entries), [700])
+    assert extend.call_count < 50
+
+
 def test_a_closure_never_shuffles_known_pairs_to_compare_them(spark, monkeypatch):
     new_pairs = mock.Mock(wraps=closure._new_pairs)
     monkeypatch.setattr(closure, "_new_pairs", new_pairs)
