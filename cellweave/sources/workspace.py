@@ -33,7 +33,7 @@ class Workspace:
         options: Mapping[str, str] | None = None,
     ) -> MatrixStore:
         """The named matrices that are kept in this file format, with 'long' or 'double' values."""
-        location = f"{self.location}/matrices/{plain_name(f'{format}-{value_type}')}"
+        location = f"{self.location}/matrices/{plain_name(f'{format.lower()}-{value_type}')}"
         layout = {"options": options or {}, "listings": self.listings}
         return MatrixStore(self.spark, location, format, value_type, **layout)
 
