@@ -27,6 +27,7 @@ LANDMARKS = 256
 LANDMARK_BYTES = 2 << 20
 
 _LETTER = r"\p{L}"
+_CANDIDATES_PER_LANDMARK = 4
 _NEGLIGIBLE_EIGENVALUE = 1e-6
 # Tasks hand in their sums as integers of this unit, which add up alike in any order.
 _SUM_UNIT = 2.0**-22
@@ -63,18 +64,19 @@ def train_language_model(
     labelled = examples.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     labelled = labelled.withColumn("turn", F.xxhash64("text"))
-    outlines, count = settled(labelled.select("lang", "turn", F.octet_length("text").alias("size")))
-    if not count:
+    outlines = labelled.select("lang", "turn", F.octet_length("text").alias("size")).distinct()
+    outlines, _ = settled(outlines)
+    totals = outlines.groupBy("lang").count().limit(landmarks + 1).toArrow().sort_by("lang")
+    if not totals.num_rows:
         return None
-    names = sorted(row["lang"] for row in outlines.select("lang").distinct().take(landmarks + 1))
-    if len(names) > landmarks:
+    if totals.num_rows > landmarks:
         raise ValueError(f"There are more languages than the {landmarks} landmarks.")
 
-    turns = _landmark_turns(outlines, landmarks // len(names), landmarks, landmark_bytes)
+    turns = _landmark_turns(outlines, totals, landmarks, landmark_bytes)
     wanted = F.broadcast(local_table(examples.sparkSession, turn=turns))
     texts = labelled.join(wanted, "turn", "left_semi").select("text").distinct().toArrow()
     texts = texts.sort_by("text")["text"].combine_chunks()
-    basis, languages = Landmarks.of(texts, gram_bytes), pa.array(names)
+    basis, languages = Landmarks.of(texts, gram_bytes), totals["lang"].combine_chunks()
 
     spread, axes = np.linalg.eigh(basis.kernel(texts))
     telling = spread > _NEGLIGIBLE_EIGENVALUE
@@ -107,13 +109,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     )
 
 
-def _landmark_turns(outlines: DataFrame, each: int, landmarks: int, budget: int) -> list[int]:
-    """Hashes of up to ``each`` texts per language, taken whole and by turns while they fit.
+def _landmark_turns(outlines: DataFrame, totals: pa.Table, most: int, budget: int) -> list[int]:
+    """Hashes of equally many texts per language, taken whole and by turns while they fit.
 
-    Texts within a fair share of the budget come first, in an order that depends on them alone.
+    Each language is first thinned out by hash to some candidates, so that no task gathers it.
+    Those within a fair share of the budget come first, in an order that depends on them alone.
     """
-    order = [F.greatest("size", F.lit(budget // landmarks)), "turn"]
-    candidates = leading_rows(outlines.distinct(), ["lang"], order, each)
+    each = most // totals.num_rows
+    counted = outlines.join(F.broadcast(outlines.sparkSession.createDataFrame(totals)), "lang")
+    drawn = counted.where(F.pmod("turn", "count") < _CANDIDATES_PER_LANDMARK * max(each, 8))
+    order = [F.greatest("size", F.lit(budget // most)), "turn"]
+    candidates = leading_rows(drawn, ["lang"], order, each)
     taken = []
     for _, size, turn in sorted(candidates.select("place", "size", "turn").collect()):
         if size <= budget:
