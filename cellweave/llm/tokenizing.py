@@ -12,7 +12,8 @@ from cellweave.llm.words import NON_SPACE, split_words
 
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 64 << 20
-_STRINGS_PER_CALL = 512
+_REMEMBERED_CHUNKS = 256
+_STRINGS_PER_CALL = 128
 _WORDS_PER_LINE = 64
 _CLOSING_MARK = "[.,;:!?#$%&*]"
 _SPACING_PROBE = " It's  two\twords,\r\n\n12 3 (é) . . end\x0b\x0cof it "
@@ -32,8 +33,8 @@ class TextEncoder:
         whole, by_word = pa.array([_SPACING_PROBE]), pa.array(_SPACING_PROBE.split())
         self._drops_spacing = self._ask(whole).values.equals(self._ask(by_word).values)
         self._ends_run = self._run_endings()
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = self._ask(self._words)
+        no_words = pa.array([], pa.large_binary())
+        self._known = pa.table({"word": no_words, "ids": self._ask(no_words)})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
@@ -45,17 +46,24 @@ class TextEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
     def _recall(self, vocabulary: pa.Array) -> pa.LargeListArray:
-        wanted = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        wanted = pc.index_in(self._known["word"], vocabulary)
+        recalled = self._known["ids"].filter(wanted.is_valid())
         places = np.full(len(vocabulary), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        places[wanted.drop_null().to_numpy()] = np.arange(len(recalled))
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
+        places[unknown] = len(recalled) + np.arange(len(unknown))
         new_words = vocabulary.take(unknown)
-        words = pa.concat_arrays([self._words, new_words])
-        word_ids = pa.concat_arrays([self._word_ids, self._ask_in_lines(new_words)])
-        if len(words) <= _REMEMBERED_WORDS and words.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._word_ids = words, word_ids
-        return word_ids.take(places)
+        new_ids = self._ask_in_lines(new_words)
+        self._remember(pa.table({"word": new_words, "ids": new_ids}))
+        return pa.concat_arrays([*recalled.chunks, new_ids]).take(places)
+
+    def _remember(self, learnt: pa.Table) -> None:
+        """Add words as a chunk of their own, since copying the known ones doubles their memory."""
+        known = pa.concat_tables([self._known, learnt])
+        if len(known) <= _REMEMBERED_WORDS and known.nbytes <= _REMEMBERED_BYTES:
+            is_scattered = known["word"].num_chunks > _REMEMBERED_CHUNKS
+            self._known = known.combine_chunks() if is_scattered else known
+        pa.default_memory_pool().release_unused()
 
     def _run_endings(self) -> np.ndarray | None:
         """Per id, whether it ends a run of letters or of marks, if the vocabulary tells that."""
