@@ -1,6 +1,7 @@
 """Finding and cutting out benchmark wording, with an FM-index per shard of the training text.
 
-A shard is a slice of what a task reads anyway, so the corpus is never shuffled.
+A shard is a slice of what a task reads anyway, so the corpus is never shuffled. Its index is
+searched backwards for the phrases whose last words it holds, and locates their occurrences.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from cellweave.llm.arrays import distinct, lists_by_owner, merge_spans, owners_of, ranges, structs
 from cellweave.llm.corpus import carrying, documents, map_texts, settled
 from cellweave.llm.fm_index import ABSENT, FmIndex
+from cellweave.llm.phrases import Phrases
 from cellweave.llm.words import ALPHANUMERIC, Words, split_words, without_spans
 
 WINDOW_WORDS = 10
@@ -79,17 +81,7 @@ def _phrase_blocks(
     home = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for number in range(blocks):
         block = items.where(home == number).toArrow()
-        words = split_words(block["text"].combine_chunks(), ALPHANUMERIC)
-        lengths = np.minimum(words.counts, window)
-        per_item = (words.counts - lengths + 1) * (lengths > 0)
-        phrases = {
-            "vocabulary": words.vocabulary,
-            "words": words.ids,
-            "starts": ranges(words.bounds[:-1], per_item),
-            "lengths": np.repeat(lengths, per_item),
-            "item": owners_of(per_item),
-            "item_ids": block["item_id"].combine_chunks(),
-        }
+        phrases = Phrases(block["item_id"].combine_chunks(), block["text"].combine_chunks(), window)
         yield benchmark.sparkSession.sparkContext.broadcast(phrases), number == blocks - 1
 
 
@@ -124,26 +116,25 @@ def _search_shard(phrases: Broadcast, cut: bool, batch: pa.RecordBatch) -> list:
 
 
 def _occurrences(
-    words: Words, origins: np.ndarray, phrases: dict
+    words: Words, origins: np.ndarray, phrases: Phrases
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Starts and ends of all occurrences in the shard, and the distinct pairs of row and item."""
     shard = np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _END_OF_TEXT)
     shard[-1] = _END_OF_SHARD
-    index, count = FmIndex(shard), len(origins)
-    symbol_of = pc.add(pc.index_in(phrases["vocabulary"], words.vocabulary), _FIRST_WORD)
-    symbols = symbol_of.fill_null(ABSENT).to_numpy()[phrases["words"]]
-    first, matches = index.search(symbols, phrases["starts"], phrases["lengths"])
+    index, count, sought = FmIndex(shard), len(origins), phrases.sought_in(words)
+    symbols = pc.add(pc.index_in(sought.words, words.vocabulary), _FIRST_WORD).fill_null(ABSENT)
+    first, matches = index.search(symbols.to_numpy(), sought.starts, sought.lengths)
 
     # Items may share a phrase, which is then located only once.
     present = np.flatnonzero(matches)
     _, sample, wording = np.unique(
-        phrases["lengths"][present] * len(shard) + first[present], True, True
+        sought.lengths[present] * len(shard) + first[present], True, True
     )
-    sought = present[sample]
-    starts = index.locate(ranges(first[sought], matches[sought]))
-    found = owners_of(matches[sought])
+    located = present[sample]
+    starts = index.locate(ranges(first[located], matches[located]))
+    found = owners_of(matches[located])
     holders = distinct(found * count + np.searchsorted(origins, starts, side="right") - 1)
     low, high = np.searchsorted(holders, [wording * count, (wording + 1) * count])
-    pairs = np.repeat(phrases["item"][present], high - low) * count
+    pairs = np.repeat(sought.items[present], high - low) * count
     item, row = np.divmod(distinct(pairs + holders[ranges(low, high - low)] % count), count)
-    return starts, starts + phrases["lengths"][sought][found], row, phrases["item_ids"].take(item)
+    return starts, starts + sought.lengths[located][found], row, phrases.item_ids.take(item)

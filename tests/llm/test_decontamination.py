@@ -1,11 +1,46 @@
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cellweave.llm.decontamination import BLOCK_BYTES, decontaminate
+from cellweave.llm.phrases import Phrases
+from cellweave.llm.words import ALPHANUMERIC, split_words
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, assert_rows, frame, prose
 
 ITEM = "item_id long, text string"
 
+few_texts = st.lists(st.lists(st.sampled_from("ab"), max_size=14).map(" ".join), max_size=4)
+
+
+def sought_phrases(items, texts, window):
+    """The item number and wording of each phrase that a shard of these texts would search."""
+    phrases = Phrases(pa.array(range(len(items))), pa.array(items, pa.string()), window)
+    sought = phrases.sought_in(split_words(pa.array(texts, pa.string()), ALPHANUMERIC))
+    words = [word.decode() for word in sought.words.to_pylist()]
+    places = zip(sought.items, sought.starts, sought.lengths)
+    return sorted((item, " ".join(words[start : start + length])) for item, start, length in places)
+
+
+@settings(deadline=None, max_examples=200, database=None)
+@given(items=few_texts, texts=few_texts, window=st.integers(1, 8))
+def test_every_phrase_that_occurs_is_sought(items, texts, window):
+    phrases = {
+        (number, " ".join(words[start : start + window]))
+        for number, words in enumerate(map(str.split, items))
+        for start in range(max(len(words) - window + 1, bool(words)))
+    }
+    occurring = {phrase for phrase in phrases for text in texts if phrase[1] in text}
+    assert occurring <= set(sought_phrases(items, texts, window)) <= phrases
+
+
+def test_unrelated_items_add_nothing_to_the_search_of_a_shard():
+    question, others = prose(0, 25), [prose(seed, 40) for seed in range(2, 2000)]
+    texts = [f"{prose(1, 20_000)} {question}"]
+    alone = sought_phrases([question], texts, 10)
+    assert len(alone) == 16 and sought_phrases([question, *others], texts, 10) == alone
+
 
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 200])
 def test_hits_match_brute_force(spark, block_bytes):
