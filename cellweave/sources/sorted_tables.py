@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cellweave.session import in_session, side_session
+from cellweave.sources.key_ranges import outside_gaps
 from cellweave.sources.stored import StoredTable
 
 # Parquet skips pages by single values only if they are chained by 'or'. It walks such a chain
@@ -36,12 +37,14 @@ class SortedTable(StoredTable):
     """A Parquet table sorted by ``order``: SQL expressions that give integers or strings.
 
     A file has at most ``file_rows`` rows. Up to ``most_keys`` keys are sought one by one, which
-    takes them through the driver; more are sought by the range that they span.
+    takes them through the driver; more are sought by the range that they span. In a table of more
+    than ``small_bytes``, it pays to find the wide gaps within that range, and those are skipped.
     """
 
     order: tuple[str, ...] = ()
     file_rows: int = 16_000_000
     most_keys: int = 4096
+    small_bytes: int = 16 << 20
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The unmerged rows that have one of these keys, and perhaps some others.
@@ -56,8 +59,7 @@ class SortedTable(StoredTable):
             return self._scan([])
         runs = _runs(listed)
         if len(listed) > self.most_keys or len(runs) > _MOST_RUNS:
-            spans = keys.selectExpr(*(f"array(min({x}), max({x})) AS {x}" for x in names)).first()
-            wanted = reduce(and_, (F.col(name).between(*spans[name]) for name in names))
+            wanted = self._around(keys)
         else:
             wanted = reduce(or_, (reduce(and_, map(_among, names, zip(*run))) for run in runs))
 
@@ -72,6 +74,15 @@ class SortedTable(StoredTable):
         found = as_stored.read_unmerged().where(wanted).select(*columns.columns)
         return in_session(self.spark, found)
 
+    def _around(self, keys: DataFrame) -> Column:
+        """A short condition that holds for any number of keys."""
+        names, listing = keys.columns, self._listing()
+        spans = keys.selectExpr(*(f"array(min({x}), max({x})) AS {x}" for x in names)).first()
+        spanned = reduce(and_, (F.col(name).between(*spans[name]) for name in names))
+        if sum(map(listing.size, listing.current())) <= self.small_bytes:
+            return spanned
+        return spanned & outside_gaps(keys, _MOST_RUNS)
+
     def _order_columns(self) -> dict[str, Column]:
         """An expression that is not just a column is stored too, so that it has statistics."""
         return {

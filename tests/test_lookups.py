@@ -3,10 +3,13 @@
 from dataclasses import replace
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cellweave.jobs.loading import cells_table, look_up_cells, look_up_lines, pending_changes
 from cellweave.operators.writes import cell_keys, partner_keys
+from cellweave.sources.key_ranges import KeyRange, joined_ranges
 from cellweave.sources.schemas import ENTRY
 from cellweave.sources.workspace import Workspace
 from tests.support import frame, rows_of, scanned_rows
@@ -64,6 +67,33 @@ def test_many_keys_are_sought_by_their_range(spark, large, lines):
     assert near.count() == large.read().where(within).count() > scanned_rows(near) - 2000
 
 
+def test_a_large_batch_in_clusters_skips_the_gaps_between_them(spark, large, record_property):
+    in_clusters = "if(matrix_name = 'matrix-a', col_idx, row_idx) % 50000 BETWEEN 100 AND 599"
+    written = cells(spark.range(STORED_CELLS)).where(in_clusters)
+    near = large.read_near(cell_keys(written))
+    assert near.where(in_clusters).count() == written.count() > 10 * large.most_keys
+    share = scanned_rows(near) / STORED_CELLS
+    record_property("clusters", share)
+    assert 0 < share < 0.02
+
+
+@settings(deadline=None, database=None)
+@given(
+    keys=st.sets(st.tuples(st.sampled_from("abc"), st.integers(-(2**63), 2**63 - 1)), min_size=1),
+    most=st.integers(3, 8),
+)
+def test_few_ranges_cover_every_key_once(keys, most):
+    ranges = joined_ranges([KeyRange((text,), number, number) for text, number in keys], most)
+    assert len(ranges) <= most
+    for text, number in keys:
+        assert sum(x.texts == (text,) and x.low <= number <= x.high for x in ranges) == 1
+
+
+def test_evenly_scattered_keys_make_one_range():
+    buckets = [KeyRange((), 1000 * at, 1000 * at + 1) for at in range(4000)]
+    assert joined_ranges(buckets, 64) == [KeyRange((), 0, 3_999_001)]
+
+
 def test_files_grow_with_the_rows_and_odd_keys_are_safe(spark, workspace):
     table = workspace.sorted_table("cells", f"name string, {ENTRY}", order=("name", "row_idx"))
     odd = [("it's \\ é", -(2**63), 1, 1), ("it's \\ é", 2**63 - 1, 1, 1), ("", 0, 0, 0)]
@@ -71,7 +101,7 @@ def test_files_grow_with_the_rows_and_odd_keys_are_safe(spark, workspace):
     assert table.read_near(rows.select("name")).isEmpty()
     replace(table, file_rows=2).append(rows)
     assert len(table.read().inputFiles()) == 3
-    for most_keys in (1, 10):
-        near = replace(table, most_keys=most_keys).read_near(rows.select("name", "row_idx"))
+    for limits in ({"most_keys": 1}, {"most_keys": 1, "small_bytes": 0}, {"most_keys": 10}):
+        near = replace(table, **limits).read_near(rows.select("name", "row_idx"))
         assert rows_of(near) == sorted(odd)
     assert table.read_near(rows.select("name").limit(0)).isEmpty()
