@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from cellweave.llm.arrays import run_heads, stable_sort
 from cellweave.llm.bit_vectors import BitVector, pack_bits
 from cellweave.llm.suffix_doubling import suffix_array
 
@@ -46,16 +47,21 @@ class FmIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """For phrases cut from ``symbols``: the first row of their occurrences, and how many.
 
-        A symbol is one of the text's or ``ABSENT``.
+        A symbol is one of the text's or ``ABSENT``. Phrases that end alike stand at the same rows,
+        and go down the wavelet tree as one until they part.
         """
-        rows = np.tile([[0], [self._size]], len(starts))
-        alive = np.arange(len(starts))
+        size, alive = self._size, np.arange(len(starts))
+        rows = np.tile([[0], [size]], len(starts))
         for read in range(int(lengths.max(initial=0))):
             alive = alive[(lengths[alive] > read) & (rows[0, alive] < rows[1, alive])]
             if not alive.size:
                 break
             symbol = symbols[starts[alive] + lengths[alive] - 1 - read]
-            rows[:, alive] = self._preceding.leaf(rows[:, alive], symbol) * (symbol != ABSENT)
+            steps, order = stable_sort((symbol.astype(np.int64) - ABSENT) * size + rows[0, alive])
+            alive, heads = alive[order], run_heads(steps)
+            symbol = symbol[order[heads]]
+            reached = self._preceding.leaf(rows[:, alive[heads]], symbol) * (symbol != ABSENT)
+            rows[:, alive] = reached[:, np.cumsum(heads) - 1]
         return rows[0], rows[1] - rows[0]
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
