@@ -11,7 +11,6 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -175,10 +174,7 @@ def _cut_pieces(batch: pa.RecordBatch) -> list:
 def _sort_shards(pieces: DataFrame, count: int, window: int, limits: ShardLimits) -> DataFrame:
     """The parts of pieces, from byte ``first`` up to ``last``, that repeated windows cover."""
     spark = pieces.sparkSession
-    # Files can be mapped only where the shared folder is mounted. Elsewhere a shard, whose size
-    # the limits bound, stays in memory.
-    folder = urlparse(shared_folder(spark))
-    memory = Memory(limits.memory_items, folder.path if folder.scheme == "file" else None)
+    memory = Memory.spilling_to(shared_folder(spark), limits.memory_items)
 
     def search(_: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _search_shard(batches, window, memory)

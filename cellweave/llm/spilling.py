@@ -1,17 +1,23 @@
 """Arrays and a priority queue that move to disk once they outgrow their share of memory.
 
-Their files have no names and go when the object does, also if the task is killed.
+Queues spill to any file system that Arrow can open. Arrays are read at random places, so they move
+only to a mounted folder, as mapped files without a name.
 """
 
 import heapq
 import itertools
-import os
 import tempfile
+import warnings
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 from numpy.typing import DTypeLike
+from pyarrow.fs import FileSystem
+
+from cellweave.llm.run_files import MountedRuns, RemoteRuns
 
 # The Python objects around a queued block weigh as much as this many of its items.
 _ITEMS_PER_HEADER = 20
@@ -21,12 +27,31 @@ _ITEMS_PER_HEADER = 20
 class Memory:
     """How many ``items`` one structure holds in memory, and the ``folder`` for the rest.
 
-    Without a folder nothing spills.
+    The folder is a mounted path or a URI. Without one nothing spills.
     """
 
     items: int
     folder: str | None
 
+    @classmethod
+    def spilling_to(cls, location: str, items: int) -> "Memory":
+        """Memory that overflows into a Hadoop location, or warns that it cannot."""
+        parts = urlparse(location)
+        if parts.scheme in ("", "file"):
+            return cls(items, parts.path)
+        uri = parts._replace(scheme="s3").geturl() if parts.scheme == "s3a" else location
+        try:
+            FileSystem.from_uri(uri)
+        except (OSError, pa.ArrowException) as error:
+            warnings.warn(f"Shards stay in memory, as nothing can spill: {error}", stacklevel=2)
+            return cls(items, None)
+        return cls(items, uri)
+
+    @property
+    def mounted(self) -> bool:
+        """Whether files in the folder can be mapped."""
+        return self.folder is not None and not urlparse(self.folder).scheme
+
     @property
     def block(self) -> int:
         """The number of items that are worked on at a time."""
@@ -37,8 +62,8 @@ class Memory:
         return self.folder is not None and items > self.items
 
     def zeros(self, size: int, dtype: DTypeLike) -> np.ndarray:
-        """An array that is mapped from a file if it is large."""
-        if not self.overflows(size):
+        """An array that is mapped from a file if it is large and the folder is mounted."""
+        if not (self.overflows(size) and self.mounted):
             return np.zeros(size, dtype)
         with tempfile.TemporaryFile(dir=self.folder) as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=size))
@@ -80,7 +105,8 @@ class BlockQueue:
     """
 
     def __init__(self, memory: Memory):
-        self._memory, self._held, self._file = memory, 0, None
+        self._memory, self._held = memory, 0
+        self._runs: MountedRuns | RemoteRuns | None = None
         self._clock = itertools.count(1)
         self._heap: list[tuple[int, int, np.ndarray | _Stored]] = []
 
@@ -104,9 +130,9 @@ class BlockQueue:
         return priority, np.concatenate(taken, axis=1)
 
     def close(self) -> None:
-        """Give up the file, if there is one."""
-        if self._file:
-            self._file.close()
+        """Give up the runs, if there are any."""
+        if self._runs:
+            self._runs.close()
 
     def _fetch(self, block: np.ndarray | _Stored) -> np.ndarray:
         if isinstance(block, np.ndarray):
@@ -117,21 +143,21 @@ class BlockQueue:
         return pairs.reshape(2, -1)
 
     def _spill(self) -> None:
-        self._file = self._file or tempfile.TemporaryFile(dir=self._memory.folder)
-        start, entries = self._file.seek(0, os.SEEK_END), sorted(self._heap)
+        kind = MountedRuns if self._memory.mounted else RemoteRuns
+        self._runs, entries = self._runs or kind(self._memory.folder), sorted(self._heap)
         self._heap, self._held = [entry for entry in entries if isinstance(entry[2], _Stored)], 0
-        for priority, turn, block in entries:
-            if isinstance(block, np.ndarray):
-                self._file.write(np.append([priority, turn, block.shape[1]], block))
-        self._resume_run(start, self._file.tell())
+        run = (
+            np.append([priority, turn, block.shape[1]], block)
+            for priority, turn, block in entries
+            if isinstance(block, np.ndarray)
+        )
+        self._resume_run(*self._runs.add(run))
 
     def _resume_run(self, offset: int, run_end: int) -> None:
         if offset < run_end:
-            priority, turn, width = self._read(offset, 3).tolist()
-            heapq.heappush(self._heap, (priority, turn, _Stored(self._file.tell(), width, run_end)))
+            priority, turn, width = (header := self._read(offset, 3)).tolist()
+            block = _Stored(offset + header.nbytes, width, run_end)
+            heapq.heappush(self._heap, (priority, turn, block))
 
     def _read(self, offset: int, count: int) -> np.ndarray:
-        values = np.empty(count, np.int64)
-        self._file.seek(offset)
-        self._file.readinto(values)
-        return values
+        return np.frombuffer(self._runs.read(offset, 8 * count), np.int64)

@@ -2,10 +2,11 @@ import random
 
 import pytest
 
-from cellweave.llm import near_duplicates
+from cellweave.llm import induced_sorting, near_duplicates, repeated_passages
 from cellweave.llm.line_dedup import drop_shared_lines
 from cellweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from cellweave.llm.repeated_passages import ShardLimits, remove_repeated_passages
+from cellweave.llm.run_files import MountedRuns, RemoteRuns
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, assert_rows, edited, frame, prose
 
@@ -90,6 +91,29 @@ def test_crowded_anchors_and_spilling_shards_change_nothing(spark, window):
     assert_rows(found, plain.without_repeats(rows, window))
 
 
+@pytest.mark.parametrize("runs", [MountedRuns, RemoteRuns])
+def test_shards_far_beyond_their_memory_spill_and_recurse(spark, monkeypatch, runs):
+    def calls_in_tasks(owner, name):
+        function, calls = getattr(owner, name), spark.sparkContext.accumulator(0)
+
+        def counting(*args):
+            calls.add(1)
+            return function(*args)
+
+        monkeypatch.setattr(owner, name, counting)
+        return calls
+
+    shards, spills = calls_in_tasks(repeated_passages, "_search_shard"), calls_in_tasks(runs, "add")
+    levels = calls_in_tasks(induced_sorting, "_name_stretches")
+    if runs is RemoteRuns:
+        # Arrow's in-memory file system stands in for an object store.
+        monkeypatch.setattr(repeated_passages, "shared_folder", lambda _: "mock:///shared")
+    rows = [(i, edited(prose(0, 1500), i, 40)) for i in range(8)]
+    found = remove_repeated_passages(frame(spark, rows), limits=ShardLimits(memory_items=1000))
+    assert_rows(found, plain.without_repeats(rows, 200))
+    assert levels.value >= 3 * shards.value > 0 and spills.value > 50 * shards.value
+
+
 @pytest.mark.parametrize(
     "operator", [drop_shared_lines, near_duplicate_groups, remove_repeated_passages]
 )
