@@ -6,6 +6,8 @@
    with one comparison per member.
 3. Only buckets that still span several groups are searched further, between those groups, and
    the Hamming distance of folded sketches spares most of the exact comparisons.
+4. Pages from one template crowd the same buckets without being similar. Such buckets are pooled,
+   and their folded sketches are joined by a second, far more selective pigeonhole level.
 
 A link is skipped only where its ends are connected already, so the groups are exact.
 """
@@ -18,9 +20,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellweave.llm.arrays import run_heads
 from cellweave.llm.corpus import attach, carrying, growing, keyed_documents, map_texts, settled
 from cellweave.llm.parity_sketches import ShingleSets, folded_sketch, sketch_blocks, sketch_matrix
 from cellweave.llm.shared_keys import shared_keys
+from cellweave.llm.sketch_search import SketchTile
 from cellweave.llm.words import binary_array
 from cellweave.operators.components import independent_blocks
 
@@ -30,6 +34,13 @@ SIMILARITY_PERCENT = 80
 # A bucket is searched in tiles of about so many sets by so many, each in a task of its own.
 TILE_SETS = 512
 
+# Buckets are pooled if their mean member would be compared with more sets than this.
+_CROWDED = 32
+
+# The second level gains most in large tiles. A side has at most a byte of sketch per shingle.
+_MOST_WIDENING = 32
+_WIDE_TILE_SHINGLES = 8_000_000
+
 # Partners that a set tries before all others, most of which these connect it with anyway.
 _FIRST_PARTNERS = 8
 
@@ -115,7 +126,7 @@ def _buckets(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> Data
     commonest = Window.partitionBy("row_key", "band").orderBy(F.desc("frequency"), "key")
     return (
         shared_keys(docs, emit, "band tinyint, surplus int")
-        .join(rows.where("row_key = set"), "row_key", "left_semi")
+        .join(growing(rows.where("row_key = set")), "row_key", "left_semi")
         .withColumn("place", F.dense_rank().over(commonest))
         .where("place > surplus")
         .selectExpr("key AS bucket", "row_key AS set")
@@ -153,17 +164,22 @@ def _link_sets(
         members, count = _open_buckets(members, groups)
         if not count:
             break
-        close, _ = settled(_close_pairs(members, sets, percent, tile_sets, most))
+        if members.select(F.avg("n_outside")).first()[0] > _CROWDED:
+            members, _ = _open_buckets(_pooled(members), groups)
+            tiled = _with_wide_tiles(members, sets, tile_sets)
+        else:
+            tiled = members.withColumn("side", F.lit(tile_sets))
+        close, _ = settled(_close_pairs(tiled, sets, percent, most))
         groups = joined_by(close.select("left", "right").distinct())
         unfinished = close.where("has_more")
         if unfinished.isEmpty():
             break
-        members = members.join(unfinished, "bucket", "left_semi")
+        members = members.join(growing(unfinished), "bucket", "left_semi")
     return groups
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return rows.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    return rows.join(growing(groups), "set", "left").withColumn("group", F.coalesce("group", "set"))
 
 
 def _open_buckets(buckets: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
@@ -199,45 +215,68 @@ def _likely_pairs(members: DataFrame) -> DataFrame:
     return partners.groupBy("set").agg(best).toDF("left", "right")
 
 
-def _close_pairs(
-    members: DataFrame, sets: DataFrame, percent: int, tile_sets: int, most: int | None
-) -> DataFrame:
+def _pooled(members: DataFrame) -> DataFrame:
+    """Rows of ``bucket`` and ``set``, with overlapping buckets united where that saves comparisons.
+
+    Sets that shared a bucket still do, however the pools fall.
+    """
+    pools = members.groupBy("bucket").agg(F.min("set").alias("pool"))
+    for known, onward in (("bucket", "set"), ("set", "bucket")):
+        pools = attach(members, pools, known).groupBy(onward).agg(F.min("pool").alias("pool"))
+    members, _ = settled(attach(members, pools, "bucket"))
+    verdicts = (
+        members.groupBy("pool", "group")
+        .agg(F.count_distinct("set").alias("n"), F.sum(F.expr("double(n_outside)")).alias("apart"))
+        .groupBy("pool")
+        .agg(F.expr("double(sum(n)) * (sum(n) - max(n)) < sum(apart) AS saves"))
+    )
+    judged = attach(members, verdicts, "pool")
+    return judged.selectExpr("if(saves, xxhash64(pool), bucket) AS bucket", "set").distinct()
+
+
+def _with_wide_tiles(members: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
+    """Add the ``side`` of each bucket's tiles, which grows with the sets that seek partners."""
+    sized = members.join(growing(sets.select("set", "size")), "set")
+    bounds = f"2 * max(n_outside), {_WIDE_TILE_SHINGLES} div max(size)"
+    side = F.expr(f"greatest({tile_sets}, least({_MOST_WIDENING * tile_sets}, {bounds})) AS side")
+    return attach(members, sized.groupBy("bucket").agg(side), "bucket")
+
+
+def _close_pairs(members: DataFrame, sets: DataFrame, percent: int, most: int | None) -> DataFrame:
     """The pairs from different groups of a ``bucket`` that their sketches do not rule out.
 
     In each tile a set takes only its ``most`` nearest partners, and says whether it ``has_more``.
     """
 
-    def search(tile: pa.Table) -> pa.Table:
-        sketches = sketch_matrix(tile["sketch"].to_pylist())
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The main group comes first, and every set looks for partners in the groups before its own.
+        tile = pa.Table.from_batches(list(batches))
+        tile = tile.sort_by([("outside", "ascending"), ("group", "ascending")])
         name, group, size, seeks, sought = (
             tile[column].to_numpy() for column in ("set", "group", "size", "seeks", "sought")
         )
-        in_main, pairs, has_more = group == tile["main"][0].as_py(), [], False
-        for one in np.flatnonzero(seeks):
-            others = np.flatnonzero(sought & (in_main | (group < group[one])))
-            distance = np.bitwise_count(sketches[others] ^ sketches[one]).sum(1, dtype=np.int64)
-            distance = np.maximum(distance, abs(size[others] - size[one]))
-            room = (100 - percent) * (size[others] + size[one]) - (100 + percent) * distance
-            partners = name[others[room >= 0][np.argsort(-room[room >= 0])]]
-            pairs.extend(sorted((name[one], partner)) for partner in partners[:most])
-            has_more |= len(partners[:most]) < len(partners)
-        left, right = np.array(pairs, np.int64).reshape(-1, 2).T
-        about = [pa.repeat(value, len(pairs)) for value in (tile["bucket"][0], has_more)]
-        return pa.table([left, right, *about], names=["left", "right", "bucket", "has_more"])
+        reach = seeks * np.maximum.accumulate(np.arange(len(group)) * run_heads(group))
+        sketches = sketch_matrix(tile["sketch"].to_pylist())
+        found = SketchTile(sketches, size, np.flatnonzero(sought), reach).close_pairs(percent, most)
+        for seekers, partners, has_more in found:
+            left, right = np.sort([name[seekers], name[partners]], axis=0)
+            about = [pa.repeat(value, len(left)) for value in (tile["bucket"][0], has_more)]
+            yield pa.record_batch([left, right, *about], ["left", "right", "bucket", "has_more"])
 
     # Rows of tiles share out the sets outside the main group, and columns share out all sets.
-    row, column = (f"ceil({count} / {tile_sets})" for count in ("n_outside", "n_sets"))
+    row, column = (f"ceil({count} / side)" for count in ("n_outside", "n_sets"))
     own_tiles = f"""array_union(
         transform(sequence(0, {row} - 1), i -> (i AS row, own_column AS column)),
         transform(sequence(0, {column} - 1), j -> (own_row AS row, j AS column)))"""
     return (
-        members.join(sets.select("set", "size", "sketch"), "set")
+        members.join(growing(sets.select("set", "size", "sketch")), "set")
         .withColumn("own_row", F.expr(f"if(group = main, NULL, pmod(xxhash64(set), {row}))"))
         .withColumn("own_column", F.expr(f"pmod(xxhash64(set), {column})"))
         .selectExpr("*", f"inline({own_tiles})")
         .where("row IS NOT NULL")
         .selectExpr(
-            *("bucket", "row", "column", "main", "set", "group", "size", "sketch"),
+            *("bucket", "row", "column", "set", "group", "size", "sketch"),
+            "group != main AS outside",
             "row <=> own_row AS seeks",
             "column = own_column AS sought",
         )
@@ -260,5 +299,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["left", "right"]).filter(verdicts)
 
     for side in ("left", "right"):
-        pairs = pairs.join(sets.select("set", "shingles").toDF(side, f"of_{side}"), side)
+        pairs = pairs.join(growing(sets.select("set", "shingles").toDF(side, f"of_{side}")), side)
     return pairs.mapInArrow(verify, _PAIR_SCHEMA)
