@@ -23,7 +23,12 @@ SETTINGS = {
     # Sweeps, streams and loops repeat their plans, so compiled code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregate clears a page before its first row. These allow a task 32 GB.
+    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Plans are rendered as text after every stage, whether or not anything shows them.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -60,6 +60,12 @@ class Workspace:
         """Keep the rows that a job turned away, in place of those of its previous run."""
         self._quarantine_table(name, rows.schema.toDDL()).replace(rows)
 
+    def clear_quarantine(self, name: str, schema: str) -> None:
+        """Note that a job turned nothing away. Clean runs in a row write nothing for that."""
+        table = self._quarantine_table(name, schema)
+        if table.exists() and not table.read().isEmpty():
+            table.reset()
+
     def quarantined(self, name: str, schema: str) -> DataFrame:
         """The columns ``schema`` of the rows in a quarantine."""
         return self._quarantine_table(name, schema).read()
