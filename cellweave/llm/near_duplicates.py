@@ -12,6 +12,7 @@
 A link is skipped only where its ends are connected already, so the groups are exact.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -21,12 +22,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweave.llm.arrays import run_heads
-from cellweave.llm.corpus import attach, carrying, growing, keyed_documents, map_texts, settled
+from cellweave.llm.corpus import (
+    attach,
+    carrying,
+    growing,
+    keyed_documents,
+    map_texts,
+    runs_of,
+    settled,
+)
 from cellweave.llm.parity_sketches import ShingleSets, folded_sketch, sketch_blocks, sketch_matrix
 from cellweave.llm.shared_keys import shared_keys
 from cellweave.llm.sketch_search import SketchTile
 from cellweave.llm.words import binary_array
 from cellweave.operators.components import independent_blocks
+from cellweave.plans.parallelism import shuffle_width
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -248,12 +258,17 @@ def _close_pairs(members: DataFrame, sets: DataFrame, percent: int, most: int |
     In each tile a set takes only its ``most`` nearest partners, and says whether it ``has_more``.
     """
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Most tiles are tiny, so they come many to a batch.
+        runs = (run for batch in batches for run in runs_of(batch, batch["tile"].to_numpy()))
+        for _, parts in itertools.groupby(runs, lambda run: run["tile"][0].as_py()):
+            yield from search(pa.concat_batches(list(parts)))
+
+    def search(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         # The main group comes first, and every set looks for partners in the groups before its own.
-        tile = pa.Table.from_batches(list(batches))
-        tile = tile.sort_by([("outside", "ascending"), ("group", "ascending")])
         name, group, size, seeks, sought = (
-            tile[column].to_numpy() for column in ("set", "group", "size", "seeks", "sought")
+            tile[column].to_numpy(zero_copy_only=False)
+            for column in ("set", "group", "size", "seeks", "sought")
         )
         reach = seeks * np.maximum.accumulate(np.arange(len(group)) * run_heads(group))
         sketches = sketch_matrix(tile["sketch"].to_pylist())
@@ -275,13 +290,15 @@ def _close_pairs(members: DataFrame, sets: DataFrame, percent: int, most: int |
         .selectExpr("*", f"inline({own_tiles})")
         .where("row IS NOT NULL")
         .selectExpr(
-            *("bucket", "row", "column", "set", "group", "size", "sketch"),
+            *("bucket", "set", "group", "size", "sketch"),
+            "xxhash64(bucket, row, column) AS tile",
             "group != main AS outside",
             "row <=> own_row AS seeks",
             "column = own_column AS sought",
         )
-        .groupBy("bucket", "row", "column")
-        .applyInArrow(search, f"{_PAIR_SCHEMA}, bucket long, has_more boolean")
+        .repartition(shuffle_width(members.sparkSession), "tile")
+        .sortWithinPartitions("tile", "outside", "group")
+        .mapInArrow(search_all, f"{_PAIR_SCHEMA}, bucket long, has_more boolean")
     )
 
 
