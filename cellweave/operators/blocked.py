@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.grid import band, outer_block
-from cellweave.operators.blocks import Grid
+from cellweave.operators.blocks import Grid, block_tasks
 from cellweave.operators.entries import ENTRY_COLUMNS, one_side, stack, sum_entries
 from cellweave.operators.products import as_left, as_right, sum_terms
 from cellweave.plans.parallelism import shuffle_width
-from cellweave.plans.scratch import measured
-from cellweave.plans.skew import cut_in_proportion, piece_rows, probe_fraction
+from cellweave.plans.scratch import measured, staged
+from cellweave.plans.skew import cut_in_proportion, lookup, piece_rows, probe_fraction
 from cellweave.sources.tables import local_table
 
 BLOCK = ("bi", "bj", "bk")
@@ -31,7 +31,7 @@ def block_sums(inputs: DataFrame) -> DataFrame:
 
     Both sides of a block go to one task. The join and the sums then need no further shuffle.
     """
-    tasks, keys = shuffle_width(inputs.sparkSession), [*BLOCK, "task"]
+    tasks, keys = block_tasks(inputs), [*BLOCK, "task"]
     dealt = inputs.withColumn("task", F.pmod(F.hash(*BLOCK), F.lit(tasks)))
     a, b = (one_side(dealt, side).repartitionById(tasks, F.col("task")) for side in "AB")
     # The first key does most for the sort, and a broadcast could lose the partitioning.
@@ -39,6 +39,48 @@ def block_sums(inputs: DataFrame) -> DataFrame:
     return sum_terms(terms, keys).drop("task")
 
 
+def meeting_copies(inputs: DataFrame) -> DataFrame:
+    """Of the copies from ``block_inputs``, those that have a term; identical ones are added up.
+
+    The copies outgrow the entries as the grid gets finer, but in sparse operands few of them meet
+    anything. So they leave the task that makes them as one bit each, 64 blocks to a word, and
+    become rows again only where the other side holds their shared index.
+    """
+    copies = inputs.selectExpr(
+        "side = 'A' AS is_left",
+        "if(side = 'A', bi, bk) AS own",
+        "if(side = 'A', bk, bi) AS free",
+        "bj",
+        *ENTRY_COLUMNS,
+    )
+
+    def word(block: str) -> Column:
+        return F.expr(f"shiftright({block}, 6) AS word")
+
+    def bits(block: str) -> Column:
+        return F.expr(f"bit_or(shiftleft(1L, int({block} & 63)))")
+
+    entries = copies.groupBy("is_left", "own", "bj", *ENTRY_COLUMNS, word("free"))
+    entries = staged(entries.agg(bits("free").alias("blocks"), F.count("*").alias("copies")))
+    entries = entries.selectExpr("*", "if(is_left, col_idx, row_idx) AS inner_idx")
+    partners = entries.groupBy(F.expr("NOT is_left AS is_left"), "inner_idx", word("own"))
+    partners = partners.agg(bits("own").alias("partners"))
+    return (
+        lookup(entries, partners, ["inner_idx", "word", "is_left"])
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(blocks & partners, bit) = 1")
+        .selectExpr(
+            "if(is_left, own, 64 * word + bit) AS bi",
+            "bj",
+            "if(is_left, 64 * word + bit, own) AS bk",
+            "if(is_left, 'A', 'B') AS side",
+            "row_idx",
+            "col_idx",
+            "val * (copies div bit_count(blocks)) AS val",
+        )
+    )
+
+
 def balanced_inputs(operands: DataFrame, grid: Grid) -> DataFrame:
     """Like ``block_inputs``, with repeats added up and each band cut only as far as its work needs.
 

@@ -82,7 +82,8 @@ def multiply_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiply_block_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product at the registered size, with each block multiplied from its own copies."""
-    return sum_entries(blocked.block_sums(blocks.block_inputs(*_on_grid(spark, data_dir))))
+    copies = blocks.block_inputs(*_on_grid(spark, data_dir))
+    return sum_entries(blocked.block_sums(blocked.meeting_copies(copies)))
 
 
 MULTIPLY_BLOCKED_SQL = f"WITH {SIZED_OPERANDS} SELECT * FROM c"
