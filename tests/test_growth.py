@@ -1,12 +1,24 @@
 """What operators shuffle, leave on disk and give a single task as their input grows."""
 
+import random
+from collections import defaultdict
+from pathlib import Path
+
+import numpy as np
+import pytest
+
+from cellweave.functions.arrays import xxhash64
+from cellweave.operators import clustering
 from cellweave.operators.blocked import block_products, block_sums, meeting_copies
 from cellweave.operators.blocks import Grid, block_inputs
 from cellweave.operators.entries import sides
+from cellweave.operators.packed_products import strongest_products
+from cellweave.plans.packing import packed, per_part
+from cellweave.plans.scratch import staged
 from cellweave.queries import blocks
 from cellweave.session import session_settings
 from tests.awkward import write_folder
-from tests.support import frame, random_entries, rows_of, shuffled_rows
+from tests.support import cells_of, frame, indices_of, random_entries, rows_of, shuffled_rows
 
 
 def test_copies_that_meet_nothing_are_not_shuffled(spark, tmp_path):
@@ -23,3 +35,61 @@ def test_meeting_copies_give_all_partial_sums_on_a_grid_of_several_words(spark,
     both, grid = sides(frame(spark, a), frame(spark, b)), Grid(140, 140)
     found = block_sums(meeting_copies(block_inputs(both, grid)))
     assert rows_of(found) == rows_of(block_products(both, grid))
+
+
+def shuffle_files(spark):
+    """The size of each shuffle file that is on disk now."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    sizes = {}
+    for path in (x for folder in folders for x in Path(str(folder)).glob("*/shuffle_*.data")):
+        try:
+            sizes[path] = path.stat().st_size
+        except FileNotFoundError:
+            continue
+    return sizes
+
+
+@pytest.fixture
+def new_shuffle_bytes(spark):
+    """Tells the size of the shuffle files that the test has left on disk."""
+    before = shuffle_files(spark)
+    return lambda: sum(size for path, size in shuffle_files(spark).items() if path not in before)
+
+
+def band(spark, size=3000):
+    """A stored matrix with five cells per row, all near the diagonal."""
+    draw = random.Random(1)
+    steps = ((i, step) for i in range(size) for step in draw.sample(range(-6, 7), 5))
+    return staged(frame(spark, [(i, (i + step) % size, draw.randint(1, 9)) for i, step in steps]))
+
+
+def test_flow_leaves_no_shuffle_files_of_its_steps(spark, monkeypatch, new_shuffle_bytes):
+    left = []
+
+    def unjoined(joins):
+        left.append(new_shuffle_bytes())
+        return joins
+
+    monkeypatch.setattr(clustering, "independent_blocks", unjoined)
+    cells = band(spark)
+    assert clustering.flow_clustering(cells, reach=4, inflation=4).count() == 3000
+    assert left[0] < 100 * cells.count()
+
+
+def test_hashes_in_tasks_are_those_of_spark(spark):
+    values = np.array([-(2**63), -1, 0, 17, 2**63 - 1])
+    hashes = frame(spark, [*zip(values)], "x long").selectExpr("x", "xxhash64(x)", "xxhash64(x, x)")
+    assert rows_of(hashes) == [*zip(values, xxhash64(values), xxhash64(values, xxhash64(values)))]
+
+
+def test_strongest_products_are_whole_in_hot_rows_too(spark):
+    cells = cells_of(random_entries(1, 300, 80) + [(7, j, j) for j in range(1, 200)])
+    sums = defaultdict(Counter)
+    for (i, j), val in cells.items():
+        sums[i][j % 50] += abs(val)
+    with packed(frame(spark, [(*cell, abs(val)) for cell, val in cells.items()])) as loop:
+        groups = per_part(lambda idx: (idx[:, None] % 50, np.ones((len(idx), 1))), loop.indices)
+        best = strongest_products(loop, loop.matrices[0], groups, 2, lambda _, sums: sums)
+        found = loop.table(per_part(lambda own: own[1].T, best), "idx long, a double, b double")
+    expected = [(i, *sorted([*sums[i].values(), 0, 0])[:-3:-1]) for i in indices_of(cells)]
+    assert 7 in loop.hot and rows_of(found) == expected
