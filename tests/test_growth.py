@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from cellweave.functions.arrays import xxhash64
 from cellweave.operators import clustering
@@ -93,3 +94,16 @@ def test_strongest_products_are_whole_in_hot_rows_too(spark):
         found = loop.table(per_part(lambda own: own[1].T, best), "idx long, a double, b double")
     expected = [(i, *sorted([*sums[i].values(), 0, 0])[:-3:-1]) for i in indices_of(cells)]
     assert 7 in loop.hot and rows_of(found) == expected
+
+
+@pytest.fixture
+def shuffled_bytes(monkeypatch, new_shuffle_bytes):
+    """Tells how much the test has shuffled, including what loops would have freed."""
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda *_, **__: None)
+    return new_shuffle_bytes
+
+
+def test_votes_between_near_indices_are_not_shuffled(spark, shuffled_bytes):
+    cells = band(spark)
+    assert clustering.reorder_for_blocks(cells).count() == 3000
+    assert shuffled_bytes() < 80 * cells.count()
