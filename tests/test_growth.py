@@ -9,7 +9,7 @@ import pytest
 from pyspark import RDD
 
 from cellweave.functions.arrays import xxhash64
-from cellweave.operators import clustering
+from cellweave.operators import clustering, components, graphs
 from cellweave.operators.blocked import block_products, block_sums, meeting_copies
 from cellweave.operators.blocks import Grid, block_inputs
 from cellweave.operators.entries import sides
@@ -107,3 +107,19 @@ def test_votes_between_near_indices_are_not_shuffled(spark, shuffled_bytes):
     cells = band(spark)
     assert clustering.reorder_for_blocks(cells).count() == 3000
     assert shuffled_bytes() < 80 * cells.count()
+
+
+def test_a_long_tail_does_not_unsettle_the_giant_component(spark, monkeypatch):
+    leap, woken = components._leap, []
+
+    def counted_leap(state):
+        woken.append(leap(state).where("fresh").count())
+        return leap(state)
+
+    monkeypatch.setattr(components, "_leap", counted_leap)
+    monkeypatch.setattr(graphs, "_STEPS_PER_CHECKPOINT", 1)
+    star = [link for i in range(1, 500) for link in ((0, i, 1), (i, 0, 1))]
+    tail = [(i, i + 1, 1) for i in range(499, 509)]
+    found = rows_of(components.strong_components(frame(spark, star + tail)))
+    assert found == [(i, 0, 500) if i < 500 else (i, i, 1) for i in range(510)]
+    assert 0 < max(woken) <= len(tail)
