@@ -1,12 +1,13 @@
 """What operators shuffle, leave on disk and give a single task as their input grows."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import xxhash64
 from cellweave.operators import clustering, components, graphs
@@ -16,10 +17,18 @@ from cellweave.operators.entries import sides
 from cellweave.operators.packed_products import strongest_products
 from cellweave.plans.packing import packed, per_part
 from cellweave.plans.scratch import staged
-from cellweave.queries import blocks
+from cellweave.queries import blocks, products
 from cellweave.session import session_settings
 from tests.awkward import write_folder
-from tests.support import cells_of, frame, indices_of, random_entries, rows_of, shuffled_rows
+from tests.support import (
+    assert_matches_sql,
+    cells_of,
+    frame,
+    indices_of,
+    random_entries,
+    rows_of,
+    shuffled_rows,
+)
 
 
 def test_copies_that_meet_nothing_are_not_shuffled(spark, tmp_path):
@@ -123,3 +132,21 @@ def test_a_long_tail_does_not_unsettle_the_giant_component(spark, monkeypatch):
     found = rows_of(components.strong_components(frame(spark, star + tail)))
     assert found == [(i, 0, 500) if i < 500 else (i, i, 1) for i in range(510)]
     assert 0 < max(woken) <= len(tail)
+
+
+@pytest.fixture
+def small_tasks(spark):
+    settings = {"spark.cellweave.taskRows": "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, {**settings, "spark.cellweave.pieceRows": "100"}):
+        yield
+
+
+def assert_in_small_tasks(result, sql, data_dir):
+    assert_matches_sql(result, sql, data_dir)
+    per_task = Counter(rows_of(result.select(F.spark_partition_id())))
+    assert len(per_task) > 8 and max(per_task.values()) < 600
+
+
+def test_a_gram_matrix_is_summed_in_small_tasks(spark, sample_dir, small_tasks):
+    result = products.gram_matrix(spark, sample_dir)
+    assert_in_small_tasks(result, products.GRAM_MATRIX_SQL, sample_dir)
