@@ -1,23 +1,18 @@
 """Regularised least squares with a sparse, very wide design matrix."""
 
-from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweave.functions.arithmetic import squared
-from cellweave.operators.entries import COORDINATES, sum_entries, transpose
+from cellweave.operators.entries import COORDINATES, sum_entries
+from cellweave.operators.packed_products import times
 from cellweave.operators.vectors import usable_vector_rows
-from cellweave.plans.iteration import (
-    MAX_STEPS,
-    NotSettledError,
-    PinnedMatrix,
-    checkpoint_with_sums,
-    iteration,
-    with_parameters,
-)
-from cellweave.plans.scratch import checkpointed, staged, staged_with_count
+from cellweave.plans.iteration import MAX_STEPS, NotSettledError
+from cellweave.plans.packing import Packing, Parts, packed, per_part
+from cellweave.plans.scratch import measured, staged
 from cellweave.plans.skew import lookup
 
 
@@ -37,7 +32,7 @@ def ridge_regression(
     )
     cells = staged(sum_entries(a))
     # A row that stands for k examples weighs in with the square root of k.
-    design, count = staged_with_count(
+    design = staged(
         lookup(cells, per_row, ["row_idx"]).selectExpr(
             *COORDINATES, "val * sqrt(examples) AS val", "val * label_sum AS pull"
         )
@@ -46,49 +41,57 @@ def ridge_regression(
     system = design.groupBy(F.col("col_idx").alias("idx")).agg(
         F.sum("pull").alias("residual"), (F.sum(squared("val")) + penalty).alias("scale")
     )
+    system, measures = measured(staged, system, scale=F.avg("scale"))
     # Only heavy columns are scaled down; scaling all would scatter the many equal eigenvalues.
-    heavy = 4 * system.agg(F.avg("scale")).first()[0] if count else penalty
-    system = system.withColumn("scale", F.greatest("scale", F.lit(heavy)))
-    with iteration(a.sparkSession, count) as loop:
-        features = design.drop("pull")
-        chain = [loop.pin(features), loop.pin(transpose(features))]
-        weights = _conjugate_gradient(chain, penalty, loop.enter(system), loss_at_zero, tolerance)
+    heavy = 4 * (measures["scale"] or penalty)
+    with packed(design) as loop:
+        start = per_part(lambda own: (own[0], np.maximum(own[1], heavy)), loop.vectors(system))
+        weights = _conjugate_gradient(loop, penalty, start, loss_at_zero, tolerance)
+        weights = loop.table(weights, "col_idx long, weight double")
     columns = cells.select("col_idx").distinct()
-    return columns.join(weights.toDF("col_idx", "weight"), "col_idx", "left").fillna(0.0, "weight")
+    return columns.join(weights, "col_idx", "left").fillna(0.0, "weight")
 
 
 def _conjugate_gradient(
-    chain: Sequence[PinnedMatrix], penalty: float, system: DataFrame, loss: float, tolerance: float
-) -> DataFrame:
+    loop: Packing, penalty: float, system: Parts, loss: float, tolerance: float
+) -> Parts:
     """Solve (A'A + penalty) w = ``residual``, preconditioned by the diagonal ``scale``.
 
-    All inner products of a step are taken while its checkpoint is written. The loss is above its
-    minimum by at most |residual|^2 / penalty, which decides when to stop.
+    All inner products of a step are taken in one pass. The loss is above its minimum by at most
+    |residual|^2 / penalty, which decides when to stop.
     """
-    state = checkpointed(system.selectExpr("*", "0D AS weight", "residual / scale AS direction"))
-    # With these sums, the residual's length after a step is a quadratic in the step size.
-    quadratic = ["residual * residual", "-2 * residual * image", "image * image"]
-    terms = ["direction * image", *(f"{term} / scale" for term in quadratic), *quadratic]
+
+    def started(system: tuple) -> np.ndarray:
+        residual, scale = system
+        return np.array([residual, scale, np.zeros_like(scale), residual / scale])
+
+    def with_image(state: np.ndarray, mapped: np.ndarray) -> np.ndarray:
+        return np.vstack([state, mapped + penalty * state[-1]])
+
+    def inner_products(state: np.ndarray) -> list[float]:
+        residual, scale, _, direction, image = state
+        # With these sums, the residual's length after a step is a quadratic in the step size.
+        quadratic = np.array([residual * residual, -2 * residual * image, image * image])
+        return [direction @ image, *(quadratic / scale).sum(axis=1), *quadratic.sum(axis=1)]
+
+    def moved(step: float, turn: float, state: np.ndarray) -> np.ndarray:
+        residual, scale, weight, direction, image = state
+        residual, weight = residual - step * image, weight + step * direction
+        return np.array([residual, scale, weight, residual / scale + turn * direction])
+
+    (features,), state = loop.matrices, per_part(started, system)
     for _ in range(MAX_STEPS):
-        mapped = state.selectExpr("idx", "direction AS mapped")
-        for matrix in chain:
-            mapped = matrix.times(mapped)
-        image = f"mapped + {float(penalty)}D * direction AS image"
-        state, (curvature, *sums) = checkpoint_with_sums(
-            state.join(mapped, "idx").selectExpr(*state.columns, image), terms
-        )
+        fitted = times(loop, features, per_part(lambda own: own[-1:], state))
+        state = per_part(with_image, state, times(loop, features, fitted, transposed=True))
+        curvature, *sums = loop.settle(state, inner_products).sum(axis=0)
         if not curvature:
-            return state.select("idx", "weight")
+            break
         step = sums[0] / curvature
         scaled_after, plain_after = np.reshape(sums, (2, 3)) @ [1.0, step, step * step]
-        state = with_parameters(state, [step, scaled_after / sums[0]]).selectExpr(
-            "idx",
-            "residual - p[0] * image AS residual",
-            "scale",
-            "weight + p[0] * direction AS weight",
-            "(residual - p[0] * image) / scale + p[1] * direction AS direction",
-        )
+        state = per_part(partial(moved, step, scaled_after / sums[0]), state)
         loss, gap = loss - step * sums[0], plain_after / penalty
         if gap <= tolerance * (loss - gap):
-            return state.select("idx", "weight")
-    raise NotSettledError("The regression weights did not settle.")
+            break
+    else:
+        raise NotSettledError("The regression weights did not settle.")
+    return per_part(lambda own: own[2:3], state)

@@ -14,7 +14,8 @@ from cellweave.operators import clustering, components, graphs
 from cellweave.operators.blocked import block_products, block_sums, meeting_copies
 from cellweave.operators.blocks import Grid, block_inputs
 from cellweave.operators.entries import sides
-from cellweave.operators.packed_products import strongest_products
+from cellweave.operators.packed_products import strongest_products, times
+from cellweave.operators.regression import ridge_regression
 from cellweave.plans.packing import packed, per_part
 from cellweave.plans.scratch import staged
 from cellweave.queries import blocks, products
@@ -23,6 +24,7 @@ from tests.awkward import write_folder
 from tests.support import (
     assert_matches_sql,
     cells_of,
+    dense,
     frame,
     indices_of,
     random_entries,
@@ -150,3 +152,21 @@ def assert_in_small_tasks(result, sql, data_dir):
 def test_a_gram_matrix_is_summed_in_small_tasks(spark, sample_dir, small_tasks):
     result = products.gram_matrix(spark, sample_dir)
     assert_in_small_tasks(result, products.GRAM_MATRIX_SQL, sample_dir)
+
+
+@pytest.mark.parametrize("transposed", [False, True])
+def test_a_packed_matrix_times_a_vector_with_hot_lines(spark, transposed):
+    hubs = [cell for i in range(-90, 90) for cell in ((7, i, 2), (i, -(2**63), 3))]
+    cells = cells_of(random_entries(1, 300, 80) + hubs)
+    indices = indices_of(cells)
+    matrix, x = dense(cells, indices, indices), np.arange(len(indices))
+    with packed(frame(spark, [(*cell, val) for cell, val in cells.items()])) as loop:
+        vector = loop.vectors(frame(spark, [*zip(indices, x)], "idx long, x long"))
+        found = loop.table(times(loop, loop.matrices[0], vector, transposed), "idx long, y double")
+    assert rows_of(found) == [*zip(indices, (matrix.T if transposed else matrix) @ x)]
+
+
+def test_regression_steps_shuffle_nothing_for_near_indices(spark, shuffled_bytes):
+    cells, labels = band(spark), spark.range(3000).selectExpr("id AS idx", "sin(id * id) AS val")
+    assert ridge_regression(cells, labels).where("weight != 0").count() > 2900
+    assert shuffled_bytes() < 50 * cells.count()
