@@ -10,6 +10,7 @@ from cellweave.operators.entries import (
     COORDINATES,
     by_axis,
     combine_elementwise,
+    spread_entries,
     stack,
     sum_entries,
     transpose,
@@ -43,7 +44,7 @@ def frobenius_norm(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def row_column_profile(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, extremes and norms of every row and every column."""
     return (
-        by_axis(cells)
+        by_axis(spread_entries(cells, by))
         .groupBy(*by, "axis", "idx")
         .agg(
             F.count("*").alias("cells"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.operators import profiles
-from cellweave.operators.entries import sides, stack, sum_entries
+from cellweave.operators.entries import sides, spread_entries, stack, sum_entries
 from cellweave.operators.products import multiply
 from cellweave.queries.inputs import COMPLETE, OPERANDS, SIZED_OPERANDS, operands, sized_operands
 from cellweave.sources.tables import read_table
@@ -47,7 +47,8 @@ FROM (SELECT sum(val) AS total FROM matrix_real WHERE {COMPLETE} AND isfinite(va
 
 def row_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, range and norms of every row and column of A and B, for scaling and skew checks."""
-    cells = sum_entries(sides(*operands(spark, data_dir)), ["side"])
+    entries = spread_entries(sides(*operands(spark, data_dir)), ["side"])
+    cells = sum_entries(entries, ["side"])
     return profiles.row_column_profile(cells, ["side"])
 
 

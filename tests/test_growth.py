@@ -1,6 +1,7 @@
 """What operators shuffle, leave on disk and give a single task as their input grows."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -18,13 +19,14 @@ from cellweave.operators.packed_products import strongest_products, times
 from cellweave.operators.regression import ridge_regression
 from cellweave.plans.packing import packed, per_part
 from cellweave.plans.scratch import staged
-from cellweave.queries import blocks, products
+from cellweave.queries import blocks, products, profiles
 from cellweave.session import session_settings
 from tests.awkward import write_folder
 from tests.support import (
     assert_matches_sql,
     cells_of,
     dense,
+    executed_plan,
     frame,
     indices_of,
     random_entries,
@@ -170,3 +172,10 @@ def test_regression_steps_shuffle_nothing_for_near_indices(spark, shuffled_bytes
     cells, labels = band(spark), spark.range(3000).selectExpr("id AS idx", "sin(id * id) AS val")
     assert ridge_regression(cells, labels).where("weight != 0").count() > 2900
     assert shuffled_bytes() < 50 * cells.count()
+
+
+def test_lines_are_profiled_from_small_tasks(spark, sample_dir, small_tasks):
+    result = profiles.row_column_profile(spark, sample_dir)
+    widths = re.findall(r"hashpartitioning\(.*col_idx\S+ (\d+)\)", executed_plan(result))
+    assert widths and min(map(int, widths)) > 8
+    assert_matches_sql(result, profiles.ROW_COLUMN_PROFILE_SQL, sample_dir)
