@@ -179,3 +179,8 @@ def test_lines_are_profiled_from_small_tasks(spark, sample_dir, small_tasks):
     widths = re.findall(r"hashpartitioning\(.*col_idx\S+ (\d+)\)", executed_plan(result))
     assert widths and min(map(int, widths)) > 8
     assert_matches_sql(result, profiles.ROW_COLUMN_PROFILE_SQL, sample_dir)
+
+
+def test_a_chain_is_summed_in_small_tasks(spark, sample_dir, small_tasks):
+    result = products.chain_product(spark, sample_dir)
+    assert_in_small_tasks(result, products.CHAIN_PRODUCT_SQL, sample_dir)
