@@ -17,6 +17,7 @@ from cellweave.operators.blocks import Grid, block_inputs
 from cellweave.operators.entries import sides
 from cellweave.operators.packed_products import strongest_products, times
 from cellweave.operators.regression import ridge_regression
+from cellweave.operators.solvers import stationary_rank
 from cellweave.plans.packing import packed, per_part
 from cellweave.plans.scratch import staged
 from cellweave.queries import blocks, products, profiles
@@ -184,3 +185,9 @@ def test_lines_are_profiled_from_small_tasks(spark, sample_dir, small_tasks):
 def test_a_chain_is_summed_in_small_tasks(spark, sample_dir, small_tasks):
     result = products.chain_product(spark, sample_dir)
     assert_in_small_tasks(result, products.CHAIN_PRODUCT_SQL, sample_dir)
+
+
+def test_a_walk_shuffles_nothing_for_near_indices(spark, shuffled_bytes):
+    cells = band(spark)
+    assert stationary_rank(cells).agg(F.sum("score")).first()[0] == pytest.approx(1)
+    assert shuffled_bytes() < 40 * cells.count()
