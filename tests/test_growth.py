@@ -15,6 +15,7 @@ from cellweave.operators import clustering, components, graphs
 from cellweave.operators.blocked import block_products, block_sums, meeting_copies
 from cellweave.operators.blocks import Grid, block_inputs
 from cellweave.operators.entries import sides
+from cellweave.operators.estimates import estimate_product_norm
 from cellweave.operators.packed_products import strongest_products, times
 from cellweave.operators.regression import ridge_regression
 from cellweave.operators.solvers import stationary_rank
@@ -191,3 +192,9 @@ def test_a_walk_shuffles_nothing_for_near_indices(spark, shuffled_bytes):
     cells = band(spark)
     assert stationary_rank(cells).agg(F.sum("score")).first()[0] == pytest.approx(1)
     assert shuffled_bytes() < 40 * cells.count()
+
+
+def test_probes_are_not_shuffled_cell_by_cell(spark, shuffled_bytes):
+    cells = band(spark)
+    assert estimate_product_norm(cells, cells) > 0
+    assert shuffled_bytes() < 20 * cells.count()
