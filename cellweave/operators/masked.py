@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellweave.operators.entries import COORDINATES, attach_to_axes, sides, sum_entries, transpose
 from cellweave.operators.products import count_terms, product_terms, term_values
+from cellweave.plans.parallelism import spread_by
 from cellweave.plans.scratch import staged, staged_with_count
 from cellweave.plans.skew import HotKeys, lookup
 
@@ -19,14 +20,16 @@ def masked_product(a: DataFrame, b: DataFrame, mask: DataFrame) -> DataFrame:
     ``val`` of its own is dropped, so any matrix's cells can serve as a mask.
     """
     mask, wanted = staged_with_count(mask.drop("val"))
-    if count_terms(a, b) <= _TERMS_WORTH_FORMING * wanted:
-        terms = term_values(product_terms(a, b))
+    count = count_terms(a, b)
+    if count <= _TERMS_WORTH_FORMING * wanted:
+        rows = term_values(product_terms(a, b)).unionByName(mask, allowMissingColumns=True)
+        rows = spread_by(rows, COORDINATES, count + wanted)
     else:
         terms = _wanted_terms(a, b, mask.select(*COORDINATES))
+        rows = terms.unionByName(mask, allowMissingColumns=True)
     carried = [F.max(name).alias(name) for name in mask.columns if name not in COORDINATES]
     return (
-        terms.unionByName(mask, allowMissingColumns=True)
-        .groupBy(*COORDINATES)
+        rows.groupBy(*COORDINATES)
         .agg(
             *carried,
             F.coalesce(F.sum("val"), F.lit(0)).alias("val"),

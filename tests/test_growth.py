@@ -198,3 +198,8 @@ def test_probes_are_not_shuffled_cell_by_cell(spark, shuffled_bytes):
     cells = band(spark)
     assert estimate_product_norm(cells, cells) > 0
     assert shuffled_bytes() < 20 * cells.count()
+
+
+def test_a_masked_product_is_summed_in_small_tasks(spark, sample_dir, small_tasks):
+    result = products.masked_product(spark, sample_dir)
+    assert_in_small_tasks(result, products.MASKED_PRODUCT_SQL, sample_dir)
