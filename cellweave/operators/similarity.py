@@ -12,7 +12,13 @@ from cellweave.operators.entries import COORDINATES, attach_to_axes, sum_entries
 from cellweave.operators.inner_search import best_partners
 from cellweave.operators.masked import masked_product
 from cellweave.operators.panels import column_names, dot
-from cellweave.operators.products import count_terms, pair_cells, term_values
+from cellweave.operators.products import (
+    count_terms,
+    hot_inner_indices,
+    pair_cells,
+    per_cell,
+    term_values,
+)
 from cellweave.operators.tile_search import best_partners_by_tiles
 from cellweave.plans.ordering import leading_rows, running_totals
 from cellweave.plans.scratch import staged, staged_with_count
@@ -123,7 +129,7 @@ def similar_columns(a: DataFrame, threshold: float = 0.8) -> DataFrame:
     else:
         candidates = _prefix_candidates(cells, columns, threshold)
         dots = masked_product(transpose(cells), cells, candidates)
-    cosines = _cosines(staged(dots), columns)
+    cosines = _cosines(staged(dots.where("val > 0")), columns)
     return cosines.where(F.col("cosine") >= threshold).toDF("col_idx", "other_idx", "cosine")
 
 
@@ -157,8 +163,9 @@ def _real_cells(a: DataFrame) -> DataFrame:
 
 def _inner_products(cells: DataFrame) -> DataFrame:
     """One entry per two columns that share a row, lower index first, even if its value is 0."""
-    terms = term_values(pair_cells(transpose(cells), cells).where("row_idx < col_idx"))
-    return terms.groupBy(*COORDINATES).agg(F.sum("val").alias("val"))
+    hot = hot_inner_indices(transpose(cells), cells)
+    terms = term_values(pair_cells(transpose(cells), cells, hot=hot).where("row_idx < col_idx"))
+    return per_cell(terms, hot=hot).agg(F.sum("val").alias("val"))
 
 
 def _cosines(dots: DataFrame, columns: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import xxhash64
-from cellweave.operators import clustering, components, graphs
+from cellweave.operators import clustering, components, graphs, similarity
 from cellweave.operators.blocked import block_products, block_sums, meeting_copies
 from cellweave.operators.blocks import Grid, block_inputs
 from cellweave.operators.entries import sides
@@ -21,7 +22,7 @@ from cellweave.operators.regression import ridge_regression
 from cellweave.operators.solvers import stationary_rank
 from cellweave.plans.packing import packed, per_part
 from cellweave.plans.scratch import staged
-from cellweave.queries import blocks, products, profiles
+from cellweave.queries import blocks, estimates, products, profiles
 from cellweave.session import session_settings
 from tests.awkward import write_folder
 from tests.support import (
@@ -203,3 +204,10 @@ def test_probes_are_not_shuffled_cell_by_cell(spark, shuffled_bytes):
 def test_a_masked_product_is_summed_in_small_tasks(spark, sample_dir, small_tasks):
     result = products.masked_product(spark, sample_dir)
     assert_in_small_tasks(result, products.MASKED_PRODUCT_SQL, sample_dir)
+
+
+def test_inner_products_of_columns_are_summed_in_small_tasks(spark, sample_dir, small_tasks):
+    with mock.patch.object(similarity, "_cosines", wraps=similarity._cosines) as cosines:
+        result = estimates.similar_columns(spark, sample_dir)
+    assert len(cosines.call_args.args[0].inputFiles()) > 8
+    assert_matches_sql(result, estimates.SIMILAR_COLUMNS_SQL, sample_dir)
