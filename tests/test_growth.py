@@ -20,6 +20,7 @@ from cellweave.operators.estimates import estimate_product_norm
 from cellweave.operators.packed_products import strongest_products, times
 from cellweave.operators.regression import ridge_regression
 from cellweave.operators.solvers import stationary_rank
+from cellweave.operators.writes import effective_writes, named_operands
 from cellweave.plans.packing import packed, per_part
 from cellweave.plans.scratch import staged
 from cellweave.queries import blocks, estimates, products, profiles
@@ -211,3 +212,10 @@ def test_inner_products_of_columns_are_summed_in_small_tasks(spark, sample_dir,
         result = estimates.similar_columns(spark, sample_dir)
     assert len(cosines.call_args.args[0].inputFiles()) > 8
     assert_matches_sql(result, estimates.SIMILAR_COLUMNS_SQL, sample_dir)
+
+
+def test_a_long_log_meets_the_stored_cells_in_small_tasks(spark, small_tasks):
+    stored = staged(named_operands(band(spark, 500), band(spark, 500)))
+    effective = effective_writes(stored, staged(stored.withColumn("seq", F.lit(1))))
+    per_task = Counter(rows_of(effective.where("val = old_val").select(F.spark_partition_id())))
+    assert per_task.total() == 5000 and max(per_task.values()) < 600
