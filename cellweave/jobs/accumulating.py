@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.operators.entries import one_side, sides, sum_entries
+from cellweave.operators.entries import COORDINATES, one_side, sides, sum_entries
 from cellweave.operators.products import multiply, multiply_cells, product_type
 from cellweave.plans.scratch import scratch_scope, staged
 from cellweave.sources.stored import StoredTable
@@ -12,7 +12,8 @@ from cellweave.sources.workspace import Workspace
 
 def summed_table(workspace: Workspace, name: str, value_type: str = "long") -> StoredTable:
     """A matrix whose appends add up cell by cell; a cell that comes to 0 is gone."""
-    return workspace.table(name, f"row_idx long, col_idx long, val {value_type}", merge=sum_entries)
+    schema = f"row_idx long, col_idx long, val {value_type}"
+    return workspace.table(name, schema, merge=sum_entries, key=COORDINATES)
 
 
 def accumulate_product(total: StoredTable, a: DataFrame, b: DataFrame, update_id: str) -> None:

@@ -12,6 +12,7 @@ from pyspark import RDD
 from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import xxhash64
+from cellweave.jobs.accumulating import summed_table
 from cellweave.operators import clustering, components, graphs, similarity
 from cellweave.operators.blocked import block_products, block_sums, meeting_copies
 from cellweave.operators.blocks import Grid, block_inputs
@@ -219,3 +220,11 @@ def test_a_long_log_meets_the_stored_cells_in_small_tasks(spark, small_tasks):
     effective = effective_writes(stored, staged(stored.withColumn("seq", F.lit(1))))
     per_task = Counter(rows_of(effective.where("val = old_val").select(F.spark_partition_id())))
     assert per_task.total() == 5000 and max(per_task.values()) < 600
+
+
+def test_a_stored_sum_is_merged_in_small_tasks(spark, workspace, small_tasks):
+    total, cells = summed_table(workspace, "total"), band(spark, 1000)
+    total.initialize(cells)
+    total.append(cells)
+    assert rows_of(total.read()) == [(i, j, 2 * val) for i, j, val in rows_of(cells)]
+    assert max(Counter(rows_of(total.read().select(F.spark_partition_id()))).values()) < 600
