@@ -36,7 +36,9 @@ def cells_table(workspace: Workspace, name: str = "operands") -> SortedTable:
     Single cells, whole columns of 'matrix-a' and whole rows of other matrices are cheap to find.
     """
     schema = f"matrix_name string, {ENTRY}, seq long"
-    return workspace.sorted_table(name, schema, merge=current_cells, order=CELL_ORDER)
+    return workspace.sorted_table(
+        name, schema, merge=current_cells, key=NAMED_CELL, order=CELL_ORDER
+    )
 
 
 def look_up_cells(table: SortedTable, wanted: DataFrame) -> DataFrame:

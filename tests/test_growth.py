@@ -24,7 +24,7 @@ from cellweave.operators.solvers import stationary_rank
 from cellweave.operators.writes import effective_writes, named_operands
 from cellweave.plans.packing import packed, per_part
 from cellweave.plans.scratch import staged
-from cellweave.queries import blocks, estimates, products, profiles
+from cellweave.queries import blocks, estimates, products, profiles, streams
 from cellweave.session import session_settings
 from tests.awkward import write_folder
 from tests.support import (
@@ -228,3 +228,8 @@ def test_a_stored_sum_is_merged_in_small_tasks(spark, workspace, small_tasks):
     total.append(cells)
     assert rows_of(total.read()) == [(i, j, 2 * val) for i, j, val in rows_of(cells)]
     assert max(Counter(rows_of(total.read().select(F.spark_partition_id()))).values()) < 600
+
+
+def test_a_refreshed_product_is_read_in_small_tasks(spark, sample_dir, small_tasks):
+    result = streams.stream_product_refresh(spark, sample_dir)
+    assert_in_small_tasks(result, streams.REFRESHED_PRODUCT_SQL, sample_dir)
