@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.arithmetic import euclidean_norm
 from cellweave.functions.randomness import DEFAULT_SEED, random_bits, random_fraction
+from cellweave.operators import packed_products
 from cellweave.operators.entries import by_axis, cell_totals, sum_entries, transpose
 from cellweave.operators.panels import (
     column_names,
@@ -27,8 +28,9 @@ from cellweave.plans.iteration import (
     iteration,
     with_parameters,
 )
+from cellweave.plans.packing import Packing, Parts, packed, per_part
 from cellweave.plans.parallelism import concurrently
-from cellweave.plans.scratch import checkpointed, staged_with_count
+from cellweave.plans.scratch import checkpointed, staged, staged_with_count
 
 # Extra directions carried along, which speed up the wanted ones.
 _SPARE_DIRECTIONS = 5
@@ -58,18 +60,17 @@ def spectral_norms(
     one seed in 10,000, none is short by more than the share ``tolerance``, whatever the spectrum.
     """
     spark = next(iter(matrices.values())).sparkSession
-    staging = [partial(staged_with_count, sum_entries(matrix)) for matrix in matrices.values()]
-    tables, counts = zip(*concurrently(spark, staging))
-    cells = dict(zip(matrices, tables))
+    staging = [partial(staged, sum_entries(matrix)) for matrix in matrices.values()]
+    cells = dict(zip(matrices, concurrently(spark, staging)))
     start = random_fraction(random_bits(seed, "start", "idx")) - 0.5
-    with iteration(spark, max(counts)) as loop:
-        forward = {name: loop.pin(matrix) for name, matrix in cells.items()}
-        backward = {name: loop.pin(transpose(matrix)) for name, matrix in cells.items()}
+    with packed(*cells.values()) as shared:
+        named = dict(zip(cells, shared.matrices))
 
         def norm_of(factors: Sequence[str]) -> float:
-            chain = [*map(forward.get, reversed(factors)), *map(backward.get, factors)]
-            columns = loop.enter(cells[factors[-1]]).selectExpr("col_idx AS idx").distinct()
-            value = _top_eigenvalue(chain, columns.withColumn("current", start), 2 * tolerance)
+            columns = cells[factors[-1]].selectExpr("col_idx AS idx").distinct()
+            first = columns.select("idx", start.alias("current"), F.lit(1).alias("counted"))
+            with shared.branch() as loop:
+                value = _top_eigenvalue(loop, [*map(named.get, factors)], first, 2 * tolerance)
             at_least = _longest_line(cells[factors[0]]) if len(factors) == 1 else 0.0
             return max(math.sqrt(value), at_least)
 
@@ -81,24 +82,38 @@ def _longest_line(cells: DataFrame) -> float:
     return lines.agg(F.max("norm")).first()[0] or 0.0
 
 
-def _top_eigenvalue(chain: Sequence[PinnedMatrix], start: DataFrame, tolerance: float) -> float:
-    """Lanczos iteration for the positive semi-definite operator that applies ``chain`` in turn.
+def _top_eigenvalue(
+    loop: Packing, factors: Sequence[Parts], start: DataFrame, tolerance: float
+) -> float:
+    """Lanczos iteration for M'M, where M is the product of ``factors``.
 
     The state holds the last two basis vectors, and the operator's projection on the whole basis is
     tridiagonal. The next unit basis vector is a known polynomial of the operator times the start.
     Where that polynomial is so large that even a start nearly at right angles to an eigenvector
     would have grown beyond length 1, there is no eigenvalue (van Dorsselaer et al., 2000).
     """
-    state, (size,) = checkpoint_with_sums(start.withColumn("previous", F.lit(0.0)), ["1"])
+
+    def inner_products(state: np.ndarray) -> list[float]:
+        current, _, image = state
+        return [current @ current, current @ image, image @ image]
+
+    def following(overlap: float, length: float, state: np.ndarray) -> np.ndarray:
+        current, previous, image = state
+        onward = (image - overlap * current) / length - length * previous
+        return np.array([onward, current / length])
+
+    state = loop.vectors(start)
+    size = loop.settle(state, lambda own: own[1].sum()).sum()
+    state = per_part(lambda own: np.array([own[0], np.zeros_like(own[0])]), state)
     diagonal, lengths, top = [], [], 0.0
     for _ in range(MAX_STEPS):
-        image = state.selectExpr("idx", "current AS image")
-        for matrix in chain:
-            image = matrix.times(image)
-        state, (length2, overlap, image2) = checkpoint_with_sums(
-            state.join(image, "idx", "left").fillna(0.0, "image"),
-            ["current * current", "current * image", "image * image"],
-        )
+        image = per_part(lambda own: own[:1], state)
+        for matrix in reversed(factors):
+            image = packed_products.times(loop, matrix, image)
+        for matrix in factors:
+            image = packed_products.times(loop, matrix, image, transposed=True)
+        state = per_part(lambda *vectors: np.vstack(vectors), state, image)
+        length2, overlap, image2 = loop.settle(state, inner_products).sum(axis=0)
         if not image2:
             return top
         coupling2 = length2 if diagonal else 0.0
@@ -112,11 +127,7 @@ def _top_eigenvalue(chain: Sequence[PinnedMatrix], start: DataFrame, tolerance:
         growth = np.log((top * (1 + tolerance) - values) / [*lengths[1:], leftover])
         if growth.sum() >= math.log(math.sqrt(size) / _RISK):
             return top
-        state = with_parameters(state, [diagonal[-1], lengths[-1]]).selectExpr(
-            "idx",
-            "(image - p[0] * current) / p[1] - p[1] * previous AS current",
-            "current / p[1] AS previous",
-        )
+        state = per_part(partial(following, diagonal[-1], lengths[-1]), state)
     raise NotSettledError("The largest singular value did not settle.")
 
 

@@ -21,6 +21,7 @@ from cellweave.operators.estimates import estimate_product_norm
 from cellweave.operators.packed_products import strongest_products, times
 from cellweave.operators.regression import ridge_regression
 from cellweave.operators.solvers import stationary_rank
+from cellweave.operators.spectral import spectral_norms
 from cellweave.operators.writes import effective_writes, named_operands
 from cellweave.plans.packing import packed, per_part
 from cellweave.plans.scratch import staged
@@ -233,3 +234,9 @@ def test_a_stored_sum_is_merged_in_small_tasks(spark, workspace, small_tasks):
 def test_a_refreshed_product_is_read_in_small_tasks(spark, sample_dir, small_tasks):
     result = streams.stream_product_refresh(spark, sample_dir)
     assert_in_small_tasks(result, streams.REFRESHED_PRODUCT_SQL, sample_dir)
+
+
+def test_a_spectral_search_shuffles_nothing_for_near_indices(spark, shuffled_bytes):
+    cells = band(spark)
+    assert spectral_norms({"band": cells}, [["band"]])[0] > 25
+    assert shuffled_bytes() < 50 * cells.count()
