@@ -240,3 +240,8 @@ def test_a_spectral_search_shuffles_nothing_for_near_indices(spark, shuffled_byt
     cells = band(spark)
     assert spectral_norms({"band": cells}, [["band"]])[0] > 25
     assert shuffled_bytes() < 50 * cells.count()
+
+
+def test_business_tables_are_multiplied_in_small_tasks(spark, sample_dir, small_tasks):
+    result = products.customer_part_product(spark, sample_dir)
+    assert_in_small_tasks(result, products.CUSTOMER_PART_PRODUCT_SQL, sample_dir)
