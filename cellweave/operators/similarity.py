@@ -74,7 +74,8 @@ def _candidates_by_tree(
     )
     dots = _inner_products(cells.where(~F.col("row_idx").isin(dense_rows)))
     if not dense_rows:
-        return dots, columns
+        # These inner products are whole, so their signs are those of the cosines.
+        return dots.where("val > 0"), staged(columns)
     columns, dots = staged(columns), staged(dots)
     vectors = _with_depths(columns.where(f"{dot(names, names)} > 0"), dots, count).selectExpr(
         "idx", "depth", *(f"{name} / sqrt(squares) AS {name}" for name in names)

@@ -245,3 +245,10 @@ def test_a_spectral_search_shuffles_nothing_for_near_indices(spark, shuffled_byt
 def test_business_tables_are_multiplied_in_small_tasks(spark, sample_dir, small_tasks):
     result = products.customer_part_product(spark, sample_dir)
     assert_in_small_tasks(result, products.CUSTOMER_PART_PRODUCT_SQL, sample_dir)
+
+
+def test_opposed_columns_get_no_cosine(spark, sample_dir):
+    with mock.patch.object(similarity, "_cosines", wraps=similarity._cosines) as cosines:
+        result = estimates.column_neighbors(spark, sample_dir)
+    assert cosines.call_args.args[0].where("val <= 0").isEmpty()
+    assert_matches_sql(result, estimates.COLUMN_NEIGHBORS_SQL, sample_dir)
