@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.arrays import xxhash64
 from cellweave.jobs.accumulating import summed_table
+from cellweave.jobs.loading import cells_table
 from cellweave.operators import clustering, components, graphs, similarity
 from cellweave.operators.blocked import block_products, block_sums, meeting_copies
 from cellweave.operators.blocks import Grid, block_inputs
@@ -25,7 +26,7 @@ from cellweave.operators.spectral import spectral_norms
 from cellweave.operators.writes import effective_writes, named_operands
 from cellweave.plans.packing import packed, per_part
 from cellweave.plans.scratch import staged
-from cellweave.queries import blocks, estimates, products, profiles, streams
+from cellweave.queries import blocks, estimates, loading, products, profiles, streams
 from cellweave.session import session_settings
 from tests.awkward import write_folder
 from tests.support import (
@@ -252,3 +253,14 @@ def test_opposed_columns_get_no_cosine(spark, sample_dir):
         result = estimates.column_neighbors(spark, sample_dir)
     assert cosines.call_args.args[0].where("val <= 0").isEmpty()
     assert_matches_sql(result, estimates.COLUMN_NEIGHBORS_SQL, sample_dir)
+
+
+def test_written_operands_are_read_in_small_tasks(spark, sample_dir, small_tasks):
+    result = loading.apply_writes_job(spark, sample_dir)
+    assert_in_small_tasks(result, loading.APPLY_WRITES_SQL, sample_dir)
+
+
+def test_stored_cells_are_sorted_in_small_tasks(spark, workspace, small_tasks):
+    table = cells_table(workspace)
+    table.initialize(named_operands(band(spark, 600), band(spark, 600)))
+    assert len(table.read().inputFiles()) == 12
