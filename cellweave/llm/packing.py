@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from cellweave.llm.arrays import offsets_of, owners_of, ranges
-from cellweave.llm.corpus import documents, map_texts
+from cellweave.llm.corpus import documents, growing, map_texts, settled
 from cellweave.llm.tokenizing import TextEncoder
 from cellweave.llm.words import binary_array
 
@@ -75,9 +75,23 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
     Pieces are hashed into groups. Spark sorts each group by falling length, with ties in the order
     of that hash, and the pieces stream past the open sequences into the tightest that has room.
     The result does not depend on partitioning or retries. Sequence ids are not consecutive.
+
+    Only numbers stream past, since a batch of rows with their ids would fill hundreds of megabytes
+    outside Spark's heap. Pieces that hold more are written out once and joined to their places.
     """
-    names = pieces.columns
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
+    hashed = pieces.withColumn("_hash", F.xxhash64(*pieces.columns))
+    if all(isinstance(field.dataType, NumericType) for field in pieces.schema):
+        return _best_fit(hashed, groups, capacity)
+    stored, _ = settled(hashed.withColumn("_piece", F.monotonically_increasing_id()))
+    places = _best_fit(stored.select("_piece", "length", "_hash"), groups, capacity).drop("length")
+    return stored.join(growing(places), "_piece").drop("_piece", "_hash")
+
+
+def _best_fit(hashed: DataFrame, groups: int, capacity: int) -> DataFrame:
+    """The rows with ``sequence_id`` and ``offset`` instead of their ``_hash``."""
+    given = hashed.drop("_hash").schema
+    names = given.names
+    schema = StructType([*given, *StructType.fromDDL("sequence_id long, offset long")])
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, windows = None, None
@@ -92,8 +106,7 @@ def place_pieces(pieces: DataFrame, groups: int, capacity: int = SEQUENCE_TOKENS
             yield pa.record_batch([*batch.select(names).columns, *places], names=schema.names)
 
     return (
-        pieces.withColumn("_hash", F.xxhash64(*names))
-        .withColumn("_group", F.pmod("_hash", F.lit(groups)).cast("int"))
+        hashed.withColumn("_group", F.pmod("_hash", F.lit(groups)).cast("int"))
         .repartitionById(groups, F.col("_group"))
         .sortWithinPartitions("_group", F.desc("length"), "_hash")
         .mapInArrow(place, schema)

@@ -3,11 +3,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cellweave.llm.packing import assemble_sequences, pack_documents, place_pieces
+from cellweave.llm.packing import OpenWindows, assemble_sequences, pack_documents, place_pieces
 from cellweave.llm.queries import word_tokenizer_file
 from tests.llm.corpora import ODD_ROWS, assert_rows, frame, prose
+from tests.support import executed_plan
 
 
 def filled_sequences(placed, capacity):
@@ -43,6 +45,18 @@ def test_little_is_wasted_however_the_input_is_partitioned(spark):
     assert_rows(place_pieces(pieces.repartition(5), groups=3), placed.collect())
 
 
+def test_ids_keep_their_places_without_passing_through_python(spark):
+    pieces = spark.range(600, numPartitions=3).selectExpr(
+        "nullif(id % 400, 7) AS doc_id", "id % 400 + 1 AS length", "binary(string(id % 400)) AS ids"
+    )
+    windows = OpenWindows(2048)
+    in_turn = pieces.orderBy(F.desc("length"), F.xxhash64(*pieces.columns)).collect()
+    placed = place_pieces(pieces, groups=1)
+    in_python = [step for step in executed_plan(placed).splitlines() if "MapInArrow" in step]
+    assert len(in_python) == 1 and "ids#" not in in_python[0]
+    assert_rows(placed, [(*piece, *windows.place(piece.length)) for piece in in_turn])
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def ids(*values):
         return np.array(values, "<u4").tobytes()

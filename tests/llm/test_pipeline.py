@@ -1,6 +1,11 @@
+import os
+
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from cellweave.llm.corpus import settled
+from cellweave.session import side_session
 from cellweave.sources.tables import local_table
 from tests.llm.corpora import ODD_ROWS, edited, frame, prose
 
@@ -57,3 +62,17 @@ def test_stages_take_odd_and_empty_input(spark, folder, name, odd_rows_left):
     for rows, left in [(ODD_ROWS, odd_rows_left), ([], 0)]:
         result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, rows), folder)
         assert len(result.collect()) == left and (name == "packing" or result.columns == COLUMNS)
+
+
+def test_stages_and_their_stored_tables_share_one_pool_of_workers(spark, folder):
+    def pool(batches):
+        for _ in batches:
+            yield pa.record_batch({"pool": [os.getppid()]})
+
+    isolated = side_session(spark, {"spark.sql.artifact.isolation.enabled": "true"})
+    pools = set()
+    for _, stage in corpus_pipeline.STAGES[-2:]:
+        used = stage(isolated, frame(isolated, ODD_ROWS), folder).mapInArrow(pool, "pool long")
+        pools.update(used.collect(), settled(used)[0].collect())
+    assert len(pools) == 1
+    assert isolated.conf.get("spark.sql.artifact.isolation.enabled") == "true"
