@@ -61,7 +61,7 @@ FROM a AS x JOIN a AS y ON x.col_idx = y.row_idx GROUP BY ALL HAVING sum(x.val *
 
 
 def chain_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A*B*A, starting with whichever pair takes fewer multiplications."""
+    """A*B*A, starting with B*A unless A*B takes far fewer multiplications."""
     a, b = operands(spark, data_dir)
     return products.multiply_chain(a, b, a)
 

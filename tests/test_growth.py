@@ -20,6 +20,7 @@ from cellweave.operators.blocks import Grid, block_inputs
 from cellweave.operators.entries import sides
 from cellweave.operators.estimates import estimate_product_norm
 from cellweave.operators.packed_products import strongest_products, times
+from cellweave.operators.products import multiply_chain
 from cellweave.operators.regression import ridge_regression
 from cellweave.operators.solvers import stationary_rank
 from cellweave.operators.spectral import spectral_norms
@@ -193,6 +194,14 @@ def test_a_chain_is_summed_in_small_tasks(spark, sample_dir, small_tasks):
     assert_in_small_tasks(result, products.CHAIN_PRODUCT_SQL, sample_dir)
 
 
+def test_a_chain_shuffles_a_few_bytes_per_cell_of_its_product(spark, shuffled_bytes):
+    cells = staged(frame(spark, random_entries(1, 24_000, 3000)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        product = multiply_chain(cells, cells, cells)
+        count = product.toArrow().num_rows
+    assert count > 1_000_000 and shuffled_bytes() < 7 * count
+
+
 def test_a_walk_shuffles_nothing_for_near_indices(spark, shuffled_bytes):
     cells = band(spark)
     assert stationary_rank(cells).agg(F.sum("score")).first()[0] == pytest.approx(1)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import ArithmeticException
+from pyspark.errors import ArithmeticException, PythonException
 
 from cellweave.operators import blocked, blocks
 from cellweave.operators.entries import sides
@@ -120,6 +120,32 @@ def test_a_chain_of_four(spark):
     assert rows_of(multiply_chain(*(frame(spark, entries) for entries in chain))) == expected != []
 
 
+@pytest.mark.parametrize("scale", [1, 0.25])
+def test_a_chain_with_long_rows_and_extreme_coordinates(spark, scale):
+    far = [(-(2**63), 3, 2), (3, 2**63 - 1, -5), (3, -(2**63), 7), (2**63 - 1, 7, 1)]
+    a = random_entries(1, 300, 120) + far + [(i, 17, 1) for i in range(60)]
+    b = random_entries(2, 300, 120) + far + [(7, j, j % 5 - 2) for j in range(2500)]
+    b = [(i, j, val and val * scale) for i, j, val in b]
+    kind = "long" if scale == 1 else "double"
+    left, right = frame(spark, a), frame(spark, b, f"row_idx long, col_idx long, val {kind}")
+    settings = {"spark.cellweave.pieceRows": "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings | {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        found = rows_of(multiply_chain(right, left, right))
+    assert found == as_rows(product_of(b, as_rows(product_of(a, b))))
+
+
+def test_a_chain_stays_exact_until_a_term_or_a_sum_overflows(spark, tiny_pieces):
+    def inner_product(*pairs):
+        a = frame(spark, [(1, j, x) for j, (x, _) in enumerate(pairs)])
+        b = frame(spark, [(j, 1, y) for j, (_, y) in enumerate(pairs)])
+        return rows_of(multiply_chain(a, b))
+
+    assert inner_product((2**31, 2**31), (1, 2**62 - 1)) == [(1, 1, 2**63 - 1)]
+    for pairs in ([(2**32, 2**31)], [(2**31, 2**31)] * 2):
+        with pytest.raises(PythonException, match="overflows 64 bits"):
+            inner_product(*pairs)
+
+
 def test_a_masked_product_avoids_an_outer_product_that_is_too_large_to_form(spark):
     size = 200_000
     a = spark.range(size).selectExpr("id AS row_idx", "0L AS col_idx", "id + 1 AS val")
