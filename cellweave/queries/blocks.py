@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellweave.operators import blocked, blocks
 from cellweave.operators.entries import ENTRY_COLUMNS, sides, sum_entries
@@ -56,7 +57,10 @@ ASSIGN_BLOCKS_SQL = f"WITH {_GRID} SELECT * FROM tiled"
 
 def block_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every block's own tagged copies of the entries, so that blocks can be multiplied apart."""
-    return blocks.block_inputs(*_on_grid(spark, data_dir))
+    copies = blocks.block_inputs(*_on_grid(spark, data_dir))
+    # Entries hold no nulls. Declaring that spares a writer a null mark for every value.
+    numbers = (*blocked.BLOCK, *ENTRY_COLUMNS)
+    return copies.withColumns({name: F.coalesce(name, F.lit(0)) for name in numbers})
 
 
 BLOCK_INPUTS_SQL = f"WITH {_GRID} SELECT * FROM copies"
@@ -82,7 +86,9 @@ def multiply_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiply_block_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product at the registered size, with each block multiplied from its own copies."""
-    copies = blocks.block_inputs(*_on_grid(spark, data_dir))
+    both, grid = _on_grid(spark, data_dir)
+    # An entry's copies are folded into bits where they are made, so the entries size the tasks.
+    copies = blocks.block_inputs(both, grid, blocks.block_tasks(both))
     return sum_entries(blocked.block_sums(blocked.meeting_copies(copies)))
 
 

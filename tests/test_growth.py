@@ -159,6 +159,22 @@ def assert_in_small_tasks(result, sql, data_dir):
     assert len(per_task) > 8 and max(per_task.values()) < 600
 
 
+@pytest.mark.parametrize("g", [3, 40])
+def test_a_finer_grid_gives_a_task_no_more_copies(spark, small_tasks, g):
+    both = staged(sides(band(spark, 200), band(spark, 200)))
+    copies = block_inputs(both, Grid(300, g))
+    per_task = Counter(rows_of(copies.select(F.spark_partition_id())))
+    assert per_task.total() == both.count() * (g + 1) and max(per_task.values()) < 1000
+
+
+def test_block_inputs_are_written_in_small_tasks_without_null_marks(spark, tmp_path, small_tasks):
+    a, b = (random_entries(seed, 600, 90) for seed in (1, 2))
+    folder = write_folder(tmp_path, {"matrix_a": a, "matrix_b": b, "run_params": [(80, 1, None)]})
+    result = blocks.block_inputs(spark, folder)
+    assert not any(field.nullable for field in result.schema)
+    assert_in_small_tasks(result, blocks.BLOCK_INPUTS_SQL, folder)
+
+
 def test_a_gram_matrix_is_summed_in_small_tasks(spark, sample_dir, small_tasks):
     result = products.gram_matrix(spark, sample_dir)
     assert_in_small_tasks(result, products.GRAM_MATRIX_SQL, sample_dir)
